@@ -1,0 +1,86 @@
+"""A target filter by gapped alignment, for reads too noisy to share long exact k-mers with the genome.
+
+Reads are cut into overlapping tiles. Short exact seeds, joined to the genome, propose where a tile may lie,
+and Spark's bounded edit distance aligns the tile at each proposed place. Since every tile finds its own
+place, insertions and deletions may add up along a read of any length, and chimeric reads align in part.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.kmers import NO_KMER, kmer_codes
+from seqferry.functions.sequences import ascii_upper, overlapping_pieces, reverse_complement
+from seqferry.operators.genome import Genome
+from seqferry.operators.read_filter import DEFAULT_SETTINGS, MATES, READ_KEY, FilterSettings, decide_pairs
+from seqferry.session import materialize, task_count
+
+TILE_STEP = 25
+TILE_BASES = 2 * TILE_STEP
+MAX_ERROR_RATE = 0.22
+MIN_SEED_BASES = 11
+
+
+def seed_length(target: Genome) -> int:
+    """The shortest seed that meets the genome by chance at under one read position in a hundred."""
+    return max(MIN_SEED_BASES, math.ceil(math.log(200 * target.n_bases + 1, 4)))
+
+
+def _strands(target: Genome) -> DataFrame:
+    """Both strands of the genome in overlapping pieces, padded so that a tile may hang over either end."""
+    upper, padding = ascii_upper(F.regexp_replace("seq", "[^ACGTacgt]", "-")), F.lit("-" * TILE_BASES)
+    strands = target.pieces(TILE_BASES).select("*", F.posexplode(F.array(upper, reverse_complement(upper))))
+    return strands.select(
+        F.xxhash64("genome_id", "record_no", "start", "pos").alias("strand_id"),
+        F.concat(padding, "col", padding).alias("strand"),
+    )
+
+
+def _aligned_tiles(reads: DataFrame, target: Genome, max_error_rate: float) -> DataFrame:
+    k, strands = seed_length(target), materialize(_strands(target))
+    seeds = strands.select("strand_id", F.posexplode(kmer_codes(F.col("strand"), k, False)).alias("at", "code"))
+    windows = strands.select(
+        "strand_id", F.posexplode(overlapping_pieces(F.col("strand"), 1, TILE_BASES)).alias("place", "window")
+    )
+    cut = F.posexplode(overlapping_pieces(ascii_upper(F.col("seq")), TILE_STEP, TILE_BASES))
+    tiles = reads.select(*READ_KEY, "n_bases", cut.alias("tile_no", "tile")).where(F.length("tile") > TILE_STEP)
+    proposals = (
+        tiles.select("*", F.posexplode(kmer_codes(F.col("tile"), k, False)).alias("offset", "code"))
+        .join(target.broadcast_if_small(seeds.where(F.col("code") != NO_KMER)), "code")
+        .select(*READ_KEY, "n_bases", "tile_no", "tile", "strand_id", (F.col("at") - F.col("offset")).alias("place"))
+        .distinct()
+    )
+    length = F.length("tile")
+    edits = F.levenshtein("tile", F.left("window", length), int(TILE_BASES * max_error_rate))
+    # The seed matches by construction, so a short tile earns its allowance of edits only beyond the seed.
+    allowance = (length - k) * (max_error_rate * TILE_BASES / (TILE_BASES - k))
+    return proposals.join(windows, ["strand_id", "place"]).where(edits.between(0, allowance))
+
+
+def judge_by_alignment(
+    reads: DataFrame,
+    target: Genome,
+    max_error_rate: float = MAX_ERROR_RATE,
+    settings: FilterSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Per distinct read: its ``aligned`` bases, whether that makes it ``matched``, and whether it is ``kept``."""
+    distinct = (
+        reads.where(F.col("mate").isin(*MATES))
+        .select(*READ_KEY, "seq", F.length("seq").alias("n_bases"))
+        .distinct()
+        .repartition(task_count(reads.sparkSession), *READ_KEY)
+    )
+    tile_no = F.col("tile_no")
+    halves = _aligned_tiles(distinct, target, max_error_rate).select(
+        *READ_KEY, "n_bases", F.explode(F.array(tile_no, tile_no + 1)).alias("half_no")
+    )
+    overhang = F.greatest((F.max("half_no") + 1) * TILE_STEP - F.col("n_bases"), F.lit(0))
+    scored = (
+        distinct.drop("seq")
+        .unionByName(halves, allowMissingColumns=True)
+        .groupBy(*READ_KEY, "n_bases")
+        .agg((F.count_distinct("half_no") * TILE_STEP - overhang).cast("int").alias("aligned"))
+        .withColumn("matched", settings.accepts(F.col("aligned"), F.col("n_bases")))
+    )
+    return decide_pairs(scored, ["n_bases", "aligned"]).select(*READ_KEY, "n_bases", "aligned", "matched", "kept")

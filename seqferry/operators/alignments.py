@@ -1,0 +1,87 @@
+"""Alignment records turned back into the reads that they came from."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.sequences import mate_name, quality_or_unknown, reverse_complement
+from seqferry.operators.ordering import number_rows, with_range_blocks
+
+# Flag bits of the SAM format.
+REVERSED, FIRST_MATE, SECOND_MATE, SECONDARY, SUPPLEMENTARY = 16, 64, 128, 256, 2048
+
+
+def _flags(mask: int) -> Column:
+    return F.col("flag").bitwiseAND(mask)
+
+
+def record_mate() -> Column:
+    """1 or 2 for a record with just that mate bit; 0 for one with neither or both."""
+    bits = _flags(FIRST_MATE | SECOND_MATE)
+    return F.when(bits == FIRST_MATE, 1).when(bits == SECOND_MATE, 2).otherwise(0)
+
+
+def is_primary() -> Column:
+    return _flags(SECONDARY | SUPPLEMENTARY) == 0
+
+
+def _holds_read() -> Column:
+    return is_primary() & F.col("seq").isNotNull()
+
+
+def records_to_reads(records: DataFrame) -> DataFrame:
+    """The reads of alignment records, as they left the sequencer, in the form of the fastq_reads table.
+
+    Each read comes from its first primary record. Pairs are numbered by name, which brings mates back
+    together, and unpaired reads in file order. ``paired`` and ``block`` are kept for the FASTQ writer.
+    """
+    mate = F.col("mate")
+    stored = F.struct("record_no", "mate", "flag", "seq", "qual")
+    fragments = (
+        records.where(_holds_read())
+        .withColumn("mate", record_mate())
+        .groupBy("library_id", (mate > 0).alias("paired"), "qname")
+        .agg(F.min(F.when(mate < 2, stored)).alias("first"), F.min(F.when(mate == 2, stored)).alias("second"))
+        .withColumn("file_order", F.when(~F.col("paired"), F.col("first.record_no")))
+    )
+    group, order = ["library_id", "paired"], ["file_order", "qname"]
+    numbered = number_rows(with_range_blocks(fragments, group, order), group, order, "read_no")
+    reads = numbered.select("*", F.inline(F.array("first", "second"))).where(mate.isNotNull())
+
+    seq, turned = F.col("seq"), _flags(REVERSED) != 0
+    qual = quality_or_unknown(seq, F.col("qual"))
+    return reads.select(
+        "library_id",
+        "mate",
+        "read_no",
+        mate_name(F.col("qname"), mate).alias("read_name"),
+        F.when(turned, reverse_complement(seq)).otherwise(seq).alias("seq"),
+        F.when(turned, F.reverse(qual)).otherwise(qual).alias("qual"),
+        "paired",
+        "block",
+    )
+
+
+def conversion_losses(records: DataFrame) -> DataFrame:
+    """Per library, what becomes of each record in ``records_to_reads``; the classes add up to all records."""
+    distinct = records.select(
+        "library_id",
+        "qname",
+        "record_no",
+        is_primary().alias("is_primary"),
+        F.when(_holds_read(), record_mate()).alias("mate"),
+    ).distinct()
+    names = distinct.groupBy("library_id", "qname").agg(
+        F.count("*").alias("records"),
+        F.count_if("is_primary").alias("primaries"),
+        F.count("mate").alias("usable"),
+        *(F.max(F.col("mate").eqNullSafe(mate).cast("int")).alias(f"has_{mate}") for mate in (0, 1, 2)),
+    )
+    return names.groupBy("library_id").agg(
+        F.expr("sum(records) AS n_records"),
+        F.expr("sum(records - primaries) AS n_not_primary"),
+        F.expr("sum(primaries - usable) AS n_no_seq"),
+        F.expr("sum(usable - has_0 - has_1 - has_2) AS n_repeats"),
+        F.expr("sum(has_0) AS n_single"),
+        F.expr("sum(has_1 + has_2) AS n_paired"),
+        F.expr("count_if(has_1 != has_2) AS n_lone"),
+    )

@@ -1,0 +1,151 @@
+"""The state of submissions, as the log of calls to the service tells it.
+
+Every result depends only on which calls were made, never on their order in the log or on repeated rows.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.http import call_ok
+from seqferry.functions.json_text import parse_strict, string_at
+
+# A client goes through its files at most this many times.
+MAX_ROUNDS = 3
+# The file whose arrival tells the service that a batch is whole.
+COMPLETION_MARK = "upload_done.txt"
+
+SAMPLE = ["upload_id", "sample_guid"]
+
+
+def _succeeded(kind: str) -> Column:
+    return (F.col("kind") == kind) & call_ok()
+
+
+def is_file_attempt() -> Column:
+    """Whether a call is an attempt to send a sample's file that counts."""
+    return (F.col("kind") == "file") & F.col("sample_guid").isNotNull() & F.col("round_no").between(1, MAX_ROUNDS)
+
+
+def is_grant() -> Column:
+    """Whether a call brought back ids for a batch."""
+    return _succeeded("ids") & string_at(parse_strict(F.col("body")), "$.batch.guid").isNotNull()
+
+
+def retry_states(calls: DataFrame, *figures: Column) -> DataFrame:
+    """Per upload and sample: ``done``, due for a ``retry`` or ``exhausted``, and any further aggregates.
+
+    Both files of a pair must arrive in the same round. Works on a stream as well.
+    """
+
+    def sent(round_no: int, mate: int) -> str:
+        return f"bool_or(ok AND round_no = {round_no} AND mate <=> {mate})"
+
+    rounds = " ".join(f"WHEN {sent(n, 0)} OR {sent(n, 1)} AND {sent(n, 2)} THEN {n}" for n in range(1, MAX_ROUNDS + 1))
+    done_round, last_round = F.expr(f"CASE {rounds} END"), F.max("round_no")
+    state = F.when(done_round.isNotNull(), "done").when(last_round == MAX_ROUNDS, "exhausted").otherwise("retry")
+    attempts = calls.where(is_file_attempt()).withColumn("ok", call_ok())
+    return attempts.groupBy(*SAMPLE).agg(
+        state.alias("state"), done_round.alias("done_round"), last_round.alias("last_round"), *figures
+    )
+
+
+def retry_states_with_counts(calls: DataFrame) -> DataFrame:
+    """``retry_states`` with the numbers of distinct calls and of failed ones."""
+    return retry_states(
+        calls.drop("body").distinct(), F.count("*").alias("n_calls"), F.count_if(~call_ok()).alias("n_failed")
+    )
+
+
+def grants(calls: DataFrame) -> DataFrame:
+    """Each upload's latest grant: its ``batch_guid``, and a row per file ``digest`` with its ``sample_guid``.
+
+    Of entries with the same digest the last counts. A grant without entries leaves one row of nulls.
+    """
+    latest = F.max_by("body", F.struct("called_at", "call_id"))
+    bodies = calls.where(is_grant()).groupBy("upload_id").agg(parse_strict(latest).alias("body"))
+    entries = F.transform(
+        F.try_variant_get("body", "$.batch.samples", "array<variant>"),
+        lambda item: F.struct(string_at(item, "$.hash").alias("digest"), string_at(item, "$.guid").alias("guid")),
+    )
+    whole = F.filter(entries, lambda entry: entry.digest.isNotNull() & entry.guid.isNotNull())
+    return (
+        bodies.withColumn("batch_guid", string_at(F.col("body"), "$.batch.guid"))
+        .select("upload_id", "batch_guid", F.posexplode_outer(whole).alias("position", "entry"))
+        .groupBy("upload_id", "batch_guid", "entry.digest")
+        .agg(F.max_by("entry.guid", "position").alias("sample_guid"))
+    )
+
+
+def granted_samples(calls: DataFrame) -> DataFrame:
+    """The distinct ids of each upload's grant, with their ``retry_states``; null for those never tried."""
+    ids = grants(calls).select("upload_id", "batch_guid", "sample_guid").distinct()
+    return ids.join(retry_states(calls), SAMPLE, "left")
+
+
+def closing_calls(calls: DataFrame) -> DataFrame:
+    """For every upload in the log: whether its metadata was accepted, and when it was first marked complete."""
+    return calls.groupBy("upload_id").agg(
+        F.bool_or(_succeeded("metadata")).alias("metadata_sent"),
+        F.min(F.when(_succeeded("mark"), F.col("called_at"))).alias("marked_at"),
+    )
+
+
+def sample_counts() -> list[Column]:
+    """The aggregates over an upload's samples, with their ``retry_states``, that ``outstanding_step`` needs."""
+    return [
+        F.count("sample_guid").alias("n_samples"),
+        F.count_if(F.col("state") == "done").alias("n_done"),
+        F.count_if(F.col("state") == "exhausted").alias("n_exhausted"),
+    ]
+
+
+def outstanding_step() -> Column:
+    """Where a batch with ids is held up, from ``sample_counts`` and ``closing_calls``; null if nowhere.
+
+    A completion mark never makes up for files that did not arrive.
+    """
+    return F.expr(
+        """CASE WHEN n_exhausted > 0 THEN 'files_exhausted'
+            WHEN n_done < n_samples THEN 'files_pending'
+            WHEN metadata_sent IS NOT TRUE THEN 'metadata_pending'
+            WHEN marked_at IS NULL THEN 'mark_pending' END"""
+    )
+
+
+def _batches(calls: DataFrame, *figures: Column) -> DataFrame:
+    counts = granted_samples(calls).groupBy("upload_id", "batch_guid").agg(*sample_counts(), *figures)
+    batches = closing_calls(calls).join(counts, "upload_id", "left").fillna(0, ["n_samples", "n_done", "n_exhausted"])
+    state = F.when(F.col("n_samples") == 0, "no_ids").otherwise(F.coalesce(outstanding_step(), F.lit("complete")))
+    return batches.withColumn("state", state)
+
+
+def batch_states(calls: DataFrame) -> DataFrame:
+    """Per upload: how far its batch got, and whether it was marked complete without being so."""
+    false_mark = F.col("marked_at").isNotNull() & (F.col("state") != "complete")
+    return _batches(calls).select(
+        "upload_id", "batch_guid", "n_samples", "n_done", "n_exhausted", "state", false_mark.alias("false_mark")
+    )
+
+
+def resume_plan(calls: DataFrame) -> DataFrame:
+    """The calls that would finish each batch that stopped midway, in the order in which to make them.
+
+    A batch's list of steps is no longer than its grant, which is a single cell of the log.
+    """
+
+    def step(kind: str, target: Column, next_round: Column | None = None) -> Column:
+        next_round = F.lit(None).cast("int") if next_round is None else next_round
+        return F.struct(F.lit(kind).alias("kind"), target.alias("target"), next_round.alias("next_round"))
+
+    send = step("file", F.concat_ws("/", "batch_guid", "sample_guid"), F.coalesce("last_round", F.lit(0)) + 1)
+    files = F.sort_array(F.collect_list(F.when(~F.col("state").eqNullSafe("done"), send)))
+    closing = F.array(
+        F.when(~F.col("metadata_sent"), step("metadata", F.col("batch_guid"))),
+        step("mark", F.concat_ws("/", "batch_guid", F.lit(COMPLETION_MARK))),
+    )
+    return (
+        _batches(calls, files.alias("files"))
+        .where(F.col("state").isin("files_pending", "metadata_pending", "mark_pending"))
+        .select("upload_id", F.posexplode(F.concat("files", F.array_compact(closing))).alias("position", "step"))
+        .select("upload_id", (F.col("position") + 1).alias("step_no"), "step.*")
+    )

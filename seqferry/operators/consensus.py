@@ -1,0 +1,59 @@
+"""Consensus genomes, as the service returns them: gzip FASTA of one sample each."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.gzip_bytes import try_gunzip
+from seqferry.functions.http import call_ok
+from seqferry.operators.delivery import CONSENSUS
+from seqferry.sources.fasta import fasta_records
+
+
+def gets_new_header() -> Column:
+    """Whether a row of a delivery plan is a consensus that goes under its local name."""
+    return (F.col("file_type") == CONSENSUS) & F.col("use_local_names") & F.col("local_sample_name").isNotNull()
+
+
+def with_new_header(deliveries: DataFrame) -> DataFrame:
+    """Add a ``header`` with both of the sample's names, and the ``text`` of ``content`` under that header.
+
+    Only the first line changes; all other bytes stay. The text is null if the row gets no new header or its
+    content is not whole gzip.
+    """
+    header = F.concat(F.lit(">"), "local_sample_name", F.lit("|"), "sample_guid")
+    opened = deliveries.withColumns({"header": header, "text": try_gunzip(F.when(gets_new_header(), F.col("content")))})
+    # Latin-1 has one character per byte, so this is a byte position whatever the text's encoding.
+    line_end = F.instr(F.decode("text", "ISO-8859-1"), "\n")
+    rest = F.when(line_end == 0, F.lit(b"")).otherwise(F.substr("text", line_end + 1))
+    return opened.withColumn("text", F.concat(F.col("header").cast("binary"), F.lit(b"\n"), rest))
+
+
+def completeness(output_replies: DataFrame) -> DataFrame:
+    """For each sample's latest consensus: whether it is readable, and how much of the genome was called."""
+    latest = F.max_by(F.struct("fetch_id", "content"), F.struct("fetched_at", "fetch_id"))
+    fetched = output_replies.where(call_ok() & (F.col("file_type") == CONSENSUS))
+    text = F.try_validate_utf8(try_gunzip(F.col("latest.content")).cast("string"))
+    texts = (
+        fetched.groupBy("sample_guid")
+        .agg(latest.alias("latest"))
+        .select("sample_guid", "latest.fetch_id", text.alias("fasta"))
+        .withColumn("readable", F.col("fasta").isNotNull())
+    )
+    # Uncalled stretches are few, so one pass finds them and everything else is counted from those.
+    uncalled = F.regexp_extract_all("bases", F.lit("[^ACGTacgt]+"), 0)
+    gaps = F.transform(F.regexp_extract_all(F.array_join("uncalled", " "), F.lit("[Nn]+"), 0), F.length)
+    records = fasta_records(texts, keep_empty=True).withColumn("uncalled", uncalled).withColumn("gaps", gaps)
+
+    def figure(aggregate: Column) -> Column:
+        return F.when(F.col("readable"), F.coalesce(aggregate, F.lit(0))).cast("bigint")
+
+    n_bases = F.sum(F.length("bases"))
+    n_called = n_bases - F.sum(F.length(F.array_join("uncalled", "")))
+    return records.groupBy("sample_guid", "fetch_id", "readable").agg(
+        figure(F.count("record_no")).cast("int").alias("n_records"),
+        figure(n_bases).alias("n_bases"),
+        figure(n_called).alias("n_called"),
+        figure(F.sum(F.aggregate("gaps", F.lit(0), lambda total, gap: total + gap))).alias("n_missing"),
+        figure(F.max(F.array_max("gaps"))).alias("longest_missing"),
+        F.try_divide(n_called, n_bases).alias("called_share"),
+    )

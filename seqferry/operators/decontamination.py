@@ -1,0 +1,64 @@
+"""From valid samples to the cleaned read files that they call for."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from seqferry.functions.sequences import fastq_record
+from seqferry.operators.alignments import records_to_reads
+from seqferry.operators.genome import Genome
+from seqferry.operators.manifest_rules import MIN_FILE_BYTES
+from seqferry.operators.read_filter import kept_reads
+from seqferry.operators.skew import look_up
+from seqferry.operators.validation import COMPLETED, FAILURE
+from seqferry.sources.manifests import sample_mates
+from seqferry.sources.uploads import Uploads
+
+CLEANING_COMMANDS = ("decontaminate", "submit")
+# FASTQ and BAM libraries are numbered independently, so it takes both columns to name a sample's reads.
+SOURCE = ("from_bam", "library_id")
+
+
+def sample_files(samples: DataFrame) -> DataFrame:
+    """One row per cleaned file of valid samples that have their ``library_id``, with its source and mate."""
+    return samples.select("*", (F.col("layout") == "bam").alias("from_bam"), F.explode(sample_mates()).alias("mate"))
+
+
+def source_reads(uploads: Uploads, samples: DataFrame) -> DataFrame:
+    """The reads of the samples' libraries, BAM converted. A library is read once, however many share it."""
+
+    def libraries(from_bam: bool) -> DataFrame:
+        return samples.where((F.col("layout") == "bam") == from_bam).select("library_id").distinct()
+
+    columns = ["library_id", "mate", "read_no", "seq", "qual"]
+    direct = uploads.fastq_reads(libraries(False)).select(F.lit(False).alias("from_bam"), *columns)
+    converted = records_to_reads(uploads.bam_records(libraries(True))).select(F.lit(True).alias("from_bam"), *columns)
+    return direct.unionByName(converted)
+
+
+def judge_files(files: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add each file's ``sizes``, whether it is ``too_small``, and its manifest's ``status``, which one such fails."""
+    key = [*SOURCE, "mate"]
+    sized = look_up(files, sizes, key).fillna(0, [name for name in sizes.columns if name not in key])
+    failed = F.bool_or("too_small").over(Window.partitionBy("upload_id"))
+    judged = sized.withColumn("too_small", F.col("text_bytes") < MIN_FILE_BYTES)
+    return judged.withColumn("status", F.when(failed, FAILURE).otherwise(COMPLETED))
+
+
+def dry_run(uploads: Uploads, samples: DataFrame, target: Genome) -> DataFrame:
+    """``judge_files`` with ``reads_kept``, without making the files or shuffling a single base."""
+    unnamed = F.octet_length(fastq_record(F.lit(""), F.col("seq"), F.col("qual")))
+    kept = kept_reads(source_reads(uploads, samples).withColumn("size", unnamed), target, SOURCE, carry=["size"])
+    sizes = kept.groupBy(*SOURCE, "mate").agg(
+        F.count("*").alias("reads_kept"), F.sum(F.col("size") + F.length("read_name")).alias("text_bytes")
+    )
+    return judge_files(sample_files(samples), sizes)
+
+
+def compare_negative_controls(files: DataFrame) -> DataFrame:
+    """The kept reads of each negative control against the median of the ordinary samples in its run."""
+    samples = files.groupBy("upload_id", "row_no", "run_number", "control").agg(F.sum("reads_kept").alias("reads_kept"))
+    run, peer = Window.partitionBy("upload_id", "run_number"), F.when(F.col("control").isNull(), F.col("reads_kept"))
+    compared = samples.withColumns({"n_peers": F.count(peer).over(run), "peer_median": F.median(peer).over(run)})
+    ratio = F.try_divide("reads_kept", "peer_median").alias("ratio")
+    controls = compared.where(F.col("control") == "negative")
+    return controls.select("upload_id", "row_no", "reads_kept", "n_peers", "peer_median", ratio)

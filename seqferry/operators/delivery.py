@@ -1,0 +1,102 @@
+"""From mappings and statuses to the output files that each request gets."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from seqferry.functions.file_names import output_name
+from seqferry.functions.http import call_ok
+from seqferry.operators.skew import look_up
+from seqferry.operators.status import UNKNOWN, is_ready, latest_replies
+
+# The outputs that the service makes for each sample; a request that names none gets the first.
+FILE_TYPES = ("fasta", "json", "bam", "vcf")
+CONSENSUS = FILE_TYPES[0]
+DOWNLOADED_COLUMNS = tuple(f"{file_type}_downloaded" for file_type in FILE_TYPES)
+
+MAPPING_ROW = ["mapping_id", "row_no"]
+
+
+def with_status(mapped: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Add each mapped sample's current ``status``, when it was polled and whether its outputs are ``ready``."""
+    rows = mapped.withColumn("sample_guid", F.col("assigned_sample_name"))
+    rows = look_up(rows, latest_replies(statuses).drop("reply_id"), "sample_guid")
+    return rows.fillna(UNKNOWN, ["status"]).withColumn("ready", is_ready())
+
+
+def _requested_types() -> Column:
+    return F.array_distinct(F.coalesce("file_types", F.array(F.lit(CONSENSUS))))
+
+
+def refusal() -> Column:
+    """Why a request with an accepted mapping cannot be served; null if it can."""
+    unknown_type = F.size(F.array_except(_requested_types(), F.lit(list(FILE_TYPES)))) > 0
+    cannot_rename = (F.col("shape") == "narrow") & F.col("use_local_names")
+    return F.when(unknown_type, "unknown_file_type").when(cannot_rename, "no_local_names")
+
+
+def served_outputs(output_replies: DataFrame) -> DataFrame:
+    """Per sample and type with a good reply: when it was first served, and the latest ``fetch_id`` and size.
+
+    Contents stay where they are; ``with_content`` gets those that turn out to be wanted.
+    """
+    size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
+    latest = F.struct("fetched_at", "fetch_id")
+    return (
+        output_replies.where(call_ok())
+        .groupBy("sample_guid", "file_type")
+        .agg(
+            F.min("fetched_at").alias("first_served_at"),
+            F.max(latest)["fetch_id"].alias("fetch_id"),
+            F.max_by(size, latest).alias("n_bytes"),
+        )
+    )
+
+
+def with_content(deliveries: DataFrame, output_replies: DataFrame) -> DataFrame:
+    """Add the ``content`` of each row's ``fetch_id``."""
+    contents = output_replies.where(call_ok()).select("fetch_id", "content")
+    wanted = contents.join(deliveries.select("fetch_id"), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return look_up(deliveries, wanted, "fetch_id", "inner")
+
+
+def plan_deliveries(samples: DataFrame, output_replies: DataFrame) -> DataFrame:
+    """One row per sample (``with_status``) and requested type, for all requests that are not refused.
+
+    It has the ``file_name``, the ``action`` to take, and whether the file was ``downloaded`` in the end. A
+    request for no types leaves one row per sample, with a null ``file_type``.
+    """
+    guid = F.col("sample_guid")
+    name = F.coalesce(F.when(F.col("use_local_names"), F.col("local_sample_name")), guid)
+    wanted = samples.where(refusal().isNull()).select("*", F.explode_outer(_requested_types()).alias("file_type"))
+    action = F.expr("CASE WHEN first_served_at < requested_at THEN 'done' WHEN ready THEN 'fetch' ELSE 'wait' END")
+    return look_up(wanted, served_outputs(output_replies), ["sample_guid", "file_type"]).withColumns(
+        {
+            "file_name": F.when(guid.isNotNull(), output_name(name, F.col("file_type"))),
+            "action": action,
+            "downloaded": (action != "wait") & F.col("fetch_id").isNotNull(),
+        }
+    )
+
+
+def with_name_clashes(plan: DataFrame) -> DataFrame:
+    """Add ``name_clash``: whether the mapping gives the same file name to another sample too."""
+    same_name = Window.partitionBy("mapping_id", "file_name")
+    alone = F.min("sample_guid").over(same_name).eqNullSafe(F.max("sample_guid").over(same_name))
+    return plan.withColumn("name_clash", ~alone)
+
+
+def with_precedence(deliveries: DataFrame) -> DataFrame:
+    """Add ``wins``: true for the last of a mapping's rows that would write the same file."""
+    last = F.max("row_no").over(Window.partitionBy("mapping_id", "file_name"))
+    return deliveries.withColumn("wins", F.col("row_no") == last)
+
+
+def summarise_downloads(plan: DataFrame, *details: str) -> DataFrame:
+    """The plan with one row per mapping row: a success column per type, the files delivered and their bytes."""
+    file_type, downloaded = F.col("file_type"), F.col("downloaded")
+    names = [F.max(F.when(downloaded & (file_type == kind), F.col("file_name"))) for kind in FILE_TYPES]
+    return plan.groupBy(*MAPPING_ROW, "sample_guid", "status", *details).agg(
+        *(F.bool_or(F.when(file_type == kind, downloaded)).alias(f"{kind}_downloaded") for kind in FILE_TYPES),
+        F.array_compact(F.array(*names)).alias("files"),
+        F.sum(F.when(downloaded, F.col("n_bytes")).otherwise(0)).alias("n_bytes"),
+    )

@@ -1,0 +1,87 @@
+"""The JSON documents that describe a batch to the service. Their keys and order are the service's."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.aggregates import ordered_list
+from seqferry.functions.file_names import cleaned_fastq_name
+from seqferry.functions.json_text import json_document, json_object
+from seqferry.operators.manifest_rules import TOO_SMALL
+from seqferry.operators.validation import COMPLETED, FAILURE
+from seqferry.sources.manifests import is_paired, tag_list
+
+
+def _sample_entry(name: Column, md5s: Column) -> Column:
+    def text(cell: str) -> Column:
+        return F.coalesce(cell, F.lit(""))
+
+    def uri(mate: int) -> Column:
+        return cleaned_fastq_name(name, F.lit(mate))
+
+    first, second = F.get(md5s, 0), F.get(md5s, 1)
+    return json_object(
+        name=name,
+        run_number="assigned_run_number",
+        tags=tag_list(),
+        control=text("control"),
+        collection_date="collection_date",
+        country="country",
+        region=text("region"),
+        district=text("district"),
+        specimen="specimen_organism",
+        host="host",
+        instrument=json_object(platform="instrument_platform"),
+        primer_scheme="primer_scheme",
+        pe_reads=F.when(is_paired(), json_object(r1_uri=uri(1), r1_md5=first, r2_uri=uri(2), r2_md5=second)),
+        se_reads=F.when(~is_paired(), json_object(uri=uri(0), md5=first)),
+    )
+
+
+def describe_batches(samples: DataFrame, batch: str, name: str, md5s: str) -> DataFrame:
+    """Per upload, its ``n_samples`` and the de-identified ``description`` of its batch.
+
+    The arguments name the columns with the batch's name, each sample's name and its files' digests by mate.
+    """
+    # The service takes a run number as a JSON number, and its absence as empty text.
+    no_run = F.lit("").cast("variant")
+    runs = F.sort_array(F.collect_set("assigned_run_number"))
+    entries = F.transform(
+        ordered_list(_sample_entry(F.col(name), F.col(md5s)), "row_no"),
+        lambda entry: entry.withField("run_number", F.coalesce(entry.run_number.cast("variant"), no_run)),
+    )
+    description = json_object(
+        file_name=batch,
+        uploaded_on="uploaded_on",
+        run_numbers=F.when(F.size(runs) > 0, runs.cast("array<variant>")).otherwise(F.array(no_run)),
+        samples=entries,
+    )
+    batches = samples.groupBy("upload_id", batch, "uploaded_on")
+    return batches.agg(F.count("*").alias("n_samples"), description.alias("description")).drop("uploaded_on")
+
+
+def submission_document(description: Column) -> Column:
+    """The JSON document of a described batch. Each sample has either paired or single reads, not a null."""
+    submission = json_object(submission=json_object(status=F.lit(COMPLETED), batch=description))
+    return F.to_json(submission, {"ignoreNullFields": "true"})
+
+
+def with_sender(uploads: DataFrame, manifests: DataFrame, organisations: DataFrame) -> DataFrame:
+    """Add who sent each upload (``uploaded_by``) and for which ``organisation``; empty text if unknown."""
+    names = organisations.select("org_id", F.col("org_name").alias("organisation"))
+    senders = manifests.select("upload_id", "org_id", "uploaded_by").join(names, "org_id", "left").drop("org_id")
+    return uploads.join(senders.fillna(""), "upload_id")
+
+
+def failure_documents(files: DataFrame) -> DataFrame:
+    """Per upload that failed decontamination, the ``document`` that names its too small files."""
+    message = F.concat_ws(" ", cleaned_fastq_name(F.col("sample_name"), F.col("mate")), F.lit(TOO_SMALL))
+    errors = ordered_list(json_object(sample="sample_name", error=message), "position")
+    return (
+        files.where("too_small")
+        .withColumn("position", F.struct("mate", "row_no"))
+        .groupBy("upload_id")
+        .agg(
+            F.count("*").alias("n_errors"),
+            json_document(submission=json_object(status=F.lit(FAILURE), samples=errors)).alias("document"),
+        )
+    )

@@ -1,0 +1,156 @@
+"""Exact k-mer matching of reads against a genome of any size.
+
+A genome that is checked to be small, as a pathogen's is, is broadcast: reads are matched where they are read
+and nothing is shuffled. A large one, as a host's is, stays a table. Reads are then joined to it by k-mer,
+after a sieve of bounded size has removed most of the k-mers that cannot match. Both ways give the same result.
+"""
+
+from collections.abc import Callable
+from functools import cached_property
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seqferry.functions.kmers import NO_KMER, Strip, check_k, kmer_codes, map_strips
+from seqferry.functions.sequences import overlapping_pieces, reverse_complement
+from seqferry.operators.sieve import build_sieve
+from seqferry.operators.skew import look_up
+from seqferry.session import materialize, task_count
+from seqferry.sources.fasta import fasta_records, read_fasta
+
+# Both strands of this many bases make a lookup table of about 300 MB in each Python worker.
+MAX_BROADCAST_BASES = 4_000_000
+PIECE_BASES = 1 << 15
+
+_RECORD = ("genome_id", "record_no")
+
+
+class Genome:
+    """The k-mers of FASTA records, less those of the genome given as ``without``."""
+
+    def __init__(self, records: DataFrame, without: "Genome | None" = None, broadcast_limit: int = MAX_BROADCAST_BASES):
+        self.records, self.without, self.broadcast_limit = records, without, broadcast_limit
+        self._built: dict[tuple[str, int], object] = {}
+
+    @classmethod
+    def of_kind(cls, genomes: DataFrame, kind: str, **options) -> "Genome":
+        """All rows of the genomes table that are of one kind, ``target`` or ``host``."""
+        return cls(fasta_records(genomes.where(F.col("kind") == kind)), **options)
+
+    @classmethod
+    def from_fasta(cls, spark: SparkSession, location: str, **options) -> "Genome":
+        return cls(materialize(read_fasta(spark, location)), **options)
+
+    @cached_property
+    def n_bases(self) -> int:
+        return self.records.agg(F.sum(F.length("bases"))).first()[0] or 0
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the genome may be broadcast; it has no more k-mers per strand than bases."""
+        return self.n_bases <= self.broadcast_limit and (self.without is None or self.without.is_small)
+
+    def pieces(self, k: int) -> DataFrame:
+        """Records cut so that each stretch of ``k`` bases lies in exactly one ``seq``, which has a ``start``."""
+        plain = F.regexp_replace("bases", r"\P{ASCII}", "N")
+        cut = F.posexplode(overlapping_pieces(plain, PIECE_BASES, PIECE_BASES + k - 1))
+        pieces = self.records.select(*_RECORD, cut.alias("piece_no", "seq"))
+        if self.n_bases > PIECE_BASES:
+            pieces = pieces.repartition(task_count(pieces.sparkSession), *_RECORD, "piece_no")
+        return pieces.select(*_RECORD, (F.col("piece_no").cast("bigint") * PIECE_BASES).alias("start"), "seq")
+
+    def places(self, k: int) -> DataFrame:
+        """The canonical ``code`` at each ``position`` of each record, counted from 0."""
+        codes = F.posexplode(kmer_codes(F.col("seq"), k))
+        return (
+            self.pieces(k)
+            .select(*_RECORD, "start", codes.alias("offset", "code"))
+            .where(F.col("code") != NO_KMER)
+            .select(*_RECORD, (F.col("start") + F.col("offset")).alias("position"), "code")
+        )
+
+    def codes(self, k: int) -> DataFrame:
+        """The distinct canonical codes, stored once for all the joins that use them."""
+
+        def build() -> DataFrame:
+            codes = self.places(k).select("code").distinct()
+            return materialize(codes.join(self.without.codes(k), "code", "left_anti") if self.without else codes)
+
+        return self._once("codes", k, build)
+
+    def broadcast_if_small(self, frame: DataFrame) -> DataFrame:
+        """Hint a frame that has about one narrow row per base of this genome."""
+        return F.broadcast(frame) if self.is_small else frame
+
+    def candidates(self, seq: Column, k: int) -> Column:
+        """Like ``kmer_codes``, with ``NO_KMER`` for most k-mers that the genome lacks and none that it has."""
+        sieve = self._once("sieve", k, lambda: build_sieve(self.pieces(k), k, self.n_bases))
+
+        def sift(strip: Strip) -> pa.Array:
+            return strip.lists(np.where(sieve.passes(strip), strip.codes(k), NO_KMER))
+
+        return map_strips(seq, sift, "array<bigint>")
+
+    def with_coverage(self, reads: DataFrame, name: str, seq: Column, k: int) -> DataFrame:
+        """Add a struct of how many positions of ``seq`` are ``covered`` by hits, and their ``longest_run``.
+
+        A hit is a k-mer of the sequence that the genome has on either strand.
+        """
+        check_k(k)
+        if not self.is_small:
+            return self._join_coverage(reads, name, seq, k)
+        index = self._index(k)
+
+        def cover(strip: Strip) -> pa.Array:
+            return strip.coverage(index.value.get_indexer(strip.codes(k, canonical=False)) >= 0, k)
+
+        return reads.withColumn(name, map_strips(seq, cover, "covered int, longest_run int"))
+
+    def _once(self, what: str, k: int, build: Callable[[], object]):
+        if (what, k) not in self._built:
+            self._built[what, k] = build()
+        return self._built[what, k]
+
+    def _both_strands(self, k: int) -> np.ndarray:
+        """With both strands in the table, the far more numerous k-mers of reads need not be reversed."""
+        strands = F.concat_ws(" ", "seq", reverse_complement(F.col("seq")))
+        lists = self.pieces(k).select(kmer_codes(strands, k, canonical=False)).toArrow().column(0)
+        unwanted = np.append(self.without._both_strands(k), NO_KMER) if self.without else [NO_KMER]
+        return np.setdiff1d(pc.list_flatten(lists).to_numpy(), unwanted)
+
+    def _index(self, k: int) -> Broadcast:
+        context = self.records.sparkSession.sparkContext
+        return self._once("index", k, lambda: context.broadcast(pd.Index(self._both_strands(k))))
+
+    def _join_coverage(self, reads: DataFrame, name: str, seq: Column, k: int) -> DataFrame:
+        """Each distinct sequence is matched once; what is gathered per sequence is bounded by its length."""
+        keyed = reads.withColumn("_seq_id", F.unhex(F.md5(seq)))
+        sequences = keyed.where(F.length(seq) >= k).select("_seq_id", seq.alias("seq")).distinct()
+        found = (
+            sequences.select("_seq_id", F.posexplode(self.candidates(F.col("seq"), k)).alias("start", "code"))
+            .where(F.col("code") != NO_KMER)
+            .join(self.codes(k), "code", "left_semi")
+            .groupBy("_seq_id")
+            .agg(_coverage(F.sort_array(F.collect_list("start")), k).alias(name))
+        )
+        nothing = F.struct(F.lit(0).alias("covered"), F.lit(0).alias("longest_run"))
+        return look_up(keyed, found, "_seq_id").withColumn(name, F.coalesce(name, nothing)).drop("_seq_id")
+
+
+def _coverage(starts: Column, k: int) -> Column:
+    """Covered positions and their longest run, from the ascending starts of hits."""
+
+    def state(end: Column, run: Column, covered: Column, longest: Column) -> Column:
+        return F.struct(end.alias("end"), run.alias("run"), covered.alias("covered"), longest.alias("longest_run"))
+
+    def add_hit(so_far: Column, start: Column) -> Column:
+        gained = F.least(F.lit(k), start + k - so_far.end)
+        run = F.when(start <= so_far.end, so_far.run).otherwise(0) + gained
+        return state(start + k, run, so_far.covered + gained, F.greatest(so_far.longest_run, run))
+
+    return F.aggregate(starts, state(*[F.lit(0)] * 4), add_hit, lambda total: total.dropFields("end", "run"))

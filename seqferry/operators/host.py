@@ -1,0 +1,52 @@
+"""Finding host sequence, which is personal data, in reads."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.kmers import NO_KMER
+from seqferry.operators.genome import Genome
+from seqferry.operators.read_filter import READ_KEY, judge_reads
+
+HOST_K = 31
+
+
+def host_leaks(reads: DataFrame, target: Genome, host: Genome) -> DataFrame:
+    """The kept reads that carry k-mers which the host has and the target lacks, and how much of them."""
+    host_only = Genome(host.records, without=target, broadcast_limit=host.broadcast_limit)
+    kept = judge_reads(reads, target, carry=["seq"]).where("kept")
+    checked = host_only.with_coverage(kept, "host", F.col("seq"), HOST_K)
+    # A plain filter would be pushed below the matching and have it done twice.
+    leaks = F.inline(F.filter(F.array("host"), lambda found: found.covered > 0))
+    return checked.select(*READ_KEY, "n_bases", leaks).withColumnRenamed("covered", "host_bases")
+
+
+def _with_match(probes: DataFrame, host: Genome, name: str) -> DataFrame:
+    """Add whether the host has each row's ``probe``. Rows without one get scattered keys that no k-mer has."""
+    nowhere = F.xxhash64(*READ_KEY).bitwiseOR(F.lit(-(2**63)))
+    known = host.codes(HOST_K).withColumn(name, F.lit(True))
+    joined = probes.withColumn("code", F.coalesce("probe", nowhere)).join(known, "code", "left")
+    return joined.withColumn(name, F.col(name).isNotNull()).drop("code", "probe")
+
+
+def screen_for_host(reads: DataFrame, host: Genome) -> DataFrame:
+    """Whether each distinct read is ``suspect``: has a k-mer of a host genome of any size.
+
+    The sieve clears most reads of other origin on the spot. Of the rest, a single k-mer is joined to the
+    genome first, which confirms nearly all host reads; only reads still in doubt have all their candidates
+    joined. The answer is exact, for about one shuffled k-mer per read instead of one per base.
+    """
+
+    def candidates(seq: Column) -> Column:
+        return F.array_remove(host.candidates(seq, HOST_K), NO_KMER)
+
+    sifted = reads.withColumn("passed", candidates(F.col("seq"))).select(
+        *READ_KEY,
+        F.when(F.size("passed") > 1, F.col("seq")).alias("seq"),
+        F.get("passed", F.shiftright(F.size("passed"), 1)).alias("probe"),
+    )
+    in_doubt = F.when(~F.col("confirmed"), F.col("seq"))
+    rest = _with_match(sifted, host, "confirmed").select(
+        *READ_KEY, "confirmed", F.explode_outer(candidates(in_doubt)).alias("probe")
+    )
+    suspect = F.bool_or(F.col("confirmed") | F.col("found"))
+    return _with_match(rest, host, "found").groupBy(*READ_KEY).agg(suspect.alias("suspect"))

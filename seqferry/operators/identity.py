@@ -1,0 +1,86 @@
+"""De-identified names for batches, runs and samples, and digests of files."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from seqferry.functions.identifiers import batch_code, derived_uuid, local_time_text
+from seqferry.operators.skew import with_group_totals
+from seqferry.session import materialize
+from seqferry.sources.folders import held_files, scan_files
+from seqferry.storage import digest_chunks
+
+
+def upload_identities(manifests: DataFrame) -> DataFrame:
+    """For each manifest that exists: the ``manifest_digest``, its ``batch_code`` and ``uploaded_on``."""
+    digested = manifests.where(F.col("content").isNotNull()).withColumn("manifest_digest", F.sha2("content", 256))
+    return digested.select(
+        "upload_id",
+        "manifest_digest",
+        batch_code(F.col("manifest_digest")).alias("batch_code"),
+        local_time_text(F.col("received_at"), F.col("utc_offset_min")).alias("uploaded_on"),
+    )
+
+
+def flag_collisions(identities: DataFrame) -> DataFrame:
+    """Add ``collides``: codes have only 32 bits, so among many uploads different files come to share one."""
+    digest = F.col("manifest_digest")
+    spans = with_group_totals(identities, ["batch_code"], ["upload_id"], low=(F.min, digest), high=(F.max, digest))
+    return spans.withColumn("collides", F.col("low") != F.col("high")).drop("low", "high")
+
+
+def with_run_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``assigned_run_number``: a manifest's run labels as 1, 2, 3 in order of first appearance."""
+    labelled = F.col("run_number").isNotNull()
+    first_row = F.min("row_no").over(Window.partitionBy("upload_id", "run_number"))
+    by_appearance = Window.partitionBy("upload_id").orderBy(F.asc_nulls_last("first_row"))
+    return (
+        rows.repartition("upload_id")
+        .withColumn("first_row", F.when(labelled, first_row))
+        .withColumn("assigned_run_number", F.when(labelled, F.dense_rank().over(by_appearance)))
+        .drop("first_row")
+    )
+
+
+def with_offline_names(samples: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Add the assigned batch, run and sample names that need no service, and the upload's identity.
+
+    Sample names derive from the digest of the whole manifest. Whoever lacks that file cannot trace them, and
+    a retried task or a rerun arrives at the same names without any having been stored.
+    """
+    identities = upload_identities(manifests).withColumnRenamed("batch_code", "assigned_batch")
+    named = with_run_numbers(samples).join(identities, "upload_id")
+    return named.withColumn("assigned_sample_name", derived_uuid("manifest_digest", "upload_id", "row_no"))
+
+
+def sheet_columns(batch: str = "assigned_batch", name: str = "assigned_sample_name") -> list[Column]:
+    """The six columns of a wide mapping, given the columns with the assigned batch and sample name."""
+    return [
+        F.col("batch").alias("local_batch"),
+        F.col("run_number").alias("local_run_number"),
+        F.col("sample_name").alias("local_sample_name"),
+        F.col(batch).alias("assigned_batch"),
+        F.col("assigned_run_number"),
+        F.col(name).alias("assigned_sample_name"),
+    ]
+
+
+def file_digests(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``md5``, ``sha256`` and the number of identical files, for files given by ``content`` or by ``uri``.
+
+    Cells are digested where they are read, so only digests are shuffled. Files given by URI are streamed and
+    may be of any size.
+    """
+    if "content" in files.columns:
+        held = files.where(F.col("content").isNotNull())
+        digests = held.select(*key, F.md5("content").alias("md5"), F.sha2("content", 256).alias("sha256")).distinct()
+    else:
+        digests = scan_files(
+            held_files(files, key),
+            key,
+            lambda chunks: [digest_chunks(chunks, "md5", "sha256")],
+            "md5 string, sha256 string",
+        )
+    counted = with_group_totals(materialize(digests), ["sha256"], key, n_copies=(F.sum, F.lit(1)))
+    return counted.select(*key, "md5", "sha256", "n_copies")

@@ -1,0 +1,61 @@
+"""Manifest rows joined to the vocabularies and to their upload's folder.
+
+The vocabularies do not grow with the uploads. They carry no broadcast hint all the same: Spark broadcasts them
+as long as their measured size allows it, and shuffles otherwise.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.sources.manifests import first_file
+from seqferry.sources.vocabularies import tag_lines
+
+MAX_SUGGESTION_DISTANCE = 3
+
+
+def with_places(rows: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add the country's codes, ``region_known`` (in any country) and ``pair_valid`` (in this country)."""
+    by_code = countries.withColumnRenamed("alpha_3", "country")
+    regions = countries.select(F.explode("subdivisions.name").alias("region"), F.lit(True).alias("region_known"))
+    placed = rows.join(by_code, "country", "left").join(regions.distinct(), "region", "left")
+    return placed.withColumns(
+        {
+            "region_known": F.col("region_known").isNotNull(),
+            "region_code": F.expr("array_min(filter(subdivisions, part -> part.name = region).code)"),
+            "pair_valid": F.expr(
+                "alpha_2 IS NOT NULL AND (region IS NULL OR array_contains(subdivisions.name, region) IS TRUE)"
+            ),
+        }
+    ).drop("subdivisions")
+
+
+def with_allowed_tags(rows: DataFrame, organisations: DataFrame) -> DataFrame:
+    """Add ``allowed_tags``; null where the organisation is unknown or has no tag file."""
+    return rows.join(organisations.select("org_id", tag_lines().alias("allowed_tags")), "org_id", "left")
+
+
+def with_first_file(samples: DataFrame, files: DataFrame, *wanted: str) -> DataFrame:
+    """Add the ``wanted`` columns, such as ``checksum`` and ``library_id``, of each sample's first file."""
+    listed = files.select("upload_id", "path", *wanted).dropDuplicates(["upload_id", "path"])
+    return samples.withColumn("path", first_file()).join(listed, ["upload_id", "path"], "left").drop("path")
+
+
+def suggest_regions(rows: DataFrame, countries: DataFrame) -> DataFrame:
+    """For each region that its known country lacks, the closest of that country's names by edit distance.
+
+    Distances are computed once per distinct spelling, however many rows use it.
+    """
+    spellings = rows.dropna(subset="region").groupBy("country", "region").agg(F.count("*").alias("n_rows"))
+    names = countries.select(F.col("alpha_3").alias("country"), F.array_compact("subdivisions.name").alias("names"))
+    scored = F.transform(
+        "names",
+        lambda name: F.struct(
+            F.levenshtein("region", name, MAX_SUGGESTION_DISTANCE).alias("distance"), name.alias("suggestion")
+        ),
+    )
+    return (
+        spellings.join(names, "country")
+        .where("array_contains(names, region) IS NOT TRUE")
+        .withColumn("best", F.array_min(F.filter(scored, lambda candidate: candidate.distance >= 0)))
+        .select("country", "region", "n_rows", "best.suggestion", "best.distance")
+    )

@@ -1,0 +1,107 @@
+"""Reports across manifests, valid or not: tag use, folder contents and resubmissions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.operators.components import connected_components
+from seqferry.operators.manifest_rules import MIN_FILE_BYTES
+from seqferry.operators.ordering import with_earlier, with_range_blocks
+from seqferry.operators.skew import with_group_totals
+from seqferry.sources.bam import BAM_ENDING
+from seqferry.sources.fastq import FASTQ_ENDING
+from seqferry.sources.manifests import ALL_FILE_COLUMNS, CELL_COLUMNS, tag_list
+from seqferry.sources.vocabularies import allowed_tags
+
+
+def tag_usage(rows: DataFrame, organisations: DataFrame) -> DataFrame:
+    """Every tag that an organisation uses or allows, with how much it is used and whether it is allowed."""
+    used = (
+        rows.where(F.col("org_id").isNotNull())
+        .select("org_id", "upload_id", "received_at", F.explode(F.array_distinct(tag_list())).alias("tag"))
+        .groupBy("org_id", "tag")
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.count_distinct("upload_id").alias("n_manifests"),
+            F.max("received_at").alias("last_used_at"),
+        )
+    )
+    restricted = organisations.select("org_id", F.col("tags_file").isNotNull().alias("restricted"))
+    return (
+        used.join(allowed_tags(organisations), ["org_id", "tag"], "full")
+        .join(restricted, "org_id", "left")
+        .withColumn("allowed", F.when(F.col("restricted"), F.col("n_lines").isNotNull()))
+        .fillna(0, ["n_samples", "n_manifests"])
+        .select("org_id", "tag", "allowed", "n_samples", "n_manifests", "last_used_at")
+    )
+
+
+def folder_inventory(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Per upload: its files and bytes, the tiny files, and the read files that its manifest does not name."""
+    named = records.select("upload_id", F.explode(F.array(*ALL_FILE_COLUMNS)).alias("path"), F.lit(True).alias("named"))
+    listed = files.select("upload_id", "path", "size_bytes", F.lit(False).alias("named"))
+    paths = (
+        listed.unionByName(named, allowMissingColumns=True)
+        .groupBy("upload_id", "path")
+        .agg(F.max("size_bytes").alias("size_bytes"), F.bool_or("named").alias("named"))
+    )
+    size = F.col("size_bytes")
+    holds_reads = F.col("path").endswith(FASTQ_ENDING) | F.col("path").endswith(BAM_ENDING)
+    unnamed_size = F.when(holds_reads & ~F.col("named"), size)
+    totals = paths.groupBy("upload_id").agg(
+        F.count(size).alias("n_files"),
+        F.sum(size).alias("total_bytes"),
+        F.count_if(size < MIN_FILE_BYTES).alias("n_small"),
+        F.count(unnamed_size).alias("n_unnamed"),
+        F.sum(unnamed_size).alias("unnamed_bytes"),
+    )
+    return totals.fillna(0)
+
+
+def resubmission_changes(rows: DataFrame) -> DataFrame:
+    """The cells that differ between each sending of a sample and the one before it."""
+    sample, order = ["org_id", "batch", "sample_name"], ["received_at", "upload_id"]
+    compared = [name for name in CELL_COLUMNS if name not in sample]
+    entries = (
+        rows.dropna(subset=sample)
+        .groupBy(*sample, *order)
+        .agg(F.min("row_no").alias("row_no"), F.min_by(F.array(*compared), "row_no").alias("cells"))
+    )
+    entries = with_range_blocks(entries, sample, order)
+    pairs = with_earlier(entries, sample, order, "previous", F.struct(*order, "cells"), F.max)
+    changes = F.arrays_zip(
+        F.lit(compared).alias("column_name"),
+        F.col("previous.cells").alias("old_value"),
+        F.col("cells").alias("new_value"),
+    )
+    return (
+        pairs.select("upload_id", "row_no", F.col("previous.upload_id").alias("previous_upload_id"), F.inline(changes))
+        .where("old_value IS DISTINCT FROM new_value")
+        .select("upload_id", "row_no", "column_name", "previous_upload_id", "old_value", "new_value")
+    )
+
+
+def resubmission_families(manifests: DataFrame, files: DataFrame) -> DataFrame:
+    """Each manifest's family: all manifests that chains of shared files connect it to.
+
+    Uploads that share a file are linked to the first of them rather than to each other, so a file that is
+    everywhere costs one link per upload.
+    """
+    uploads = manifests.select("upload_id", "received_at")
+    holdings = (
+        files.where((F.col("size_bytes") >= MIN_FILE_BYTES) & F.col("checksum").isNotNull())
+        .select("upload_id", "checksum")
+        .join(uploads, "upload_id", "left_semi")
+    )
+    links = with_group_totals(holdings, ["checksum"], ["upload_id"], a=(F.min, F.col("upload_id")))
+    edges = links.select("a", F.col("upload_id").alias("b")).where("a != b").distinct()
+    members = uploads.join(connected_components(edges).toDF("upload_id", "component"), "upload_id", "left")
+    arrival = F.struct("received_at", "upload_id")
+    families = with_group_totals(
+        members.withColumn("component", F.coalesce("component", "upload_id")),
+        ["component"],
+        ["upload_id"],
+        family_id=(F.min, F.col("upload_id")),
+        family_size=(F.sum, F.lit(1)),
+        latest=(F.max, arrival),
+    )
+    return families.select("upload_id", "family_id", "family_size", (arrival == F.col("latest")).alias("is_latest"))

@@ -1,0 +1,213 @@
+"""The rules that the service sets for manifests. Labs' tools match on the messages, so their wording is fixed."""
+
+from seqferry.functions.sql_text import literal, literals
+from seqferry.operators.rules import FILES, GATE, ColumnRule, FileRule, HeaderRule, ManifestRule, RowRule
+from seqferry.sources.manifests import BASE_COLUMNS, FILE_COLUMNS, PAIRED_PLATFORM, PROBLEMS, SINGLE_PLATFORM
+
+# What the service accepts: required cells, character sets, keywords, file endings and limits.
+REQUIRED_CELLS = (
+    "batch", "collection_date", "country", "tags", "host", "specimen_organism", "primer_scheme",
+    "instrument_platform",
+)
+ALLOWED_CHARACTERS = {
+    "sample_name": "A-Za-z0-9._-",
+    "batch": "A-Za-z0-9._-",
+    "run_number": "A-Za-z0-9._-",
+    "district": r"\sA-Za-z0-9:_-",
+    "tags": "A-Za-z0-9:_-",
+}
+PATH_CHARACTERS = "A-Za-z0-9/._-"
+ONLY_KEYWORD = {"host": "human", "specimen_organism": "SARS-CoV-2", "primer_scheme": "auto"}
+CONTROLS = ("positive", "negative")
+FILE_ENDINGS = {"fastq1": "_1.fastq.gz", "fastq2": "_2.fastq.gz", "fastq": ".fastq.gz", "bam": ".bam"}
+MIN_FILE_BYTES = 100
+TOO_EARLY = "2019-01-01"
+# A header with all of these belongs to the manifest format that the service has retired.
+OLD_FORMAT_COLUMNS = ("name", "specimenOrganism", "collectionDate", "submissionDescription", "instrument_model")
+
+
+def _has(column: str) -> str:
+    return f"array_contains(columns, '{column}')"
+
+
+def _strays_from(cell: str, characters: str) -> str:
+    return f"{cell} RLIKE {literal(f'(?U)[^{characters}]')}"
+
+
+# Of these, only the first that a manifest fails is reported.
+GATE_RULES = (
+    HeaderRule("missing_file", "", "unreadable = 'missing'", PROBLEMS["missing"], GATE),
+    HeaderRule("not_utf8", "", "unreadable = 'not_utf8'", PROBLEMS["not_utf8"], GATE),
+    HeaderRule("no_samples", "", "NOT has_samples", "no samples in upload CSV", GATE),
+    HeaderRule(
+        "old_format",
+        "",
+        f"size(array_except(array({literals(OLD_FORMAT_COLUMNS)}), header)) = 0",
+        "upload CSV in old format; please provide in new format",
+        GATE,
+    ),
+    HeaderRule(
+        "no_name_column", "", "NOT array_contains(header, 'sample_name')", "no sample_name column in upload CSV", GATE
+    ),
+    RowRule("empty_name", "", "sample_name IS NULL", "sample_name cannot be empty", GATE),
+    ManifestRule(
+        "repeated_name", "", "count(DISTINCT sample_name) < count(sample_name)", "sample_name must be unique", GATE
+    ),
+)
+
+_IS_FILE_COLUMN = " OR ".join(
+    f"layout = '{layout}' AND column IN ({literals(names)})" for layout, names in FILE_COLUMNS.items()
+)
+HEADER_RULES = (
+    ColumnRule("missing_column", "{column}", "NOT present", "column {column} missing from upload CSV"),
+    RowRule("surplus_cells", "", "is_long", "row has more cells than the header"),
+    ColumnRule(
+        "unexpected_column",
+        "{column}",
+        f"NOT (column IN ({literals(BASE_COLUMNS)}) OR {_IS_FILE_COLUMN})",
+        "unexpected column {column} found in upload CSV",
+        FILES,
+    ),
+    HeaderRule("no_file_column", "", "layout = 'none'", "no file columns in upload CSV", FILES),
+)
+
+EMPTY_CELL_RULES = tuple(
+    RowRule("empty", column, f"{column} IS NULL AND {_has(column)}", f"{column} cannot be empty")
+    for column in REQUIRED_CELLS
+)
+
+CHARACTER_RULES = tuple(
+    RowRule("characters", column, _strays_from(column, allowed), f"{column} can only contain characters ({allowed})")
+    for column, allowed in ALLOWED_CHARACTERS.items()
+)
+
+KEYWORD_RULES = (
+    *(
+        RowRule("keyword", column, f"{column} != {literal(word)}", f"{column} can only contain the keyword {word}")
+        for column, word in ONLY_KEYWORD.items()
+    ),
+    RowRule(
+        "keyword",
+        "instrument_platform",
+        f"instrument_platform NOT IN ('{PAIRED_PLATFORM}', '{SINGLE_PLATFORM}')",
+        f"instrument_platform can only contain one of the keywords {PAIRED_PLATFORM} or {SINGLE_PLATFORM}",
+    ),
+    RowRule(
+        "keyword",
+        "control",
+        f"control NOT IN ({literals(CONTROLS)})",
+        "{control} in the control field is not valid: "
+        "field must be either empty or contain the one of the keywords positive or negative",
+    ),
+)
+
+_DATE_FORM = "collection_date must be in form YYYY-MM-DD and cannot include the time"
+DATE_RULES = (
+    RowRule(
+        "early",
+        "collection_date",
+        f"collected_at <= TIMESTAMP_NTZ '{TOO_EARLY}'",
+        f"collection_date cannot be before {TOO_EARLY}",
+    ),
+    RowRule(
+        "future",
+        "collection_date",
+        "collected_at > CAST(date(received_at) AS timestamp_ntz)",
+        "collection_date cannot be in the future",
+    ),
+    RowRule("malformed", "collection_date", "collection_date IS NOT NULL AND collected_at IS NULL", _DATE_FORM),
+    ManifestRule(
+        "not_date_only",
+        "collection_date",
+        f"{_has('collection_date')} AND "
+        "bool_or(collected_at IS NULL OR collected_at != CAST(date(collected_at) AS timestamp_ntz))",
+        _DATE_FORM,
+    ),
+)
+
+# These need the columns that ``lookups.with_places`` adds.
+PLACE_RULES = (
+    RowRule(
+        "unknown", "country", "country IS NOT NULL AND alpha_2 IS NULL", "{country} is not a valid ISO-3166-1 country"
+    ),
+    RowRule(
+        "unknown", "region", "region IS NOT NULL AND NOT region_known", "{region} is not a valid ISO-3166-2 region"
+    ),
+    ManifestRule(
+        "region_country",
+        "region",
+        "NOT bool_and(pair_valid)",
+        "specified regions are not valid ISO-3166-2 regions for the specified country",
+        FILES,
+    ),
+)
+
+# These need the column that ``lookups.with_allowed_tags`` adds.
+_TAGS = "split(tags, ':')"
+TAG_RULES = (
+    RowRule("tags_repeated", "tags", f"size(array_distinct({_TAGS})) < size({_TAGS})", "tags are duplicated"),
+    RowRule(
+        "tags_unknown",
+        "tags",
+        f"allowed_tags IS NOT NULL AND {_has('tags')} AND "
+        f"(tags IS NULL OR size(array_except({_TAGS}, allowed_tags)) > 0)",
+        "tags do not validate",
+    ),
+)
+
+PLATFORM_RULES = (
+    ManifestRule(
+        "mixed",
+        "instrument_platform",
+        "min(instrument_platform) != max(instrument_platform) OR count(instrument_platform) NOT IN (0, count(*))",
+        "instrument_platform must be unique",
+    ),
+    ManifestRule(
+        "layout",
+        "instrument_platform",
+        f"{_has('instrument_platform')} AND NOT CASE layout "
+        f"WHEN 'single' THEN bool_and(instrument_platform <=> '{SINGLE_PLATFORM}') "
+        f"WHEN 'paired' THEN bool_and(instrument_platform <=> '{PAIRED_PLATFORM}') END",
+        "FASTQ file columns and instrument_platform are inconsistent",
+        FILES,
+    ),
+)
+
+FILE_NAME_RULES = (
+    FileRule("empty", "{column}", "path IS NULL", "{column} cannot be empty", FILES),
+    FileRule(
+        "characters",
+        "{column}",
+        _strays_from("path", PATH_CHARACTERS),
+        f"{{column}} can only contain characters ({PATH_CHARACTERS})",
+        FILES,
+    ),
+    *(
+        FileRule(
+            "suffix", name, f"column = '{name}' AND NOT endswith(path, '{end}')", f"{name} must end with {end}", FILES
+        )
+        for name, end in FILE_ENDINGS.items()
+    ),
+    FileRule("repeated", "{column}", "n_uses > 1", "{column} must be unique in the upload CSV", FILES),
+)
+
+TOO_SMALL = f"is too small (< {MIN_FILE_BYTES} bytes)"
+FILE_PRESENCE_RULES = (
+    FileRule("presence", "{column}", "path IS NULL", "{column} not specified", FILES),
+    FileRule("presence", "{column}", "path IS NOT NULL AND size_bytes IS NULL", "{path} does not exist", FILES),
+    FileRule("presence", "{column}", f"size_bytes < {MIN_FILE_BYTES}", f"{{path}} {TOO_SMALL}", FILES),
+)
+
+BUILT_IN_RULES = (
+    *GATE_RULES,
+    *HEADER_RULES,
+    *EMPTY_CELL_RULES,
+    *CHARACTER_RULES,
+    *KEYWORD_RULES,
+    *DATE_RULES,
+    *PLACE_RULES,
+    *TAG_RULES,
+    *PLATFORM_RULES,
+    *FILE_NAME_RULES,
+    *FILE_PRESENCE_RULES,
+)

@@ -1,0 +1,62 @@
+"""Progress lines: the JSON that clients print for each sample and file, written and read."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.json_text import json_document, json_object, parse_strict, string_at
+
+DECONTAMINATION, STATE, DOWNLOADING = "decontamination", "state", "downloading"
+OTHER = "other"
+# What a run of events is about. The item is a file when decontaminating and a file type when downloading.
+SUBJECT = ("envelope", "sample_guid", "item")
+
+
+def progress_line(envelope: str, **fields: Column | str) -> Column:
+    """A line in the form that ``parse_progress`` reads."""
+    return json_document(**{envelope: json_object(**fields)})
+
+
+def parse_progress(lines: DataFrame) -> DataFrame:
+    """Add the ``envelope`` and fields of each line; one that is no event has envelope ``other`` and nulls."""
+    members = F.map_entries(F.try_variant_get(parse_strict(F.col("line")), "$", "map<string, variant>"))
+    only = F.when(F.size("members") == 1, F.get("members", 0))
+    opened = lines.withColumn("members", members).withColumns({"envelope": only.key, "payload": only.value})
+
+    envelope, payload = F.col("envelope"), F.col("payload")
+    item = F.when(envelope == DECONTAMINATION, string_at(payload, "$.file"))
+    item = item.when(envelope == DOWNLOADING, string_at(payload, "$.file_type"))
+    fields = {
+        "sample_guid": string_at(payload, "$.sample"),
+        "status": string_at(payload, "$.status"),
+        "item": F.coalesce(item, F.lit("")),
+        "cleaned": string_at(payload, "$.cleaned"),
+    }
+    is_event = envelope.isin(DECONTAMINATION, STATE, DOWNLOADING)
+    is_event &= F.col("sample_guid").isNotNull() & F.col("status").isNotNull()
+    checked = {name: F.when(is_event, F.col(name)) for name in fields}
+    checked["envelope"] = F.when(is_event, envelope).otherwise(OTHER)
+    return opened.withColumns(fields).withColumns(checked).drop("members", "payload")
+
+
+def progress_states(events: DataFrame) -> DataFrame:
+    """Where each sample and file stands after the last of its distinct events, across all client runs."""
+    summary = (
+        events.where(F.col("envelope") != OTHER)
+        .groupBy(*SUBJECT)
+        .agg(
+            F.max(F.struct("written_at", "run_id", "line_no", "status", "cleaned")).alias("last"),
+            F.min("written_at").alias("first_at"),
+            F.count("*").alias("n_events"),
+            F.count_if(F.col("status") == "failure").alias("n_failures"),
+        )
+    )
+    return summary.selectExpr(
+        *SUBJECT,
+        "last.status",
+        "last.cleaned",
+        "last.run_id",
+        "first_at",
+        "last.written_at AS updated_at",
+        "n_events",
+        "n_failures",
+    )

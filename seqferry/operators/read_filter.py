@@ -1,0 +1,110 @@
+"""The target filter: only reads that match the target genome may leave the lab.
+
+Reads are matched where they are read. The one shuffle that follows is by library and read number, so it
+spreads the largest library evenly; it removes repeated rows and brings mates together at the same time.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.aggregates import id_bit, id_word
+from seqferry.functions.sequences import mate_name
+from seqferry.operators.genome import Genome
+from seqferry.operators.ordering import number_rows, with_position_blocks
+
+LIBRARY = ("library_id",)
+READ_KEY = ("library_id", "mate", "read_no")
+MATES = (0, 1, 2)
+
+
+@dataclass(frozen=True)
+class FilterSettings:
+    """Unpaired reads are long and noisy, so they are matched by shorter k-mers than paired ones."""
+
+    long_k: int = 15
+    short_k: int = 21
+    min_bases: int = 50
+    min_share: float = 0.5
+
+    def accepts(self, covered: Column, n_bases: Column) -> Column:
+        return (covered > 0) & ((covered >= self.min_bases) | (covered >= n_bases * self.min_share))
+
+
+DEFAULT_SETTINGS = FilterSettings()
+
+
+def tech() -> Column:
+    """``long`` for an unpaired read and ``short`` for a paired one."""
+    return F.when(F.col("mate") == 0, "long").otherwise("short")
+
+
+def score_reads(reads: DataFrame, target: Genome, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add ``n_bases``, how many of them are ``covered`` by target k-mers, and whether the read ``matched``."""
+    seq, unpaired = F.col("seq"), F.col("mate") == 0
+    scored = reads.where(F.col("mate").isin(*MATES))
+    scored = target.with_coverage(scored, "as_long", F.when(unpaired, seq), settings.long_k)
+    scored = target.with_coverage(scored, "as_short", F.when(~unpaired, seq), settings.short_k)
+    counts = {"n_bases": F.length(seq), "covered": F.col("as_long.covered") + F.col("as_short.covered")}
+    scored = scored.withColumns(counts).drop("as_long", "as_short")
+    return scored.withColumn("matched", settings.accepts(F.col("covered"), F.col("n_bases")))
+
+
+def _fragments(scored: DataFrame, library: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """One row per pair or unpaired read; it is ``kept`` if either of its reads matched."""
+    mate, read = F.col("mate"), F.struct("mate", "matched", *carry)
+    fragments = scored.groupBy(*library, (mate > 0).alias("paired"), "read_no").agg(
+        F.first(F.when(mate < 2, read), ignorenulls=True).alias("first"),
+        F.first(F.when(mate == 2, read), ignorenulls=True).alias("second"),
+    )
+    return fragments.withColumns(
+        {
+            "kept": F.expr("(first.matched OR second.matched) IS TRUE"),
+            "is_lone": F.expr("paired AND (first IS NULL OR second IS NULL)"),
+        }
+    )
+
+
+def _reads_of(fragments: DataFrame) -> DataFrame:
+    reads = fragments.select("*", F.inline(F.array("first", "second")))
+    return reads.where(F.col("mate").isNotNull()).drop("first", "second")
+
+
+def decide_pairs(scored: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Each distinct scored read with the ``carry`` columns, whether it is ``kept`` and whether it ``is_lone``."""
+    return _reads_of(_fragments(scored, LIBRARY, carry))
+
+
+def judge_reads(
+    reads: DataFrame, target: Genome, carry: Sequence[str] = (), settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The verdict on each distinct read. Of its other columns only those in ``carry`` are shuffled."""
+    return decide_pairs(score_reads(reads, target, settings), ["n_bases", "covered", *carry])
+
+
+def kept_reads(
+    reads: DataFrame,
+    target: Genome,
+    library: Sequence[str] = LIBRARY,
+    carry: Sequence[str] = ("seq", "qual"),
+    settings: FilterSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The kept reads, numbered 1, 2, 3 (``new_no``) and renamed so, which hides instrument and run.
+
+    Mates share a number. ``paired`` and ``block`` are kept for the FASTQ writer.
+    """
+    fragments = _fragments(score_reads(reads, target, settings), library, carry).where("kept")
+    numbered = number_rows(with_position_blocks(fragments, "read_no"), [*library, "paired"], ["read_no"], "new_no")
+    name = mate_name(F.col("new_no"), F.col("mate")).alias("read_name")
+    return _reads_of(numbered).select(*library, "mate", "read_no", "new_no", name, *carry, "paired", "block")
+
+
+def count_reads(reads: DataFrame, library: Sequence[str] = LIBRARY) -> DataFrame:
+    """``reads_in``, the number of distinct reads per library and mate.
+
+    Read numbers are gathered as bits, 64 to a word, which shuffles far less than ``count_distinct`` would.
+    """
+    words = reads.groupBy(*library, "mate", id_word("read_no")).agg(F.bit_or(id_bit("read_no")).alias("bits"))
+    return words.groupBy(*library, "mate").agg(F.sum(F.bit_count("bits")).alias("reads_in"))

@@ -1,0 +1,140 @@
+"""Reports on what the target filter keeps and drops. All reduce reads by partial aggregation."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from seqferry.functions.kmers import kmer_codes
+from seqferry.functions.sequences import QUALITY_OFFSET, base_counts
+from seqferry.operators.genome import Genome
+from seqferry.operators.read_filter import MATES, READ_KEY, FilterSettings, judge_reads, tech
+
+COVERAGE_K = 21
+# Quantiles are off by at most one rank in this many.
+QUANTILE_ACCURACY = 10_000
+
+
+def _sum_if(condition: Column, value: Column) -> Column:
+    return F.sum(F.when(condition, value).otherwise(0))
+
+
+def filter_yield(verdicts: DataFrame) -> DataFrame:
+    """Reads and bases of each library before and after the filter."""
+    kept = F.col("kept")
+    return verdicts.groupBy("library_id").agg(
+        F.count("*").alias("reads_in"),
+        F.sum("n_bases").alias("bases_in"),
+        F.count_if(kept).alias("reads_kept"),
+        _sum_if(kept, F.col("n_bases")).alias("bases_kept"),
+        F.count_if(kept & ~F.col("matched")).alias("kept_by_mate"),
+        (F.count_if(kept) / F.count("*")).alias("kept_share"),
+    )
+
+
+def sweep_settings(reads: DataFrame, target: Genome, ks: Sequence[int], min_bases: Sequence[int]) -> DataFrame:
+    """How many long and short reads match under each k and threshold, from one pass over the reads."""
+    scored = reads.where(F.col("mate").isin(*MATES)).withColumn("n_bases", F.length("seq"))
+    for k in ks:
+        scored = target.with_coverage(scored, f"k{k}", F.col("seq"), k)
+    distinct = scored.select(*READ_KEY, "n_bases", *(F.col(f"k{k}.covered").alias(str(k)) for k in ks)).distinct()
+    by_k = distinct.unpivot(["mate", "n_bases"], [str(k) for k in ks], "k", "covered")
+    trials = [
+        F.struct(
+            F.lit(least).alias("min_bases"),
+            FilterSettings(min_bases=least).accepts(F.col("covered"), F.col("n_bases")).alias("matched"),
+        )
+        for least in min_bases
+    ]
+    return (
+        by_k.select("*", F.inline(F.array(*trials)))
+        .groupBy(tech().alias("tech"), F.col("k").cast("int").alias("k"), "min_bases")
+        .agg(
+            F.count("*").alias("n_reads"),
+            F.count_if("matched").alias("n_matched"),
+            _sum_if(F.col("matched"), F.col("n_bases")).alias("bases_matched"),
+        )
+    )
+
+
+def length_quantiles(verdicts: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Read lengths at the given percentiles, for long and short reads, kept and dropped."""
+    lengths = F.percentile_approx("n_bases", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    groups = verdicts.groupBy(tech().alias("tech"), "kept").agg(F.count("*").alias("n_reads"), lengths.alias("lengths"))
+    points = F.arrays_zip(F.lit(list(percents)).alias("pct"), F.col("lengths").alias("n_bases"))
+    return groups.select("*", F.inline(points)).select("tech", "kept", "pct", "n_reads", "n_bases")
+
+
+def _has_qualities() -> Column:
+    return F.length("qual").eqNullSafe(F.length("seq"))
+
+
+def quality_profile(reads: DataFrame, target: Genome) -> DataFrame:
+    """Length, composition and quality of the kept and of the dropped reads of each library."""
+    qual = F.when(_has_qualities(), F.col("qual"))
+    counted = reads.withColumns({"counts": base_counts(F.col("seq"), qual), "n_rated": F.length(qual)})
+    called, bases, rated = F.sum("counts.n_called"), F.sum("n_bases"), F.sum("n_rated")
+    return (
+        judge_reads(counted, target, carry=["counts", "n_rated"])
+        .groupBy("library_id", "kept")
+        .agg(
+            F.count("*").alias("n_reads"),
+            bases.alias("n_bases"),
+            F.max("n_bases").alias("max_length"),
+            F.try_divide(F.sum("counts.n_gc"), called).alias("gc_share"),
+            F.try_divide(bases - called, bases).alias("ambiguous_share"),
+            F.try_divide(F.sum("counts.quality_codes") - QUALITY_OFFSET * rated, rated).alias("mean_quality"),
+            F.try_divide(F.sum("counts.n_good"), rated).alias("q30_share"),
+        )
+    )
+
+
+def pair_integrity(reads: DataFrame) -> DataFrame:
+    """Per paired library: lone mates, mates whose names differ, bad qualities, and the first such read."""
+    stem = F.regexp_replace(F.substring_index("read_name", " ", 1), r"/[12]\z", "")
+    read = F.struct(stem.alias("stem"), (~_has_qualities()).alias("bad_qual"))
+    pairs = (
+        reads.where(F.col("mate").isin(1, 2))
+        .groupBy("library_id", "read_no")
+        .agg(*(F.first(F.when(F.col("mate") == mate, read), ignorenulls=True).alias(f"m{mate}") for mate in (1, 2)))
+    )
+    sound = "m1.stem = m2.stem AND NOT m1.bad_qual AND NOT m2.bad_qual"
+    return pairs.groupBy("library_id").agg(
+        F.expr("count_if(m1 IS NOT NULL AND m2 IS NOT NULL) AS n_pairs"),
+        F.expr("count_if(m2 IS NULL) AS n_only_1"),
+        F.expr("count_if(m1 IS NULL) AS n_only_2"),
+        F.expr("count_if(m1.stem != m2.stem) AS n_name_clashes"),
+        F.expr("count_if(m1.bad_qual) + count_if(m2.bad_qual) AS n_bad_qual"),
+        F.expr(f"min(read_no) FILTER (WHERE ({sound}) IS NOT TRUE) AS first_bad_read_no"),
+    )
+
+
+def target_coverage(reads: DataFrame, target: Genome, k: int = COVERAGE_K) -> DataFrame:
+    """For each library and target record: the bases that kept reads cover, and the longest gap.
+
+    K-mers that start within the same ``k`` positions overlap, so each such bin reduces to one interval before
+    the shuffle. What is then put in order is bounded by the record's length, not by the library's size.
+    """
+    record = ["library_id", "genome_id", "record_no"]
+    kept = judge_reads(reads, target, carry=["seq"]).where("kept")
+    seen = (
+        kept.select("library_id", F.explode(kmer_codes(F.col("seq"), k)).alias("code"))
+        .join(target.broadcast_if_small(target.places(k)), "code")
+        .groupBy(*record, F.expr(f"position DIV {k}"))
+        .agg(F.min("position").alias("start"), (F.max("position") + k).alias("stop"))
+        .select(*record, "start", "stop")
+    )
+    # An empty interval at the end of each record closes its last gap and gives every library a row.
+    length = F.length("bases").cast("bigint")
+    ends = F.collect_list(F.struct("genome_id", "record_no", length.alias("start"), length.alias("stop")))
+    closing = reads.select("library_id").distinct().withColumn("ends", target.records.select(ends).scalar())
+    intervals = seen.unionByName(closing.select("library_id", F.inline("ends")))
+
+    reached = F.lag("stop", 1, 0).over(Window.partitionBy(*record).orderBy("start"))
+    gaps = intervals.withColumn("gap", F.greatest(F.col("start") - reached, F.lit(0)))
+    covered = F.max("stop") - F.sum("gap")
+    return gaps.groupBy(*record).agg(
+        covered.alias("covered_bases"),
+        F.try_divide(covered, F.max("stop")).alias("breadth"),
+        F.max("gap").alias("longest_gap"),
+    )

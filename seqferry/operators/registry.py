@@ -1,0 +1,71 @@
+"""The lasting view of samples across all the valid manifests that list them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from seqferry.sources.manifests import SINGLE_PLATFORM, tag_list
+
+SAMPLE_KEY = ("org_id", "batch", "sample_name")
+TREND_WEEKS = 4
+
+_DETAILS = ("upload_id", "control", "country", "region", "instrument_platform", "collection_date", "tags")
+
+
+def registry_entries(valid_samples: DataFrame) -> DataFrame:
+    """What the registry keeps of each sample of a valid manifest that came from an organisation."""
+    return (
+        valid_samples.where(F.col("org_id").isNotNull())
+        .withColumns({"collection_date": F.col("collected_at").cast("date"), "tags": tag_list()})
+        .select(*SAMPLE_KEY, *_DETAILS, "received_at")
+    )
+
+
+def summarise_entries(entries: DataFrame) -> DataFrame:
+    """One row per sample: the details of its latest upload, and when and how often it was sent."""
+    summary = entries.groupBy(*SAMPLE_KEY).agg(
+        F.max_by(F.struct(*_DETAILS), F.struct("received_at", "upload_id")).alias("latest"),
+        F.min("received_at").alias("first_seen_at"),
+        F.max("received_at").alias("last_seen_at"),
+        F.count("*").alias("n_uploads"),
+    )
+    return summary.select(*SAMPLE_KEY, "latest.*", "first_seen_at", "last_seen_at", "n_uploads")
+
+
+def weekly_counts(registry: DataFrame) -> DataFrame:
+    """Samples other than controls by country and week of collection, with delay and a four-week total."""
+    collected = F.col("collection_date")
+    weeks = (
+        registry.where(F.col("control").isNull())
+        .groupBy("country", F.date_sub(collected, F.weekday(collected)).alias("week_start"))
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.count_if(F.col("instrument_platform") == SINGLE_PLATFORM).alias("n_nanopore"),
+            F.count_distinct("org_id").alias("n_orgs"),
+            F.avg(F.datediff(F.col("first_seen_at").cast("date"), collected)).alias("mean_delay_days"),
+        )
+    )
+    recent = Window.partitionBy("country").orderBy(F.unix_date("week_start")).rangeBetween(-7 * (TREND_WEEKS - 1), 0)
+    return weeks.withColumn("n_four_weeks", F.sum("n_samples").over(recent))
+
+
+def duplicate_content(samples: DataFrame) -> DataFrame:
+    """The checksums that were sent under more than one sample name, from samples with their first file's."""
+    contents = (
+        samples.where(F.col("checksum").isNotNull())
+        .groupBy("checksum")
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.count_distinct("sample_name").alias("n_names"),
+            F.count_distinct("upload_id").alias("n_manifests"),
+            F.min(F.struct("received_at", "upload_id", "row_no", "sample_name")).alias("first"),
+        )
+    )
+    return contents.where("n_names > 1").selectExpr(
+        "checksum",
+        "n_samples",
+        "n_names",
+        "n_manifests",
+        "n_samples > n_manifests AS within_manifest",
+        "first.upload_id AS first_upload_id",
+        "first.sample_name AS first_sample_name",
+    )

@@ -1,0 +1,61 @@
+"""Dropped reads that overlap kept ones: target sequence where the strain differs from the genome."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.kmers import NO_KMER, kmer_codes
+from seqferry.operators.genome import Genome
+from seqferry.operators.read_filter import READ_KEY, judge_reads
+from seqferry.operators.skew import look_up
+from seqferry.session import materialize
+
+WORD_BASES = 31
+MIN_SHARED_WORDS = 20
+RESCUE_STEPS = 3
+
+_READ, _WORD = list(READ_KEY), ["library_id", "code"]
+
+
+def _has_three_letters(code: Column) -> Column:
+    """A word has at most two letters just if its bases all agree in their low bit, high bit or the two's XOR."""
+    low_bits, high = int("01" * WORD_BASES, 2), F.shiftright(code, 1)
+
+    def varies(bits: Column) -> Column:
+        return ~bits.bitwiseAND(low_bits).isin(0, low_bits)
+
+    return varies(code) & varies(high) & varies(code.bitwiseXOR(high))
+
+
+def _words(reads: DataFrame) -> DataFrame:
+    codes = F.explode(F.array_distinct(kmer_codes(F.col("seq"), WORD_BASES)))
+    words = reads.select(*_READ, codes.alias("code"))
+    return words.where((F.col("code") != NO_KMER) & _has_three_letters(F.col("code")))
+
+
+def _mark(words: DataFrame, known: DataFrame, name: str) -> DataFrame:
+    """Add a column that is true for the words that their library has among ``known``, else null."""
+    return look_up(words, known.select(*_WORD, F.lit(True).alias(name)).distinct(), _WORD)
+
+
+def _qualifying(shared_words: DataFrame, step: int) -> DataFrame:
+    counts = shared_words.groupBy(*_READ).agg(F.lit(step).alias("round_no"), F.count("*").cast("int").alias("n_shared"))
+    return counts.where(F.col("n_shared") >= MIN_SHARED_WORDS)
+
+
+def rescue_reads(reads: DataFrame, target: Genome, host: Genome, steps: int = RESCUE_STEPS) -> DataFrame:
+    """Grow each library's kept reads outwards, step by step, through words that the host lacks.
+
+    A dropped read joins in the first step (``round_no``) in which it shares enough distinct words
+    (``n_shared``) with the reads gathered so far. Reads meet through the set of known words, never in pairs,
+    and after the first step only the words of the gathered dropped reads are joined again.
+    """
+    judged = materialize(judge_reads(reads, target, carry=["seq"]).select(*_READ, "kept", "seq"))
+    host_words = host.broadcast_if_small(host.codes(WORD_BASES))
+    dropped = _words(judged.where("NOT kept")).join(host_words, "code", "left_anti")
+    words = materialize(_mark(dropped, _words(judged.where("kept")), "in_kept"))
+
+    rescued = materialize(_qualifying(words.where("in_kept"), 1))
+    for step in range(2, steps + 1):
+        waiting = _mark(words.join(rescued, _READ, "left_anti"), words.join(rescued, _READ, "left_semi"), "gained")
+        rescued = materialize(rescued.unionByName(_qualifying(waiting.where("in_kept OR gained"), step)))
+    return rescued

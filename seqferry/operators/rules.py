@@ -1,0 +1,132 @@
+"""Validation rules and the way they are applied.
+
+A rule is a Spark SQL condition with a message. Its class says what it looks at. All rules of a class are
+checked together, so the number of passes over the data does not grow with the number of rules.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from seqferry.functions.sql_text import literal, literals, template
+from seqferry.sources.manifests import BASE_COLUMNS, file_cells, sample_rows
+
+# The stages: can the manifest be checked at all, are its cells right, and does it fit its files.
+GATE, CONTENT, FILES = 0, 1, 2
+
+FINDING_COLUMNS = ("upload_id", "row_no", "column_name", "rule", "stage", "message")
+
+_NO_SAMPLE = ("0 AS row_no", "string(NULL) AS sample_name")
+
+
+@dataclass(frozen=True)
+class Rule(ABC):
+    """A finding is reported where ``fails`` is true; null passes.
+
+    In ``column`` and ``message``, ``{name}`` stands for the value of that column. A manifest's findings of
+    one ``stage`` hide those of all later stages.
+    """
+
+    name: str
+    column: str
+    fails: str
+    message: str
+    stage: int = CONTENT
+
+    def finding(self) -> str:
+        fields = (
+            f"{template(self.column)} AS column_name, {literal(self.name)} AS rule, "
+            f"{self.stage} AS stage, {template(self.message)} AS message"
+        )
+        return f"if({self.fails}, struct({fields}), NULL)"
+
+    @staticmethod
+    @abstractmethod
+    def apply(rules: Sequence["Rule"], records: DataFrame, files: DataFrame | None) -> DataFrame:
+        """The findings of several rules of this class."""
+
+
+def _all_findings(rules: Sequence[Rule]) -> str:
+    return f"array_compact(array({', '.join(rule.finding() for rule in rules)}))"
+
+
+def _check_each(subjects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Messages are only built for the few subjects that a first, cheap filter lets through."""
+    failing = subjects.where(" OR ".join(f"({rule.fails})" for rule in rules))
+    return failing.selectExpr("upload_id", "row_no", "sample_name", f"inline({_all_findings(rules)})")
+
+
+class RowRule(Rule):
+    """Looks at one sample: its cells, its manifest's ``columns`` and ``layout``, and any added lookups."""
+
+    @staticmethod
+    def apply(rules, records, files):
+        return _check_each(sample_rows(records), rules)
+
+
+class ManifestRule(Rule):
+    """Looks at all samples of a manifest through aggregates, and at its ``columns`` and ``layout``."""
+
+    @staticmethod
+    def apply(rules, records, files):
+        manifests = sample_rows(records).groupBy("upload_id", "layout", "columns")
+        found = manifests.agg(F.expr(_all_findings(rules)).alias("findings"))
+        return found.selectExpr("upload_id", *_NO_SAMPLE, "inline(findings)")
+
+
+class HeaderRule(Rule):
+    """Looks at a file as such, readable or not: ``unreadable``, ``header``, ``layout`` and ``has_samples``."""
+
+    @staticmethod
+    def apply(rules, records, files):
+        uploads = records.where("is_first").selectExpr(
+            "upload_id", "unreadable", "header", "layout", "row_no IS NOT NULL AS has_samples", *_NO_SAMPLE
+        )
+        return _check_each(uploads, rules)
+
+
+class ColumnRule(Rule):
+    """Looks at each ``column`` that a header has or ought to have: whether it is ``present``, and ``layout``."""
+
+    @staticmethod
+    def apply(rules, records, files):
+        absent = f"array_except(array({literals(BASE_COLUMNS)}), header)"
+        columns = (
+            "concat(transform(array_distinct(header), name -> struct(name AS column, true AS present)), "
+            f"transform({absent}, name -> struct(name AS column, false AS present)))"
+        )
+        headers = records.where("is_first")
+        return _check_each(headers.selectExpr("upload_id", "layout", *_NO_SAMPLE, f"inline({columns})"), rules)
+
+
+class FileRule(Rule):
+    """Looks at each file cell: its ``column``, its ``path`` and that path's ``n_uses`` in the column.
+
+    If folder listings are given it also sees ``size_bytes``, which is null for a file that is not there.
+    """
+
+    @staticmethod
+    def apply(rules, records, files):
+        cells = file_cells(sample_rows(records)).select("upload_id", "row_no", "sample_name", "column", "path")
+        if files is not None:
+            sizes = files.groupBy("upload_id", "path").agg(F.max("size_bytes").alias("size_bytes"))
+            cells = cells.join(sizes, ["upload_id", "path"], "left")
+        uses = F.count("path").over(Window.partitionBy("upload_id", "path", "column"))
+        return _check_each(cells.withColumn("n_uses", uses), rules)
+
+
+def apply_rules(records: DataFrame, rules: Iterable[Rule], files: DataFrame | None = None) -> DataFrame:
+    """Every finding of the rules in ``manifest_records``, whatever its stage.
+
+    The result has ``FINDING_COLUMNS`` and ``sample_name``. Findings about a whole manifest have row number 0.
+    """
+    by_class: dict[type[Rule], list[Rule]] = {}
+    for rule in rules:
+        by_class.setdefault(type(rule), []).append(rule)
+    if not by_class:
+        raise ValueError("no rules to apply")
+    return reduce(DataFrame.unionByName, (kind.apply(own, records, files) for kind, own in by_class.items()))

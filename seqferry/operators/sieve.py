@@ -1,0 +1,80 @@
+"""A Bloom filter that rules out most foreign k-mers of a genome too large to broadcast.
+
+It holds not the k-mers but their minimizers (Roberts et al., 2004): of the shorter words inside a k-mer, the
+one with the smallest hash. Neighbouring k-mers mostly share theirs, so a sixth as many keys do, and a genome
+of three billion bases fits the size limit with a few per cent of false passes. No k-mer of the genome fails.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.kmers import NO_KMER, Strip, sliding, strips
+
+MAX_SIEVE_BYTES = 512 << 20
+BITS_PER_KEY = 32
+MINIMIZER_BASES = 21
+
+# The size of the bitmaps that Spark's bitmap_construct_agg makes.
+_PAGE_BYTES = 4096
+_PAGE_BITS = 8 * _PAGE_BYTES
+# Odd multipliers that scatter a key; each sets one bit.
+_SCATTER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+
+def _scatter(values: np.ndarray, multiplier: np.ndarray) -> np.ndarray:
+    product = values * multiplier
+    return product ^ product >> np.uint64(29)
+
+
+def _minimizers(strip: Strip, k: int) -> np.ndarray:
+    """The hashed minimizer of the k-mer at each position; the same on both strands."""
+    word = min(k, MINIMIZER_BASES)
+    hashes = np.pad(_scatter(strip.codes(word).view(np.uint64), _SCATTER[0]), (0, k - word))
+    return sliding(hashes, k - word + 1, lambda left, right, _: np.minimum(left, right))
+
+
+def _bits(keys: np.ndarray, n_bits: int) -> np.ndarray:
+    """One row of bit numbers per key."""
+    return (_scatter(keys[:, None], _SCATTER) % np.uint64(n_bits)).view(np.int64)
+
+
+@dataclass
+class Sieve:
+    k: int
+    bitmap: Broadcast
+
+    def passes(self, strip: Strip) -> np.ndarray:
+        """Whether the k-mer at each position may be in the genome."""
+        keys, bitmap = _minimizers(strip, self.k), self.bitmap.value
+        is_new = np.append(True, keys[1:] != keys[:-1])
+        bits = _bits(keys[is_new], 8 * len(bitmap))
+        return (bitmap[bits >> 3] >> (bits & 7) & 1).all(axis=1)[np.cumsum(is_new) - 1]
+
+
+def build_sieve(pieces: DataFrame, k: int, n_bases: int) -> Sieve:
+    """Build the sieve of a genome's pieces on the cluster. It never exceeds ``MAX_SIEVE_BYTES``."""
+    n_keys = 2 * n_bases // (max(k - MINIMIZER_BASES, 0) + 2)
+    n_pages = min(n_keys * BITS_PER_KEY // _PAGE_BITS + 1, MAX_SIEVE_BYTES // _PAGE_BYTES)
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strip in (strip for batch in batches for strip in strips(batch["seq"])):
+            keys = np.unique(_minimizers(strip, k)[strip.codes(k, canonical=False) != NO_KMER])
+            yield pa.record_batch({"bit": _bits(keys, n_pages * _PAGE_BITS).ravel()})
+
+    pages = (
+        pieces.select("seq")
+        .mapInArrow(set_bits, "bit bigint")
+        .groupBy(F.expr(f"bit DIV {_PAGE_BITS}").alias("page_no"))
+        .agg(F.bitmap_construct_agg(F.col("bit") % _PAGE_BITS).alias("page"))
+        .toArrow()
+    )
+    bitmap = np.zeros((n_pages, _PAGE_BYTES), np.uint8)
+    filled = np.frombuffer(b"".join(pages["page"].to_pylist()), np.uint8)
+    bitmap[pages["page_no"].to_numpy()] = filled.reshape(-1, _PAGE_BYTES)
+    return Sieve(k, pieces.sparkSession.sparkContext.broadcast(bitmap.ravel()))

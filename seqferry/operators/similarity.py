@@ -1,0 +1,75 @@
+"""Libraries that are largely the same reads, found by MinHash and confirmed exactly."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.operators.skew import with_group_totals
+from seqferry.session import materialize
+
+MIN_READ_BASES = 50
+MIN_MEMBERS = 10
+MIN_SIMILARITY = 0.5
+# A pair with similarity 0.6 shares one of these bands in all but one case in 700; at 0.1, in one case in 200.
+BANDS, HASHES_PER_BAND = 48, 4
+
+
+def _members(reads: DataFrame) -> DataFrame:
+    """Each library's distinct sequences, as 128-bit fingerprints."""
+    seq = F.upper("seq")
+    fingerprint = F.xxhash64(seq).alias("high"), F.xxhash64(F.lit(1), seq).alias("low")
+    return reads.where(F.length("seq") >= MIN_READ_BASES).select("library_id", *fingerprint).distinct()
+
+
+def _copies(members: DataFrame) -> DataFrame:
+    """Each library that is large enough, with its ``size`` and, as ``set_id``, the first with the same set."""
+    content = F.struct(F.bit_xor("high"), F.bit_xor("low")).alias("content")
+    sets = members.groupBy("library_id").agg(content, F.count("*").alias("size")).where(F.col("size") >= MIN_MEMBERS)
+    named = with_group_totals(sets, ["content", "size"], ["library_id"], set_id=(F.min, F.col("library_id")))
+    return named.select("set_id", "library_id", "size")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` that agree on a band of minima and are close enough in size, with their ``sizes``."""
+    minima = [F.min(F.xxhash64("band", F.lit(row), "high")) for row in range(HASHES_PER_BAND)]
+    buckets = (
+        members.select("*", F.explode(F.sequence(F.lit(1), F.lit(BANDS))).alias("band"))
+        .groupBy("library_id", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"), F.count("*").alias("size"))
+    )
+    buckets = materialize(buckets.select("bucket", "library_id", "size"))
+    return (
+        buckets.toDF("bucket", "a", "size_a")
+        .join(buckets.toDF("bucket", "b", "size_b"), "bucket")
+        .where(f"a < b AND least(size_a, size_b) >= {MIN_SIMILARITY} * greatest(size_a, size_b)")
+        .selectExpr("a", "b", "size_a + size_b AS sizes")
+        .distinct()
+    )
+
+
+def similar_libraries(reads: DataFrame) -> DataFrame:
+    """Pairs of libraries whose sets of sequences have a Jaccard similarity of at least one half.
+
+    A sequence that all libraries share pairs none of them: only libraries that agree on a whole band of
+    minima are compared. Libraries with equal sets are compared once, through one of them, however many
+    copies there are.
+    """
+    members = materialize(_members(reads))
+    copies = materialize(_copies(members))
+    sets = copies.where("set_id = library_id")
+    confirmed = (
+        _candidates(members.join(sets, "library_id", "left_semi"))
+        .join(members.toDF("a", "high", "low"), "a")
+        .join(members.toDF("b", "high", "low"), ["b", "high", "low"], "left_semi")
+        .groupBy("a", "b", "sizes")
+        .agg(F.count("*").alias("n_shared"))
+        .selectExpr("a", "b", "n_shared", "n_shared / (sizes - n_shared) AS similarity")
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+    )
+    identical = sets.selectExpr("set_id AS a", "set_id AS b", "size AS n_shared", "1D AS similarity")
+    return (
+        confirmed.unionByName(identical)
+        .join(copies.selectExpr("set_id AS a", "library_id AS one"), "a")
+        .join(copies.selectExpr("set_id AS b", "library_id AS other"), "b")
+        .where("a != b OR one < other")
+        .selectExpr("least(one, other) AS library_a", "greatest(one, other) AS library_b", "n_shared", "similarity")
+    )

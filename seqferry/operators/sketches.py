@@ -1,0 +1,60 @@
+"""Summaries of k-mers that would be too costly to count in full."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.kmers import NO_KMER, kmer_codes, kmer_text, strips
+from seqferry.operators.read_filter import READ_KEY
+from seqferry.session import materialize
+
+SKETCH_K = 21
+# 2 ** 14 registers give a standard error of under 1%.
+HLL_BITS = 14
+
+
+def library_complexity(reads: DataFrame, k: int = SKETCH_K) -> DataFrame:
+    """Per library: its k-mers, counted exactly, and its different k-mers, estimated by HyperLogLog."""
+    distinct = reads.select(*READ_KEY, "seq").distinct()
+    kmers = distinct.select("library_id", F.explode(kmer_codes(F.col("seq"), k)).alias("code"))
+    code = F.nullif("code", F.lit(NO_KMER))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(code, HLL_BITS))
+    return kmers.groupBy("library_id").agg(
+        F.count(code).alias("n_kmers"), F.least(estimate, F.count(code)).alias("distinct_kmers")
+    )
+
+
+def _reads_per_kmer(seqs: pa.Array, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """The k-mers that occur more than ``floor`` times in the sequences, and how many sequences have each."""
+    codes = pa.concat_arrays([strip.lists(strip.codes(k)) for strip in strips(seqs)])
+    values, occurrences = np.unique(codes.values.to_numpy(), return_counts=True)
+    common = pa.array(values[(occurrences > floor) & (values != NO_KMER)])
+    places = pa.table({"code": codes.values, "read": codes.value_parent_indices()})
+    places = places.filter(pc.is_in(places["code"], common))
+    counts = places.group_by("code", use_threads=False).aggregate([("read", "count_distinct")])
+    return counts["code"].to_numpy(), counts["read_count_distinct"].to_numpy()
+
+
+def frequent_kmers(reads: DataFrame, min_share: float = 0.01, error: float = 0.001, k: int = SKETCH_K) -> DataFrame:
+    """Every canonical k-mer that at least ``min_share`` of the reads contain, with ``n_reads``.
+
+    Each batch of reads passes on only the k-mers in more than ``error`` of its own reads, so the countless
+    rare ones are never shuffled. Counts are thus at most ``error`` of all reads too low and never too high,
+    and nothing below ``min_share - error`` is reported.
+    """
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, counts = _reads_per_kmer(batch["seq"], k, error * len(batch))
+            # The row of NO_KMER carries the number of reads.
+            yield pa.record_batch({"code": np.append(codes, NO_KMER), "n": np.append(counts, len(batch))})
+
+    partial = reads.select("seq").mapInArrow(count_batches, "code bigint, n bigint")
+    counts = materialize(partial.groupBy("code").agg(F.sum("n").alias("n_reads")))
+    total = counts.where(F.col("code") == NO_KMER).select("n_reads").scalar()
+    frequent = counts.where((F.col("code") != NO_KMER) & (F.col("n_reads") >= total * (min_share - error)))
+    return frequent.select(kmer_text(F.col("code"), k).alias("kmer"), "n_reads")

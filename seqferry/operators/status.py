@@ -1,0 +1,76 @@
+"""What the service's replies to status polls say about each sample."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seqferry.functions.http import UNAUTHORISED, call_ok
+from seqferry.functions.json_text import parse_strict, string_at
+from seqferry.operators.ordering import with_earlier, with_range_blocks
+
+# The service's processing states; outputs can be fetched in all but the first.
+UPLOADED, UNRELEASED, RELEASED, ERROR = "Uploaded", "Unreleased", "Released", "Error"
+READY_STATES = (UNRELEASED, RELEASED, ERROR)
+PROCESSING_STATES = (UPLOADED, *READY_STATES)
+# What a poll without a usable answer is reported as.
+UNKNOWN, NOT_AUTHORISED = "Unknown", "Authorization required"
+
+
+def is_ready(status: str = "status") -> Column:
+    return F.col(status).isin(*READY_STATES)
+
+
+def decode_replies(replies: DataFrame) -> DataFrame:
+    """Each reply with the ``status`` that it reports, which is never null. Repeated rows stay."""
+    code, body = F.col("http_status"), F.col("body")
+    status = (
+        F.when(call_ok(), string_at(body, "$[0].status"))
+        .when(code == UNAUTHORISED, NOT_AUTHORISED)
+        .when(code.isNotNull(), F.replace(string_at(body, "$.message"), F.lit(".")))
+    )
+    return replies.withColumn("body", parse_strict(body)).select(
+        "reply_id", "sample_guid", "polled_at", F.coalesce(status, F.lit(UNKNOWN)).alias("status")
+    )
+
+
+def latest_replies(statuses: DataFrame) -> DataFrame:
+    """Each sample's last reply, failed or not. Works on a stream as well, with one row of state per sample."""
+    last = F.max(F.struct("polled_at", "reply_id", "status"))
+    latest = statuses.groupBy("sample_guid").agg(last.alias("last"))
+    return latest.select("sample_guid", "last.reply_id", "last.polled_at", "last.status")
+
+
+def summarise_statuses(statuses: DataFrame) -> DataFrame:
+    """Per sample: its last reply, its last real processing state, and its number of distinct replies."""
+    reply = F.struct("polled_at", "reply_id", "status")
+    summary = statuses.groupBy("sample_guid").agg(
+        F.max(reply).alias("last"),
+        F.max(F.when(F.col("status").isin(*PROCESSING_STATES), reply)).alias("known"),
+        F.count_distinct("reply_id").alias("n_replies"),
+    )
+    return summary.selectExpr(
+        "sample_guid",
+        "last.status",
+        "last.polled_at",
+        "known.status AS known_status",
+        "known.polled_at AS known_at",
+        "n_replies",
+    )
+
+
+def status_periods(statuses: DataFrame) -> DataFrame:
+    """Each sample's runs of equal processing state, numbered in time order. Failed polls break no run.
+
+    A stuck sample may have been polled without end, so its replies are never put in order by one task.
+    """
+    sample, order = ["sample_guid"], ["polled_at", "reply_id"]
+    replies = with_range_blocks(statuses.distinct().where(F.col("status").isin(*PROCESSING_STATES)), sample, order)
+    replies = with_earlier(replies, sample, order, "next", F.struct(*order, "status"), F.min, backwards=True)
+    ends_period = F.col("next.status") != F.col("status")
+    replies = with_earlier(replies, sample, order, "ended", ends_period.cast("bigint"), F.sum)
+    period_no = (F.coalesce("ended", F.lit(0)) + 1).cast("int")
+    return replies.groupBy("sample_guid", period_no.alias("period_no"), "status").agg(
+        F.min("polled_at").alias("valid_from"),
+        F.max("polled_at").alias("last_seen_at"),
+        F.max(F.when(ends_period, F.col("next.polled_at"))).alias("valid_to"),
+        F.count("*").alias("n_replies"),
+    )

@@ -1,0 +1,94 @@
+"""Valid samples joined to what the service granted and received."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from seqferry.operators.calls import SAMPLE, closing_calls, grants, outstanding_step, retry_states, sample_counts
+from seqferry.operators.skew import look_up
+from seqferry.operators.status import RELEASED, is_ready, summarise_statuses
+from seqferry.operators.validation import FAILURE
+
+SUBMITTED = "submitted"
+# The outcomes of uploads that never get as far as sending a file, in the order of the steps that they fail.
+INVALID, NOT_DECONTAMINATED, NO_IDS, DUPLICATE_CONTENT = "invalid", "not_decontaminated", "no_ids", "duplicate_content"
+EARLY_OUTCOMES = (INVALID, NOT_DECONTAMINATED, NO_IDS, DUPLICATE_CONTENT)
+
+
+def with_server_ids(samples: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add ``batch_guid``, the ``sample_guid`` granted for the first file's checksum, and an ``id_state``.
+
+    The service names samples by content, so samples of a manifest with equal files end up ``shared``.
+    """
+    granted = grants(calls)
+    batches = granted.select("upload_id", "batch_guid").distinct()
+    entries = granted.select("upload_id", F.col("digest").alias("checksum"), "sample_guid")
+    state = (
+        F.when(F.col("batch_guid").isNull(), "no_grant")
+        .when(F.col("sample_guid").isNull(), "unmatched")
+        .when(F.count("*").over(Window.partitionBy(*SAMPLE)) > 1, "shared")
+        .otherwise("assigned")
+    )
+    named = samples.join(entries, ["upload_id", "checksum"], "left").join(batches, "upload_id", "left")
+    return named.withColumn("id_state", state)
+
+
+def submission_outcomes(records: DataFrame, samples: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per manifest in ``records``, the ``outcome``: the first step of submitting that it has not passed.
+
+    ``samples`` are those of the valid manifests, ``with_server_ids`` and their decontamination ``status``.
+    """
+    id_state = F.col("id_state")
+    obstacle = (
+        F.when(F.bool_or(F.col("status") == FAILURE), NOT_DECONTAMINATED)
+        .when(F.bool_or(id_state.isin("no_grant", "unmatched")), NO_IDS)
+        .when(F.bool_or(id_state == "shared"), DUPLICATE_CONTENT)
+    )
+    sending = F.col("obstacle").isNull()
+    valid = (
+        samples.join(retry_states(calls), SAMPLE, "left")
+        .groupBy("upload_id", "batch_guid")
+        .agg(obstacle.alias("obstacle"), *sample_counts())
+        .join(closing_calls(calls), "upload_id", "left")
+        .select(
+            "upload_id",
+            F.coalesce("obstacle", outstanding_step(), F.lit(SUBMITTED)).alias("outcome"),
+            F.when(sending, F.col("batch_guid")).alias("batch_guid"),
+            F.when(sending, F.col("n_done")).alias("n_uploaded"),
+        )
+    )
+    return (
+        records.groupBy("upload_id")
+        .agg(F.count("row_no").alias("n_samples"))
+        .join(valid, "upload_id", "left")
+        .fillna({"outcome": INVALID, "n_uploaded": 0})
+        .select("upload_id", "outcome", "batch_guid", "n_samples", "n_uploaded")
+    )
+
+
+def funnel(manifests: DataFrame, outcomes: DataFrame, samples: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per organisation, how many of the samples that it listed passed each step up to release."""
+    results = (
+        look_up(samples.select(*SAMPLE), summarise_statuses(statuses), "sample_guid", "inner")
+        .groupBy("upload_id")
+        .agg(
+            F.count_if(is_ready("known_status")).alias("n_processed"),
+            F.count_if(F.col("known_status") == RELEASED).alias("n_released"),
+        )
+    )
+    outcome, submitted = F.col("outcome"), F.col("outcome") == SUBMITTED
+    steps = {
+        "n_listed": (F.lit(True), "n_samples"),
+        "n_valid": (outcome != INVALID, "n_samples"),
+        "n_cleaned": (~outcome.isin(INVALID, NOT_DECONTAMINATED), "n_samples"),
+        "n_named": (~outcome.isin(*EARLY_OUTCOMES), "n_samples"),
+        "n_submitted": (submitted, "n_samples"),
+        "n_processed": (submitted, "n_processed"),
+        "n_released": (submitted, "n_released"),
+    }
+    return (
+        outcomes.join(manifests.select("upload_id", "org_id"), "upload_id")
+        .join(results, "upload_id", "left")
+        .groupBy("org_id")
+        .agg(*(F.sum(F.when(passed, F.col(count))).alias(name) for name, (passed, count) in steps.items()))
+        .fillna(0, list(steps))
+    )

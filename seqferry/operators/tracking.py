@@ -1,0 +1,97 @@
+"""Following samples across the call log, the status polls and the labs' own mappings."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from seqferry.operators.calls import closing_calls, granted_samples, retry_states
+from seqferry.operators.ordering import with_earlier, with_range_blocks
+from seqferry.operators.skew import look_up
+from seqferry.operators.status import is_ready, summarise_statuses
+
+STALLED_AFTER_HOURS = 48
+
+
+def _marked_samples(calls: DataFrame) -> DataFrame:
+    """The samples whose files arrived, in batches that were marked complete at ``marked_at``."""
+    done = retry_states(calls).where(F.col("state") == "done")
+    marked = closing_calls(calls).where(F.col("marked_at").isNotNull())
+    return done.join(marked, "upload_id").select("upload_id", "sample_guid", "marked_at")
+
+
+def _seconds(start: Column, end: Column) -> Column:
+    """Whole seconds between two times without zone; ``timestampdiff`` would apply the session's zone."""
+    return (end - start).cast("bigint")
+
+
+def turnaround(calls: DataFrame, statuses: DataFrame) -> DataFrame:
+    """By day of the completion mark: how long samples waited until a poll first found them ready.
+
+    Marks and polls are merged into one timeline per sample, on which each mark finds the next ready poll.
+    The exact quantiles come from counts per distinct second of waiting, not from the samples themselves.
+    """
+    marks = _marked_samples(calls).selectExpr("sample_guid", "marked_at AS at", "false AS is_poll", "upload_id")
+    polls = statuses.where(is_ready()).selectExpr("sample_guid", "polled_at AS at", "true AS is_poll").distinct()
+    sample, order, at = ["sample_guid"], ["at", "is_poll", "upload_id"], F.col("at")
+    timeline = with_range_blocks(marks.unionByName(polls, allowMissingColumns=True), sample, order)
+    waits = (
+        with_earlier(timeline, sample, order, "ready_at", F.when(F.col("is_poll"), at), F.min, backwards=True)
+        .where("NOT is_poll")
+        .groupBy(at.cast("date").alias("mark_day"), _seconds(at, F.col("ready_at")).alias("wait"))
+        .agg(F.count("*").alias("n"), F.count("ready_at").alias("n_ready"))
+    )
+    day, ready = Window.partitionBy("mark_day"), F.sum("n_ready")
+    ranked = waits.withColumns({"rank": ready.over(day.orderBy("wait")), "total": ready.over(day)})
+    return ranked.groupBy("mark_day").agg(
+        F.sum("n").alias("n_samples"),
+        ready.alias("n_ready"),
+        F.expr("min(wait) FILTER (WHERE rank * 2 >= total) AS median_s"),
+        F.expr("min(wait) FILTER (WHERE rank * 10 >= total * 9) AS p90_s"),
+        F.max("wait").alias("max_s"),
+    )
+
+
+def stalled_samples(calls: DataFrame, statuses: DataFrame, hours: int = STALLED_AFTER_HOURS) -> DataFrame:
+    """Samples that were handed in more than ``hours`` before the latest poll and were not seen to finish."""
+    now, marked_at = F.col("now"), F.col("marked_at")
+    overdue = (
+        _marked_samples(calls)
+        .withColumn("now", statuses.select(F.max("polled_at")).scalar())
+        .where(marked_at + F.make_dt_interval(hours=F.lit(hours)) < now)
+    )
+    reason = (
+        F.when(F.col("polled_at").isNull(), "never_polled")
+        .when(F.col("known_status").isNull(), "no_answer")
+        .when(~is_ready("known_status"), "still_uploaded")
+    )
+    return (
+        look_up(overdue, summarise_statuses(statuses), "sample_guid")
+        .where(reason.isNotNull())
+        .select(
+            "upload_id",
+            "sample_guid",
+            "marked_at",
+            reason.alias("reason"),
+            F.col("polled_at").alias("last_polled_at"),
+            F.floor(_seconds(marked_at, now) / 3600).alias("waiting_hours"),
+        )
+    )
+
+
+def reconcile_mappings(mapped: DataFrame, calls: DataFrame) -> DataFrame:
+    """For each row of the labs' mappings: the upload that was granted its name, and what is amiss, if anything."""
+    first_grant = F.min(F.struct("upload_id", "batch_guid", "state"))
+    granted = granted_samples(calls).groupBy("sample_guid").agg(first_grant.alias("given"))
+    first_row = F.min("row_no").over(Window.partitionBy("mapping_id", "sample_guid"))
+    rows = mapped.withColumnRenamed("assigned_sample_name", "sample_guid").withColumn("first_row", first_row)
+    return look_up(rows, granted, "sample_guid").selectExpr(
+        "mapping_id",
+        "row_no",
+        "sample_guid",
+        "given.upload_id",
+        """CASE WHEN sample_guid IS NULL THEN 'no_name'
+            WHEN row_no > first_row THEN 'repeated'
+            WHEN given IS NULL THEN 'not_granted'
+            WHEN assigned_batch != given.batch_guid THEN 'wrong_batch'
+            WHEN given.state IS DISTINCT FROM 'done' THEN 'not_uploaded'
+            ELSE 'ok' END AS finding""",
+    )

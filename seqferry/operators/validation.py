@@ -1,0 +1,145 @@
+"""Staged validation of many manifests at once.
+
+Windows and lists here are per manifest. A manifest arrives as a single cell, so none of them holds more than
+one input row already did, whichever organisation or batch dominates the data.
+"""
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from seqferry.functions.aggregates import ordered_list
+from seqferry.functions.file_names import converted_fastq_name
+from seqferry.functions.json_text import json_document, json_object
+from seqferry.functions.sql_text import literals
+from seqferry.operators.lookups import with_allowed_tags, with_places
+from seqferry.operators.manifest_rules import BUILT_IN_RULES, GATE_RULES, HEADER_RULES
+from seqferry.operators.rules import Rule, apply_rules
+from seqferry.session import materialize
+from seqferry.sources.manifests import manifest_records, sample_mates, sample_rows
+from seqferry.sources.uploads import Uploads
+
+COMPLETED, FAILURE = "completed", "failure"
+
+# The order in which a report goes through the columns; all others follow by name.
+REPORT_COLUMNS = (
+    "batch", "run_number", "control", "collection_date", "country", "region", "district", "tags", "host",
+    "specimen_organism", "primer_scheme", "instrument_platform",
+)
+_LAYOUT_RULES = (*(rule.name for rule in HEADER_RULES), "region_country", "layout")
+_REPORT_ORDER = (
+    f"""CASE WHEN rule = 'presence' THEN 1
+        WHEN rule = 'characters' AND column_name = 'sample_name' THEN 2
+        WHEN rule IN ({literals(_LAYOUT_RULES)}) THEN 3
+        WHEN rule = 'tags_repeated' THEN 5
+        WHEN rule = 'tags_unknown' THEN 6
+        ELSE 4 END""",
+    f"nullif(array_position(array({literals(REPORT_COLUMNS)}), column_name), 0) NULLS LAST",
+    "column_name",
+    "rule != 'empty'",
+    "rule",
+    "row_no",
+)
+
+
+def staged(findings: DataFrame) -> DataFrame:
+    """The findings that count, numbered by ``position``: those of each manifest's first failing stage.
+
+    In the gate stage that means its first failing rule, since the later ones only follow from it.
+    """
+    gate_no = f"array_position(array({literals(rule.name for rule in GATE_RULES)}), rule)"
+    first = F.rank().over(Window.partitionBy("upload_id").orderBy("stage", F.expr(gate_no))) == 1
+    position = f"row_number() OVER (PARTITION BY upload_id ORDER BY {', '.join(_REPORT_ORDER)}) AS position"
+    counted = findings.withColumn("counts", first).where("counts")
+    return counted.selectExpr("upload_id", position, "stage", "row_no", "sample_name", "column_name", "rule", "message")
+
+
+def fastq_name(mate: Column) -> Column:
+    """The FASTQ file of a valid sample's mate: as its manifest names it, or as BAM conversion does."""
+    return (
+        F.when(F.col("layout") == "bam", converted_fastq_name(F.col("bam"), mate))
+        .when(mate == 1, F.col("fastq1"))
+        .when(mate == 2, F.col("fastq2"))
+        .otherwise(F.col("fastq"))
+    )
+
+
+class Validation:
+    """The built-in rules, and any of the caller's, applied to a set of uploads.
+
+    Manifests are parsed once and checked once, when first needed, however many results are drawn.
+    """
+
+    def __init__(self, uploads: Uploads, extra_rules: Sequence[Rule] = ()):
+        self.uploads = uploads
+        self.rules = (*BUILT_IN_RULES, *extra_rules)
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return materialize(with_places(manifest_records(self.uploads.manifests), self.uploads.countries))
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        records = with_allowed_tags(self.records, self.uploads.organisations)
+        return materialize(apply_rules(records, self.rules, self.uploads.files))
+
+    def violations(self) -> DataFrame:
+        """The ordered error report of every invalid manifest."""
+        return staged(self.findings)
+
+    def valid_samples(self) -> DataFrame:
+        """The rows of all manifests without violations."""
+        return sample_rows(self.records).join(self.findings.select("upload_id"), "upload_id", "left_anti")
+
+    def verdicts(self) -> DataFrame:
+        """Per manifest: ``status``, ``failed_stage``, counts, ``messages`` and the JSON ``document``."""
+        sample = json_object(sample="sample_name", files=F.transform(sample_mates(), fastq_name))
+        manifests = self.records.groupBy("upload_id", "problem").agg(
+            F.count("row_no").alias("n_samples"), ordered_list(sample, "row_no").alias("samples")
+        )
+        reports = (
+            self.violations()
+            .groupBy("upload_id", F.col("stage").alias("failed_stage"))
+            .agg(ordered_list(json_object(sample="sample_name", error="message"), "position").alias("errors"))
+        )
+        valid = F.col("failed_stage").isNull()
+        status = F.when(valid, COMPLETED).otherwise(FAILURE)
+        document = (
+            F.when(valid, json_document(validation=json_object(status=status, samples="samples")))
+            .when(F.col("problem").isNull(), json_document(validation=json_object(status=status, samples="errors")))
+            .otherwise(json_document(instantiation=json_object(status=status, message="problem")))
+        )
+        messages = F.coalesce("errors.error", F.array().cast("array<string>"))
+        return manifests.join(reports, "upload_id", "left").select(
+            "upload_id",
+            status.alias("status"),
+            "failed_stage",
+            "n_samples",
+            F.size(messages).cast("bigint").alias("n_errors"),
+            messages.alias("messages"),
+            document.alias("document"),
+        )
+
+
+def roll_up_violations(violations: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Violations counted by rule, column and organisation (``level`` 3), with subtotals up to the total (0).
+
+    The distinct counts come from grouping twice, so the one large group only ever adds up partial counts.
+    """
+    dimensions = ["rule", "column_name", "org_id"]
+    sets = [["upload_id", *dimensions[:level]] for level in range(len(dimensions) + 1)]
+    level = len(dimensions) - F.bit_count(F.grouping_id())
+    per_manifest = (
+        violations.join(manifests.select("upload_id", "org_id"), "upload_id")
+        .groupingSets(sets, "upload_id", *dimensions)
+        .agg(
+            level.alias("level"),
+            F.count("*").alias("n_errors"),
+            F.count_distinct(F.nullif("row_no", F.lit(0))).alias("n_samples"),
+        )
+    )
+    return per_manifest.groupBy("level", *dimensions).agg(
+        F.sum("n_errors").alias("n_errors"), F.count("*").alias("n_manifests"), F.sum("n_samples").alias("n_samples")
+    )
