@@ -1,11 +1,11 @@
 """Strict reading and compact writing of JSON."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse_strict(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
+def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the variant of a text that is exactly one JSON value, else null.
 
     Spark's parser stops after the first value and overlooks whatever follows. The text is therefore parsed
     as the first of two array elements; the second, the text's own hash, is in its place only if the first
@@ -13,8 +13,10 @@ def parse_strict(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
+    # Spark pushes no filter through a generator, so the text is parsed once however the result is used.
+    parsed = rows.withColumn(name, F.explode(F.array(sealed)))
+    return parsed.withColumn(name, F.when(intact, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def string_at(document: Column, path: str) -> Column:

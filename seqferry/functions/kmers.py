@@ -32,22 +32,36 @@ def sliding(values: np.ndarray, width: int, merge: Callable[..., np.ndarray]) ->
     return values
 
 
+def _pack(values: np.ndarray, k: int) -> np.ndarray:
+    """The code of every ``k`` consecutive base values. Numbers stay as narrow as they can for as long as they can."""
+
+    def join(left: np.ndarray, right: np.ndarray, step: int) -> np.ndarray:
+        return np.multiply(left, 4**step, dtype=np.result_type(left, np.min_scalar_type(16**step - 1))) | right
+
+    whole = 1 << (k.bit_length() - 1)
+    codes, rest = sliding(values, whole, join).astype(np.int64), k - whole
+    return codes[: len(codes) - rest] << 2 * rest | codes[rest:]
+
+
 class Strip:
     """Consecutive sequences laid end to end, each followed by a gap that no k-mer can span."""
 
     def __init__(self, seqs: list[bytes]):
-        self.offsets = np.cumsum([0, *(len(seq) + 1 for seq in seqs)])
+        self.offsets = np.append(0, np.cumsum(np.fromiter(map(len, seqs), np.int64, len(seqs)) + 1))
         self.size = self.offsets[-1]
         self.bases = np.frombuffer(b" ".join([*seqs, b" " * MAX_K]).translate(_BASE_VALUES), np.uint8)
 
+    def is_broken(self, k: int) -> np.ndarray:
+        """Whether the ``k`` characters from each position are not all A, C, G or T."""
+        return sliding(self.bases[: self.size + k - 1] == _OTHER, k, lambda left, right, _: left | right)
+
     def codes(self, k: int, canonical: bool = True) -> np.ndarray:
-        """The code of the k-mer at each position; ``NO_KMER`` where it would not be all A, C, G or T."""
-        bases = self.bases[: self.size + k - 1]
-        values = (bases & 3).astype(np.int64)
-        codes = sliding(values, k, lambda left, right, step: left << 2 * step | right)
+        """The code of the k-mer at each position, or ``NO_KMER``."""
+        values = self.bases[: self.size + k - 1] & 3
+        codes = _pack(values, k)
         if canonical:
-            codes = np.minimum(codes, sliding(3 - values, k, lambda left, right, step: right << 2 * step | left))
-        codes[sliding(bases == _OTHER, k, lambda left, right, _: left | right)] = NO_KMER
+            np.minimum(codes, _pack(3 - values[::-1], k)[::-1], out=codes)
+        np.putmask(codes, self.is_broken(k), NO_KMER)
         return codes
 
     def row_of(self, positions: np.ndarray) -> np.ndarray:
@@ -97,6 +111,16 @@ def kmer_codes(seq: Column, k: int, canonical: bool = True) -> Column:
     return map_strips(seq, lambda strip: strip.lists(strip.codes(k, canonical)), "array<bigint>")
 
 
+def kmer_count(seq: Column, k: int) -> Column:
+    """How many k-mers a sequence has."""
+    check_k(k)
+
+    def count(strip: Strip) -> pa.Array:
+        return pa.array(np.add.reduceat(~strip.is_broken(k), strip.offsets[:-1], dtype=np.int32))
+
+    return map_strips(seq, count, "int")
+
+
 def kmer_text(code: Column, k: Column | int) -> Column:
     """The k-mer that a code stands for."""
     return F.translate(F.lpad(F.conv(code.cast("string"), 10, 4), k, "0"), "0123", "ACGT")

@@ -32,5 +32,5 @@ def convert_bams(uploads: Uploads, output: str) -> DataFrame:
     name = F.when(is_first, F.col("file_name")).otherwise(F.format_string("row-%d/%s", "row_no", "file_name"))
     placed = files.withColumn("name", name).withColumn("file_path", in_folder("upload_id", F.col("name"), nested=True))
 
-    reads = records_to_reads(uploads.bam_records(files.select("library_id").distinct()))
+    reads = records_to_reads(uploads.bam_records(files.select("library_id")))
     return write_fastq(placed.drop("name"), fastq_pieces(reads, LIBRARY), LIBRARY, output)

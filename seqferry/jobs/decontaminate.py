@@ -1,6 +1,6 @@
 """The decontaminate command."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.aggregates import ordered_list
@@ -27,6 +27,7 @@ PROGRESS_FILE = "progress.jsonl"
 _MANIFEST = ["upload_id", "manifest_digest"]
 _SAMPLE = ["upload_id", "row_no"]
 _ASSIGNED = ["assigned_batch", "assigned_run_number", "assigned_sample_name"]
+_FILE_FIELDS = ["mate", "file_path", "too_small", "text_md5", "md5", "sha256"]
 
 
 def write_sample_sheets(uploads: Uploads, output: str) -> DataFrame:
@@ -47,78 +48,80 @@ def named_samples(validation: Validation, *file_columns: str) -> DataFrame:
 def _write_cleaned_files(uploads: Uploads, samples: DataFrame, target: Genome, output: str) -> DataFrame:
     """Sizes are known before anything is written, so a manifest that fails leaves no files behind."""
     reads, source = source_reads(uploads, samples), [*SOURCE, "mate"]
-    pieces = materialize(fastq_pieces(kept_reads(reads, target, SOURCE), SOURCE))
-    sizes = pieces.groupBy(*source).agg(F.sum("text_bytes").alias("text_bytes"))
-    wanted = sample_files(samples).select(
-        *_MANIFEST, "row_no", "sample_name", *_ASSIGNED, *source, fastq_name(F.col("mate")).alias("source_file")
+    pieces, counts = concurrently(
+        uploads.spark,
+        lambda: materialize(fastq_pieces(kept_reads(reads, target, SOURCE), SOURCE)),
+        lambda: materialize(count_reads(reads, SOURCE)),
     )
-    judged = judge_files(wanted, count_reads(reads, SOURCE).join(sizes, source, "left")).drop("text_bytes")
+    sizes = counts.unionByName(pieces, allowMissingColumns=True).groupBy(*source)
+    sizes = sizes.agg(F.sum("reads_in").alias("reads_in"), F.sum("text_bytes").alias("text_bytes"))
+    judged = judge_files(sample_files(samples).select(*_SAMPLE, *source, "assigned_sample_name"), sizes)
     path = in_folder("upload_id", cleaned_fastq_name(F.col("assigned_sample_name"), F.col("mate")))
-    placed = judged.withColumn("file_path", F.when(F.col("status") == COMPLETED, path))
-    return write_fastq(placed, pieces, SOURCE, output)
+    placed = judged.withColumn("file_path", F.when(F.col("status") == COMPLETED, path)).drop("text_bytes")
+    return (
+        write_fastq(placed, pieces, SOURCE, output)
+        .groupBy(*_SAMPLE, "status")
+        .agg(
+            F.bool_or("too_small").alias("too_small"),
+            F.sum("reads_in").alias("reads_in"),
+            F.sum("n_reads").alias("reads_kept"),
+            F.sort_array(F.collect_list(F.struct(*_FILE_FIELDS))).alias("files"),
+        )
+    )
 
 
-def _progress_lines(files: DataFrame) -> DataFrame:
-    about = {"sample": "assigned_sample_name"}
-    lines = F.array(
-        progress_line(DECONTAMINATION, **about, status=F.lit("started"), file="source_file"),
-        progress_line(DECONTAMINATION, **about, status=F.lit("completed"), file="source_file", cleaned="file_path"),
-    )
-    return files.select("*", F.posexplode(lines).alias("step", "line")).select(
-        in_folder("upload_id", PROGRESS_FILE).alias("path"), F.struct("row_no", "step", "mate").alias("position"), "line"
+def _progress_lines(samples: DataFrame) -> DataFrame:
+    def line(status: str, **more: str) -> Column:
+        return progress_line(DECONTAMINATION, sample="assigned_sample_name", status=F.lit(status), file="file", **more)
+
+    files = samples.select("*", F.inline("files")).withColumn("file", fastq_name(F.col("mate")))
+    steps = F.posexplode(F.array(line("started"), line("completed", cleaned="file_path")))
+    return files.select("*", steps.alias("step", "line")).withColumns(
+        {"path": in_folder("upload_id", PROGRESS_FILE), "position": F.struct("row_no", "step", "mate")}
     )
 
 
-def _write_reports(samples: DataFrame, files: DataFrame, output: str) -> None:
-    digests = files.where(F.col("status") == COMPLETED).groupBy(*_SAMPLE)
-    completed = samples.join(digests.agg(ordered_list(F.col("md5"), "mate").alias("md5s")), _SAMPLE)
-    batches = describe_batches(completed, "assigned_batch", "assigned_sample_name", "md5s")
-    documents = (
-        batches.select("upload_id", submission_document(F.col("description")).alias("document"))
-        .unionByName(failure_documents(files).select("upload_id", "document"))
+def _documents(samples: DataFrame) -> DataFrame:
+    completed = samples.where(F.col("status") == COMPLETED)
+    return (
+        describe_batches(completed, "assigned_batch", "assigned_sample_name", "files.md5")
+        .select("upload_id", submission_document(F.col("description")).alias("document"))
+        .unionByName(failure_documents(samples.select(*_SAMPLE, "sample_name", F.inline("files"))).drop("n_errors"))
         .select(in_folder("upload_id", SUBMISSION_FILE).alias("path"), F.col("document").alias("content"))
     )
-    sheets, progress = completed.select(*_SAMPLE, *sheet_columns()), _progress_lines(files)
-    concurrently(
-        samples.sparkSession,
-        lambda: write_mappings(sheets, in_folder("upload_id", MAPPING_FILE), output),
-        lambda: write_files(documents, output),
-        lambda: write_lines(progress, output),
-    )
 
 
 def clean_samples(uploads: Uploads, samples: DataFrame, target: Genome, output: str) -> DataFrame:
     """Decontaminate the ``named_samples`` of manifests that are not yet finished; return the results of all.
 
-    A manifest is finished once the table ``files`` holds it as completed, which happens after everything else
-    is written.
+    A manifest is finished once the table ``samples`` holds it as completed, which happens after everything
+    else is written.
     """
-    ledger = StoredTable(uploads.spark, f"{output}/files", [*_MANIFEST, "row_no", "mate"])
+    ledger = StoredTable(uploads.spark, f"{output}/samples", _SAMPLE)
     pending = samples
     if ledger.exists():
         pending = samples.join(ledger.read().where(F.col("status") == COMPLETED), _MANIFEST, "left_anti")
-    files = _write_cleaned_files(uploads, pending, target, output)
-    _write_reports(pending, files, output)
-    ledger.upsert(files)
+    results = _write_cleaned_files(uploads, pending, target, output)
+    done = materialize(pending.join(results, _SAMPLE))
 
-    assigned = [F.when(F.col("status") == COMPLETED, F.col(name)).alias(name) for name in _ASSIGNED]
-    return (
-        ledger.read(only=samples.select(*_MANIFEST))
-        .groupBy(*_SAMPLE, "sample_name", "status", *assigned)
-        .agg(
-            F.bool_or("too_small").alias("too_small"),
-            F.sum("reads_in").alias("reads_in"),
-            F.sum("n_reads").alias("reads_kept"),
-            ordered_list(F.struct("mate", "file_path", "text_md5", "md5", "sha256"), "mate").alias("files"),
-        )
+    completed = F.col("status") == COMPLETED
+    sheets = done.where(completed).select(*_SAMPLE, *sheet_columns())
+    concurrently(
+        uploads.spark,
+        lambda: write_mappings(sheets, in_folder("upload_id", MAPPING_FILE), output),
+        lambda: write_files(_documents(done), output),
+        lambda: write_lines(_progress_lines(done), output),
     )
+    assigned = [F.when(completed, F.col(name)).alias(name) for name in _ASSIGNED]
+    ledger.upsert(done.select(*results.columns, "manifest_digest", "sample_name", *assigned))
+    return ledger.read().join(samples, _MANIFEST, "left_semi")
 
 
 def decontaminate(uploads: Uploads, target: Genome, output: str) -> DataFrame:
     """Validate, convert BAM, keep only target reads and de-identify; return one row per valid sample.
 
     The folder ``<upload_id>`` of each valid manifest gets ``submission.json`` and ``progress.jsonl`` and, unless
-    one of its cleaned files would be too small, those files and ``sample_names.csv``. The table ``files``
-    records every file with its counts and digests.
+    one of its cleaned files would be too small, those files and ``sample_names.csv``. The table ``samples``
+    records each sample's counts, and its files with their digests.
     """
     return clean_samples(uploads, materialize(named_samples(Validation(uploads))), target, output)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.sequences import mate_name, quality_or_unknown, reverse_complement
-from seqferry.operators.ordering import number_rows, with_range_blocks
+from seqferry.operators.ordering import number_rows, with_position_blocks, with_positions
 
 # Flag bits of the SAM format.
 REVERSED, FIRST_MATE, SECOND_MATE, SECONDARY, SUPPLEMENTARY = 16, 64, 128, 256, 2048
@@ -28,11 +28,12 @@ def _holds_read() -> Column:
     return is_primary() & F.col("seq").isNotNull()
 
 
-def records_to_reads(records: DataFrame) -> DataFrame:
+def records_to_reads(records: DataFrame, allow_gaps: bool = False) -> DataFrame:
     """The reads of alignment records, as they left the sequencer, in the form of the fastq_reads table.
 
     Each read comes from its first primary record. Pairs are numbered by name, which brings mates back
-    together, and unpaired reads in file order. ``paired`` and ``block`` are kept for the FASTQ writer.
+    together, and unpaired reads in file order; to ``allow_gaps`` in the numbers saves a shuffle. ``paired`` and
+    ``block`` are kept for the FASTQ writer.
     """
     mate = F.col("mate")
     stored = F.struct("record_no", "mate", "flag", "seq", "qual")
@@ -43,8 +44,10 @@ def records_to_reads(records: DataFrame) -> DataFrame:
         .agg(F.min(F.when(mate < 2, stored)).alias("first"), F.min(F.when(mate == 2, stored)).alias("second"))
         .withColumn("file_order", F.when(~F.col("paired"), F.col("first.record_no")))
     )
-    group, order = ["library_id", "paired"], ["file_order", "qname"]
-    numbered = number_rows(with_range_blocks(fragments, group, order), group, order, "read_no")
+    group = ["library_id", "paired"]
+    numbered = with_position_blocks(with_positions(fragments, [*group, "file_order", "qname"], "read_no"), "read_no")
+    if not allow_gaps:
+        numbered = number_rows(numbered, group, ["read_no"], "read_no")
     reads = numbered.select("*", F.inline(F.array("first", "second"))).where(mate.isNotNull())
 
     seq, turned = F.col("seq"), _flags(REVERSED) != 0

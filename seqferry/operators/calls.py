@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.http import call_ok
-from seqferry.functions.json_text import parse_strict, string_at
+from seqferry.functions.json_text import string_at, with_json
 
 # A client goes through its files at most this many times.
 MAX_ROUNDS = 3
@@ -21,14 +21,15 @@ def _succeeded(kind: str) -> Column:
     return (F.col("kind") == kind) & call_ok()
 
 
-def is_file_attempt() -> Column:
+def _is_file_attempt() -> Column:
     """Whether a call is an attempt to send a sample's file that counts."""
     return (F.col("kind") == "file") & F.col("sample_guid").isNotNull() & F.col("round_no").between(1, MAX_ROUNDS)
 
 
-def is_grant() -> Column:
-    """Whether a call brought back ids for a batch."""
-    return _succeeded("ids") & string_at(parse_strict(F.col("body")), "$.batch.guid").isNotNull()
+def with_batch_guid(calls: DataFrame) -> DataFrame:
+    """Add the parsed ``answer`` to each request for ids and, if that answer is a grant, its ``batch_guid``."""
+    answered = with_json(calls, "answer", F.when(_succeeded("ids"), F.col("body")))
+    return answered.withColumn("batch_guid", string_at(F.col("answer"), "$.batch.guid"))
 
 
 def retry_states(calls: DataFrame, *figures: Column) -> DataFrame:
@@ -43,7 +44,7 @@ def retry_states(calls: DataFrame, *figures: Column) -> DataFrame:
     rounds = " ".join(f"WHEN {sent(n, 0)} OR {sent(n, 1)} AND {sent(n, 2)} THEN {n}" for n in range(1, MAX_ROUNDS + 1))
     done_round, last_round = F.expr(f"CASE {rounds} END"), F.max("round_no")
     state = F.when(done_round.isNotNull(), "done").when(last_round == MAX_ROUNDS, "exhausted").otherwise("retry")
-    attempts = calls.where(is_file_attempt()).withColumn("ok", call_ok())
+    attempts = calls.where(_is_file_attempt()).withColumn("ok", call_ok())
     return attempts.groupBy(*SAMPLE).agg(
         state.alias("state"), done_round.alias("done_round"), last_round.alias("last_round"), *figures
     )
@@ -61,16 +62,18 @@ def grants(calls: DataFrame) -> DataFrame:
 
     Of entries with the same digest the last counts. A grant without entries leaves one row of nulls.
     """
-    latest = F.max_by("body", F.struct("called_at", "call_id"))
-    bodies = calls.where(is_grant()).groupBy("upload_id").agg(parse_strict(latest).alias("body"))
+    grant = F.struct("batch_guid", F.try_variant_get("answer", "$.batch.samples", "array<variant>").alias("items"))
     entries = F.transform(
-        F.try_variant_get("body", "$.batch.samples", "array<variant>"),
+        "latest.items",
         lambda item: F.struct(string_at(item, "$.hash").alias("digest"), string_at(item, "$.guid").alias("guid")),
     )
     whole = F.filter(entries, lambda entry: entry.digest.isNotNull() & entry.guid.isNotNull())
     return (
-        bodies.withColumn("batch_guid", string_at(F.col("body"), "$.batch.guid"))
-        .select("upload_id", "batch_guid", F.posexplode_outer(whole).alias("position", "entry"))
+        with_batch_guid(calls.where(_succeeded("ids")))
+        .dropna(subset="batch_guid")
+        .groupBy("upload_id")
+        .agg(F.max_by(grant, F.struct("called_at", "call_id")).alias("latest"))
+        .select("upload_id", "latest.batch_guid", F.posexplode_outer(whole).alias("position", "entry"))
         .groupBy("upload_id", "batch_guid", "entry.digest")
         .agg(F.max_by("entry.guid", "position").alias("sample_guid"))
     )

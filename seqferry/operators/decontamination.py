@@ -27,12 +27,12 @@ def source_reads(uploads: Uploads, samples: DataFrame) -> DataFrame:
     """The reads of the samples' libraries, BAM converted. A library is read once, however many share it."""
 
     def libraries(from_bam: bool) -> DataFrame:
-        return samples.where((F.col("layout") == "bam") == from_bam).select("library_id").distinct()
+        return samples.where((F.col("layout") == "bam") == from_bam).select("library_id")
 
     columns = ["library_id", "mate", "read_no", "seq", "qual"]
     direct = uploads.fastq_reads(libraries(False)).select(F.lit(False).alias("from_bam"), *columns)
-    converted = records_to_reads(uploads.bam_records(libraries(True))).select(F.lit(True).alias("from_bam"), *columns)
-    return direct.unionByName(converted)
+    converted = records_to_reads(uploads.bam_records(libraries(True)), allow_gaps=True)
+    return direct.unionByName(converted.select(F.lit(True).alias("from_bam"), *columns))
 
 
 def judge_files(files: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -9,22 +9,21 @@ from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqferry.functions.code_sets import build_code_set, is_in
 from seqferry.functions.kmers import NO_KMER, Strip, check_k, kmer_codes, map_strips
-from seqferry.functions.sequences import overlapping_pieces, reverse_complement
+from seqferry.functions.sequences import overlapping_pieces
 from seqferry.operators.sieve import build_sieve
 from seqferry.operators.skew import look_up
 from seqferry.session import materialize, task_count
 from seqferry.sources.fasta import fasta_records, read_fasta
 
-# Both strands of this many bases make a lookup table of about 300 MB in each Python worker.
-MAX_BROADCAST_BASES = 4_000_000
+# Both strands of this many bases make a lookup table of about 400 MB in each Python worker.
+MAX_BROADCAST_BASES = 5_000_000
 PIECE_BASES = 1 << 15
 
 _RECORD = ("genome_id", "record_no")
@@ -107,7 +106,7 @@ class Genome:
         index = self._index(k)
 
         def cover(strip: Strip) -> pa.Array:
-            return strip.coverage(index.value.get_indexer(strip.codes(k, canonical=False)) >= 0, k)
+            return strip.coverage(is_in(strip.codes(k, canonical=False), index.value), k)
 
         return reads.withColumn(name, map_strips(seq, cover, "covered int, longest_run int"))
 
@@ -116,16 +115,21 @@ class Genome:
             self._built[what, k] = build()
         return self._built[what, k]
 
-    def _both_strands(self, k: int) -> np.ndarray:
-        """With both strands in the table, the far more numerous k-mers of reads need not be reversed."""
-        strands = F.concat_ws(" ", "seq", reverse_complement(F.col("seq")))
-        lists = self.pieces(k).select(kmer_codes(strands, k, canonical=False)).toArrow().column(0)
-        unwanted = np.append(self.without._both_strands(k), NO_KMER) if self.without else [NO_KMER]
-        return np.setdiff1d(pc.list_flatten(lists).to_numpy(), unwanted)
+    @cached_property
+    def _both_strands(self) -> Strip:
+        """A small genome, fetched for broadcasting. With both its strands, reads need not be reversed."""
+        forward = " ".join(row.bases for row in self.records.select("bases").collect()).encode()
+        return Strip([forward, forward[::-1].translate(bytes.maketrans(b"ACGTacgt", b"TGCAtgca"))])
 
     def _index(self, k: int) -> Broadcast:
-        context = self.records.sparkSession.sparkContext
-        return self._once("index", k, lambda: context.broadcast(pd.Index(self._both_strands(k))))
+        def build() -> Broadcast:
+            codes = self._both_strands.codes(k, canonical=False)
+            wanted = codes != NO_KMER
+            if self.without:
+                wanted &= ~is_in(codes, self.without._index(k).value)
+            return self.records.sparkSession.sparkContext.broadcast(build_code_set(codes[wanted]))
+
+        return self._once("index", k, build)
 
     def _join_coverage(self, reads: DataFrame, name: str, seq: Column, k: int) -> DataFrame:
         """Each distinct sequence is matched once; what is gathered per sequence is bounded by its length."""

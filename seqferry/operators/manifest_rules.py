@@ -2,7 +2,14 @@
 
 from seqferry.functions.sql_text import literal, literals
 from seqferry.operators.rules import FILES, GATE, ColumnRule, FileRule, HeaderRule, ManifestRule, RowRule
-from seqferry.sources.manifests import BASE_COLUMNS, FILE_COLUMNS, PAIRED_PLATFORM, PROBLEMS, SINGLE_PLATFORM
+from seqferry.sources.manifests import (
+    BASE_COLUMNS,
+    FILE_COLUMNS,
+    PAIRED_PLATFORM,
+    PROBLEMS,
+    SINGLE_PLATFORM,
+    has_column,
+)
 
 # What the service accepts: required cells, character sets, keywords, file endings and limits.
 REQUIRED_CELLS = (
@@ -26,10 +33,6 @@ TOO_EARLY = "2019-01-01"
 OLD_FORMAT_COLUMNS = ("name", "specimenOrganism", "collectionDate", "submissionDescription", "instrument_model")
 
 
-def _has(column: str) -> str:
-    return f"array_contains(columns, '{column}')"
-
-
 def _strays_from(cell: str, characters: str) -> str:
     return f"{cell} RLIKE {literal(f'(?U)[^{characters}]')}"
 
@@ -72,7 +75,7 @@ HEADER_RULES = (
 )
 
 EMPTY_CELL_RULES = tuple(
-    RowRule("empty", column, f"{column} IS NULL AND {_has(column)}", f"{column} cannot be empty")
+    RowRule("empty", column, f"{column} IS NULL AND {has_column(column)}", f"{column} cannot be empty")
     for column in REQUIRED_CELLS
 )
 
@@ -119,7 +122,7 @@ DATE_RULES = (
     ManifestRule(
         "not_date_only",
         "collection_date",
-        f"{_has('collection_date')} AND "
+        f"{has_column('collection_date')} AND "
         "bool_or(collected_at IS NULL OR collected_at != CAST(date(collected_at) AS timestamp_ntz))",
         _DATE_FORM,
     ),
@@ -149,7 +152,7 @@ TAG_RULES = (
     RowRule(
         "tags_unknown",
         "tags",
-        f"allowed_tags IS NOT NULL AND {_has('tags')} AND "
+        f"allowed_tags IS NOT NULL AND {has_column('tags')} AND "
         f"(tags IS NULL OR size(array_except({_TAGS}, allowed_tags)) > 0)",
         "tags do not validate",
     ),
@@ -159,13 +162,14 @@ PLATFORM_RULES = (
     ManifestRule(
         "mixed",
         "instrument_platform",
-        "min(instrument_platform) != max(instrument_platform) OR count(instrument_platform) NOT IN (0, count(*))",
+        # Compared as hashes, in which null counts as a value of its own.
+        "min(xxhash64(instrument_platform)) != max(xxhash64(instrument_platform))",
         "instrument_platform must be unique",
     ),
     ManifestRule(
         "layout",
         "instrument_platform",
-        f"{_has('instrument_platform')} AND NOT CASE layout "
+        f"{has_column('instrument_platform')} AND NOT CASE layout "
         f"WHEN 'single' THEN bool_and(instrument_platform <=> '{SINGLE_PLATFORM}') "
         f"WHEN 'paired' THEN bool_and(instrument_platform <=> '{PAIRED_PLATFORM}') END",
         "FASTQ file columns and instrument_platform are inconsistent",

@@ -25,6 +25,12 @@ def with_range_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str
     return materialize(rows.repartitionByRange(*group, *order).withColumn("block", F.spark_partition_id()))
 
 
+def with_positions(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add distinct numbers that rise with the order but have gaps, at the cost of a single shuffle."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+
+
 def with_earlier(
     rows: DataFrame,
     group: Sequence[str],

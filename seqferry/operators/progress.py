@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.json_text import json_document, json_object, parse_strict, string_at
+from seqferry.functions.json_text import json_document, json_object, string_at, with_json
 
 DECONTAMINATION, STATE, DOWNLOADING = "decontamination", "state", "downloading"
 OTHER = "other"
@@ -18,9 +18,10 @@ def progress_line(envelope: str, **fields: Column | str) -> Column:
 
 def parse_progress(lines: DataFrame) -> DataFrame:
     """Add the ``envelope`` and fields of each line; one that is no event has envelope ``other`` and nulls."""
-    members = F.map_entries(F.try_variant_get(parse_strict(F.col("line")), "$", "map<string, variant>"))
-    only = F.when(F.size("members") == 1, F.get("members", 0))
-    opened = lines.withColumn("members", members).withColumns({"envelope": only.key, "payload": only.value})
+    members = F.try_variant_get("document", "$", "map<string, variant>")
+    opened = with_json(lines, "document", F.col("line")).withColumn("members", members)
+    only_member = F.explode_outer(F.when(F.size("members") == 1, F.col("members")))
+    opened = opened.select(*lines.columns, only_member.alias("envelope", "payload"))
 
     envelope, payload = F.col("envelope"), F.col("payload")
     item = F.when(envelope == DECONTAMINATION, string_at(payload, "$.file"))
@@ -35,7 +36,7 @@ def parse_progress(lines: DataFrame) -> DataFrame:
     is_event &= F.col("sample_guid").isNotNull() & F.col("status").isNotNull()
     checked = {name: F.when(is_event, F.col(name)) for name in fields}
     checked["envelope"] = F.when(is_event, envelope).otherwise(OTHER)
-    return opened.withColumns(fields).withColumns(checked).drop("members", "payload")
+    return opened.withColumns(fields).withColumns(checked).drop("payload")
 
 
 def progress_states(events: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def _check_each(subjects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 class RowRule(Rule):
-    """Looks at one sample: its cells, its manifest's ``columns`` and ``layout``, and any added lookups."""
+    """Looks at one sample: its cells, its manifest's ``layout`` and ``has_column``, and any added lookups."""
 
     @staticmethod
     def apply(rules, records, files):
@@ -69,11 +69,11 @@ class RowRule(Rule):
 
 
 class ManifestRule(Rule):
-    """Looks at all samples of a manifest through aggregates, and at its ``columns`` and ``layout``."""
+    """Looks at all samples of a manifest through aggregates, and at its ``layout`` and ``has_column``."""
 
     @staticmethod
     def apply(rules, records, files):
-        manifests = sample_rows(records).groupBy("upload_id", "layout", "columns")
+        manifests = sample_rows(records).groupBy("upload_id", "layout", "column_bits")
         found = manifests.agg(F.expr(_all_findings(rules)).alias("findings"))
         return found.selectExpr("upload_id", *_NO_SAMPLE, "inline(findings)")
 

@@ -14,34 +14,29 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqferry.functions.code_sets import scramble
 from seqferry.functions.kmers import NO_KMER, Strip, sliding, strips
 
 MAX_SIEVE_BYTES = 512 << 20
 BITS_PER_KEY = 32
+HASHES_PER_KEY = 3
 MINIMIZER_BASES = 21
 
 # The size of the bitmaps that Spark's bitmap_construct_agg makes.
 _PAGE_BYTES = 4096
 _PAGE_BITS = 8 * _PAGE_BYTES
-# Odd multipliers that scatter a key; each sets one bit.
-_SCATTER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
-
-
-def _scatter(values: np.ndarray, multiplier: np.ndarray) -> np.ndarray:
-    product = values * multiplier
-    return product ^ product >> np.uint64(29)
 
 
 def _minimizers(strip: Strip, k: int) -> np.ndarray:
     """The hashed minimizer of the k-mer at each position; the same on both strands."""
     word = min(k, MINIMIZER_BASES)
-    hashes = np.pad(_scatter(strip.codes(word).view(np.uint64), _SCATTER[0]), (0, k - word))
+    hashes = np.pad(scramble(strip.codes(word)), (0, k - word))
     return sliding(hashes, k - word + 1, lambda left, right, _: np.minimum(left, right))
 
 
 def _bits(keys: np.ndarray, n_bits: int) -> np.ndarray:
-    """One row of bit numbers per key."""
-    return (_scatter(keys[:, None], _SCATTER) % np.uint64(n_bits)).view(np.int64)
+    """The bit numbers of the keys, one row per hash."""
+    return np.stack([scramble(keys, seed) % np.uint64(n_bits) for seed in range(HASHES_PER_KEY)]).view(np.int64)
 
 
 @dataclass
@@ -54,7 +49,7 @@ class Sieve:
         keys, bitmap = _minimizers(strip, self.k), self.bitmap.value
         is_new = np.append(True, keys[1:] != keys[:-1])
         bits = _bits(keys[is_new], 8 * len(bitmap))
-        return (bitmap[bits >> 3] >> (bits & 7) & 1).all(axis=1)[np.cumsum(is_new) - 1]
+        return (bitmap[bits >> 3] >> (bits & 7) & 1).all(axis=0)[np.cumsum(is_new) - 1]
 
 
 def build_sieve(pieces: DataFrame, k: int, n_bases: int) -> Sieve:

@@ -1,40 +1,93 @@
-"""Summaries of k-mers that would be too costly to count in full."""
+"""Summaries of k-mers that would be too costly to count in full.
 
-from collections.abc import Iterator
+There are about as many k-mers as bases, so they never become rows: tasks summarise them batch by batch, and
+only the summaries are shuffled and merged.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.kmers import NO_KMER, kmer_codes, kmer_text, strips
+from seqferry.functions.code_sets import build_code_set, is_in, scramble
+from seqferry.functions.kmers import NO_KMER, kmer_count, kmer_text, strips
 from seqferry.operators.read_filter import READ_KEY
 from seqferry.session import materialize
 
 SKETCH_K = 21
-# 2 ** 14 registers give a standard error of under 1%.
-HLL_BITS = 14
+# A HyperLogLog sketch of this many one-byte registers has a standard error of 1.15%.
+REGISTERS = 1 << 13
+
+
+def _sketch_reads(reads: pa.RecordBatch, k: int) -> np.ndarray:
+    registers = np.zeros(REGISTERS, np.uint8)
+    for strip in strips(reads["seq"]):
+        codes = strip.codes(k)
+        hashes = scramble(codes[codes != NO_KMER])
+        rest = hashes // REGISTERS
+        np.maximum.at(registers, (hashes & REGISTERS - 1).view(np.int64), np.bitwise_count(rest ^ rest - 1))
+    return registers
+
+
+def _registers(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, REGISTERS)
+
+
+def _sketch_libraries(rows: DataFrame, sketch: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """One ``sketch`` per library and partition, streamed together from those of its runs of rows."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            found = np.unique(batch["library_id"].to_numpy(), return_index=True, return_counts=True)
+            yield from ((library, sketch(batch.slice(start, size))) for library, start, size in zip(*found))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = (
+            {"library_id": library, "sketch": reduce(np.maximum, (part for _, part in parts)).tobytes()}
+            for library, parts in groupby(runs(batches), lambda run: run[0])
+        )
+        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(merged, 256))
+
+    return rows.sortWithinPartitions("library_id").mapInArrow(merge, "library_id bigint, sketch binary")
+
+
+def _estimate(sketch: Column) -> Column:
+    """The improved estimator of Ertl (2017), which is unbiased from the smallest counts to the largest."""
+
+    def estimate(sketches: pa.Array) -> pa.Array:
+        shares = np.array([np.bincount(row, minlength=65) for row in _registers(sketches)]) / REGISTERS
+        empty, doublings = shares[:, 0], 2.0 ** np.arange(1, 32)
+        weight = empty + empty[:, None] ** doublings @ doublings / 2 + shares[:, 1:] @ 0.5 ** np.arange(1, 65)
+        return pa.array(np.rint(REGISTERS / (2 * np.log(2) * weight)).astype(np.int64))
+
+    return F.arrow_udf(estimate, "bigint")(sketch)
 
 
 def library_complexity(reads: DataFrame, k: int = SKETCH_K) -> DataFrame:
-    """Per library: its k-mers, counted exactly, and its different k-mers, estimated by HyperLogLog."""
-    distinct = reads.select(*READ_KEY, "seq").distinct()
-    kmers = distinct.select("library_id", F.explode(kmer_codes(F.col("seq"), k)).alias("code"))
-    code = F.nullif("code", F.lit(NO_KMER))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(code, HLL_BITS))
-    return kmers.groupBy("library_id").agg(
-        F.count(code).alias("n_kmers"), F.least(estimate, F.count(code)).alias("distinct_kmers")
-    )
+    """Per library: its k-mers, counted exactly, and its different k-mers, estimated by HyperLogLog.
+
+    Repeated rows cannot change a sketch, so no sequence has to be shuffled to remove them.
+    """
+    per_read = reads.select(*READ_KEY, kmer_count(F.col("seq"), k).alias("n")).distinct()
+    totals = per_read.groupBy("library_id").agg(F.sum("n").alias("n_kmers"))
+    parts = _sketch_libraries(reads.select("library_id", "seq"), lambda run: _sketch_reads(run, k))
+    sketches = _sketch_libraries(parts.repartition("library_id"), lambda run: _registers(run["sketch"]).max(axis=0))
+    estimates = sketches.select("library_id", _estimate(F.col("sketch")).alias("estimate"))
+    distinct = F.least("estimate", "n_kmers").alias("distinct_kmers")
+    return totals.join(estimates, "library_id").select("library_id", "n_kmers", distinct)
 
 
 def _reads_per_kmer(seqs: pa.Array, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """The k-mers that occur more than ``floor`` times in the sequences, and how many sequences have each."""
     codes = pa.concat_arrays([strip.lists(strip.codes(k)) for strip in strips(seqs)])
     values, occurrences = np.unique(codes.values.to_numpy(), return_counts=True)
-    common = pa.array(values[(occurrences > floor) & (values != NO_KMER)])
+    common = build_code_set(values[(occurrences > floor) & (values != NO_KMER)])
     places = pa.table({"code": codes.values, "read": codes.value_parent_indices()})
-    places = places.filter(pc.is_in(places["code"], common))
+    places = places.filter(is_in(codes.values.to_numpy(), common))
     counts = places.group_by("code", use_threads=False).aggregate([("read", "count_distinct")])
     return counts["code"].to_numpy(), counts["read_count_distinct"].to_numpy()
 

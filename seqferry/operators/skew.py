@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
+# This many 64-bit ids make a broadcast of under 200 MB.
+MAX_BROADCAST_IDS = 4_000_000
 
 
 def with_group_totals(
@@ -33,3 +35,14 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     An aggregate on the join key would hand on its own partitioning and prevent that, so it is rebalanced.
     """
     return rows.join(per_key.hint("rebalance"), on, how)
+
+
+def restrict(rows: DataFrame, ids: DataFrame, broadcast_limit: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The rows that have one of the ids, given as a frame of one column.
+
+    Left to itself Spark would shuffle all rows before finding the ids few, so they are counted first and
+    broadcast if they are.
+    """
+    if ids.count() <= broadcast_limit:
+        return rows.join(F.broadcast(ids), ids.columns, "left_semi")
+    return look_up(rows, ids.distinct(), ids.columns, "left_semi")

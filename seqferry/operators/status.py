@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.http import UNAUTHORISED, call_ok
-from seqferry.functions.json_text import parse_strict, string_at
+from seqferry.functions.json_text import string_at, with_json
 from seqferry.operators.ordering import with_earlier, with_range_blocks
 
 # The service's processing states; outputs can be fetched in all but the first.
@@ -21,13 +21,13 @@ def is_ready(status: str = "status") -> Column:
 
 def decode_replies(replies: DataFrame) -> DataFrame:
     """Each reply with the ``status`` that it reports, which is never null. Repeated rows stay."""
-    code, body = F.col("http_status"), F.col("body")
+    code, body = F.col("http_status"), F.col("answer")
     status = (
         F.when(call_ok(), string_at(body, "$[0].status"))
         .when(code == UNAUTHORISED, NOT_AUTHORISED)
         .when(code.isNotNull(), F.replace(string_at(body, "$.message"), F.lit(".")))
     )
-    return replies.withColumn("body", parse_strict(body)).select(
+    return with_json(replies, "answer", F.col("body")).select(
         "reply_id", "sample_guid", "polled_at", F.coalesce(status, F.lit(UNKNOWN)).alias("status")
     )
 

@@ -135,7 +135,7 @@ def sample_error_model(spark: SparkSession, data_dir: str, output: str | None =
     uploads = _to_submit(spark, data_dir)
     named = submission.with_server_ids(_located_samples(Validation(uploads)), _calls(spark, data_dir))
     samples = materialize(named.where("id_state = 'assigned'").select(*calls.SAMPLE, "row_no", "library_id"))
-    reads = uploads.fastq_reads(samples.select("library_id").distinct())
+    reads = uploads.fastq_reads(samples.select("library_id"))
     return models.failure_risks(
         samples,
         filter_yield(judge_reads(reads, target_genome(spark, data_dir))),

@@ -32,7 +32,7 @@ def _for_each(rows: DataFrame, location: str, write: Callable[..., bool]) -> int
         written = sum(write(folder, **row) for batch in batches for row in batch.to_pylist())
         yield pa.record_batch({"written": [written]})
 
-    return rows.mapInArrow(run, "written bigint").agg(F.sum("written")).first()[0] or 0
+    return sum(task.written for task in rows.mapInArrow(run, "written bigint").collect())
 
 
 def _free_name(folder: Folder, path: str, content: bytes) -> str | None:

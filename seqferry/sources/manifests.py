@@ -66,13 +66,11 @@ def manifest_shapes(manifests: DataFrame) -> DataFrame:
 def manifest_records(manifests: DataFrame) -> DataFrame:
     """All that validation needs to know of each manifest, from a single pass over its text.
 
-    There is a row per sample, or one with a null ``row_no`` for a manifest without samples. Every row lists
-    the known ``columns`` of its manifest; the whole ``header``, which may be of any length, is only on the
-    first.
+    There is a row per sample, or one with a null ``row_no`` for a manifest without samples. Every row can tell
+    whether its manifest ``has_column``; the whole ``header``, which may be of any length, is only on the first.
     """
-    parsed = _parse(manifests).selectExpr(
-        "*", f"array_intersect(header, array({literals(CELL_COLUMNS)})) AS columns"
-    )
+    bits = " + ".join(f"if(array_contains(header, '{name}'), {1 << bit}, 0)" for bit, name in enumerate(CELL_COLUMNS))
+    parsed = _parse(manifests).selectExpr("*", f"{bits} AS column_bits")
     is_first = F.coalesce(F.col("row_no") == 1, F.lit(True))
     return csv_rows(parsed, CELL_COLUMNS, keep_empty=True).withColumns(
         {
@@ -84,6 +82,11 @@ def manifest_records(manifests: DataFrame) -> DataFrame:
     )
 
 
+def has_column(name: str) -> str:
+    """The SQL condition that a record's manifest has one of the ``CELL_COLUMNS`` in its header."""
+    return f"getbit(column_bits, {CELL_COLUMNS.index(name)}) = 1"
+
+
 def sample_rows(records: DataFrame) -> DataFrame:
     """The ``manifest_records`` that are samples."""
     return records.where(F.col("row_no").isNotNull()).drop("header", "is_first", "unreadable", "problem")

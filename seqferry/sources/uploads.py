@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqferry.functions.identifiers import path_id
+from seqferry.operators.skew import restrict
 from seqferry.session import materialize, qualified
 from seqferry.sources import bam, fastq
 from seqferry.sources.folders import file_content, file_md5, file_size, find_files, held_files, sound_files
@@ -43,17 +44,13 @@ class Uploads:
         def table(name: str) -> DataFrame:
             return read_table(spark, data_dir, name)
 
-        def libraries_of(name: str) -> Callable[[DataFrame], DataFrame]:
-            # Rebalanced so that adaptive execution may split the partition of a very large library.
-            return lambda ids: table(name).join(ids.hint("rebalance"), "library_id", "left_semi")
-
         return cls(
             manifests=table("manifests"),
             files=table("folder_files"),
             countries=table("countries"),
             organisations=table("organisations"),
-            fastq_reads=libraries_of("fastq_reads"),
-            bam_records=libraries_of("bam_records"),
+            fastq_reads=lambda ids: restrict(table("fastq_reads"), ids),
+            bam_records=lambda ids: restrict(table("bam_records"), ids),
         )
 
     @classmethod

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.http import call_ok
-from seqferry.operators.calls import SAMPLE, batch_states, is_grant, retry_states
+from seqferry.operators.calls import SAMPLE, batch_states, retry_states, with_batch_guid
 from seqferry.sinks.tables import StoredTable, SummaryTable
 from seqferry.streaming.runner import LiveTable
 
@@ -22,6 +22,7 @@ def live_batch_states(calls: DataFrame, output: str) -> LiveTable:
     """
     sort = ["upload_id", "kind", "sample_guid", "mate", "round_no", "ok", "grants"]
     call = F.struct("called_at", "call_id", "http_status", F.when(F.col("grants"), F.col("body")).alias("body"))
-    latest = calls.withColumns({"ok": call_ok(), "grants": is_grant()}).groupBy(*sort).agg(F.max(call).alias("call"))
+    flagged = with_batch_guid(calls).withColumns({"ok": call_ok(), "grants": F.col("batch_guid").isNotNull()})
+    latest = flagged.groupBy(*sort).agg(F.max(call).alias("call"))
     table = SummaryTable(calls.sparkSession, output, ["upload_id"], sort, batch_states)
     return LiveTable(latest.select(*sort, "call.*"), table, output)
