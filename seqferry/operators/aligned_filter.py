@@ -47,7 +47,7 @@ def _aligned_tiles(reads: DataFrame, target: Genome, max_error_rate: float) -> D
     tiles = reads.select(*READ_KEY, "n_bases", cut.alias("tile_no", "tile")).where(F.length("tile") > TILE_STEP)
     proposals = (
         tiles.select("*", F.posexplode(kmer_codes(F.col("tile"), k, False)).alias("offset", "code"))
-        .join(target.broadcast_if_small(seeds.where(F.col("code") != NO_KMER)), "code")
+        .join(target.as_join_side(seeds.where(F.col("code") != NO_KMER)), "code")
         .select(*READ_KEY, "n_bases", "tile_no", "tile", "strand_id", (F.col("at") - F.col("offset")).alias("place"))
         .distinct()
     )

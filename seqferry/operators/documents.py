@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import cleaned_fastq_name
 from seqferry.functions.json_text import json_document, json_object
+from seqferry.operators.identity import upload_identities
 from seqferry.operators.manifest_rules import TOO_SMALL
 from seqferry.operators.validation import COMPLETED, FAILURE
 from seqferry.sources.manifests import is_paired, tag_list
@@ -72,6 +73,16 @@ def with_sender(uploads: DataFrame, manifests: DataFrame, organisations: DataFra
     return uploads.join(senders.fillna(""), "upload_id")
 
 
+def id_requests(samples: DataFrame, manifests: DataFrame, organisations: DataFrame) -> DataFrame:
+    """Per upload, the ``document`` that asks the service for ids: the sender and one ``checksum`` per sample."""
+    digests = samples.groupBy("upload_id").agg(
+        F.count("*").alias("n_samples"), ordered_list(F.col("checksum"), "row_no").alias("digests")
+    )
+    uploads = with_sender(digests, manifests, organisations).join(upload_identities(manifests), "upload_id")
+    batch = json_object(organisation="organisation", uploadedOn="uploaded_on", uploadedBy="uploaded_by", samples="digests")
+    return uploads.select("upload_id", "n_samples", json_document(batch=batch).alias("document"))
+
+
 def failure_documents(files: DataFrame) -> DataFrame:
     """Per upload that failed decontamination, the ``document`` that names its too small files."""
     message = F.concat_ws(" ", cleaned_fastq_name(F.col("sample_name"), F.col("mate")), F.lit(TOO_SMALL))

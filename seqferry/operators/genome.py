@@ -80,11 +80,26 @@ class Genome:
             codes = self.places(k).select("code").distinct()
             return materialize(codes.join(self.without.codes(k), "code", "left_anti") if self.without else codes)
 
-        return self._once("codes", k, build)
+        return self.as_join_side(self._once("codes", k, build))
 
-    def broadcast_if_small(self, frame: DataFrame) -> DataFrame:
-        """Hint a frame that has about one narrow row per base of this genome."""
-        return F.broadcast(frame) if self.is_small else frame
+    def as_join_side(self, frame: DataFrame) -> DataFrame:
+        """Have a frame with about a row per base broadcast if the genome is small, and never otherwise.
+
+        Spark's own estimate would not do: it takes such a frame for no larger than the genome's text.
+        """
+        return frame.hint("broadcast" if self.is_small else "merge")
+
+    def foreign_kmers(self, reads: DataFrame, k: int) -> DataFrame:
+        """One row per read and distinct canonical k-mer of its ``seq`` that the genome lacks, as ``code``."""
+        if not self.is_small:
+            return distinct_kmers(reads, kmer_codes(F.col("seq"), k)).join(self.codes(k), "code", "left_anti")
+        index = self._index(k)
+
+        def foreign(strip: Strip) -> pa.Array:
+            codes = strip.codes(k)
+            return strip.lists(np.where(is_in(codes, index.value), NO_KMER, codes))
+
+        return distinct_kmers(reads, map_strips(F.col("seq"), foreign, "array<bigint>"))
 
     def candidates(self, seq: Column, k: int) -> Column:
         """Like ``kmer_codes``, with ``NO_KMER`` for most k-mers that the genome lacks and none that it has."""
@@ -146,6 +161,12 @@ class Genome:
         return look_up(keyed, found, "_seq_id").withColumn(name, F.coalesce(name, nothing)).drop("_seq_id")
 
 
+def distinct_kmers(reads: DataFrame, codes: Column) -> DataFrame:
+    """Replace each read's ``seq`` by one row per distinct ``code`` among its codes."""
+    kmers = reads.withColumn("code", F.explode(F.array_distinct(F.array_remove(codes, NO_KMER))))
+    return kmers.drop("seq")
+
+
 def _coverage(starts: Column, k: int) -> Column:
     """Covered positions and their longest run, from the ascending starts of hits."""
 

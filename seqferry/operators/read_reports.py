@@ -119,7 +119,7 @@ def target_coverage(reads: DataFrame, target: Genome, k: int = COVERAGE_K) -> Da
     kept = judge_reads(reads, target, carry=["seq"]).where("kept")
     seen = (
         kept.select("library_id", F.explode(kmer_codes(F.col("seq"), k)).alias("code"))
-        .join(target.broadcast_if_small(target.places(k)), "code")
+        .join(target.as_join_side(target.places(k)), "code")
         .groupBy(*record, F.expr(f"position DIV {k}"))
         .agg(F.min("position").alias("start"), (F.max("position") + k).alias("stop"))
         .select(*record, "start", "stop")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.kmers import NO_KMER, kmer_codes
+from seqferry.functions.kmers import kmer_codes
 from seqferry.operators.genome import Genome
 from seqferry.operators.read_filter import READ_KEY, judge_reads
 from seqferry.operators.skew import look_up
@@ -26,36 +26,37 @@ def _has_three_letters(code: Column) -> Column:
     return varies(code) & varies(high) & varies(code.bitwiseXOR(high))
 
 
-def _words(reads: DataFrame) -> DataFrame:
-    codes = F.explode(F.array_distinct(kmer_codes(F.col("seq"), WORD_BASES)))
-    words = reads.select(*_READ, codes.alias("code"))
-    return words.where((F.col("code") != NO_KMER) & _has_three_letters(F.col("code")))
-
-
-def _mark(words: DataFrame, known: DataFrame, name: str) -> DataFrame:
-    """Add a column that is true for the words that their library has among ``known``, else null."""
-    return look_up(words, known.select(*_WORD, F.lit(True).alias(name)).distinct(), _WORD)
-
-
 def _qualifying(shared_words: DataFrame, step: int) -> DataFrame:
     counts = shared_words.groupBy(*_READ).agg(F.lit(step).alias("round_no"), F.count("*").cast("int").alias("n_shared"))
     return counts.where(F.col("n_shared") >= MIN_SHARED_WORDS)
 
 
+def _linking_words(judged: DataFrame, host: Genome) -> DataFrame:
+    """The words of dropped reads that another read of the library has too, and whether a kept one does."""
+    dropped = host.foreign_kmers(judged.where("NOT kept"), WORD_BASES).where(_has_three_letters(F.col("code")))
+    kept = judged.where("kept").select("library_id", "kept", F.explode(kmer_codes(F.col("seq"), WORD_BASES)).alias("code"))
+    linking = (
+        dropped.select(*kept.columns)
+        .union(kept)
+        .groupBy(*_WORD)
+        .agg(F.bool_or("kept").alias("in_kept"), F.count_if(~F.col("kept")).alias("n_dropped"))
+        .where("n_dropped + int(in_kept) > 1")
+    )
+    return look_up(dropped, linking, _WORD, "inner", may_broadcast=False).select(*_READ, "code", "in_kept")
+
+
 def rescue_reads(reads: DataFrame, target: Genome, host: Genome, steps: int = RESCUE_STEPS) -> DataFrame:
     """Grow each library's kept reads outwards, step by step, through words that the host lacks.
 
     A dropped read joins in the first step (``round_no``) in which it shares enough distinct words
-    (``n_shared``) with the reads gathered so far. Reads meet through the set of known words, never in pairs,
-    and after the first step only the words of the gathered dropped reads are joined again.
+    (``n_shared``) with the reads gathered so far. Reads meet through the set of known words, never in pairs.
+    One pass over all words finds the few that can link anything, and the steps then work on those alone.
     """
     judged = materialize(judge_reads(reads, target, carry=["seq"]).select(*_READ, "kept", "seq"))
-    host_words = host.broadcast_if_small(host.codes(WORD_BASES))
-    dropped = _words(judged.where("NOT kept")).join(host_words, "code", "left_anti")
-    words = materialize(_mark(dropped, _words(judged.where("kept")), "in_kept"))
-
+    words = materialize(_linking_words(judged, host))
     rescued = materialize(_qualifying(words.where("in_kept"), 1))
     for step in range(2, steps + 1):
-        waiting = _mark(words.join(rescued, _READ, "left_anti"), words.join(rescued, _READ, "left_semi"), "gained")
+        gained = words.where("NOT in_kept").join(rescued, _READ, "left_semi").select(*_WORD, F.lit(True).alias("gained"))
+        waiting = look_up(words.join(rescued, _READ, "left_anti"), gained.distinct(), _WORD)
         rescued = materialize(rescued.unionByName(_qualifying(waiting.where("in_kept OR gained"), step)))
     return rescued

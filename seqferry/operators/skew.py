@@ -28,13 +28,17 @@ def with_group_totals(
     return salted.join(parts, [*group, "_salt"]).drop("_salt")
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left", may_broadcast: bool = True
+) -> DataFrame:
     """Join rows that may share a key very often to an aggregate with one row per key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle.
     An aggregate on the join key would hand on its own partitioning and prevent that, so it is rebalanced.
+    Turn off ``may_broadcast`` for exploded rows, whose size Spark underestimates many times over.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    balanced = per_key.hint("rebalance")
+    return rows.join(balanced if may_broadcast else balanced.hint("merge"), on, how)
 
 
 def restrict(rows: DataFrame, ids: DataFrame, broadcast_limit: int = MAX_BROADCAST_IDS) -> DataFrame:

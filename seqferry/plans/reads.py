@@ -8,10 +8,10 @@ from seqferry.jobs.filter_reads import export_clean_fastq, filter_fastq_files
 from seqferry.jobs.ingest import index_genomes, ingest_fastq
 from seqferry.operators import alignments, identity, models, read_reports, similarity, sketches
 from seqferry.operators.aligned_filter import judge_by_alignment
-from seqferry.operators.genome import Genome
 from seqferry.operators.host import host_leaks, screen_for_host
 from seqferry.operators.read_filter import READ_KEY, judge_reads, kept_reads
 from seqferry.operators.rescue import rescue_reads
+from seqferry.plans.genomes import host_genome, target_genome
 from seqferry.session import fresh_folder
 from seqferry.sources import fasta, fastq
 from seqferry.sources.folders import held_files
@@ -25,17 +25,6 @@ LENGTH_PERCENTS = (5, 25, 50, 75, 95, 99)
 ORIGIN_HOLD_OUT = 5
 
 
-def target_genome(spark: SparkSession, data_dir: str, target_fasta: str | None = None) -> Genome:
-    """The genome whose reads are kept: that of a FASTA file if one is given, else that of the genomes table."""
-    if target_fasta:
-        return Genome.from_fasta(spark, target_fasta)
-    return Genome.of_kind(read_table(spark, data_dir, "genomes"), "target")
-
-
-def _host(spark: SparkSession, data_dir: str) -> Genome:
-    return Genome.of_kind(read_table(spark, data_dir, "genomes"), "host")
-
-
 def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fastq_reads")
 
@@ -75,7 +64,7 @@ def fasta_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genome_kmer_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored k-mer index: the target at the filter's lengths, and both genomes at the host audit's."""
-    target, host = target_genome(spark, data_dir), _host(spark, data_dir)
+    target, host = target_genome(spark, data_dir), host_genome(spark, data_dir)
     return index_genomes({15: [target], 21: [target], 31: [target, host]}, output or fresh_folder(spark, "index"))
 
 
@@ -168,17 +157,17 @@ def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Privacy audit: kept reads that still carry host sequence, such as chimeras and mates of target reads."""
-    return host_leaks(_reads(spark, data_dir), target_genome(spark, data_dir), _host(spark, data_dir))
+    return host_leaks(_reads(spark, data_dir), target_genome(spark, data_dir), host_genome(spark, data_dir))
 
 
 def host_read_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw read contains host sequence, in a way that suits a host of billions of bases."""
-    return screen_for_host(_reads(spark, data_dir), _host(spark, data_dir))
+    return screen_for_host(_reads(spark, data_dir), host_genome(spark, data_dir))
 
 
 def divergent_read_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropped reads that overlap kept ones: what the filter loses where a strain differs from the genome."""
-    return rescue_reads(_reads(spark, data_dir), target_genome(spark, data_dir), _host(spark, data_dir))
+    return rescue_reads(_reads(spark, data_dir), target_genome(spark, data_dir), host_genome(spark, data_dir))
 
 
 def library_complexity(spark: SparkSession, data_dir: str) -> DataFrame:

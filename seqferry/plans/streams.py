@@ -5,7 +5,7 @@ Called again with the same ``output``, each goes on from its checkpoint and take
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqferry.plans.reads import target_genome
+from seqferry.plans.genomes import target_genome
 from seqferry.session import fresh_folder
 from seqferry.sources.tables import stream_table
 from seqferry.sources.uploads import Uploads

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from seqferry.jobs.convert import convert_bams
 from seqferry.jobs.decontaminate import decontaminate, write_sample_sheets
 from seqferry.jobs.submit import submit, write_submission_documents
-from seqferry.operators import calls, identity, models, submission
+from seqferry.operators import calls, documents, identity, models, submission
 from seqferry.operators.decontamination import CLEANING_COMMANDS, compare_negative_controls, dry_run
 from seqferry.operators.lookups import with_first_file
 from seqferry.operators.read_filter import judge_reads
 from seqferry.operators.read_reports import filter_yield
 from seqferry.operators.status import decode_replies
 from seqferry.operators.validation import Validation
-from seqferry.plans.reads import target_genome
+from seqferry.plans.genomes import target_genome
 from seqferry.session import fresh_folder, materialize
 from seqferry.sources.manifests import manifest_rows
 from seqferry.sources.tables import read_table
@@ -39,6 +39,11 @@ def _located_samples(validation: Validation) -> DataFrame:
     return with_first_file(validation.valid_samples(), validation.uploads.files, "checksum", "library_id")
 
 
+def _dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    uploads = _to_clean(spark, data_dir)
+    return dry_run(uploads, materialize(_located_samples(Validation(uploads))), target_genome(spark, data_dir))
+
+
 def convert_bam_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the BAM files of valid uploads as gzip FASTQ files, and describe those."""
     files = convert_bams(Uploads.from_tables(spark, data_dir), output or fresh_folder(spark, "convert"))
@@ -72,11 +77,14 @@ def submission_documents(spark: SparkSession, data_dir: str, output: str | None
     return write_submission_documents(uploads, target, _calls(spark, data_dir), location)
 
 
+def decontamination_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that decontamination would fail, each with the document that names its too small files."""
+    return documents.failure_documents(_dry_run(spark, data_dir))
+
+
 def negative_control_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target reads of each negative control against those of its run, to spot contamination."""
-    uploads = _to_clean(spark, data_dir)
-    samples = materialize(_located_samples(Validation(uploads)))
-    return compare_negative_controls(dry_run(uploads, samples, target_genome(spark, data_dir)))
+    return compare_negative_controls(_dry_run(spark, data_dir))
 
 
 def batch_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +104,12 @@ def offline_sample_sheet(spark: SparkSession, data_dir: str, output: str | None
     return write_sample_sheets(Uploads.from_tables(spark, data_dir), output or fresh_folder(spark, "sheets"))
 
 
+def id_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each valid upload that is to be submitted, the JSON request for its batch and sample ids."""
+    uploads = _to_submit(spark, data_dir)
+    return documents.id_requests(_located_samples(Validation(uploads)), uploads.manifests, uploads.organisations)
+
+
 def server_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that the service granted for each sample's file, and whether it is missing or shared."""
     samples = _located_samples(Validation(_to_submit(spark, data_dir)))

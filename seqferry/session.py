@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more stages than the default cache holds code for, so streams would compile it all per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream would have that code compiled again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,99 +1,141 @@
 """BAM files as tables of alignment records, following the SAM/BAM format specification.
 
-One task streams through each file. Only the fields that conversion to reads needs are decoded; CIGAR strings
-and optional tags are stepped over.
+Where a record starts can only be known by going through the file, so one task inflates each file and cuts it
+into blocks of whole records; the blocks of large files are decoded all over the cluster. Only the fields that
+conversion to reads needs are decoded. CIGAR strings and optional tags are stepped over.
 """
 
+import json
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.gzip_bytes import inflate
 from seqferry.functions.sequences import QUALITY_OFFSET
-from seqferry.sources.folders import scan_files
+from seqferry.sources.folders import cut_files, scan_files
+from seqferry.storage import CHUNK_BYTES
 
 BAM_ENDING = ".bam"
 
 _MAGIC = b"BAM\x01"
-# Record, position, name length, mapping quality, CIGAR length, flag and sequence length of an alignment.
+_LENGTH = "<I"
+# Genome record, position, name length, mapping quality, CIGAR length, flag and sequence length of an alignment.
 _FIXED_FIELDS = "<iiBB2xHHI12x"
 _FIXED_BYTES = struct.calcsize(_FIXED_FIELDS)
-_BASES = str.maketrans("0123456789abcdef", "=ACMGRSVTWYHKDBN")
+_BASES = bytes.maketrans(b"0123456789abcdef", b"=ACMGRSVTWYHKDBN")
 _QUALITIES = bytes(min(value + QUALITY_OFFSET, 126) for value in range(256))
 _NO_QUALITY = 0xFF
 
 
-class _Stream:
-    """Exact reads from a run of chunks."""
+def _end_of_item(data: bytes, start: int) -> int:
+    """Where an item that begins with its own length ends. Raises ``struct.error`` if the data ends first."""
+    end = start + 4 + struct.unpack_from(_LENGTH, data, start)[0]
+    if end > len(data):
+        raise struct.error("BAM item is cut off")
+    return end
 
-    def __init__(self, chunks: Iterator[bytes]):
-        self.chunks, self.buffer = chunks, bytearray()
 
-    def has(self, size: int) -> bool:
-        while len(self.buffer) < size and (chunk := next(self.chunks, None)) is not None:
-            self.buffer += chunk
-        return len(self.buffer) >= size
+def _read_header(data: bytes) -> tuple[bytes, int]:
+    """The names of the genome records that a file's header lists, as a line of JSON, and where the header ends."""
+    if struct.unpack_from("4s", data)[0] != _MAGIC:
+        raise ValueError("not a BAM file")
+    at = _end_of_item(data, len(_MAGIC))
+    names, (n_names,), at = [], struct.unpack_from(_LENGTH, data, at), at + 4
+    for _ in range(n_names):
+        end = _end_of_item(data, at)
+        struct.unpack_from(_LENGTH, data, end)
+        names.append(data[at + 4 : end - 1].decode())
+        at = end + 4
+    return json.dumps(names).encode() + b"\n", at
+
+
+def _large_pieces(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    piece = bytearray()
+    for more in inflate(chunks):
+        piece += more
+        if len(piece) >= CHUNK_BYTES:
+            yield bytes(piece)
+            piece.clear()
+    yield bytes(piece)
+
+
+def _whole_records(data: bytes) -> Iterator[int]:
+    """The end of each record that lies wholly in the data."""
+    end = 0
+    try:
+        while True:
+            yield (end := _end_of_item(data, end))
+    except struct.error:
+        return
 
-    def take(self, size: int) -> bytearray:
-        if not self.has(size):
-            raise ValueError("BAM data is cut off")
-        taken = self.buffer[:size]
-        del self.buffer[:size]
-        return taken
 
-    def number(self) -> int:
-        return int.from_bytes(self.take(4), "little")
+def _cut_blocks(chunks: Iterator[bytes]) -> Iterator[dict]:
+    """Blocks of the header's names and whole records. The last, empty one tells what is wrong, if anything."""
+    data, names, before = b"", None, 0
+    try:
+        for piece in _large_pieces(chunks):
+            data += piece
+            if names is None:
+                try:
+                    names, start = _read_header(data)
+                except struct.error:
+                    continue
+                data = data[start:]
+            ends = [0, *_whole_records(data)]
+            yield {"before": before, "content": names + data[: ends[-1]]}
+            data, before = data[ends[-1] :], before + len(ends) - 1
+        problem = "cut_record" if data or names is None else None
+    except zlib.error:
+        problem = "bad_gzip"
+    except ValueError:
+        problem = "bad_header"
+    yield {"before": before, "content": b"[]\n", "problem": problem}
 
 
-def _alignment(data: bytearray, names: dict[int, str | None]) -> dict:
+def _alignment(data: bytes, names: dict[int, str]) -> dict:
     ref_id, position, name_bytes, mapq, n_cigar, flag, n_bases = struct.unpack_from(_FIXED_FIELDS, data)
-    seq_at = _FIXED_BYTES + name_bytes + 4 * n_cigar
-    qual_at = seq_at + (n_bases + 1) // 2
-    if qual_at + n_bases > len(data) or ref_id not in names:
-        raise ValueError("BAM record contradicts itself")
-    qual = data[qual_at : qual_at + n_bases]
+    varying_fields = f"{name_bytes}s{4 * n_cigar}x{(n_bases + 1) // 2}s{n_bases}s"
+    name, packed, qual = struct.unpack_from(varying_fields, data, _FIXED_BYTES)
     return {
-        "qname": data[_FIXED_BYTES : _FIXED_BYTES + name_bytes - 1].decode(),
+        "qname": name[:-1].decode(),
         "flag": flag,
-        "ref_name": names[ref_id],
-        "ref_pos": position + 1 if 0 <= position < 2**31 - 1 else None,
+        "ref_name": names.get(ref_id),
+        "position": position,
         "mapq": mapq,
-        "seq": data[seq_at:qual_at].hex()[:n_bases].translate(_BASES) or None,
-        "qual": qual.translate(_QUALITIES).decode() if qual and qual[0] != _NO_QUALITY else None,
+        "seq": packed.hex().encode()[:n_bases].translate(_BASES) or None,
+        "qual": qual.translate(_QUALITIES) if qual and qual[0] != _NO_QUALITY else None,
     }
 
 
-def _alignments(chunks: Iterator[bytes]) -> Iterator[dict]:
-    stream = _Stream(inflate(chunks))
-    if stream.take(len(_MAGIC)) != _MAGIC:
-        raise ValueError("not a BAM file")
-    stream.take(stream.number())
-    names: dict[int, str | None] = {-1: None}
-    for ref_id in range(stream.number()):
-        names[ref_id] = stream.take(stream.number())[:-1].decode()
-        stream.number()
-    for record_no in count(1):
-        if not stream.has(1):
-            return
-        yield {"record_no": record_no, **_alignment(stream.take(stream.number()), names)}
-
-
-def _verdict(chunks: Iterator[bytes]) -> Iterator[dict]:
-    try:
-        yield {"state": "ok", "n_records": sum(1 for _ in _alignments(chunks))}
-    except zlib.error:
-        yield {"state": "bad_gzip"}
-    except (ValueError, struct.error):
-        yield {"state": "bad_record"}
+def _decode_block(chunks: Iterator[bytes]) -> Iterator[dict]:
+    """The records of a block. One that contradicts itself has only its ``number``."""
+    first_line, _, data = b"".join(chunks).partition(b"\n")
+    names = dict(enumerate(json.loads(first_line)))
+    for number, (start, end) in enumerate(pairwise([0, *_whole_records(data)]), 1):
+        try:
+            yield {"number": number, **_alignment(data[start + 4 : end], names)}
+        except (ValueError, struct.error):
+            yield {"number": number}
+
+
+def _blocks(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    return cut_files(files, key, _cut_blocks, "before bigint, content binary, problem string")
 
 
 def bam_health(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``state`` of each file: ``bad_gzip``, ``bad_record``, or ``ok`` with its number of records."""
-    return scan_files(files, key, _verdict, "state string, n_records bigint")
+    """The ``state`` of each file: ``bad_gzip``, ``bad_header``, ``cut_record``, ``bad_record`` or ``ok``."""
+    blocks = scan_files(
+        _blocks(files, key),
+        [*key, "problem"],
+        lambda chunks: [{"sound": all("qname" in record for record in _decode_block(chunks))}],
+        "sound boolean",
+    )
+    state = F.coalesce(F.max("problem"), F.when(F.bool_and("sound"), "ok").otherwise("bad_record"))
+    return blocks.groupBy(*key).agg(state.alias("state"))
 
 
 def bam_records(files: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -101,6 +143,15 @@ def bam_records(files: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Records are numbered in file order and positions count from 1. What a file leaves out is null.
     """
-    columns = """record_no bigint, qname string, flag int, ref_name string, ref_pos int, mapq int,
-        seq string, qual string"""
-    return scan_files(files, key, _alignments, columns)
+    columns = "number int, qname string, flag int, ref_name string, position int, mapq int, seq string, qual string"
+    return scan_files(_blocks(files, key), [*key, "before"], _decode_block, columns).selectExpr(
+        *key,
+        "before + number AS record_no",
+        "qname",
+        "flag",
+        "ref_name",
+        "if(position >= 0, try_add(position, 1), NULL) AS ref_pos",
+        "mapq",
+        "seq",
+        "qual",
+    )

@@ -11,37 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.gzip_bytes import inflate
-from seqferry.sources.folders import scan_files
+from seqferry.sources.folders import cut_files
 from seqferry.storage import CHUNK_BYTES
 
 FASTQ_ENDING = ".fastq.gz"
-LARGE_FILE_BYTES = 128 << 20
 
 
 def _cut_blocks(chunks: Iterator[bytes]) -> Iterator[dict]:
     """Blocks of a multiple of four lines, then the rest. A null text tells that the gzip data is broken."""
-    text, reads_before = b"", 0
+    text, before = b"", 0
     try:
         for more in inflate(chunks):
             text += more
             if len(text) >= CHUNK_BYTES and (n_lines := text.count(b"\n")) >= 4:
                 end = len(text.rsplit(b"\n", n_lines % 4 + 1)[0]) + 1
-                yield {"reads_before": reads_before, "text": text[:end]}
-                text, reads_before = text[end:], reads_before + n_lines // 4
+                yield {"before": before, "text": text[:end]}
+                text, before = text[end:], before + n_lines // 4
     except zlib.error:
         text = None
-    yield {"reads_before": reads_before, "text": text}
+    yield {"before": before, "text": text}
 
 
 def _blocks(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    return scan_files(files, key, _cut_blocks, "reads_before bigint, text binary")
+    return cut_files(files, key, _cut_blocks, "before bigint, text binary")
 
 
 def _records(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every four lines of a block as a record, by position alone; a block without any leaves a row of nulls."""
     lines = blocks.withColumn("text", F.col("text").cast("string")).selectExpr(
         *key,
-        "reads_before",
+        "before",
         "is_valid_utf8(text) AS utf8",
         r"split(replace(text, '\r\n', '\n'), '\n') AS lines",
         r"text = '' OR endswith(text, '\n') AS closed",
@@ -53,7 +52,7 @@ def _records(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
             *key,
             "utf8",
             "n_lines",
-            "reads_before + at DIV 4 + 1 AS read_no",
+            "before + at DIV 4 + 1 AS read_no",
             "lines[at] AS title",
             "lines[at + 1] AS seq",
             "lines[at + 2] AS divider",
@@ -65,8 +64,8 @@ def _records(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
 def fastq_health(files: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``state`` of each file, and for a sound one its numbers of reads and bases.
 
-    ``files`` has one row per ``key``, with the file's ``content`` or ``uri``. The state is the first that
-    applies of ``bad_gzip``, ``cut_record``, ``bad_record`` and ``ok``.
+    ``files`` has one row per ``key``, with the file's ``size_bytes`` and its ``content`` or ``uri``. The state is
+    the first that applies of ``bad_gzip``, ``cut_record``, ``bad_record`` and ``ok``.
     """
     malformed = F.expr(
         "NOT (utf8 AND startswith(title, '@') AND startswith(divider, '+') AND length(seq) = length(qual))"
@@ -89,11 +88,6 @@ def fastq_health(files: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def fastq_reads(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The reads of files that ``fastq_health`` found sound, numbered in file order.
-
-    The blocks of a large file are dealt out over the cluster, so that its task does nothing but inflate.
-    """
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    dealt_out = _blocks(files.where(is_large), key).repartition(*key, "reads_before")
-    records = _records(_blocks(files.where(~is_large), key).unionByName(dealt_out), key).dropna(subset="read_no")
+    """The reads of files that ``fastq_health`` found sound, numbered in file order."""
+    records = _records(_blocks(files, key), key).dropna(subset="read_no")
     return records.select(*key, "read_no", F.substr("title", F.lit(2)).alias("read_name"), "seq", "qual")

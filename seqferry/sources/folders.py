@@ -22,6 +22,7 @@ _ENTRY = pa.schema({"uri": pa.string(), "path": pa.string(), "size_bytes": pa.in
 _ENTRY_DDL = "uri string, path string, size_bytes bigint, is_folder boolean"
 # Levels of a tree whose folders are dealt out to tasks anew; below them each task lists to the bottom.
 FAN_OUT_LEVELS = 2
+LARGE_FILE_BYTES = 8 << 20
 
 
 def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
@@ -140,6 +141,18 @@ def scan_files(
     return files.select(*keep, F.col(source).alias("_source")).mapInArrow(run, schema)
 
 
+def cut_files(
+    files: DataFrame, key: Sequence[str], cut: Callable[[Iterator[bytes]], Iterable[dict]], columns: str
+) -> DataFrame:
+    """``scan_files`` for a function that cuts a file into blocks and counts the records ``before`` each.
+
+    The blocks of large files are then dealt out over the cluster, so that their tasks do nothing but cut.
+    """
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    dealt_out = scan_files(files.where(is_large), key, cut, columns).repartition(*key, "before")
+    return scan_files(files.where(~is_large), key, cut, columns).unionByName(dealt_out)
+
+
 def held_files(files: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each listed file whose bytes can be had, once, spread over tasks by count rather than by row size."""
     available = F.col("content" if "content" in files.columns else "size_bytes").isNotNull()
