@@ -13,7 +13,7 @@ NULL_TOKENS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
@@ -21,7 +21,9 @@ _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 def split_records(text: Column) -> Column:
     """The records of a CSV text, without its byte order mark and empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
+    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(lines)
 
 
 def split_cells(record: Column) -> Column:

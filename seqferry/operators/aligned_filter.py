@@ -1,20 +1,24 @@
 """A target filter by gapped alignment, for reads too noisy to share long exact k-mers with the genome.
 
 Reads are cut into overlapping tiles. Short exact seeds, joined to the genome, propose where a tile may lie,
-and Spark's bounded edit distance aligns the tile at each proposed place. Since every tile finds its own
+and its edit distance to the genome there decides whether it does. Since every tile finds its own
 place, insertions and deletions may add up along a read of any length, and chimeric reads align in part.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.kmers import NO_KMER, kmer_codes
-from seqferry.functions.sequences import ascii_upper, overlapping_pieces, reverse_complement
+from seqferry.functions.aggregates import id_bit, id_word
+from seqferry.functions.edit_distance import edit_distance
+from seqferry.functions.kmers import NO_KMER, Strip, kmer_codes, map_strips
+from seqferry.functions.sequences import overlapping_pieces, reverse_complement
 from seqferry.operators.genome import Genome
 from seqferry.operators.read_filter import DEFAULT_SETTINGS, MATES, READ_KEY, FilterSettings, decide_pairs
-from seqferry.session import materialize, task_count
+from seqferry.session import materialize
 
 TILE_STEP = 25
 TILE_BASES = 2 * TILE_STEP
@@ -27,10 +31,23 @@ def seed_length(target: Genome) -> int:
     return max(MIN_SEED_BASES, math.ceil(math.log(200 * target.n_bases + 1, 4)))
 
 
+def _seeds(seq: Column, target: Genome, k: int) -> Column:
+    """Codes by position, of seeds only. A run of hits mostly proposes one place, so a few of each run do."""
+    may_have = target.prefilter(k)
+
+    def pick(strip: Strip) -> pa.Array:
+        hits = may_have(strip)
+        inside_run = np.roll(hits, 1) & np.roll(hits, -1)
+        inside_run[::TILE_STEP] = False
+        return strip.lists(np.where(hits & ~inside_run, strip.codes(k, canonical=False), NO_KMER))
+
+    return map_strips(seq, pick, "array<bigint>")
+
+
 def _strands(target: Genome) -> DataFrame:
     """Both strands of the genome in overlapping pieces, padded so that a tile may hang over either end."""
-    upper, padding = ascii_upper(F.regexp_replace("seq", "[^ACGTacgt]", "-")), F.lit("-" * TILE_BASES)
-    strands = target.pieces(TILE_BASES).select("*", F.posexplode(F.array(upper, reverse_complement(upper))))
+    seq, padding = F.col("seq"), F.lit("N" * TILE_BASES)
+    strands = target.pieces(TILE_BASES).select("*", F.posexplode(F.array(seq, reverse_complement(seq))))
     return strands.select(
         F.xxhash64("genome_id", "record_no", "start", "pos").alias("strand_id"),
         F.concat(padding, "col", padding).alias("strand"),
@@ -38,24 +55,31 @@ def _strands(target: Genome) -> DataFrame:
 
 
 def _aligned_tiles(reads: DataFrame, target: Genome, max_error_rate: float) -> DataFrame:
-    k, strands = seed_length(target), materialize(_strands(target))
-    seeds = strands.select("strand_id", F.posexplode(kmer_codes(F.col("strand"), k, False)).alias("at", "code"))
-    windows = strands.select(
-        "strand_id", F.posexplode(overlapping_pieces(F.col("strand"), 1, TILE_BASES)).alias("place", "window")
-    )
-    cut = F.posexplode(overlapping_pieces(ascii_upper(F.col("seq")), TILE_STEP, TILE_BASES))
-    tiles = reads.select(*READ_KEY, "n_bases", cut.alias("tile_no", "tile")).where(F.length("tile") > TILE_STEP)
+    k, strands, strand = seed_length(target), materialize(_strands(target)), F.col("strand")
+    places = strands.select("strand_id", F.posexplode(kmer_codes(strand, k, canonical=False)).alias("at", "code"))
+    windows = strands.select("strand_id", F.posexplode(overlapping_pieces(strand, 1, TILE_BASES)).alias("place", "there"))
+
+    start = F.col("tile_no") * TILE_STEP
     proposals = (
-        tiles.select("*", F.posexplode(kmer_codes(F.col("tile"), k, False)).alias("offset", "code"))
-        .join(target.as_join_side(seeds.where(F.col("code") != NO_KMER)), "code")
-        .select(*READ_KEY, "n_bases", "tile_no", "tile", "strand_id", (F.col("at") - F.col("offset")).alias("place"))
+        reads.select(
+            *READ_KEY,
+            # Bytes can be cut at any place at once, whereas text is walked from its start.
+            F.col("seq").cast("binary"),
+            F.posexplode(_seeds(F.col("seq"), target, k)).alias("offset", "code"),
+        )
+        .where(F.col("code") != NO_KMER)
+        .selectExpr("*", f"explode(array(offset DIV {TILE_STEP} - 1, offset DIV {TILE_STEP})) AS tile_no")
+        .where((start >= 0) & (start + TILE_STEP < F.length("seq")))
+        .withColumn("tile", F.substr("seq", start.cast("int") + 1, F.lit(TILE_BASES)))
+        .join(target.as_join_side(places.where(F.col("code") != NO_KMER)), "code")
+        .select(*READ_KEY, "tile_no", "tile", "strand_id", (F.col("at") - F.col("offset") + start).alias("place"))
         .distinct()
     )
-    length = F.length("tile")
-    edits = F.levenshtein("tile", F.left("window", length), int(TILE_BASES * max_error_rate))
+    length = F.octet_length("tile")
     # The seed matches by construction, so a short tile earns its allowance of edits only beyond the seed.
-    allowance = (length - k) * (max_error_rate * TILE_BASES / (TILE_BASES - k))
-    return proposals.join(windows, ["strand_id", "place"]).where(edits.between(0, allowance))
+    allowance = (length - k) * TILE_BASES * max_error_rate / (TILE_BASES - k)
+    aligns = edit_distance(F.col("tile"), F.left("there", length)) <= allowance
+    return proposals.join(target.as_join_side(windows), ["strand_id", "place"]).where(aligns)
 
 
 def judge_by_alignment(
@@ -65,22 +89,21 @@ def judge_by_alignment(
     settings: FilterSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Per distinct read: its ``aligned`` bases, whether that makes it ``matched``, and whether it is ``kept``."""
-    distinct = (
-        reads.where(F.col("mate").isin(*MATES))
-        .select(*READ_KEY, "seq", F.length("seq").alias("n_bases"))
-        .distinct()
-        .repartition(task_count(reads.sparkSession), *READ_KEY)
-    )
-    tile_no = F.col("tile_no")
-    halves = _aligned_tiles(distinct, target, max_error_rate).select(
-        *READ_KEY, "n_bases", F.explode(F.array(tile_no, tile_no + 1)).alias("half_no")
+    reads, tile_no = reads.where(F.col("mate").isin(*MATES)), F.col("tile_no")
+    halves = (
+        _aligned_tiles(reads, target, max_error_rate)
+        .select(*READ_KEY, F.explode(F.array(tile_no, tile_no + 1)).alias("half_no"))
+        .groupBy(*READ_KEY, id_word("half_no"))
+        .agg(F.bit_count(F.bit_or(id_bit("half_no"))).alias("n_halves"), F.max("half_no").alias("last_half"))
     )
-    overhang = F.greatest((F.max("half_no") + 1) * TILE_STEP - F.col("n_bases"), F.lit(0))
+    n_bases = F.max("n_bases")
+    overhang = F.greatest((F.max("last_half") + 1) * TILE_STEP - n_bases, F.lit(0))
+    aligned = F.coalesce(F.sum("n_halves"), F.lit(0)) * TILE_STEP - overhang
     scored = (
-        distinct.drop("seq")
+        reads.select(*READ_KEY, F.length("seq").alias("n_bases"))
         .unionByName(halves, allowMissingColumns=True)
-        .groupBy(*READ_KEY, "n_bases")
-        .agg((F.count_distinct("half_no") * TILE_STEP - overhang).cast("int").alias("aligned"))
+        .groupBy(*READ_KEY)
+        .agg(n_bases.alias("n_bases"), aligned.cast("int").alias("aligned"))
         .withColumn("matched", settings.accepts(F.col("aligned"), F.col("n_bases")))
     )
     return decide_pairs(scored, ["n_bases", "aligned"]).select(*READ_KEY, "n_bases", "aligned", "matched", "kept")

@@ -89,24 +89,20 @@ class Genome:
         """
         return frame.hint("broadcast" if self.is_small else "merge")
 
-    def foreign_kmers(self, reads: DataFrame, k: int) -> DataFrame:
-        """One row per read and distinct canonical k-mer of its ``seq`` that the genome lacks, as ``code``."""
+    def prefilter(self, k: int) -> Callable[[Strip], np.ndarray]:
+        """For tasks: a test that every k-mer of the genome passes, and no other if the genome is small."""
+        check_k(k)
         if not self.is_small:
-            return distinct_kmers(reads, kmer_codes(F.col("seq"), k)).join(self.codes(k), "code", "left_anti")
+            return self._once("sieve", k, lambda: build_sieve(self.pieces(k), k, self.n_bases)).passes
         index = self._index(k)
-
-        def foreign(strip: Strip) -> pa.Array:
-            codes = strip.codes(k)
-            return strip.lists(np.where(is_in(codes, index.value), NO_KMER, codes))
-
-        return distinct_kmers(reads, map_strips(F.col("seq"), foreign, "array<bigint>"))
+        return lambda strip: is_in(strip.codes(k, canonical=False), index.value)
 
     def candidates(self, seq: Column, k: int) -> Column:
-        """Like ``kmer_codes``, with ``NO_KMER`` for most k-mers that the genome lacks and none that it has."""
-        sieve = self._once("sieve", k, lambda: build_sieve(self.pieces(k), k, self.n_bases))
+        """Like ``kmer_codes``, with ``NO_KMER`` for the k-mers that fail the ``prefilter``."""
+        may_have = self.prefilter(k)
 
         def sift(strip: Strip) -> pa.Array:
-            return strip.lists(np.where(sieve.passes(strip), strip.codes(k), NO_KMER))
+            return strip.lists(np.where(may_have(strip), strip.codes(k), NO_KMER))
 
         return map_strips(seq, sift, "array<bigint>")
 
@@ -115,15 +111,11 @@ class Genome:
 
         A hit is a k-mer of the sequence that the genome has on either strand.
         """
-        check_k(k)
         if not self.is_small:
             return self._join_coverage(reads, name, seq, k)
-        index = self._index(k)
-
-        def cover(strip: Strip) -> pa.Array:
-            return strip.coverage(is_in(strip.codes(k, canonical=False), index.value), k)
-
-        return reads.withColumn(name, map_strips(seq, cover, "covered int, longest_run int"))
+        has = self.prefilter(k)
+        found = map_strips(seq, lambda strip: strip.coverage(has(strip), k), "covered int, longest_run int")
+        return reads.withColumn(name, found)
 
     def _once(self, what: str, k: int, build: Callable[[], object]):
         if (what, k) not in self._built:
@@ -161,12 +153,6 @@ class Genome:
         return look_up(keyed, found, "_seq_id").withColumn(name, F.coalesce(name, nothing)).drop("_seq_id")
 
 
-def distinct_kmers(reads: DataFrame, codes: Column) -> DataFrame:
-    """Replace each read's ``seq`` by one row per distinct ``code`` among its codes."""
-    kmers = reads.withColumn("code", F.explode(F.array_distinct(F.array_remove(codes, NO_KMER))))
-    return kmers.drop("seq")
-
-
 def _coverage(starts: Column, k: int) -> Column:
     """Covered positions and their longest run, from the ascending starts of hits."""
 

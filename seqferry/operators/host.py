@@ -31,10 +31,14 @@ def _with_match(probes: DataFrame, host: Genome, name: str) -> DataFrame:
 def screen_for_host(reads: DataFrame, host: Genome) -> DataFrame:
     """Whether each distinct read is ``suspect``: has a k-mer of a host genome of any size.
 
-    The sieve clears most reads of other origin on the spot. Of the rest, a single k-mer is joined to the
-    genome first, which confirms nearly all host reads; only reads still in doubt have all their candidates
-    joined. The answer is exact, for about one shuffled k-mer per read instead of one per base.
+    A small genome is simply broadcast. For a large one, the sieve clears most reads of other origin on the
+    spot. Of the rest, a single k-mer is joined to the genome first, which confirms nearly all host reads; only
+    reads still in doubt have all their candidates joined. The answer is exact either way, for about one
+    shuffled k-mer per read instead of one per base.
     """
+    if host.is_small:
+        checked = host.with_coverage(reads, "host", F.col("seq"), HOST_K)
+        return checked.select(*READ_KEY, (F.col("host.covered") > 0).alias("suspect")).distinct()
 
     def candidates(seq: Column) -> Column:
         return F.array_remove(host.candidates(seq, HOST_K), NO_KMER)

@@ -34,7 +34,8 @@ OLD_FORMAT_COLUMNS = ("name", "specimenOrganism", "collectionDate", "submissionD
 
 
 def _strays_from(cell: str, characters: str) -> str:
-    return f"{cell} RLIKE {literal(f'(?U)[^{characters}]')}"
+    allowed = characters.replace(r"\s", r"\p{IsWhite_Space}")
+    return f"{cell} NOT RLIKE " + literal(rf"\A[{allowed}]*+\z")
 
 
 # Of these, only the first that a manifest fails is reported.
@@ -153,7 +154,7 @@ TAG_RULES = (
         "tags_unknown",
         "tags",
         f"allowed_tags IS NOT NULL AND {has_column('tags')} AND "
-        f"(tags IS NULL OR size(array_except({_TAGS}, allowed_tags)) > 0)",
+        f"(tags IS NULL OR exists({_TAGS}, tag -> NOT array_contains(allowed_tags, tag)))",
         "tags do not validate",
     ),
 )

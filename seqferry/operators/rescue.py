@@ -1,17 +1,30 @@
-"""Dropped reads that overlap kept ones: target sequence where the strain differs from the genome."""
+"""Dropped reads that overlap kept ones: target sequence where the strain differs from the genome.
 
+Reads meet through the words (k-mers) that they share, never in pairs. There is a word per base, and few of
+them link a dropped read to anything. One shuffle finds those few: it deals each library's words out to as many
+shards as its size calls for, packed in lists. The rest is joins on the linking words alone.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.kmers import kmer_codes
+from seqferry.functions.code_sets import scramble
+from seqferry.functions.kmers import NO_KMER, code_lists
 from seqferry.operators.genome import Genome
+from seqferry.operators.ordering import with_position_blocks
 from seqferry.operators.read_filter import READ_KEY, judge_reads
-from seqferry.operators.skew import look_up
-from seqferry.session import materialize
+from seqferry.operators.skew import look_up, restrict
+from seqferry.session import materialize, task_count
 
 WORD_BASES = 31
 MIN_SHARED_WORDS = 20
 RESCUE_STEPS = 3
+WORDS_PER_SHARD = 4_000_000
 
 _READ, _WORD = list(READ_KEY), ["library_id", "code"]
 
@@ -26,37 +39,73 @@ def _has_three_letters(code: Column) -> Column:
     return varies(code) & varies(high) & varies(code.bitwiseXOR(high))
 
 
-def _qualifying(shared_words: DataFrame, step: int) -> DataFrame:
-    counts = shared_words.groupBy(*_READ).agg(F.lit(step).alias("round_no"), F.count("*").cast("int").alias("n_shared"))
-    return counts.where(F.col("n_shared") >= MIN_SHARED_WORDS)
+def _deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A list of words per dropped read and shard. Kept reads have no number here, so they share their lists."""
+    for reads in batches:
+        lists = code_lists(reads["seq"], WORD_BASES)
+        at = np.flatnonzero(lists.values.to_numpy() != NO_KMER)
+        codes, rows = lists.values.to_numpy()[at], lists.value_parent_indices().to_numpy()[at]
+        shards = scramble(codes).view(np.int64) % reads["n_shards"].to_numpy()[rows]
+
+        libraries, dropped = reads["library_id"].to_numpy(), np.asarray(reads["read_no"].is_valid())
+        owners = np.cumsum(dropped | np.append(True, (libraries[1:] != libraries[:-1]) | dropped[:-1]))
+        list_ids = owners[rows] << 40 | shards
+        order = np.argsort(list_ids, kind="stable")
+        starts = np.flatnonzero(np.diff(list_ids[order], prepend=-1))
+        words = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), codes[order])
+        heads = order[starts]
+        yield pa.record_batch([*reads.select(_READ).take(rows[heads]), shards[heads], words], [*_READ, "shard", "words"])
+
 
+def _find_links(shard: pa.Table) -> pa.Table:
+    """The words of a shard's dropped reads that occur again, and whether they do in a kept read."""
+    dropped = shard.filter(shard["read_no"].is_valid())
+    codes = pc.list_flatten(dropped["words"])
+    kept_codes = pc.list_flatten(shard["words"].filter(shard["read_no"].is_null()))
+    in_kept = pc.is_in(codes, kept_codes.filter(pc.is_in(kept_codes, codes)))
+    ascending = np.sort(codes.to_numpy())
+    linking = pc.or_(in_kept, pc.is_in(codes, pa.array(ascending[1:][np.diff(ascending) == 0])))
+    reads = dropped.select(_READ).take(pc.list_parent_indices(dropped["words"]).filter(linking))
+    return reads.append_column("code", codes.filter(linking)).append_column("in_kept", in_kept.filter(linking))
 
-def _linking_words(judged: DataFrame, host: Genome) -> DataFrame:
-    """The words of dropped reads that another read of the library has too, and whether a kept one does."""
-    dropped = host.foreign_kmers(judged.where("NOT kept"), WORD_BASES).where(_has_three_letters(F.col("code")))
-    kept = judged.where("kept").select("library_id", "kept", F.explode(kmer_codes(F.col("seq"), WORD_BASES)).alias("code"))
-    linking = (
-        dropped.select(*kept.columns)
-        .union(kept)
-        .groupBy(*_WORD)
-        .agg(F.bool_or("kept").alias("in_kept"), F.count_if(~F.col("kept")).alias("n_dropped"))
-        .where("n_dropped + int(in_kept) > 1")
+
+def _linking_words(reads: DataFrame, target: Genome, host: Genome) -> DataFrame:
+    tasks, read_columns = task_count(reads.sparkSession), "library_id bigint, mate int, read_no bigint"
+    n_shards = F.floor(F.sum(F.octet_length("seq")) / WORDS_PER_SHARD) + 1
+    sizes = reads.groupBy("library_id").agg(n_shards.alias("n_shards"))
+    judged = look_up(judge_reads(reads, target, carry=["seq"]), sizes, "library_id", "inner")
+    return (
+        with_position_blocks(judged, "read_no")
+        .withColumns({name: F.when(~F.col("kept"), F.col(name)) for name in ("mate", "read_no")})
+        .select(*_READ, "block", "n_shards", "seq")
+        .repartition(tasks, "library_id", "block")
+        .sortWithinPartitions(*_READ)
+        .mapInArrow(_deal_out, f"{read_columns}, shard bigint, words array<bigint>")
+        .repartition(tasks, "library_id", "shard")
+        .groupBy("library_id", "shard")
+        .applyInArrow(_find_links, f"{read_columns}, code bigint, in_kept boolean")
+        .where(_has_three_letters(F.col("code")))
+        .join(host.codes(WORD_BASES), "code", "left_anti")
+        .distinct()
     )
-    return look_up(dropped, linking, _WORD, "inner", may_broadcast=False).select(*_READ, "code", "in_kept")
+
+
+def _qualifying(shared_words: DataFrame, step: int) -> DataFrame:
+    counts = shared_words.groupBy(*_READ).agg(F.lit(step).alias("round_no"), F.count("*").cast("int").alias("n_shared"))
+    return counts.where(F.col("n_shared") >= MIN_SHARED_WORDS)
 
 
 def rescue_reads(reads: DataFrame, target: Genome, host: Genome, steps: int = RESCUE_STEPS) -> DataFrame:
     """Grow each library's kept reads outwards, step by step, through words that the host lacks.
 
     A dropped read joins in the first step (``round_no``) in which it shares enough distinct words
-    (``n_shared``) with the reads gathered so far. Reads meet through the set of known words, never in pairs.
-    One pass over all words finds the few that can link anything, and the steps then work on those alone.
+    (``n_shared``) with the reads gathered so far.
     """
-    judged = materialize(judge_reads(reads, target, carry=["seq"]).select(*_READ, "kept", "seq"))
-    words = materialize(_linking_words(judged, host))
-    rescued = materialize(_qualifying(words.where("in_kept"), 1))
+    words = materialize(_linking_words(reads, target, host))
+    in_kept, in_dropped = words.where("in_kept"), words.where("NOT in_kept")
+    rescued = materialize(_qualifying(in_kept, 1))
     for step in range(2, steps + 1):
-        gained = words.where("NOT in_kept").join(rescued, _READ, "left_semi").select(*_WORD, F.lit(True).alias("gained"))
-        waiting = look_up(words.join(rescued, _READ, "left_anti"), gained.distinct(), _WORD)
-        rescued = materialize(rescued.unionByName(_qualifying(waiting.where("in_kept OR gained"), step)))
+        gained = materialize(restrict(in_dropped, rescued.select(*_READ)).select(*_WORD).distinct())
+        found = _qualifying(in_kept.unionByName(restrict(in_dropped, gained)), step)
+        rescued = materialize(rescued.unionByName(found.join(rescued, _READ, "left_anti")))
     return rescued

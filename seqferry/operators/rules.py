@@ -112,11 +112,13 @@ class FileRule(Rule):
     @staticmethod
     def apply(rules, records, files):
         cells = file_cells(sample_rows(records)).select("upload_id", "row_no", "sample_name", "column", "path")
-        if files is not None:
-            sizes = files.groupBy("upload_id", "path").agg(F.max("size_bytes").alias("size_bytes"))
-            cells = cells.join(sizes, ["upload_id", "path"], "left")
         uses = F.count("path").over(Window.partitionBy("upload_id", "path", "column"))
-        return _check_each(cells.withColumn("n_uses", uses), rules)
+        cells = cells.repartition("upload_id", "path").withColumn("n_uses", uses)
+        if files is None:
+            return _check_each(cells, rules)
+        # A file may be listed twice; it is far cheaper to drop the repeats from the findings than from the listing.
+        sized = cells.join(files.select("upload_id", "path", "size_bytes"), ["upload_id", "path"], "left")
+        return _check_each(sized, rules).distinct()
 
 
 def apply_rules(records: DataFrame, rules: Iterable[Rule], files: DataFrame | None = None) -> DataFrame:

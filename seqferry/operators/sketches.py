@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.code_sets import build_code_set, is_in, scramble
-from seqferry.functions.kmers import NO_KMER, kmer_count, kmer_text, strips
+from seqferry.functions.kmers import NO_KMER, code_lists, kmer_count, kmer_text, strips
 from seqferry.operators.read_filter import READ_KEY
 from seqferry.session import materialize
 
@@ -83,7 +83,7 @@ def library_complexity(reads: DataFrame, k: int = SKETCH_K) -> DataFrame:
 
 def _reads_per_kmer(seqs: pa.Array, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """The k-mers that occur more than ``floor`` times in the sequences, and how many sequences have each."""
-    codes = pa.concat_arrays([strip.lists(strip.codes(k)) for strip in strips(seqs)])
+    codes = code_lists(seqs, k)
     values, occurrences = np.unique(codes.values.to_numpy(), return_counts=True)
     common = build_code_set(values[(occurrences > floor) & (values != NO_KMER)])
     places = pa.table({"code": codes.values, "read": codes.value_parent_indices()})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
-# This many 64-bit ids make a broadcast of under 200 MB.
+# This many keys of up to three numbers make a broadcast of a few hundred megabytes.
 MAX_BROADCAST_IDS = 4_000_000
 
 
@@ -28,21 +28,17 @@ def with_group_totals(
     return salted.join(parts, [*group, "_salt"]).drop("_salt")
 
 
-def look_up(
-    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left", may_broadcast: bool = True
-) -> DataFrame:
+def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join rows that may share a key very often to an aggregate with one row per key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle.
     An aggregate on the join key would hand on its own partitioning and prevent that, so it is rebalanced.
-    Turn off ``may_broadcast`` for exploded rows, whose size Spark underestimates many times over.
     """
-    balanced = per_key.hint("rebalance")
-    return rows.join(balanced if may_broadcast else balanced.hint("merge"), on, how)
+    return rows.join(per_key.hint("rebalance"), on, how)
 
 
 def restrict(rows: DataFrame, ids: DataFrame, broadcast_limit: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """The rows that have one of the ids, given as a frame of one column.
+    """The rows that have one of the ids, given as a frame of a few numeric key columns.
 
     Left to itself Spark would shuffle all rows before finding the ids few, so they are counted first and
     broadcast if they are.

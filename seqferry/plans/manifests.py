@@ -10,7 +10,7 @@ from seqferry.jobs.validate import validate
 from seqferry.operators import lookups, manifest_reports, manifest_rules, registry
 from seqferry.operators.rules import FINDING_COLUMNS, ManifestRule, RowRule, Rule, apply_rules
 from seqferry.operators.validation import Validation, roll_up_violations, staged
-from seqferry.session import fresh_folder
+from seqferry.session import fresh_folder, materialize
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources import manifests, vocabularies
 from seqferry.sources.tables import earlier_and_later, read_table
@@ -151,7 +151,7 @@ def violation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_rule_violations(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = LAB_RULES) -> DataFrame:
     """The findings of a lab's own rules in the manifests that pass the gate."""
-    records = _records(spark, data_dir)
+    records = materialize(_records(spark, data_dir))
     stopped = apply_rules(records, manifest_rules.GATE_RULES).select("upload_id")
     found = apply_rules(records, rules).join(stopped, "upload_id", "left_anti")
     return found.select("upload_id", "row_no", "rule", "column_name", "message")

@@ -15,7 +15,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     ``unreadable`` is ``missing`` or ``not_utf8`` for a file that has neither, and null otherwise.
     """
     text = F.col("content").cast("string")
-    split = files.withColumn("records", split_records(F.try_validate_utf8(text)))
+    split = files.withColumn("records", F.when(F.is_valid_utf8(text), split_records(text)))
     records = F.col("records")
     header = F.coalesce(split_cells(F.get(records, 0)), F.array().cast("array<string>"))
     return split.withColumns(
