@@ -55,13 +55,17 @@ def _countries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.countries) if is_table else read_iso_codes(spark, args.countries)
 
 
-def _uploads(spark: SparkSession, args: argparse.Namespace, **sender: str | None) -> Uploads:
+def _registered(uploads: Uploads, args: argparse.Namespace) -> Uploads:
     """Outputs go by upload id, so the table ``uploads`` tells which manifest each id stands for."""
-    uploads = Uploads.from_folder(spark, args.input, _countries(spark, args), **sender)
-    StoredTable(spark, f"{args.output}/uploads", ["upload_id"]).upsert(uploads.manifests.select("upload_id", "uri"))
+    register = StoredTable(uploads.spark, f"{args.output}/uploads", ["upload_id"])
+    register.upsert(uploads.manifests.select("upload_id", "uri"))
     return uploads.with_tags_file(args.tags)
 
 
+def _uploads(spark: SparkSession, args: argparse.Namespace, **sender: str | None) -> Uploads:
+    return _registered(Uploads.from_folder(spark, args.input, _countries(spark, args), **sender), args)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check manifests and the files that they name."""
     uploads = _uploads(spark, args)
@@ -108,12 +112,8 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate manifests as they arrive in a folder."""
-    countries = _countries(spark, args)
-    verdicts = live_verdicts(
-        watch_folder(spark, args.input),
-        lambda batch: Uploads.beside(batch, countries).with_tags_file(args.tags),
-        args.output,
-    )
+    countries, arrivals = _countries(spark, args), watch_folder(spark, args.input)
+    verdicts = live_verdicts(arrivals, lambda batch: _registered(Uploads.beside(batch, countries), args), args.output)
     if not args.once:
         verdicts.start().awaitTermination()
     return verdicts.catch_up()

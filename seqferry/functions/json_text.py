@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqferry.functions.evaluation import once
+
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the variant of a text that is exactly one JSON value, else null.
@@ -14,8 +16,7 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    # Spark pushes no filter through a generator, so the text is parsed once however the result is used.
-    parsed = rows.withColumn(name, F.explode(F.array(sealed)))
+    parsed = rows.withColumn(name, once(sealed))
     return parsed.withColumn(name, F.when(intact, F.try_variant_get(name, "$[0]", "variant")))
 
 

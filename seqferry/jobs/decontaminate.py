@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import cleaned_fastq_name, in_folder
+from seqferry.jobs.validate import store_violations
 from seqferry.operators.decontamination import SOURCE, judge_files, sample_files, source_reads
 from seqferry.operators.documents import describe_batches, failure_documents, submission_document
 from seqferry.operators.genome import Genome
@@ -91,12 +91,13 @@ def _documents(samples: DataFrame) -> DataFrame:
     )
 
 
-def clean_samples(uploads: Uploads, samples: DataFrame, target: Genome, output: str) -> DataFrame:
+def clean_samples(validation: Validation, samples: DataFrame, target: Genome, output: str) -> DataFrame:
     """Decontaminate the ``named_samples`` of manifests that are not yet finished; return the results of all.
 
     A manifest is finished once the table ``samples`` holds it as completed, which happens after everything
     else is written.
     """
+    uploads = validation.uploads
     ledger = StoredTable(uploads.spark, f"{output}/samples", _SAMPLE)
     pending = samples
     if ledger.exists():
@@ -111,6 +112,7 @@ def clean_samples(uploads: Uploads, samples: DataFrame, target: Genome, output:
         lambda: write_mappings(sheets, in_folder("upload_id", MAPPING_FILE), output),
         lambda: write_files(_documents(done), output),
         lambda: write_lines(_progress_lines(done), output),
+        lambda: store_violations(validation, output),
     )
     assigned = [F.when(completed, F.col(name)).alias(name) for name in _ASSIGNED]
     ledger.upsert(done.select(*results.columns, "manifest_digest", "sample_name", *assigned))
@@ -122,6 +124,7 @@ def decontaminate(uploads: Uploads, target: Genome, output: str) -> DataFrame:
 
     The folder ``<upload_id>`` of each valid manifest gets ``submission.json`` and ``progress.jsonl`` and, unless
     one of its cleaned files would be too small, those files and ``sample_names.csv``. The table ``samples``
-    records each sample's counts, and its files with their digests.
+    records each sample's counts and its files with their digests, and ``violations`` why other manifests got none.
     """
-    return clean_samples(uploads, materialize(named_samples(Validation(uploads))), target, output)
+    validation = Validation(uploads)
+    return clean_samples(validation, materialize(named_samples(validation)), target, output)

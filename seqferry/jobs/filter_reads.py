@@ -54,7 +54,7 @@ def filter_fastq_files(files: DataFrame, target: Genome, output: str, key: Seque
     checked = fastq_health(pending, [*key, "name", "stem", "size_bytes"]).withColumnRenamed("n_reads", "reads_in")
     checked = materialize(_with_mates(checked))
     sound = checked.where("state = 'ok'").select("name", "library", "mate")
-    reads = fastq_reads(sound_files(pending.join(sound, "name"), checked, ["name"]), ["library", "mate"])
+    reads = fastq_reads(sound_files(pending, checked, key, "library", "mate"), ["library", "mate"])
     written = write_fastq(
         sound.withColumn("file_path", safe_name(F.col("name"), nested=True)),
         fastq_pieces(kept_reads(reads, target, ["library"]), ["library"]),

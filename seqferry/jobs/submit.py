@@ -8,14 +8,13 @@ from seqferry.functions.file_names import cleaned_fastq_name, in_folder
 from seqferry.jobs.decontaminate import SUBMISSION_FILE, clean_samples, named_samples
 from seqferry.jobs.validate import write_documents
 from seqferry.operators.calls import COMPLETION_MARK
-from seqferry.operators.decontamination import SOURCE, sample_files, source_reads
+from seqferry.operators.decontamination import SOURCE, judge_files, sample_files, source_reads
 from seqferry.operators.documents import describe_batches, submission_document, with_sender
 from seqferry.operators.genome import Genome
 from seqferry.operators.identity import sheet_columns
-from seqferry.operators.manifest_rules import MIN_FILE_BYTES
 from seqferry.operators.read_filter import kept_reads
 from seqferry.operators.submission import EARLY_OUTCOMES, SUBMITTED, submission_outcomes, with_server_ids
-from seqferry.operators.validation import Validation
+from seqferry.operators.validation import COMPLETED, Validation
 from seqferry.session import concurrently, materialize, qualified
 from seqferry.sinks.fastq import digest_fastq, fastq_pieces
 from seqferry.sinks.files import IfExists, copy_files, write_files
@@ -58,7 +57,7 @@ def submit(uploads: Uploads, target: Genome, calls: DataFrame, output: str) -> D
     """
     validation = Validation(uploads)
     samples = materialize(with_server_ids(named_samples(validation, "checksum"), calls))
-    cleaned = clean_samples(uploads, samples, target, f"{output}/cleaned")
+    cleaned = clean_samples(validation, samples, target, f"{output}/cleaned")
     samples = materialize(samples.join(cleaned.select(*_SAMPLE, "status", "files"), _SAMPLE))
     outcomes = submission_outcomes(validation.records, samples, calls)
     outcomes = StoredTable(uploads.spark, f"{output}/outcomes").replace(outcomes)
@@ -82,9 +81,11 @@ def write_submission_documents(uploads: Uploads, target: Genome, calls: DataFram
     samples = materialize(with_server_ids(named_samples(Validation(uploads), "checksum"), calls))
     samples = samples.join(samples.where("id_state != 'assigned'").select("upload_id"), "upload_id", "left_anti")
     pieces = fastq_pieces(kept_reads(source_reads(uploads, samples), target, SOURCE), SOURCE)
-    files = materialize(digest_fastq(sample_files(samples).select(*_SAMPLE, *SOURCE, "mate"), pieces, SOURCE))
+    files, source = sample_files(samples).select(*_SAMPLE, *SOURCE, "mate"), [*SOURCE, "mate"]
+    texts = digest_fastq(files.select(*source).distinct(), pieces, SOURCE).select(*source, "text_bytes", "text_md5")
     digests = (
-        files.join(files.where(F.col("text_bytes") < MIN_FILE_BYTES).select("upload_id"), "upload_id", "left_anti")
+        judge_files(files, texts)
+        .where(F.col("status") == COMPLETED)
         .groupBy(*_SAMPLE)
         .agg(ordered_list(F.col("text_md5"), "mate").alias("md5s"))
     )

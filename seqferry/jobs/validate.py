@@ -19,6 +19,11 @@ def write_documents(documents: DataFrame, location: str) -> int:
     return write_files(documents.select(path.alias("path"), F.col("document").alias("content")), location)
 
 
+def store_violations(validation: Validation, output: str) -> DataFrame:
+    """Replace the table ``violations``, and return it."""
+    return StoredTable(validation.uploads.spark, f"{output}/violations").replace(validation.violations())
+
+
 def validate(
     uploads: Uploads, output: str, tags_file: str | None = None, extra_rules: Sequence[Rule] = ()
 ) -> DataFrame:
@@ -27,11 +32,10 @@ def validate(
     Writes the tables ``violations`` and ``verdicts`` and ``documents/<upload_id>.json``; a rerun replaces them.
     """
     spark, validation = uploads.spark, Validation(uploads.with_tags_file(tags_file), extra_rules)
-    violations = validation.violations()
     verdicts, _ = concurrently(
         spark,
         lambda: StoredTable(spark, f"{output}/verdicts").replace(validation.verdicts()),
-        lambda: StoredTable(spark, f"{output}/violations").replace(violations),
+        lambda: store_violations(validation, output),
     )
     write_documents(verdicts, f"{output}/documents")
     return verdicts

@@ -57,7 +57,8 @@ def _strands(target: Genome) -> DataFrame:
 def _aligned_tiles(reads: DataFrame, target: Genome, max_error_rate: float) -> DataFrame:
     k, strands, strand = seed_length(target), materialize(_strands(target)), F.col("strand")
     places = strands.select("strand_id", F.posexplode(kmer_codes(strand, k, canonical=False)).alias("at", "code"))
-    windows = strands.select("strand_id", F.posexplode(overlapping_pieces(strand, 1, TILE_BASES)).alias("place", "there"))
+    every_window = F.posexplode(overlapping_pieces(strand, 1, TILE_BASES))
+    windows = strands.select("strand_id", every_window.alias("place", "there"))
 
     start = F.col("tile_no") * TILE_STEP
     proposals = (

@@ -79,7 +79,9 @@ def id_requests(samples: DataFrame, manifests: DataFrame, organisations: DataFra
         F.count("*").alias("n_samples"), ordered_list(F.col("checksum"), "row_no").alias("digests")
     )
     uploads = with_sender(digests, manifests, organisations).join(upload_identities(manifests), "upload_id")
-    batch = json_object(organisation="organisation", uploadedOn="uploaded_on", uploadedBy="uploaded_by", samples="digests")
+    batch = json_object(
+        organisation="organisation", uploadedOn="uploaded_on", uploadedBy="uploaded_by", samples="digests"
+    )
     return uploads.select("upload_id", "n_samples", json_document(batch=batch).alias("document"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqferry.functions.evaluation import once
 from seqferry.functions.kmers import NO_KMER
 from seqferry.operators.genome import Genome
 from seqferry.operators.read_filter import READ_KEY, judge_reads
@@ -15,9 +16,8 @@ def host_leaks(reads: DataFrame, target: Genome, host: Genome) -> DataFrame:
     host_only = Genome(host.records, without=target, broadcast_limit=host.broadcast_limit)
     kept = judge_reads(reads, target, carry=["seq"]).where("kept")
     checked = host_only.with_coverage(kept, "host", F.col("seq"), HOST_K)
-    # A plain filter would be pushed below the matching and have it done twice.
-    leaks = F.inline(F.filter(F.array("host"), lambda found: found.covered > 0))
-    return checked.select(*READ_KEY, "n_bases", leaks).withColumnRenamed("covered", "host_bases")
+    leaks = checked.withColumn("host", once(F.col("host"))).where("host.covered > 0")
+    return leaks.selectExpr(*READ_KEY, "n_bases", "host.covered AS host_bases", "host.longest_run")
 
 
 def _with_match(probes: DataFrame, host: Genome, name: str) -> DataFrame:

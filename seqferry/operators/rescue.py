@@ -54,7 +54,8 @@ def _deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(list_ids[order], prepend=-1))
         words = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), codes[order])
         heads = order[starts]
-        yield pa.record_batch([*reads.select(_READ).take(rows[heads]), shards[heads], words], [*_READ, "shard", "words"])
+        keys = reads.select(_READ).take(rows[heads])
+        yield pa.record_batch([*keys.columns, shards[heads], words], [*_READ, "shard", "words"])
 
 
 def _find_links(shard: pa.Table) -> pa.Table:

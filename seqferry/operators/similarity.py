@@ -1,16 +1,23 @@
-"""Libraries that are largely the same reads, found by MinHash and confirmed exactly."""
+"""Libraries that are largely the same reads, found by MinHash and confirmed exactly.
+
+Libraries are never paired through a sequence that they share, however many have it. Equal libraries are folded
+into one first, those that are mostly their own sequence are ruled out, and of the rest only those that agree on
+a whole band of MinHash values are compared.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.operators.skew import with_group_totals
+from seqferry.operators.skew import restrict, with_group_totals
 from seqferry.session import materialize
 
 MIN_READ_BASES = 50
 MIN_MEMBERS = 10
 MIN_SIMILARITY = 0.5
-# A pair with similarity 0.6 shares one of these bands in all but one case in 700; at 0.1, in one case in 200.
-BANDS, HASHES_PER_BAND = 48, 4
+# A pair with similarity 0.6 shares one of these bands in all but one case in 900; at 0.1, in one case in 1200.
+BANDS, HASHES_PER_BAND = 84, 5
+
+_FINGERPRINT = ["high", "low"]
 
 
 def _members(reads: DataFrame) -> DataFrame:
@@ -21,9 +28,20 @@ def _members(reads: DataFrame) -> DataFrame:
 
 
 def _copies(members: DataFrame) -> DataFrame:
-    """Each library that is large enough, with its ``size`` and, as ``set_id``, the first with the same set."""
-    content = F.struct(F.bit_xor("high"), F.bit_xor("low")).alias("content")
-    sets = members.groupBy("library_id").agg(content, F.count("*").alias("size")).where(F.col("size") >= MIN_MEMBERS)
+    """The libraries that may have a match, with their ``size`` and, as ``set_id``, the first with the same set."""
+    private = (
+        members.groupBy(*_FINGERPRINT)
+        .agg(F.min("library_id").alias("library_id"), F.count("*").alias("n_libraries"))
+        .where("n_libraries = 1")
+        .groupBy("library_id")
+        .agg(F.count("*").alias("n_private"))
+    )
+    sets = (
+        members.groupBy("library_id")
+        .agg(F.struct(*map(F.bit_xor, _FINGERPRINT)).alias("content"), F.count("*").alias("size"))
+        .join(private, "library_id", "left")
+        .where(f"size >= {MIN_MEMBERS} AND size - coalesce(n_private, 0) >= {MIN_SIMILARITY} * size")
+    )
     named = with_group_totals(sets, ["content", "size"], ["library_id"], set_id=(F.min, F.col("library_id")))
     return named.select("set_id", "library_id", "size")
 
@@ -36,10 +54,11 @@ def _candidates(members: DataFrame) -> DataFrame:
         .groupBy("library_id", "band")
         .agg(F.xxhash64(*minima).alias("bucket"), F.count("*").alias("size"))
     )
+    # Stored, so that both sides come straight from a shuffle and adaptive execution can split a full bucket.
     buckets = materialize(buckets.select("bucket", "library_id", "size"))
     return (
         buckets.toDF("bucket", "a", "size_a")
-        .join(buckets.toDF("bucket", "b", "size_b"), "bucket")
+        .join(buckets.toDF("bucket", "b", "size_b").hint("merge"), "bucket")
         .where(f"a < b AND least(size_a, size_b) >= {MIN_SIMILARITY} * greatest(size_a, size_b)")
         .selectExpr("a", "b", "size_a + size_b AS sizes")
         .distinct()
@@ -47,19 +66,15 @@ def _candidates(members: DataFrame) -> DataFrame:
 
 
 def similar_libraries(reads: DataFrame) -> DataFrame:
-    """Pairs of libraries whose sets of sequences have a Jaccard similarity of at least one half.
-
-    A sequence that all libraries share pairs none of them: only libraries that agree on a whole band of
-    minima are compared. Libraries with equal sets are compared once, through one of them, however many
-    copies there are.
-    """
+    """Pairs of libraries whose sets of sequences have a Jaccard ``similarity`` of at least one half."""
     members = materialize(_members(reads))
     copies = materialize(_copies(members))
     sets = copies.where("set_id = library_id")
+    members = restrict(members, sets.select("library_id"))
     confirmed = (
-        _candidates(members.join(sets, "library_id", "left_semi"))
-        .join(members.toDF("a", "high", "low"), "a")
-        .join(members.toDF("b", "high", "low"), ["b", "high", "low"], "left_semi")
+        _candidates(members)
+        .join(members.toDF("a", *_FINGERPRINT), "a")
+        .join(members.toDF("b", *_FINGERPRINT), ["b", *_FINGERPRINT], "left_semi")
         .groupBy("a", "b", "sizes")
         .agg(F.count("*").alias("n_shared"))
         .selectExpr("a", "b", "n_shared", "n_shared / (sizes - n_shared) AS similarity")

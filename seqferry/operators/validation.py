@@ -5,7 +5,6 @@ one input row already did, whichever organisation or batch dominates the data.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,21 +68,14 @@ def fastq_name(mate: Column) -> Column:
 class Validation:
     """The built-in rules, and any of the caller's, applied to a set of uploads.
 
-    Manifests are parsed once and checked once, when first needed, however many results are drawn.
+    Making one parses and checks all manifests, once; its ``records`` and ``findings`` then serve all results.
     """
 
     def __init__(self, uploads: Uploads, extra_rules: Sequence[Rule] = ()):
         self.uploads = uploads
-        self.rules = (*BUILT_IN_RULES, *extra_rules)
-
-    @cached_property
-    def records(self) -> DataFrame:
-        return materialize(with_places(manifest_records(self.uploads.manifests), self.uploads.countries))
-
-    @cached_property
-    def findings(self) -> DataFrame:
-        records = with_allowed_tags(self.records, self.uploads.organisations)
-        return materialize(apply_rules(records, self.rules, self.uploads.files))
+        self.records = materialize(with_places(manifest_records(uploads.manifests), uploads.countries))
+        tagged = with_allowed_tags(self.records, uploads.organisations)
+        self.findings = materialize(apply_rules(tagged, (*BUILT_IN_RULES, *extra_rules), uploads.files))
 
     def violations(self) -> DataFrame:
         """The ordered error report of every invalid manifest."""

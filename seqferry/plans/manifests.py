@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqferry.jobs.ingest import ingest_manifests
 from seqferry.jobs.registries import merge_samples
-from seqferry.jobs.validate import validate
+from seqferry.jobs.validate import store_violations, validate
 from seqferry.operators import lookups, manifest_reports, manifest_rules, registry
 from seqferry.operators.rules import FINDING_COLUMNS, ManifestRule, RowRule, Rule, apply_rules
 from seqferry.operators.validation import Validation, roll_up_violations, staged
 from seqferry.session import fresh_folder, materialize
-from seqferry.sinks.tables import StoredTable
 from seqferry.sources import manifests, vocabularies
 from seqferry.sources.tables import earlier_and_later, read_table
 from seqferry.sources.uploads import Uploads
@@ -139,8 +138,7 @@ def file_presence_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored, ordered error report of every manifest; a stage counts only if all earlier ones passed."""
-    table = StoredTable(spark, f"{output or fresh_folder(spark, 'violations')}/violations")
-    return table.replace(_validation(spark, data_dir).violations())
+    return store_violations(_validation(spark, data_dir), output or fresh_folder(spark, "violations"))
 
 
 def violation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

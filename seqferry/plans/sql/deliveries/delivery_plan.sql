@@ -11,6 +11,8 @@ WITH planned AS (
             ) THEN 'done'
             WHEN ready THEN 'fetch'
             ELSE 'wait' END AS action
-    FROM (SELECT *, unnest(types) AS file_type FROM check_sample_status JOIN accepted_requests USING (mapping_id)) AS wanted
+    FROM (
+        SELECT *, unnest(types) AS file_type FROM check_sample_status JOIN accepted_requests USING (mapping_id)
+    ) AS wanted
 )
 SELECT *, count(DISTINCT sample_guid) OVER (PARTITION BY mapping_id, file_name) > 1 AS name_clash FROM planned

@@ -1,7 +1,10 @@
 -- DuckDB counts edits in bytes, so each pair is first respelt with one byte per distinct character.
 -- uses: place_lookup, subdivisions
 WITH spellings AS (
-    SELECT country, region, count(*) AS n_rows FROM place_lookup WHERE alpha_2 IS NOT NULL AND NOT pair_valid GROUP BY ALL
+    SELECT country, region, count(*) AS n_rows
+    FROM place_lookup
+    WHERE alpha_2 IS NOT NULL AND NOT pair_valid
+    GROUP BY ALL
 ), scored AS (
     SELECT country, region, name,
         levenshtein(

@@ -1,7 +1,8 @@
 WITH RECURSIVE holdings AS (
     SELECT DISTINCT upload_id, checksum FROM folder_files SEMI JOIN manifests USING (upload_id) WHERE size_bytes >= 100
 ), links AS (
-    SELECT DISTINCT one.upload_id AS a, other.upload_id AS b FROM holdings AS one JOIN holdings AS other USING (checksum)
+    SELECT DISTINCT one.upload_id AS a, other.upload_id AS b
+    FROM holdings AS one JOIN holdings AS other USING (checksum)
 ), reach (upload_id, member) AS (
     SELECT upload_id, upload_id FROM manifests
     UNION

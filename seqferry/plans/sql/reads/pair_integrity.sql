@@ -5,7 +5,8 @@ WITH mates AS (
     FROM distinct_reads
     WHERE mate IN (1, 2)
 ), pairs AS (
-    SELECT library_id, read_no, sum(mate) AS mates, count(DISTINCT stem) > 1 AS clash, count(*) FILTER (bad_qual) AS n_bad
+    SELECT library_id, read_no, sum(mate) AS mates, count(DISTINCT stem) > 1 AS clash,
+        count(*) FILTER (bad_qual) AS n_bad
     FROM mates
     GROUP BY library_id, read_no
 )

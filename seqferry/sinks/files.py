@@ -35,14 +35,16 @@ def _for_each(rows: DataFrame, location: str, write: Callable[..., bool]) -> int
     return sum(task.written for task in rows.mapInArrow(run, "written bigint").collect())
 
 
-def _free_name(folder: Folder, path: str, content: bytes) -> str | None:
-    """The first of a path and its numbered siblings that is free; None if one already has this content."""
+def _name_to_write(folder: Folder, path: str, content: bytes, if_exists: IfExists) -> str | None:
+    """Where the content has to go; None if nowhere, as when it is there already."""
     stem, ending = posixpath.splitext(path)
     for name in chain([path], (f"{stem}.{number:03d}{ending}" for number in count(1))):
         if not folder.holds(name):
             return name
-        if folder.read(name) == content:
+        if if_exists is IfExists.KEEP or folder.read(name) == content:
             return None
+        if if_exists is IfExists.REPLACE:
+            return name
 
 
 def write_files(files: DataFrame, location: str, if_exists: IfExists = IfExists.REPLACE) -> int:
@@ -50,11 +52,10 @@ def write_files(files: DataFrame, location: str, if_exists: IfExists = IfExists.
 
     Paths must be distinct. Null content makes an empty file.
     """
-    keep, add_numbered = if_exists is IfExists.KEEP, if_exists is IfExists.ADD_NUMBERED
 
     def write(folder: Folder, path: str, content: bytes | None) -> bool:
-        name = _free_name(folder, path, content or b"") if add_numbered else path
-        if name is None or keep and folder.holds(name):
+        name = _name_to_write(folder, path, content or b"", if_exists)
+        if name is None:
             return False
         with folder.create(name) as stream:
             stream.write(content or b"")

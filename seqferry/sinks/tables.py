@@ -24,6 +24,14 @@ _MARKER = "_committed"
 _VERSION = "_version"
 
 
+def _matching(rows: DataFrame, only: DataFrame) -> DataFrame:
+    """Ids and hours rise over time, so the range of the first column lets Parquet skip most older files."""
+    name = only.columns[0]
+    span = only.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    low, high = (F.lit(end).cast(only.schema[name].dataType) for end in span)
+    return rows.where(F.col(name).between(low, high)).join(only, only.columns, "left_semi").select(*rows.columns)
+
+
 class StoredTable:
     """A table in a folder. With a ``key`` it takes upserts, and the latest row of each key counts."""
 
@@ -31,6 +39,7 @@ class StoredTable:
         self.spark, self.key = spark, list(key)
         self.uri = qualified(spark, location)
         self._folder = Folder(self.uri)
+        self._committed: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self._live())
@@ -58,7 +67,7 @@ class StoredTable:
             raise FileNotFoundError(f"no table at {self.uri}")
         rows = self._scan(live)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
+            rows = _matching(rows, only)
         if not self.key:
             return rows
         if len(live) > 1:
@@ -79,7 +88,8 @@ class StoredTable:
         """The last full version and the committed ones after it."""
         live = []
         for name in reversed(self._versions()):
-            if self._folder.holds(f"{name}/{_MARKER}"):
+            if name in self._committed or self._folder.holds(f"{name}/{_MARKER}"):
+                self._committed.add(name)
                 live.append(name)
                 if name.partition("-")[2] == "full":
                     break

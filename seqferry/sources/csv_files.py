@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.csv_text import null_if_token, split_cells, split_records
+from seqferry.functions.evaluation import once
 from seqferry.functions.sql_text import literals
 
 
@@ -14,17 +15,18 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
     ``unreadable`` is ``missing`` or ``not_utf8`` for a file that has neither, and null otherwise.
     """
-    text = F.col("content").cast("string")
-    split = files.withColumn("records", F.when(F.is_valid_utf8(text), split_records(text)))
-    records = F.col("records")
+    text, records = F.col("content").cast("string"), F.col("records")
     header = F.coalesce(split_cells(F.get(records, 0)), F.array().cast("array<string>"))
-    return split.withColumns(
-        {
-            "unreadable": F.when(text.isNull(), "missing").when(records.isNull(), "not_utf8"),
-            "header": F.when(records.isNotNull(), header),
-            "records": F.slice(records, 2, F.array_size(records)),
-        }
-    ).drop("content")
+    parts = F.struct(
+        F.when(text.isNull(), "missing").when(records.isNull(), "not_utf8").alias("unreadable"),
+        F.when(records.isNotNull(), header).alias("header"),
+        F.slice(records, 2, F.array_size(records)).alias("records"),
+    )
+    return (
+        files.withColumn("records", F.when(F.is_valid_utf8(text), split_records(text)))
+        .withColumn("parts", once(parts))
+        .select(*(name for name in files.columns if name != "content"), "parts.*")
+    )
 
 
 def csv_rows(parsed: DataFrame, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
@@ -34,10 +36,8 @@ def csv_rows(parsed: DataFrame, columns: Sequence[str], keep_empty: bool = False
     ``keep_empty``, a file without data records leaves one row whose ``row_no`` is null.
     """
     places = F.expr(f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1)")
-    # The outer form keeps Spark from inferring a filter that would cut every file up a second time.
-    rows = parsed.withColumn("places", places).select("*", F.posexplode_outer("records").alias("index", "record"))
-    if not keep_empty:
-        rows = rows.where(F.col("index").isNotNull())
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    rows = parsed.withColumn("places", places).select("*", explode("records").alias("index", "record"))
     return rows.withColumn("cells", F.transform(split_cells(F.col("record")), null_if_token)).selectExpr(
         *(name for name in parsed.columns if name != "records"),
         "index + 1 AS row_no",

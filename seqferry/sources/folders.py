@@ -153,13 +153,17 @@ def cut_files(
     return scan_files(files.where(~is_large), key, cut, columns).unionByName(dealt_out)
 
 
+def _spread(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spark sizes tasks by the bytes in their rows, and would give all files that are only named to one."""
+    return files if "content" in files.columns else files.repartition(task_count(files.sparkSession), *key)
+
+
 def held_files(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each listed file whose bytes can be had, once, spread over tasks by count rather than by row size."""
+    """Each listed file whose bytes can be had, once."""
     available = F.col("content" if "content" in files.columns else "size_bytes").isNotNull()
-    return files.where(available).dropDuplicates(list(key)).repartition(task_count(files.sparkSession), *key)
+    return _spread(files.where(available).dropDuplicates(list(key)), key)
 
 
-def sound_files(files: DataFrame, health: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The files whose ``state`` in ``health`` is ok, spread like ``held_files``."""
-    sound = files.join(health.where(F.col("state") == "ok").select(*key), list(key), "left_semi")
-    return sound.repartition(task_count(files.sparkSession), *key)
+def sound_files(files: DataFrame, health: DataFrame, key: Sequence[str], *wanted: str) -> DataFrame:
+    """The files whose ``state`` in ``health`` is ok, with any further ``wanted`` columns from there."""
+    return _spread(files.join(health.where(F.col("state") == "ok").select(*key, *wanted), list(key)), key)

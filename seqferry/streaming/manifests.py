@@ -38,10 +38,9 @@ def live_verdicts(manifests: DataFrame, as_uploads: Callable[[DataFrame], Upload
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         validation = Validation(as_uploads(batch))
-        found = validation.violations()
         concurrently(
             batch.sparkSession,
-            lambda: violations.append(found, batch_id),
+            lambda: violations.append(validation.violations(), batch_id),
             lambda: verdicts.append(validation.verdicts().drop("document"), batch_id),
         )
 

@@ -30,7 +30,7 @@ _MANIFESTS = {
     ),
     9002: b"\xef\xbb\xbf\n\n" + csv_bytes(sample("n1", "single", run_number="NA", district="a\u00a0b\nc\td")),
     9003: csv_bytes(sample("b1", "bam"), sample("b2", "bam", bam="b1.bam.old.bam"), quoting=csv.QUOTE_ALL),
-    9004: csv_bytes(sample("b1", "bam", instrument_platform="Nanopore"), sample("b3", "bam", instrument_platform="Nanopore")),
+    9004: csv_bytes(*(sample(name, "bam", instrument_platform="Nanopore") for name in ("b1", "b3"))),
     9005: csv_bytes(sample("p1", district="South"), sample("twin", control="negative")),
     9010: b"",
     9011: b"\xef\xbb\xbf\r\n",
@@ -51,7 +51,7 @@ _MANIFESTS = {
         sample("r4", country="QCC", region="Fenn"),
         sample("r5", country="QDD", region="Twice"),
     ),
-    9015: csv_bytes(sample("f1", fastq1="same_1.fastq.gz", x="", Y=""), sample("f2", fastq1="same_1.fastq.gz", x="", Y="")),
+    9015: csv_bytes(*(sample(name, fastq1="same_1.fastq.gz", x="", Y="") for name in ("f1", "f2"))),
     9016: b"sample_name\n\xed\xa0\x80\n",
 }
 _FILES = {
@@ -110,9 +110,10 @@ def _grant(batch, *entries) -> str:
     return json.dumps({"batch": {"guid": batch, "samples": samples}})
 
 
+_ENTRIES = [("c1", "lost"), ("c1", "g1"), ("c1", 5), 7, None, ("c3", "g2"), ("c4", "g3")]
 _CALLS = [
     (9001, 0, "ids", None, None, None, 200, _grant("old", ("c1", "stale"))),
-    (9001, 0, "ids", None, None, None, 399, _grant("G1", ("c1", "lost"), ("c1", "g1"), ("c1", 5), 7, None, ("c3", "g2"), ("c4", "g3"))),
+    (9001, 0, "ids", None, None, None, 399, _grant("G1", *_ENTRIES)),
     (9001, 1, "ids", None, None, None, 200, _grant(17, ("c1", "numeric"))),
     (9001, 2, "ids", None, None, None, 200, _grant("trailing") + "]"),
     (9001, 3, "ids", None, None, None, 400, _grant("refused")),
@@ -149,17 +150,13 @@ _REPLIES = [
 
 
 def _wide(*names) -> bytes:
-    return csv_bytes(
-        *(
-            {"assigned_sample_name": guid, "local_sample_name": local, "local_batch": " b,1 ", "local_run_number": "007",
-             "assigned_batch": "G1", "assigned_run_number": ""}
-            for local, guid in names
-        )
-    )
+    rest = {"local_batch": " b,1 ", "local_run_number": "007", "assigned_batch": "G1", "assigned_run_number": ""}
+    return csv_bytes(*({"assigned_sample_name": guid, "local_sample_name": local, **rest} for local, guid in names))
 
 
+_NAMES = [("same", "g1"), ("same", "g2"), ("../é", "g1"), ("", "g2"), ("x", ""), ("y", "g3")]
 _MAPPINGS = [
-    (["vcf", "fasta", "vcf"], True, _wide(("same", "g1"), ("same", "g2"), ("../é", "g1"), ("", "g2"), ("x", ""), ("y", "g3"))),
+    (["vcf", "fasta", "vcf"], True, _wide(*_NAMES)),
     (["fasta", None], False, _wide(("a", "g1"))),
     (None, True, b"assigned_sample_name\ng1\n"),
     ([], False, b"\xef\xbb\xbfassigned_sample_name\r\ng1,surplus\r\nNA\r\n"),
@@ -190,6 +187,7 @@ _LINES = [
     '{"downloading": {"sample": "g1", "status": "success", "file_type": "vcf"}}',
     '{"downloading": {"sample": "g1", "status": "failure", "file_type": "vcf"}}',
 ]
+_FASTA = f"lead-in > ACGT\n>t1 \t two  words \r\n{TARGET[:1500].lower()}\r\n\n {TARGET[1500:]}\n>\n>t1\t"
 
 AWKWARD_ROWS = {
     "manifests": [
@@ -219,7 +217,7 @@ AWKWARD_ROWS = {
     "output_replies": 2 * [(90_000 + no, *output[:2], SKIPPED, *output[2:]) for no, output in enumerate(_OUTPUTS)],
     "progress_lines": 2 * [(9000, 60 + no, SKIPPED, line) for no, line in enumerate(_LINES)],
     "genomes": [
-        (91, "target", "t.fa", f"lead-in > ACGT\n>t1 \t two  words \r\n{TARGET[:1500].lower()}\r\n\n {TARGET[1500:]}\n>\n>t1\t"),
+        (91, "target", "t.fa", _FASTA),
         (92, "host", "h.fa", f">h1\n{HOST[:1000]}é{TARGET[:60]}"),
         (93, "adapter", "a.fa", ">a\nACGTNRY"),
         (94, "target", "empty.fa", ""),

@@ -47,7 +47,9 @@ TREE = {
     "all_host/upload.csv": csv_bytes(sample("dan", "single"), sample("eve", "single")),
     "all_host/dan.fastq.gz": fastq_file(TARGET[:400]),
     "all_host/eve.fastq.gz": fastq_file(HOST[:400]),
-    "faulty/empty_file.csv": csv_bytes(sample("fay", "bam", tags="ward"), sample("gil", "bam", tags="ward", bam="../aligned/cat.bam")),
+    "faulty/empty_file.csv": csv_bytes(
+        sample("fay", "bam", tags="ward"), sample("gil", "bam", tags="ward", bam="../aligned/cat.bam")
+    ),
     "faulty/fay.bam": b"",
     "faulty/latin.csv": "sample_name\né\n".encode("latin-1"),
     "faulty/nothing.csv": b"",
@@ -137,13 +139,15 @@ def test_decontaminating_and_going_on_after_a_failure_is_mended(lab):
         "samples": [{"sample": "eve", "error": "eve.reads.fastq.gz is too small (< 100 bytes)"}],
     }
     assert not (lab.output / str(ids["faulty/empty_file.csv"])).exists()
+    assert lab.stored("violations").count() == 4
 
     finished = files_below(north)
     write_tree(Path(lab.uploads), {"all_host/eve.fastq.gz": fastq_file(TARGET[400:800])})
     lab.run("decontaminate", "--target", lab.target)
     assert files_below(north) == finished
     assert len(files_below(failed, "*.reads.fastq.gz")) == 2
-    assert bag(lab.stored("samples").where("status = 'completed'").select("sample_name", "reads_in", "reads_kept")) == bag(
+    completed = lab.stored("samples").where("status = 'completed'")
+    assert bag(completed.select("sample_name", "reads_in", "reads_kept")) == bag(
         [("ann", 6, 4), ("bob", 2, 2), ("cat", 4, 2), ("dan", 1, 1), ("eve", 1, 1)]
     )
 
@@ -160,7 +164,10 @@ def test_submitting_marks_a_batch_last_and_only_when_all_has_arrived(spark, lab)
         return lab.stored("outcomes").where(f"upload_id = {upload}").first().outcome
 
     guids = {"ann": "g-1", "bob": "g-2"}
-    entries = [{"hash": hashlib.md5(TREE[f"north lab/{n}_1.fastq.gz"]).hexdigest(), "guid": g} for n, g in guids.items()]
+    entries = [
+        {"hash": hashlib.md5(TREE[f"north lab/{name}_1.fastq.gz"]).hexdigest(), "guid": guid}
+        for name, guid in guids.items()
+    ]
     log(
         ("ids", None, None, None, 200, json.dumps({"batch": {"guid": "S-1", "samples": entries}})),
         *(("file", "g-1", mate, 1, 200, None) for mate in (1, 2)),

@@ -30,7 +30,7 @@ def judged(medium) -> list[dict]:
 
 def area_under_roc(pairs) -> float:
     """The chance that a positive example outscores a negative one, from (outcome, score) pairs."""
-    positive, negative = (np.array([score for outcome, score in pairs if outcome is wanted]) for wanted in (True, False))
+    positive, negative = (np.array([score for truth, score in pairs if truth is side]) for side in (True, False))
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 

@@ -61,7 +61,7 @@ def test_kmers_longer_than_a_code_are_refused():
 
 
 def test_edit_distances_agree_with_sparks_own(spark):
-    pairs = [(HOST[at : at + at % 65], with_errors(HOST[at : at + 99], at % 7 / 10, at)[: at % 65]) for at in range(500)]
+    pairs = [(HOST[n : n + n % 65], with_errors(HOST[n : n + 99], n % 7 / 10, n)[: n % 65]) for n in range(500)]
     frame = spark.createDataFrame(pairs, "ours string, theirs string")
     found = frame.select(edit_distance(F.lower("ours"), F.col("theirs")), F.levenshtein("ours", "theirs")).collect()
     assert all(fast == plain for fast, plain in found)

@@ -28,8 +28,8 @@ def test_one_huge_group_is_numbered_without_gaps_by_many_tasks(spark, settings):
 def test_values_carry_across_range_blocks_in_both_directions(spark, settings):
     settings(NO_COALESCING)
     values = random.Random(3).choices(range(1000), k=400)
-    rows = spark.createDataFrame([("hot", f"{at:03d}", value) for at, value in enumerate(values)], "g string, o string, v int")
-    blocks = with_range_blocks(rows, ["g"], ["o"])
+    rows = [("hot", f"{at:03d}", value) for at, value in enumerate(values)]
+    blocks = with_range_blocks(spark.createDataFrame(rows, "g string, o string, v int"), ["g"], ["o"])
     assert blocks.select("block").distinct().count() > 4
     summed = with_earlier(blocks, ["g"], ["o"], "before", F.col("v"), F.sum)
     found = with_earlier(summed, ["g"], ["o"], "after", F.col("v"), F.min, backwards=True).orderBy("o").collect()

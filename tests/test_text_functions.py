@@ -55,7 +55,8 @@ def test_written_csv_lines_read_back_unchanged(spark):
 
 def test_only_strict_json_is_read_and_only_strings_count(spark):
     whole = '{"a": "x\\u00e9"}'
-    rejected = [whole + tail for tail in ("x", "]", "}", ",1", ",1]", " {}")] + [whole[:cut] for cut in range(len(whole))]
+    rejected = [whole + tail for tail in ("x", "]", "}", ",1", ",1]", " {}")]
+    rejected += [whole[:cut] for cut in range(len(whole))]
     rejected += ["{'a': 'x'}", '{"a": "x",}', '{"a": "x", "b": NaN}', '{"a": 1}', '{"a": ["x"]}', '{"A": "x"}', None]
     frame = spark.createDataFrame([(text,) for text in [f" {whole}\n", *rejected]], "text string")
     found = with_json(frame, "document", F.col("text")).select(string_at(F.col("document"), "$.a"))
