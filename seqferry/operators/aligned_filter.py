@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.aggregates import id_bit, id_word
 from seqferry.functions.edit_distance import edit_distance
+from seqferry.functions.evaluation import once
 from seqferry.functions.kmers import NO_KMER, Strip, kmer_codes, map_strips
 from seqferry.functions.sequences import overlapping_pieces, reverse_complement
 from seqferry.operators.genome import Genome
@@ -24,6 +24,8 @@ TILE_STEP = 25
 TILE_BASES = 2 * TILE_STEP
 MAX_ERROR_RATE = 0.22
 MIN_SEED_BASES = 11
+# A shorter read could align by chance.
+MIN_READ_BASES = 20
 
 
 def seed_length(target: Genome) -> int:
@@ -70,7 +72,7 @@ def _aligned_tiles(reads: DataFrame, target: Genome, max_error_rate: float) -> D
         )
         .where(F.col("code") != NO_KMER)
         .selectExpr("*", f"explode(array(offset DIV {TILE_STEP} - 1, offset DIV {TILE_STEP})) AS tile_no")
-        .where((start >= 0) & (start + TILE_STEP < F.length("seq")))
+        .where((start == 0) | (start > 0) & (start + TILE_STEP < F.length("seq")))
         .withColumn("tile", F.substr("seq", start.cast("int") + 1, F.lit(TILE_BASES)))
         .join(target.as_join_side(places.where(F.col("code") != NO_KMER)), "code")
         .select(*READ_KEY, "tile_no", "tile", "strand_id", (F.col("at") - F.col("offset") + start).alias("place"))
@@ -79,8 +81,9 @@ def _aligned_tiles(reads: DataFrame, target: Genome, max_error_rate: float) -> D
     length = F.octet_length("tile")
     # The seed matches by construction, so a short tile earns its allowance of edits only beyond the seed.
     allowance = (length - k) * TILE_BASES * max_error_rate / (TILE_BASES - k)
-    aligns = edit_distance(F.col("tile"), F.left("there", length)) <= allowance
-    return proposals.join(target.as_join_side(windows), ["strand_id", "place"]).where(aligns)
+    edits = once(edit_distance(F.col("tile"), F.left("there", length)))
+    placed = proposals.join(target.as_join_side(windows), ["strand_id", "place"])
+    return placed.withColumn("edits", edits).where(F.col("edits") <= allowance)
 
 
 def judge_by_alignment(
@@ -89,17 +92,21 @@ def judge_by_alignment(
     max_error_rate: float = MAX_ERROR_RATE,
     settings: FilterSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Per distinct read: its ``aligned`` bases, whether that makes it ``matched``, and whether it is ``kept``."""
+    """Per distinct read: its ``aligned`` bases, whether that makes it ``matched``, and whether it is ``kept``.
+
+    Edits are taken off the bases of aligned tiles. Otherwise a tile that is one third host, and spends all its
+    edits there, would be enough to let a chimera leave the lab.
+    """
     reads, tile_no = reads.where(F.col("mate").isin(*MATES)), F.col("tile_no")
     halves = (
-        _aligned_tiles(reads, target, max_error_rate)
-        .select(*READ_KEY, F.explode(F.array(tile_no, tile_no + 1)).alias("half_no"))
-        .groupBy(*READ_KEY, id_word("half_no"))
-        .agg(F.bit_count(F.bit_or(id_bit("half_no"))).alias("n_halves"), F.max("half_no").alias("last_half"))
+        _aligned_tiles(reads.where(F.length("seq") >= MIN_READ_BASES), target, max_error_rate)
+        .select(*READ_KEY, "edits", F.explode(F.array(tile_no, tile_no + 1)).alias("half_no"))
+        .groupBy(*READ_KEY, "half_no")
+        .agg((TILE_STEP - F.min("edits") / 2).alias("credit"))
     )
     n_bases = F.max("n_bases")
-    overhang = F.greatest((F.max("last_half") + 1) * TILE_STEP - n_bases, F.lit(0))
-    aligned = F.coalesce(F.sum("n_halves"), F.lit(0)) * TILE_STEP - overhang
+    overhang = F.greatest((F.max("half_no") + 1) * TILE_STEP - n_bases, F.lit(0))
+    aligned = F.coalesce(F.sum("credit"), F.lit(0)) - overhang
     scored = (
         reads.select(*READ_KEY, F.length("seq").alias("n_bases"))
         .unionByName(halves, allowMissingColumns=True)

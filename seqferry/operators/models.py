@@ -1,74 +1,63 @@
 """Two classifiers, trained and applied with MLlib: the origin of a read, and the fate of a sample."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.kmers import NO_KMER, Strip, map_strips
+from seqferry.functions.kmers import NO_KMER, kmer_codes
 from seqferry.operators.alignments import is_primary
 from seqferry.operators.skew import look_up
 from seqferry.operators.status import ERROR, is_ready
 from seqferry.session import materialize
 
 MIN_READ_BASES = 50
-COMPOSITION_K = 4
-REGULARISATION = 0.01
+# Long enough to learn much of a small target by heart, short enough to learn the host's composition.
+ORIGIN_K = 9
+REGULARISATION = 0.05
 
 
-def train_and_score(examples: DataFrame, model_path: str) -> DataFrame:
-    """Fit a logistic regression, save it, and add the ``score`` of the saved copy to every example.
+def _train_and_apply(
+    examples: DataFrame, stages: list[Estimator | Transformer], blank: dict[str, Column], model_path: str
+) -> DataFrame:
+    """Fit the stages on the examples with an ``outcome`` that are not ``held_out``, and apply the saved copy.
 
-    ``examples`` has an array of ``inputs``, a boolean ``outcome`` that is null where unknown, and ``held_out``.
-    With nothing to learn from there is no model, and every score is one half.
+    One ``blank`` example of each outcome is added, so there is a model even if the data lacks one or both.
     """
-    examples = materialize(examples).withColumn("features", array_to_vector("inputs"))
     known = examples.where(F.col("outcome").isNotNull() & ~F.col("held_out"))
-    training = known.select("features", F.col("outcome").cast("double").alias("label"))
-    if training.isEmpty():
-        return examples.withColumn("score", F.lit(0.5))
-    estimator = LogisticRegression(regParam=REGULARISATION, maxIter=50, tol=1e-4, family="binomial")
-    estimator.fit(training).save(model_path)
-    scored = LogisticRegressionModel.load(model_path).transform(examples)
-    return scored.withColumn("score", vector_to_array("probability")[1])
-
-
-def composition(seq: Column, k: int = COMPOSITION_K) -> Column:
-    """The share of each canonical k-mer in a sequence, by code."""
-    width = 4**k
-
-    def shares(strip: Strip) -> pa.Array:
-        codes, n_rows = strip.codes(k), len(strip.offsets) - 1
-        at = np.flatnonzero(codes != NO_KMER)
-        counts = np.bincount(strip.row_of(at) * width + codes[at], minlength=n_rows * width).reshape(n_rows, width)
-        values = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-        return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, values.ravel())
-
-    return map_strips(seq, shares, "array<float>")
+    blanks = examples.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("outcome"))
+    training = known.select("outcome", *blank).unionByName(blanks.withColumns(blank))
+    Pipeline(stages=stages).fit(training.withColumn("label", F.col("outcome").cast("double"))).save(str(model_path))
+    return PipelineModel.load(str(model_path)).transform(examples)
 
 
 def read_origins(records: DataFrame, genome_records: DataFrame, held_out: Column, model_path: str) -> DataFrame:
-    """``p_host`` for each primary record, learnt from where the labs' aligners placed reads.
+    """``p_host`` for each primary record, learnt in one pass from where the labs' aligners placed reads.
 
-    The model sees only the composition of a read; the genomes just tell which record names are the host's.
+    The model, naive Bayes, sees only a read's k-mers; the genomes just tell which record names are the host's.
     """
     kind = F.col("kind")
-    label = F.when(F.bool_or(kind == "host"), "host").when(F.bool_or(kind == "target"), "target")
-    labels = genome_records.groupBy(F.col("record_name").alias("ref_name")).agg(label.alias("origin"))
+    origin = F.when(F.bool_or(kind == "host"), "host").when(F.bool_or(kind == "target"), "target")
+    origins = genome_records.groupBy(F.col("record_name").alias("ref_name")).agg(origin.alias("origin"))
     reads = records.where(is_primary() & (F.length("seq") >= MIN_READ_BASES))
     distinct = reads.select("library_id", "record_no", "ref_name", "seq").distinct()
-    examples = look_up(distinct, labels, "ref_name").select(
-        "library_id",
-        "record_no",
-        "origin",
-        held_out.alias("held_out"),
-        (F.col("origin") == "host").alias("outcome"),
-        composition(F.col("seq")).alias("inputs"),
+    examples = materialize(look_up(distinct, origins, "ref_name")).withColumns(
+        {
+            "held_out": held_out,
+            "outcome": F.col("origin") == "host",
+            "kmers": F.array_remove(kmer_codes(F.col("seq"), ORIGIN_K), NO_KMER),
+        }
+    )
+    stages = [HashingTF(numFeatures=4**ORIGIN_K, inputCol="kmers", outputCol="features"), NaiveBayes()]
+    scored = _train_and_apply(examples, stages, {"kmers": F.array().cast("array<bigint>")}, model_path)
+    # Each base lies in k of the k-mers that the model takes for independent, so its odds are tempered by as much.
+    log_odds = (F.col("scores")[1] - F.col("scores")[0]) / ORIGIN_K
+    p_host = ((1 + F.tanh(log_odds / 2)) / 2).alias("p_host")
+    return scored.withColumn("scores", vector_to_array("rawPrediction")).select(
+        "library_id", "record_no", F.col("origin").alias("label"), "held_out", p_host
     )
-    scored = train_and_score(examples, model_path)
-    return scored.selectExpr("library_id", "record_no", "origin AS label", "held_out", "score AS p_host")
 
 
 def failure_risks(
@@ -76,14 +65,17 @@ def failure_risks(
 ) -> DataFrame:
     """``p_failed`` for each sample with reads, learnt from the first result that the service gave for others.
 
-    The model sees only how the sample's library fared in the target filter.
+    The model, a logistic regression, sees only how the sample's library fared in the target filter.
     """
     first_result = F.min_by("status", F.struct("polled_at", "reply_id"))
     fates = statuses.where(is_ready()).groupBy("sample_guid").agg((first_result == ERROR).alias("outcome"))
-    share = F.col("kept_share")
-    inputs = F.array(share, F.sqrt(share), F.log1p("reads_kept"))
-    examples = look_up(look_up(samples, yields, "library_id", "inner"), fates, "sample_guid").select(
-        "upload_id", "row_no", "library_id", "outcome", held_out.alias("held_out"), inputs.alias("inputs")
-    )
-    scored = train_and_score(examples, model_path)
-    return scored.selectExpr("upload_id", "row_no", "library_id", "outcome AS failed", "held_out", "score AS p_failed")
+    inputs = {"share": F.col("kept_share"), "root_share": F.sqrt("kept_share"), "log_kept": F.log1p("reads_kept")}
+    examples = look_up(look_up(samples, yields, "library_id", "inner"), fates, "sample_guid")
+    examples = materialize(examples.withColumns({**inputs, "held_out": held_out}))
+    stages = [
+        VectorAssembler(inputCols=list(inputs), outputCol="features"),
+        LogisticRegression(regParam=REGULARISATION, tol=1e-4),
+    ]
+    scored = _train_and_apply(examples, stages, dict.fromkeys(inputs, F.lit(0.0)), model_path)
+    p_failed = vector_to_array("probability")[1].alias("p_failed")
+    return scored.select("upload_id", "row_no", "library_id", F.col("outcome").alias("failed"), "held_out", p_failed)

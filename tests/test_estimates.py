@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqferry.operators.aligned_filter import judge_by_alignment
-from seqferry.operators.models import train_and_score
+from seqferry.operators.models import read_origins
 from seqferry.operators.read_filter import judge_reads
 from seqferry.operators.similarity import similar_libraries
 from seqferry.operators.sketches import library_complexity
@@ -152,11 +152,11 @@ def test_the_failure_model_scores_every_assigned_sample_with_reads(spark, data_d
     assert bag(scored.drop("p_failed")) == bag(expected)
 
 
-@pytest.mark.parametrize("outcome", [None, True, False])
-def test_training_on_no_or_one_class_still_gives_scores(spark, tmp_path, outcome):
-    examples = spark.range(3).select(
-        F.array(F.col("id") * 1.0).alias("inputs"),
-        F.lit(outcome).cast("boolean").alias("outcome"),
-        F.lit(False).alias("held_out"),
-    )
-    assert train_and_score(examples, str(tmp_path / "model")).where("score BETWEEN 0 AND 1").count() == 3
+@pytest.mark.parametrize("ref_name", [None, "chr_a"])
+def test_the_origin_model_scores_reads_even_without_examples_of_both_kinds(spark, tmp_path, ref_name):
+    seqs = [HOST[:60], HOST[:60].lower(), "N" * 60, HOST[:49], None]
+    records = table(spark, "bam_records", [(1, no, "r", 0, ref_name, 1, 0, seq, None) for no, seq in enumerate(seqs)])
+    names = spark.createDataFrame([("host", "chr_a")], "kind string, record_name string")
+    scored = read_origins(records, names, F.lit(False), tmp_path / "model").orderBy("record_no")
+    upper, lower, unreadable = (row.p_host for row in scored.collect())
+    assert upper == lower and 0.5 <= upper <= 1 and 0.4 < unreadable < 0.6
