@@ -13,8 +13,8 @@ from seqferry.jobs.download import check_status, download
 from seqferry.jobs.filter_reads import filter_fastq_folder
 from seqferry.jobs.submit import submit
 from seqferry.jobs.validate import validate
-from seqferry.operators.delivery import CONSENSUS, FILE_TYPES
-from seqferry.operators.genome import Genome
+from seqferry.operators.deliveries.downloads import CONSENSUS, FILE_TYPES
+from seqferry.operators.reads.genome import Genome
 from seqferry.plans import deliveries, manifests, reads, streams, submissions
 from seqferry.session import build_session
 from seqferry.sinks.tables import StoredTable

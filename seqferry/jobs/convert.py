@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqferry.functions.file_names import converted_fastq_name, in_folder
-from seqferry.operators.alignments import records_to_reads
-from seqferry.operators.lookups import with_first_file
-from seqferry.operators.read_filter import LIBRARY
-from seqferry.operators.validation import Validation
+from seqferry.operators.manifests.lookups import with_first_file
+from seqferry.operators.manifests.validation import Validation
+from seqferry.operators.reads.alignments import records_to_reads
+from seqferry.operators.reads.target_filter import LIBRARY
 from seqferry.session import materialize
 from seqferry.sinks.fastq import fastq_pieces, write_fastq
 from seqferry.sources.manifests import sample_mates

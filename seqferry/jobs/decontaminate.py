@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.file_names import cleaned_fastq_name, in_folder
 from seqferry.jobs.validate import store_violations
-from seqferry.operators.decontamination import SOURCE, judge_files, sample_files, source_reads
-from seqferry.operators.documents import describe_batches, failure_documents, submission_document
-from seqferry.operators.genome import Genome
-from seqferry.operators.identity import sheet_columns, with_offline_names
-from seqferry.operators.lookups import with_first_file
-from seqferry.operators.progress import DECONTAMINATION, progress_line
-from seqferry.operators.read_filter import count_reads, kept_reads
-from seqferry.operators.validation import COMPLETED, Validation, fastq_name
+from seqferry.operators.deliveries.progress import DECONTAMINATION, progress_line
+from seqferry.operators.manifests.lookups import with_first_file
+from seqferry.operators.manifests.validation import COMPLETED, Validation, fastq_name
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.target_filter import count_reads, kept_reads
+from seqferry.operators.submissions.decontamination import SOURCE, judge_files, sample_files, source_reads
+from seqferry.operators.submissions.documents import describe_batches, failure_documents, submission_document
+from seqferry.operators.submissions.identity import sheet_columns, with_offline_names
 from seqferry.session import concurrently, materialize
 from seqferry.sinks.fastq import fastq_pieces, write_fastq
 from seqferry.sinks.files import write_files, write_lines

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.file_names import in_folder
 from seqferry.functions.gzip_bytes import gzip
-from seqferry.operators import delivery
-from seqferry.operators.consensus import gets_new_header, with_new_header
-from seqferry.operators.progress import DOWNLOADING, STATE, progress_line
-from seqferry.operators.status import decode_replies
+from seqferry.operators.deliveries import downloads
+from seqferry.operators.deliveries.consensus import gets_new_header, with_new_header
+from seqferry.operators.deliveries.progress import DOWNLOADING, STATE, progress_line
+from seqferry.operators.deliveries.status import decode_replies
 from seqferry.session import concurrently, materialize, qualified
 from seqferry.sinks.files import IfExists, is_missing, write_files, write_lines
 from seqferry.sinks.mappings import write_mappings
@@ -34,14 +34,14 @@ def _write_progress(rows: DataFrame, file_name: str, position: Column, line: Col
 
 
 def plan_downloads(mapping_files: DataFrame, status_replies: DataFrame, output_replies: DataFrame) -> DataFrame:
-    """The delivery plan of all requests; see ``delivery.plan_deliveries``."""
-    samples = delivery.with_status(mapping_rows(mapping_files), decode_replies(status_replies))
-    return delivery.plan_deliveries(samples, output_replies)
+    """The delivery plan of all requests; see ``downloads.plan_deliveries``."""
+    samples = downloads.with_status(mapping_rows(mapping_files), decode_replies(status_replies))
+    return downloads.plan_deliveries(samples, output_replies)
 
 
 def check_status(mapping_files: DataFrame, status_replies: DataFrame, output: str) -> DataFrame:
     """Return the current status of every mapped sample, and write it as ``state.jsonl`` and ``status.csv``."""
-    samples = materialize(delivery.with_status(mapping_rows(mapping_files), decode_replies(status_replies)))
+    samples = materialize(downloads.with_status(mapping_rows(mapping_files), decode_replies(status_replies)))
     line = progress_line(STATE, sample="sample_guid", status="status")
     concurrently(
         samples.sparkSession,
@@ -53,10 +53,10 @@ def check_status(mapping_files: DataFrame, status_replies: DataFrame, output: st
 
 
 def _deliver(plan: DataFrame, output_replies: DataFrame, output: str) -> int:
-    files = delivery.with_precedence(plan.where("downloaded")).where("wins")
+    files = downloads.with_precedence(plan.where("downloaded")).where("wins")
     files = files.withColumn("path", in_folder("mapping_id", F.col("file_name")))
     missing = materialize(files.where(is_missing(F.col("path"), qualified(plan.sparkSession, output))))
-    renamed = with_new_header(delivery.with_content(missing, output_replies))
+    renamed = with_new_header(downloads.with_content(missing, output_replies))
     return write_files(renamed.withColumn("content", F.coalesce(gzip(F.col("text")), "content")), output, IfExists.KEEP)
 
 
@@ -79,16 +79,16 @@ def download(
     if use_local_names is not None:
         mapping_files = mapping_files.withColumn("use_local_names", F.lit(use_local_names))
     plan = materialize(plan_downloads(mapping_files, status_replies, output_replies))
-    summary = delivery.summarise_downloads(plan, "shape", *WIDE_COLUMNS)
+    summary = downloads.summarise_downloads(plan, "shape", *WIDE_COLUMNS)
 
     fetches = plan.where("action != 'wait' AND file_type IS NOT NULL")
     result = F.when(F.col("downloaded"), "success").otherwise("failure")
     line = progress_line(DOWNLOADING, sample="sample_guid", file_type="file_type", status=result)
-    added_columns = ["status", *delivery.DOWNLOADED_COLUMNS]
+    added_columns = ["status", *downloads.DOWNLOADED_COLUMNS]
     concurrently(
         plan.sparkSession,
         lambda: _deliver(plan, output_replies, output),
-        lambda: _report_rejected(mapping_files, output, delivery.refusal()),
+        lambda: _report_rejected(mapping_files, output, downloads.refusal()),
     )
     # Success is only reported once the files are there.
     concurrently(
@@ -101,10 +101,10 @@ def download(
 
 def rewrite_consensus_files(plan: DataFrame, output_replies: DataFrame, output: str) -> DataFrame:
     """Write each consensus that a plan delivers under a local name, with its new header; return the figures."""
-    renamed = delivery.with_precedence(plan.where(F.col("downloaded") & gets_new_header()))
+    renamed = downloads.with_precedence(plan.where(F.col("downloaded") & gets_new_header()))
     text = F.col("text")
-    rewritten = with_new_header(delivery.with_content(materialize(renamed), output_replies)).select(
-        *delivery.MAPPING_ROW,
+    rewritten = with_new_header(downloads.with_content(materialize(renamed), output_replies)).select(
+        *downloads.MAPPING_ROW,
         "fetch_id",
         "file_name",
         "header",

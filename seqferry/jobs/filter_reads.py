@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqferry.functions.file_names import cleaned_fastq_name, safe_name
-from seqferry.operators.genome import Genome
-from seqferry.operators.manifest_rules import MIN_FILE_BYTES
-from seqferry.operators.read_filter import LIBRARY, MATES, kept_reads
+from seqferry.operators.manifests.service_rules import MIN_FILE_BYTES
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.target_filter import LIBRARY, MATES, kept_reads
 from seqferry.session import materialize
 from seqferry.sinks.fastq import fastq_pieces, write_fastq
 from seqferry.sinks.tables import StoredTable

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.kmers import kmer_text
-from seqferry.operators.genome import Genome
-from seqferry.operators.progress import OTHER, parse_progress
+from seqferry.operators.deliveries.progress import OTHER, parse_progress
+from seqferry.operators.reads.genome import Genome
 from seqferry.session import concurrently, materialize
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources import bam, fastq

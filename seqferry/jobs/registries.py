@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from seqferry.operators.registry import SAMPLE_KEY, registry_entries, summarise_entries
-from seqferry.operators.status import decode_replies, summarise_statuses
+from seqferry.operators.deliveries.status import decode_replies, summarise_statuses
+from seqferry.operators.manifests.registry import SAMPLE_KEY, registry_entries, summarise_entries
 from seqferry.sinks.tables import SummaryTable
 
 

@@ -7,14 +7,14 @@ from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import cleaned_fastq_name, in_folder
 from seqferry.jobs.decontaminate import SUBMISSION_FILE, clean_samples, named_samples
 from seqferry.jobs.validate import write_documents
-from seqferry.operators.calls import COMPLETION_MARK
-from seqferry.operators.decontamination import SOURCE, judge_files, sample_files, source_reads
-from seqferry.operators.documents import describe_batches, submission_document, with_sender
-from seqferry.operators.genome import Genome
-from seqferry.operators.identity import sheet_columns
-from seqferry.operators.read_filter import kept_reads
-from seqferry.operators.submission import EARLY_OUTCOMES, SUBMITTED, submission_outcomes, with_server_ids
-from seqferry.operators.validation import COMPLETED, Validation
+from seqferry.operators.manifests.validation import COMPLETED, Validation
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.target_filter import kept_reads
+from seqferry.operators.submissions.calls import COMPLETION_MARK
+from seqferry.operators.submissions.decontamination import SOURCE, judge_files, sample_files, source_reads
+from seqferry.operators.submissions.documents import describe_batches, submission_document, with_sender
+from seqferry.operators.submissions.identity import sheet_columns
+from seqferry.operators.submissions.outcomes import EARLY_OUTCOMES, SUBMITTED, submission_outcomes, with_server_ids
 from seqferry.session import concurrently, materialize, qualified
 from seqferry.sinks.fastq import digest_fastq, fastq_pieces
 from seqferry.sinks.files import IfExists, copy_files, write_files

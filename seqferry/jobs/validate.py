@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.operators.rules import Rule
-from seqferry.operators.validation import Validation
+from seqferry.operators.manifests.rules import Rule
+from seqferry.operators.manifests.validation import Validation
 from seqferry.session import concurrently
 from seqferry.sinks.files import write_files
 from seqferry.sinks.tables import StoredTable

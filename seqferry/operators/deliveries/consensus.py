@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.gzip_bytes import try_gunzip
 from seqferry.functions.http import call_ok
-from seqferry.operators.delivery import CONSENSUS
+from seqferry.operators.deliveries.downloads import CONSENSUS
 from seqferry.sources.fasta import fasta_records
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.file_names import output_name
 from seqferry.functions.http import call_ok
+from seqferry.operators.deliveries.status import UNKNOWN, is_ready, latest_replies
 from seqferry.operators.skew import look_up
-from seqferry.operators.status import UNKNOWN, is_ready, latest_replies
 
 # The outputs that the service makes for each sample; a request that names none gets the first.
 FILE_TYPES = ("fasta", "json", "bam", "vcf")

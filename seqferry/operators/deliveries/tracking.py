@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqferry.operators.calls import closing_calls, granted_samples, retry_states
+from seqferry.operators.deliveries.status import is_ready, summarise_statuses
 from seqferry.operators.ordering import with_earlier, with_range_blocks
 from seqferry.operators.skew import look_up
-from seqferry.operators.status import is_ready, summarise_statuses
+from seqferry.operators.submissions.calls import closing_calls, granted_samples, retry_states
 
 STALLED_AFTER_HOURS = 48
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.operators.components import connected_components
-from seqferry.operators.manifest_rules import MIN_FILE_BYTES
+from seqferry.operators.manifests.service_rules import MIN_FILE_BYTES
 from seqferry.operators.ordering import with_earlier, with_range_blocks
 from seqferry.operators.skew import with_group_totals
 from seqferry.sources.bam import BAM_ENDING

@@ -1,7 +1,7 @@
 """The rules that the service sets for manifests. Labs' tools match on the messages, so their wording is fixed."""
 
 from seqferry.functions.sql_text import literal, literals
-from seqferry.operators.rules import FILES, GATE, ColumnRule, FileRule, HeaderRule, ManifestRule, RowRule
+from seqferry.operators.manifests.rules import FILES, GATE, ColumnRule, FileRule, HeaderRule, ManifestRule, RowRule
 from seqferry.sources.manifests import (
     BASE_COLUMNS,
     FILE_COLUMNS,

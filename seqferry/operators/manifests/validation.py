@@ -13,9 +13,9 @@ from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import converted_fastq_name
 from seqferry.functions.json_text import json_document, json_object
 from seqferry.functions.sql_text import literals
-from seqferry.operators.lookups import with_allowed_tags, with_places
-from seqferry.operators.manifest_rules import BUILT_IN_RULES, GATE_RULES, HEADER_RULES
-from seqferry.operators.rules import Rule, apply_rules
+from seqferry.operators.manifests.lookups import with_allowed_tags, with_places
+from seqferry.operators.manifests.rules import Rule, apply_rules
+from seqferry.operators.manifests.service_rules import BUILT_IN_RULES, GATE_RULES, HEADER_RULES
 from seqferry.session import materialize
 from seqferry.sources.manifests import manifest_records, sample_mates, sample_rows
 from seqferry.sources.uploads import Uploads

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.kmers import NO_KMER, kmer_codes
-from seqferry.operators.alignments import is_primary
+from seqferry.operators.deliveries.status import ERROR, is_ready
+from seqferry.operators.reads.alignments import is_primary
 from seqferry.operators.skew import look_up
-from seqferry.operators.status import ERROR, is_ready
 from seqferry.session import materialize
 
 MIN_READ_BASES = 50

@@ -16,8 +16,8 @@ from seqferry.functions.edit_distance import edit_distance
 from seqferry.functions.evaluation import once
 from seqferry.functions.kmers import NO_KMER, Strip, kmer_codes, map_strips
 from seqferry.functions.sequences import overlapping_pieces, reverse_complement
-from seqferry.operators.genome import Genome
-from seqferry.operators.read_filter import DEFAULT_SETTINGS, MATES, READ_KEY, FilterSettings, decide_pairs
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.target_filter import DEFAULT_SETTINGS, MATES, READ_KEY, FilterSettings, decide_pairs
 from seqferry.session import materialize
 
 TILE_STEP = 25
@@ -64,12 +64,9 @@ def _aligned_tiles(reads: DataFrame, target: Genome, max_error_rate: float) -> D
 
     start = F.col("tile_no") * TILE_STEP
     proposals = (
-        reads.select(
-            *READ_KEY,
-            # Bytes can be cut at any place at once, whereas text is walked from its start.
-            F.col("seq").cast("binary"),
-            F.posexplode(_seeds(F.col("seq"), target, k)).alias("offset", "code"),
-        )
+        # Bytes can be cut at any place at once, whereas text is walked from its start.
+        reads.select(*READ_KEY, F.col("seq").cast("binary"))
+        .select("*", F.posexplode(_seeds(F.col("seq"), target, k)).alias("offset", "code"))
         .where(F.col("code") != NO_KMER)
         .selectExpr("*", f"explode(array(offset DIV {TILE_STEP} - 1, offset DIV {TILE_STEP})) AS tile_no")
         .where((start == 0) | (start > 0) & (start + TILE_STEP < F.length("seq")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seqferry.functions.code_sets import build_code_set, is_in
 from seqferry.functions.kmers import NO_KMER, Strip, check_k, kmer_codes, map_strips
 from seqferry.functions.sequences import overlapping_pieces
-from seqferry.operators.sieve import build_sieve
+from seqferry.operators.reads.sieve import build_sieve
 from seqferry.operators.skew import look_up
 from seqferry.session import materialize, task_count
 from seqferry.sources.fasta import fasta_records, read_fasta

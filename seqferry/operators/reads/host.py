@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.evaluation import once
 from seqferry.functions.kmers import NO_KMER
-from seqferry.operators.genome import Genome
-from seqferry.operators.read_filter import READ_KEY, judge_reads
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.target_filter import READ_KEY, judge_reads
 
 HOST_K = 31
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.kmers import kmer_codes
 from seqferry.functions.sequences import QUALITY_OFFSET, base_counts
-from seqferry.operators.genome import Genome
-from seqferry.operators.read_filter import MATES, READ_KEY, FilterSettings, judge_reads, tech
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.target_filter import MATES, READ_KEY, FilterSettings, judge_reads, tech
 
 COVERAGE_K = 21
 # Quantiles are off by at most one rank in this many.

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.code_sets import scramble
 from seqferry.functions.kmers import NO_KMER, code_lists
-from seqferry.operators.genome import Genome
 from seqferry.operators.ordering import with_position_blocks
-from seqferry.operators.read_filter import READ_KEY, judge_reads
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.target_filter import READ_KEY, judge_reads
 from seqferry.operators.skew import look_up, restrict
 from seqferry.session import materialize, task_count
 

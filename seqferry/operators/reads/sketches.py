@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.code_sets import build_code_set, is_in, scramble
 from seqferry.functions.kmers import NO_KMER, code_lists, kmer_count, kmer_text, strips
-from seqferry.operators.read_filter import READ_KEY
+from seqferry.operators.reads.target_filter import READ_KEY
 from seqferry.session import materialize
 
 SKETCH_K = 21

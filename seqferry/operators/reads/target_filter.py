@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.aggregates import id_bit, id_word
 from seqferry.functions.sequences import mate_name
-from seqferry.operators.genome import Genome
 from seqferry.operators.ordering import number_rows, with_position_blocks
+from seqferry.operators.reads.genome import Genome
 
 LIBRARY = ("library_id",)
 READ_KEY = ("library_id", "mate", "read_no")

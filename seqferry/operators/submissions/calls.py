@@ -62,18 +62,19 @@ def grants(calls: DataFrame) -> DataFrame:
 
     Of entries with the same digest the last counts. A grant without entries leaves one row of nulls.
     """
-    grant = F.struct("batch_guid", F.try_variant_get("answer", "$.batch.samples", "array<variant>").alias("items"))
     entries = F.transform(
-        "latest.items",
+        F.try_variant_get("answer", "$.batch.samples", "array<variant>"),
         lambda item: F.struct(string_at(item, "$.hash").alias("digest"), string_at(item, "$.guid").alias("guid")),
     )
     whole = F.filter(entries, lambda entry: entry.digest.isNotNull() & entry.guid.isNotNull())
+    order = F.struct("called_at", "call_id")
     return (
         with_batch_guid(calls.where(_succeeded("ids")))
         .dropna(subset="batch_guid")
         .groupBy("upload_id")
-        .agg(F.max_by(grant, F.struct("called_at", "call_id")).alias("latest"))
-        .select("upload_id", "latest.batch_guid", F.posexplode_outer(whole).alias("position", "entry"))
+        # Two columns rather than one struct, which would be copied whole onto every entry's row.
+        .agg(F.max_by("batch_guid", order).alias("batch_guid"), F.max_by(whole, order).alias("entries"))
+        .select("upload_id", "batch_guid", F.posexplode_outer("entries").alias("position", "entry"))
         .groupBy("upload_id", "batch_guid", "entry.digest")
         .agg(F.max_by("entry.guid", "position").alias("sample_guid"))
     )

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqferry.functions.sequences import fastq_record
-from seqferry.operators.alignments import records_to_reads
-from seqferry.operators.genome import Genome
-from seqferry.operators.manifest_rules import MIN_FILE_BYTES
-from seqferry.operators.read_filter import kept_reads
+from seqferry.operators.manifests.service_rules import MIN_FILE_BYTES
+from seqferry.operators.manifests.validation import COMPLETED, FAILURE
+from seqferry.operators.reads.alignments import records_to_reads
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.target_filter import kept_reads
 from seqferry.operators.skew import look_up
-from seqferry.operators.validation import COMPLETED, FAILURE
 from seqferry.sources.manifests import sample_mates
 from seqferry.sources.uploads import Uploads
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import cleaned_fastq_name
 from seqferry.functions.json_text import json_document, json_object
-from seqferry.operators.identity import upload_identities
-from seqferry.operators.manifest_rules import TOO_SMALL
-from seqferry.operators.validation import COMPLETED, FAILURE
+from seqferry.operators.manifests.service_rules import TOO_SMALL
+from seqferry.operators.manifests.validation import COMPLETED, FAILURE
+from seqferry.operators.submissions.identity import upload_identities
 from seqferry.sources.manifests import is_paired, tag_list
 
 

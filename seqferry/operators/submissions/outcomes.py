@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqferry.operators.calls import SAMPLE, closing_calls, grants, outstanding_step, retry_states, sample_counts
+from seqferry.operators.deliveries.status import RELEASED, is_ready, summarise_statuses
+from seqferry.operators.manifests.validation import FAILURE
 from seqferry.operators.skew import look_up
-from seqferry.operators.status import RELEASED, is_ready, summarise_statuses
-from seqferry.operators.validation import FAILURE
+from seqferry.operators.submissions.calls import (
+    SAMPLE,
+    closing_calls,
+    grants,
+    outstanding_step,
+    retry_states,
+    sample_counts,
+)
 
 SUBMITTED = "submitted"
 # The outcomes of uploads that never get as far as sending a file, in the order of the steps that they fail.

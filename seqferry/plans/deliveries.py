@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seqferry.jobs import download
 from seqferry.jobs.ingest import ingest_mappings, ingest_progress
 from seqferry.jobs.registries import merge_replies
-from seqferry.operators import consensus, delivery, progress, status, tracking
+from seqferry.operators.deliveries import consensus, downloads, progress, status, tracking
 from seqferry.session import fresh_folder
 from seqferry.sources import mappings
 from seqferry.sources.tables import earlier_and_later, read_table
@@ -73,7 +73,7 @@ def check_sample_status(spark: SparkSession, data_dir: str, output: str | None =
 
 def delivery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each mapped sample and requested type: the file name, and whether to fetch, wait or skip."""
-    plan = delivery.with_name_clashes(download.plan_downloads(*_feeds(spark, data_dir)).dropna(subset="file_type"))
+    plan = downloads.with_name_clashes(download.plan_downloads(*_feeds(spark, data_dir)).dropna(subset="file_type"))
     return plan.select("mapping_id", "row_no", "file_type", "sample_guid", "file_name", "action", "name_clash")
 
 

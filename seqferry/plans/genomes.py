@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from seqferry.operators.genome import Genome
+from seqferry.operators.reads.genome import Genome
 from seqferry.sources.tables import read_table
 
 

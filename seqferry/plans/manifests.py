@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from seqferry.jobs.ingest import ingest_manifests
 from seqferry.jobs.registries import merge_samples
 from seqferry.jobs.validate import store_violations, validate
-from seqferry.operators import lookups, manifest_reports, manifest_rules, registry
-from seqferry.operators.rules import FINDING_COLUMNS, ManifestRule, RowRule, Rule, apply_rules
-from seqferry.operators.validation import Validation, roll_up_violations, staged
+from seqferry.operators.manifests import lookups, registry, reports, service_rules
+from seqferry.operators.manifests.rules import FINDING_COLUMNS, ManifestRule, RowRule, Rule, apply_rules
+from seqferry.operators.manifests.validation import Validation, roll_up_violations, staged
 from seqferry.session import fresh_folder, materialize
 from seqferry.sources import manifests, vocabularies
 from seqferry.sources.tables import earlier_and_later, read_table
@@ -80,60 +80,60 @@ def allowed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifests that cannot be validated at all, each with the first reason that applies."""
-    return staged(apply_rules(_records(spark, data_dir), manifest_rules.GATE_RULES)).select(*FINDING_COLUMNS)
+    return staged(apply_rules(_records(spark, data_dir), service_rules.GATE_RULES)).select(*FINDING_COLUMNS)
 
 
 def header_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unexpected columns, and rows that are longer than their header."""
-    return _findings(_records(spark, data_dir), manifest_rules.HEADER_RULES)
+    return _findings(_records(spark, data_dir), service_rules.HEADER_RULES)
 
 
 def empty_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required cells that are empty."""
-    return _findings(_records(spark, data_dir), manifest_rules.EMPTY_CELL_RULES)
+    return _findings(_records(spark, data_dir), service_rules.EMPTY_CELL_RULES)
 
 
 def character_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names, tags and districts with forbidden characters."""
-    return _findings(_records(spark, data_dir), manifest_rules.CHARACTER_RULES)
+    return _findings(_records(spark, data_dir), service_rules.CHARACTER_RULES)
 
 
 def keyword_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells that are not one of the keywords of their column."""
-    return _findings(_records(spark, data_dir), manifest_rules.KEYWORD_RULES)
+    return _findings(_records(spark, data_dir), service_rules.KEYWORD_RULES)
 
 
 def date_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collection dates that are malformed, too early, after the day of the upload, or carry a time."""
-    return _findings(_records(spark, data_dir), manifest_rules.DATE_RULES)
+    return _findings(_records(spark, data_dir), service_rules.DATE_RULES)
 
 
 def place_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown countries and regions, and regions of another country."""
     placed = lookups.with_places(_records(spark, data_dir), read_table(spark, data_dir, "countries"))
-    return _findings(placed, manifest_rules.PLACE_RULES)
+    return _findings(placed, service_rules.PLACE_RULES)
 
 
 def tag_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples whose tags repeat or are not allowed by their organisation."""
     tagged = lookups.with_allowed_tags(_records(spark, data_dir), read_table(spark, data_dir, "organisations"))
-    return _findings(tagged, manifest_rules.TAG_RULES)
+    return _findings(tagged, service_rules.TAG_RULES)
 
 
 def platform_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifests that mix platforms, or whose file columns contradict their platform."""
-    return _findings(_records(spark, data_dir), manifest_rules.PLATFORM_RULES)
+    return _findings(_records(spark, data_dir), service_rules.PLATFORM_RULES)
 
 
 def file_name_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read file names that are empty, repeated, wrongly suffixed or hold forbidden characters."""
-    return _findings(_records(spark, data_dir), manifest_rules.FILE_NAME_RULES)
+    return _findings(_records(spark, data_dir), service_rules.FILE_NAME_RULES)
 
 
 def file_presence_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read files that a manifest names but that are missing or too small."""
     files = read_table(spark, data_dir, "folder_files")
-    return _findings(_records(spark, data_dir), manifest_rules.FILE_PRESENCE_RULES, files)
+    return _findings(_records(spark, data_dir), service_rules.FILE_PRESENCE_RULES, files)
 
 
 def staged_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -150,7 +150,7 @@ def violation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_rule_violations(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = LAB_RULES) -> DataFrame:
     """The findings of a lab's own rules in the manifests that pass the gate."""
     records = materialize(_records(spark, data_dir))
-    stopped = apply_rules(records, manifest_rules.GATE_RULES).select("upload_id")
+    stopped = apply_rules(records, service_rules.GATE_RULES).select("upload_id")
     found = apply_rules(records, rules).join(stopped, "upload_id", "left_anti")
     return found.select("upload_id", "row_no", "rule", "column_name", "message")
 
@@ -170,23 +170,23 @@ def region_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that each organisation uses against those that it allows."""
-    return manifest_reports.tag_usage(_rows(spark, data_dir), read_table(spark, data_dir, "organisations"))
+    return reports.tag_usage(_rows(spark, data_dir), read_table(spark, data_dir, "organisations"))
 
 
 def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in each upload's folder, including read files that its manifest forgets to name."""
-    return manifest_reports.folder_inventory(_records(spark, data_dir), read_table(spark, data_dir, "folder_files"))
+    return reports.folder_inventory(_records(spark, data_dir), read_table(spark, data_dir, "folder_files"))
 
 
 def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that a lab changed each time it sent the same sample again."""
-    return manifest_reports.resubmission_changes(_rows(spark, data_dir))
+    return reports.resubmission_changes(_rows(spark, data_dir))
 
 
 def resubmission_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads grouped by shared files, so that a correction or withdrawal can reach all related ones."""
     uploads = Uploads.from_tables(spark, data_dir)
-    return manifest_reports.resubmission_families(uploads.manifests, uploads.files)
+    return reports.resubmission_families(uploads.manifests, uploads.files)
 
 
 def sample_registry_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from seqferry.functions.sequences import ascii_upper
 from seqferry.jobs.filter_reads import export_clean_fastq, filter_fastq_files
 from seqferry.jobs.ingest import index_genomes, ingest_fastq
-from seqferry.operators import alignments, identity, models, read_reports, similarity, sketches
-from seqferry.operators.aligned_filter import judge_by_alignment
-from seqferry.operators.host import host_leaks, screen_for_host
-from seqferry.operators.read_filter import READ_KEY, judge_reads, kept_reads
-from seqferry.operators.rescue import rescue_reads
+from seqferry.operators import models
+from seqferry.operators.reads import alignments, reports, similarity, sketches
+from seqferry.operators.reads.aligned_filter import judge_by_alignment
+from seqferry.operators.reads.host import host_leaks, screen_for_host
+from seqferry.operators.reads.rescue import rescue_reads
+from seqferry.operators.reads.target_filter import READ_KEY, judge_reads, kept_reads
+from seqferry.operators.submissions import identity
 from seqferry.plans.genomes import host_genome, target_genome
 from seqferry.session import fresh_folder
 from seqferry.sources import fasta, fastq
@@ -126,33 +128,33 @@ def decontaminate_fastq_files(
 
 def filter_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reads and bases of each library survive the target filter."""
-    return read_reports.filter_yield(_verdicts(spark, data_dir))
+    return reports.filter_yield(_verdicts(spark, data_dir))
 
 
 def filter_preset_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reads match under several k-mer lengths and thresholds, for choosing the filter's settings."""
     target = target_genome(spark, data_dir)
-    return read_reports.sweep_settings(_reads(spark, data_dir), target, SWEEP_KS, SWEEP_MIN_BASES)
+    return reports.sweep_settings(_reads(spark, data_dir), target, SWEEP_KS, SWEEP_MIN_BASES)
 
 
 def read_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lengths of kept and dropped reads, to see whether the filter is biased by length."""
-    return read_reports.length_quantiles(_verdicts(spark, data_dir), LENGTH_PERCENTS)
+    return reports.length_quantiles(_verdicts(spark, data_dir), LENGTH_PERCENTS)
 
 
 def read_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each library's kept and dropped reads by length, composition and quality, to explain a poor yield."""
-    return read_reports.quality_profile(_reads(spark, data_dir), target_genome(spark, data_dir))
+    return reports.quality_profile(_reads(spark, data_dir), target_genome(spark, data_dir))
 
 
 def pair_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the two files of each paired library are in step, as the paired filter assumes."""
-    return read_reports.pair_integrity(_reads(spark, data_dir))
+    return reports.pair_integrity(_reads(spark, data_dir))
 
 
 def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the target genome each library's kept reads cover, before an upload is spent on it."""
-    return read_reports.target_coverage(_reads(spark, data_dir), target_genome(spark, data_dir))
+    return reports.target_coverage(_reads(spark, data_dir), target_genome(spark, data_dir))
 
 
 def host_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:

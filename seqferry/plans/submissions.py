@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from seqferry.jobs.convert import convert_bams
 from seqferry.jobs.decontaminate import decontaminate, write_sample_sheets
 from seqferry.jobs.submit import submit, write_submission_documents
-from seqferry.operators import calls, documents, identity, models, submission
-from seqferry.operators.decontamination import CLEANING_COMMANDS, compare_negative_controls, dry_run
-from seqferry.operators.lookups import with_first_file
-from seqferry.operators.read_filter import judge_reads
-from seqferry.operators.read_reports import filter_yield
-from seqferry.operators.status import decode_replies
-from seqferry.operators.validation import Validation
+from seqferry.operators import models
+from seqferry.operators.deliveries.status import decode_replies
+from seqferry.operators.manifests.lookups import with_first_file
+from seqferry.operators.manifests.validation import Validation
+from seqferry.operators.reads.reports import filter_yield
+from seqferry.operators.reads.target_filter import judge_reads
+from seqferry.operators.submissions import calls, documents, identity, outcomes
+from seqferry.operators.submissions.decontamination import CLEANING_COMMANDS, compare_negative_controls, dry_run
 from seqferry.plans.genomes import target_genome
 from seqferry.session import fresh_folder, materialize
 from seqferry.sources.manifests import manifest_rows
@@ -113,7 +114,7 @@ def id_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def server_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that the service granted for each sample's file, and whether it is missing or shared."""
     samples = _located_samples(Validation(_to_submit(spark, data_dir)))
-    return submission.with_server_ids(samples, _calls(spark, data_dir)).selectExpr(
+    return outcomes.with_server_ids(samples, _calls(spark, data_dir)).selectExpr(
         "upload_id", "row_no", "sample_name", "checksum AS digest", "batch_guid", "sample_guid", "id_state AS state"
     )
 
@@ -137,17 +138,17 @@ def upload_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organisation's samples from manifest to release, showing where they drop out."""
     uploads, log = _to_submit(spark, data_dir), _calls(spark, data_dir)
     validation = Validation(uploads)
-    samples = materialize(submission.with_server_ids(_located_samples(validation), log))
+    samples = materialize(outcomes.with_server_ids(_located_samples(validation), log))
     first_files = dry_run(uploads, samples, target_genome(spark, data_dir)).where("mate < 2")
-    outcomes = submission.submission_outcomes(validation.records, first_files, log)
+    results = outcomes.submission_outcomes(validation.records, first_files, log)
     statuses = decode_replies(read_table(spark, data_dir, "status_replies"))
-    return submission.funnel(uploads.manifests, outcomes, samples, statuses)
+    return outcomes.funnel(uploads.manifests, results, samples, statuses)
 
 
 def sample_error_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a model of whether the service will fail on a sample, so that labs can resequence early."""
     uploads = _to_submit(spark, data_dir)
-    named = submission.with_server_ids(_located_samples(Validation(uploads)), _calls(spark, data_dir))
+    named = outcomes.with_server_ids(_located_samples(Validation(uploads)), _calls(spark, data_dir))
     samples = materialize(named.where("id_state = 'assigned'").select(*calls.SAMPLE, "row_no", "library_id"))
     reads = uploads.fastq_reads(samples.select("library_id"))
     return models.failure_risks(

@@ -45,20 +45,13 @@ def _records(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
         r"split(replace(text, '\r\n', '\n'), '\n') AS lines",
         r"text = '' OR endswith(text, '\n') AS closed",
     )
-    return (
-        lines.selectExpr("*", "array_size(lines) - int(closed) AS n_lines")
-        .selectExpr("*", "explode_outer(if(n_lines >= 4, sequence(0, n_lines - 4, 4), NULL)) AS at")
-        .selectExpr(
-            *key,
-            "utf8",
-            "n_lines",
-            "before + at DIV 4 + 1 AS read_no",
-            "lines[at] AS title",
-            "lines[at + 1] AS seq",
-            "lines[at + 2] AS divider",
-            "lines[at + 3] AS qual",
-        )
-    )
+    record = """struct(
+        before + at DIV 4 + 1 AS read_no,
+        lines[at] AS title, lines[at + 1] AS seq, lines[at + 2] AS divider, lines[at + 3] AS qual
+    )"""
+    records = f"inline_outer(transform(if(n_lines >= 4, sequence(0, n_lines - 4, 4), NULL), at -> {record}))"
+    counted = lines.selectExpr("*", "array_size(lines) - int(closed) AS n_lines")
+    return counted.selectExpr(*key, "utf8", "n_lines", records)
 
 
 def fastq_health(files: DataFrame, key: Sequence[str]) -> DataFrame:

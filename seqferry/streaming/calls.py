@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.http import call_ok
-from seqferry.operators.calls import SAMPLE, batch_states, retry_states, with_batch_guid
+from seqferry.operators.submissions.calls import SAMPLE, batch_states, retry_states, with_batch_guid
 from seqferry.sinks.tables import StoredTable, SummaryTable
 from seqferry.streaming.runner import LiveTable
 

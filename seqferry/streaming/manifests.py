@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqferry.operators.validation import Validation
+from seqferry.operators.manifests.validation import Validation
 from seqferry.session import concurrently
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources.uploads import Uploads, as_manifests

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.aggregates import id_bit, id_word
-from seqferry.operators.progress import DECONTAMINATION, DOWNLOADING, OTHER, STATE, SUBJECT, parse_progress
+from seqferry.operators.deliveries.progress import DECONTAMINATION, DOWNLOADING, OTHER, STATE, SUBJECT, parse_progress
 from seqferry.sinks.tables import SummaryTable
 from seqferry.streaming.runner import LiveTable
 

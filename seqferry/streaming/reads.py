@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.operators.genome import Genome
-from seqferry.operators.read_filter import READ_KEY, judge_reads
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.target_filter import READ_KEY, judge_reads
 from seqferry.session import materialize
 from seqferry.sinks.tables import StoredTable
 from seqferry.streaming.runner import LiveTable

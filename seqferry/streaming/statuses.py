@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.aggregates import id_bit, id_word
 from seqferry.functions.http import UNAUTHORISED, call_ok, service_fault
-from seqferry.operators.delivery import CONSENSUS
-from seqferry.operators.status import decode_replies, is_ready, latest_replies
+from seqferry.operators.deliveries.downloads import CONSENSUS
+from seqferry.operators.deliveries.status import decode_replies, is_ready, latest_replies
 from seqferry.sinks.tables import DELETED, StoredTable, SummaryTable
 from seqferry.streaming.runner import LiveTable
 

@@ -8,7 +8,7 @@ import struct
 from datetime import datetime
 from pathlib import Path
 
-from seqferry.operators.genome import Genome
+from seqferry.operators.reads.genome import Genome
 from seqferry.sources.tables import SCHEMAS
 
 RECEIVED_AT = datetime(2022, 5, 10, 9, 30)

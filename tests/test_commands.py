@@ -9,7 +9,7 @@ import pytest
 
 from seqferry.cli import main
 from seqferry.jobs.ingest import ingest_manifests
-from seqferry.operators.manifest_reports import folder_inventory
+from seqferry.operators.manifests.reports import folder_inventory
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources.folders import list_files
 from seqferry.sources.manifests import manifest_records

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seqferry.operators.aligned_filter import judge_by_alignment
 from seqferry.operators.models import read_origins
-from seqferry.operators.read_filter import judge_reads
-from seqferry.operators.similarity import similar_libraries
-from seqferry.operators.sketches import library_complexity
+from seqferry.operators.reads.aligned_filter import judge_by_alignment
+from seqferry.operators.reads.similarity import similar_libraries
+from seqferry.operators.reads.sketches import library_complexity
+from seqferry.operators.reads.target_filter import judge_reads
 from seqferry.plans import reads, submissions
 from tests.builders import HOST, TARGET, bases, genome, other_strand, table, unpaired_reads, with_errors
 from tests.checks import bag, by_definition, kmers

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from seqferry.jobs.registries import merge_replies, merge_samples
-from seqferry.operators.validation import Validation
+from seqferry.operators.manifests.validation import Validation
 from seqferry.plans import streams
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources.tables import SCHEMAS, earlier_and_later, read_table

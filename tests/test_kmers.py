@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from seqferry.functions.code_sets import build_code_set, is_in
 from seqferry.functions.edit_distance import edit_distance
 from seqferry.functions.kmers import NO_KMER, kmer_codes, strips
-from seqferry.operators import sieve
-from seqferry.operators.genome import Genome
-from seqferry.operators.host import host_leaks, screen_for_host
-from seqferry.operators.read_filter import judge_reads, kept_reads
-from seqferry.operators.read_reports import target_coverage
-from seqferry.operators.rescue import rescue_reads
+from seqferry.operators.reads import sieve
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.host import host_leaks, screen_for_host
+from seqferry.operators.reads.reports import target_coverage
+from seqferry.operators.reads.rescue import rescue_reads
+from seqferry.operators.reads.target_filter import judge_reads, kept_reads
 from seqferry.sources.tables import read_table
 from tests.builders import HOST, TARGET, bases, genome, other_strand, unpaired_reads, with_errors
 from tests.checks import assert_as_defined, coverage, final_plan, kmers

@@ -10,7 +10,7 @@ import pytest
 from seqferry.jobs.filter_reads import export_clean_fastq, filter_fastq_folder
 from seqferry.jobs.ingest import ingest_bam, ingest_fastq
 from seqferry.operators import ordering
-from seqferry.operators.identity import file_digests
+from seqferry.operators.submissions.identity import file_digests
 from seqferry.plans import reads
 from seqferry.sinks import fastq as fastq_sink
 from seqferry.sinks.tables import StoredTable

@@ -15,7 +15,7 @@ from seqferry.functions.file_names import safe_name
 from seqferry.functions.identifiers import BATCH_ALPHABET, batch_code, derived_uuid
 from seqferry.functions.json_text import string_at, with_json
 from seqferry.functions.sql_text import template
-from seqferry.operators.identity import flag_collisions
+from seqferry.operators.submissions.identity import flag_collisions
 
 
 def evaluate(spark, texts, expression) -> list:

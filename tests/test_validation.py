@@ -4,8 +4,8 @@ import json
 
 import pytest
 
-from seqferry.operators.rules import FILES, ManifestRule, RowRule
-from seqferry.operators.validation import Validation
+from seqferry.operators.manifests.rules import FILES, ManifestRule, RowRule
+from seqferry.operators.manifests.validation import Validation
 from seqferry.sources.uploads import Uploads
 from tests.builders import COUNTRIES, RECEIVED_AT, csv_bytes, sample, table
 
