@@ -33,7 +33,10 @@ def _matching(rows: DataFrame, only: DataFrame) -> DataFrame:
 
 
 class StoredTable:
-    """A table in a folder. With a ``key`` it takes upserts, and the latest row of each key counts."""
+    """A table in a folder, with one writer at a time.
+
+    Given a ``key`` it takes upserts, and the latest row of each key counts. Readers need not know the key.
+    """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = ()):
         self.spark, self.key = spark, list(key)
@@ -65,14 +68,14 @@ class StoredTable:
         live = self._live()
         if not live:
             raise FileNotFoundError(f"no table at {self.uri}")
-        rows = self._scan(live)
+        rows, key = self._scan(live), self._marker(live[-1])["key"]
         if only is not None:
             rows = _matching(rows, only)
-        if not self.key:
+        if not key:
             return rows
         if len(live) > 1:
             latest = F.max_by(F.struct(*rows.columns), _VERSION)
-            rows = rows.groupBy(*self.key).agg(latest.alias("row")).select("row.*")
+            rows = rows.groupBy(*key).agg(latest.alias("row")).select("row.*")
         return rows.where(~F.col(DELETED)).drop(_VERSION, DELETED)
 
     def superseded(self) -> list[str]:
@@ -95,8 +98,11 @@ class StoredTable:
                     break
         return live[::-1]
 
+    def _marker(self, name: str) -> dict:
+        return json.loads(self._folder.read(f"{name}/{_MARKER}"))
+
     def _scan(self, names: list[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._folder.read(f"{names[-1]}/{_MARKER}")))
+        schema = StructType.fromJson(self._marker(names[-1])["schema"])
         return self.spark.read.schema(schema).parquet(*(f"{self.uri}/{name}" for name in names))
 
     def _commit(self, rows: DataFrame, label: str) -> DataFrame:
@@ -107,7 +113,7 @@ class StoredTable:
             rows = rows.withColumns({DELETED: deleted, _VERSION: F.lit(number)})
         rows.write.parquet(f"{self.uri}/{name}")
         with self._folder.create(f"{name}/{_MARKER}") as marker:
-            marker.write(rows.schema.json().encode())
+            marker.write(json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}).encode())
         return self._scan([name]).drop(_VERSION, DELETED)
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from seqferry.functions.csv_text import null_if_token, split_cells, split_records
 from seqferry.functions.evaluation import once
 from seqferry.functions.sql_text import literals
+from seqferry.session import task_count
+
+BLOCK_RECORDS = 4096
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
@@ -29,18 +32,29 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
-def csv_rows(parsed: DataFrame, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
-    """One row per data record, with its ``row_no``, its ``n_cells`` and the cell under each column name.
+def csv_rows(parsed: DataFrame, key: str, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
+    """One row per data record, with its ``row_no``, whether it ``is_long`` and the cell under each column name.
+
+    Cells are null where the header or the record lacks them, or where they hold a null token. The ``header``,
+    which may be of any length, stays only on the row that ``is_first``. With ``keep_empty``, a file without
+    data records leaves one row whose ``row_no`` is null.
 
-    Cells are null where the header or the record lacks them, or where they hold a null token. With
-    ``keep_empty``, a file without data records leaves one row whose ``row_no`` is null.
+    Records are dealt out in blocks before they are cut into cells, so that one huge file occupies many tasks.
     """
-    places = F.expr(f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1)")
+    places = f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1) AS places"
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    rows = parsed.withColumn("places", places).select("*", explode("records").alias("index", "record"))
-    return rows.withColumn("cells", F.transform(split_cells(F.col("record")), null_if_token)).selectExpr(
-        *(name for name in parsed.columns if name != "records"),
-        "index + 1 AS row_no",
-        "array_size(cells) AS n_cells",
-        *(f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(columns)),
+    is_first = F.expr("coalesce(index, 0) = 0")
+    return (
+        parsed.selectExpr("*", places, "array_size(header) AS width")
+        .select("*", explode("records").alias("index", "record"))
+        .withColumns({"is_first": is_first, "header": F.when(is_first, F.col("header"))})
+        .repartition(task_count(parsed.sparkSession), key, F.expr(f"index DIV {BLOCK_RECORDS}"))
+        .withColumn("cells", F.transform(split_cells(F.col("record")), null_if_token))
+        .selectExpr(
+            *(name for name in parsed.columns if name != "records"),
+            "index + 1 AS row_no",
+            "is_first",
+            "array_size(cells) > width AS is_long",
+            *(f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(columns)),
+        )
     )

@@ -67,19 +67,11 @@ def manifest_records(manifests: DataFrame) -> DataFrame:
     """All that validation needs to know of each manifest, from a single pass over its text.
 
     There is a row per sample, or one with a null ``row_no`` for a manifest without samples. Every row can tell
-    whether its manifest ``has_column``; the whole ``header``, which may be of any length, is only on the first.
+    whether its manifest ``has_column``; the whole ``header`` is only on the first.
     """
     bits = " + ".join(f"if(array_contains(header, '{name}'), {1 << bit}, 0)" for bit, name in enumerate(CELL_COLUMNS))
     parsed = _parse(manifests).selectExpr("*", f"{bits} AS column_bits")
-    is_first = F.coalesce(F.col("row_no") == 1, F.lit(True))
-    return csv_rows(parsed, CELL_COLUMNS, keep_empty=True).withColumns(
-        {
-            "is_first": is_first,
-            "is_long": F.col("n_cells") > F.size("header"),
-            "header": F.when(is_first, F.col("header")),
-            "collected_at": _collected_at(),
-        }
-    )
+    return csv_rows(parsed, "upload_id", CELL_COLUMNS, keep_empty=True).withColumn("collected_at", _collected_at())
 
 
 def has_column(name: str) -> str:

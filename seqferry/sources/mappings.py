@@ -51,5 +51,5 @@ def mapping_shapes(mapping_files: DataFrame) -> DataFrame:
 def mapping_rows(mapping_files: DataFrame) -> DataFrame:
     """One row per record of every accepted mapping, with the options of its request."""
     accepted = F.when(F.col("shape").isin(*ACCEPTED_SHAPES), F.col("records"))
-    rows = csv_rows(_parse(mapping_files).withColumn("records", accepted), WIDE_COLUMNS)
-    return rows.drop("header", "unreadable", "n_cells", "path")
+    rows = csv_rows(_parse(mapping_files).withColumn("records", accepted), "mapping_id", WIDE_COLUMNS)
+    return rows.drop("header", "unreadable", "is_first", "is_long", "path")

@@ -18,7 +18,8 @@ def spark():
         # A zone with daylight saving, so that any result that leans on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -2,10 +2,12 @@
 
 import gzip
 import hashlib
+import os
 import re
 from itertools import batched
 
 import pytest
+from pyspark import TaskContext
 
 from seqferry.jobs.filter_reads import export_clean_fastq, filter_fastq_folder
 from seqferry.jobs.ingest import ingest_bam, ingest_fastq
@@ -17,7 +19,7 @@ from seqferry.sinks.tables import StoredTable
 from seqferry.sources import folders
 from seqferry.sources.fasta import read_fasta
 from seqferry.sources.folders import list_files
-from tests.builders import HOST, TARGET, bam_file, bam_record, fastq_file, genome, table, write_tree
+from tests.builders import HOST, TARGET, bam_file, bam_record, fastq_file, genome, table, unpaired_reads, write_tree
 from tests.checks import bag, by_definition, coverage, files_below, gunzip, kmers, lines_of, rows_of
 
 
@@ -122,6 +124,19 @@ def test_exported_files_are_in_order_across_blocks_and_pieces(spark, tmp_path, m
     assert set(files_below(tmp_path)) == {"7.reads_1.fastq.gz", "7.reads_2.fastq.gz", "8.reads.fastq.gz"}
 
 
+def test_a_task_that_dies_in_mid_file_leaves_nothing_among_the_results(spark, tmp_path, monkeypatch):
+    def die_at_first(pieces, stream, join=fastq_sink._join_pieces):
+        if TaskContext.get().attemptNumber() == 0:
+            stream.write(b"half a file")
+            os._exit(1)
+        return join(pieces, stream)
+
+    monkeypatch.setattr(fastq_sink, "_join_pieces", die_at_first)
+    export_clean_fastq(unpaired_reads(spark, [TARGET[:60]]), genome(spark, TARGET), tmp_path)
+    assert [path for path in files_below(tmp_path) if not path.startswith("_incomplete/")] == ["1.reads.fastq.gz"]
+    assert lines_of(tmp_path / "1.reads.fastq.gz")[:2] == ["@1", TARGET[:60]]
+
+
 def test_filtering_a_folder_again_redoes_only_the_file_whose_mate_has_arrived(spark, tmp_path):
     inputs = {
         "run/a_1.fastq.gz": fastq_file(HOST[:80], TARGET[:80]),

@@ -41,7 +41,7 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
     stored.upsert(rows(spark, (1, None), (None, "b")))
     stored.upsert(rows(spark, (2, "a")).withColumn(DELETED, F.lit(True)))
     stored.upsert(rows(spark, (3, "c")))
-    assert bag(stored.read()) == bag([(1, None), (None, "b"), (3, "c")])
+    assert bag(StoredTable(spark, tmp_path).read()) == bag([(1, None), (None, "b"), (3, "c")])
     assert bag(stored.read(only=rows(spark, (3, ""), (2, "")).select("key"))) == bag([(3, "c")])
     assert len(stored.superseded()) == 3
 
