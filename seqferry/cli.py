@@ -11,6 +11,8 @@ from seqferry.jobs.convert import convert_bams
 from seqferry.jobs.decontaminate import decontaminate
 from seqferry.jobs.download import check_status, download
 from seqferry.jobs.filter_reads import filter_fastq_folder
+from seqferry.jobs.ingest import ingest_bam, ingest_fasta, ingest_fastq, ingest_manifests, ingest_mappings
+from seqferry.jobs.stocktake import digest_folder, take_inventory
 from seqferry.jobs.submit import submit
 from seqferry.jobs.validate import validate
 from seqferry.operators.deliveries.downloads import CONSENSUS, FILE_TYPES
@@ -18,6 +20,9 @@ from seqferry.operators.reads.genome import Genome
 from seqferry.plans import deliveries, manifests, reads, streams, submissions
 from seqferry.session import build_session
 from seqferry.sinks.tables import StoredTable
+from seqferry.sources.fasta import read_fasta
+from seqferry.sources.folders import list_files
+from seqferry.sources.manifests import read_manifest_files
 from seqferry.sources.mappings import read_mapping_files
 from seqferry.sources.tables import read_table
 from seqferry.sources.uploads import Uploads
@@ -26,6 +31,14 @@ from seqferry.streaming.manifests import live_verdicts, watch_folder
 
 ISO_CODES_FOLDER = "/usr/share/iso-codes/json"
 
+# How each kind of file is read, and how it is then stored.
+_LOADERS = {
+    "manifests": (read_manifest_files, ingest_manifests),
+    "mappings": (read_mapping_files, ingest_mappings),
+    "fastq": (list_files, ingest_fastq),
+    "bam": (list_files, ingest_bam),
+    "fasta": (read_fasta, ingest_fasta),
+}
 _OPTIONS = {
     "--countries": {"default": ISO_CODES_FOLDER, "help": "a countries .parquet table or a folder of iso-codes JSON"},
     "--tags": {"help": "a file of allowed tags, one per line"},
@@ -36,6 +49,7 @@ _OPTIONS = {
     "--file-types": {"nargs": "+", "choices": FILE_TYPES, "default": [CONSENSUS]},
     "--rename": {"action": "store_true", "help": "name files and consensus headers by local sample names"},
     "--once": {"action": "store_true", "help": "stop after the manifests that are there now"},
+    "--kind": {"required": True, "choices": list(_LOADERS)},
     "--name": {"required": True, "help": "the query's name"},
 }
 
@@ -119,6 +133,22 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return verdicts.catch_up()
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load files of one kind into a table, and quarantine those that cannot be read."""
+    read, store = _LOADERS[args.kind]
+    return store(read(spark, args.input), args.output).agg(F.count("*").alias("rows_stored"))
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count each manifest's files, and the read files that it forgets to name."""
+    return take_inventory(spark, args.input, args.output).orderBy(F.desc("n_unnamed"))
+
+
+def _digest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Digest every file and count identical copies."""
+    return digest_folder(spark, args.input, args.output).orderBy(F.desc("n_copies")).drop("sha256")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables, and store its result."""
     return StoredTable(spark, args.output).replace(named_queries()[args.name](spark, args.input))
@@ -133,6 +163,9 @@ _COMMANDS = {
     "status": (_status, "--logs"),
     "download": (_download, "--logs", "--file-types", "--rename"),
     "watch": (_watch, "--countries", "--tags", "--once"),
+    "ingest": (_ingest, "--kind"),
+    "inventory": (_inventory,),
+    "digest": (_digest,),
     "query": (_query, "--name"),
 }
 

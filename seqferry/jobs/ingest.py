@@ -11,9 +11,10 @@ from seqferry.operators.deliveries.progress import OTHER, parse_progress
 from seqferry.operators.reads.genome import Genome
 from seqferry.session import concurrently, materialize
 from seqferry.sinks.tables import StoredTable
-from seqferry.sources import bam, fastq
+from seqferry.sources import bam, fasta, fastq
+from seqferry.sources.csv_files import unreadable
 from seqferry.sources.folders import held_files, sound_files
-from seqferry.sources.manifests import CELL_COLUMNS, manifest_rows, manifest_shapes
+from seqferry.sources.manifests import CELL_COLUMNS, manifest_rows
 from seqferry.sources.mappings import ACCEPTED_SHAPES, WIDE_COLUMNS, mapping_rows, mapping_shapes
 
 
@@ -28,9 +29,9 @@ def _store(output: str, name: str, rows: DataFrame, quarantined: DataFrame) -> l
 
 def ingest_manifests(manifests: DataFrame, output: str) -> DataFrame:
     """Store the rows of all readable manifests as the table ``samples``, and return it."""
-    unreadable = manifest_shapes(manifests).dropna(subset="problem").select("upload_id", "problem")
+    rejected = manifests.withColumn("reason", unreadable()).dropna(subset="reason")
     rows = manifest_rows(manifests).select("upload_id", "row_no", *CELL_COLUMNS)
-    return _store(output, "samples", rows, unreadable.join(manifests, "upload_id"))[0]
+    return _store(output, "samples", rows, rejected)[0]
 
 
 def ingest_mappings(mapping_files: DataFrame, output: str) -> DataFrame:
@@ -59,6 +60,11 @@ def ingest_bam(files: DataFrame, output: str, key: Sequence[str] = ("path",)) ->
     return _store(output, "records", records, health.where("state != 'ok'").select(*key, "state"))[0]
 
 
+def ingest_fasta(records: DataFrame, output: str) -> DataFrame:
+    """Store FASTA records as the table ``records``, with their bases in upper case and counted, and return it."""
+    return StoredTable(records.sparkSession, f"{output}/records").replace(fasta.with_base_counts(records))
+
+
 def ingest_progress(lines: DataFrame, output: str) -> DataFrame:
     """Store the progress events among console lines as the table ``events``; return all lines, classified."""
     parsed = materialize(parse_progress(lines.distinct()))
@@ -71,5 +77,5 @@ def index_genomes(genomes: Mapping[int, Sequence[Genome]], output: str) -> DataF
     """Store, for each k and each of its genomes, the canonical k-mers and how often each occurs."""
     places = (genome.places(k).withColumn("k", F.lit(k)) for k, own in genomes.items() for genome in own)
     counts = reduce(DataFrame.unionByName, places).groupBy("genome_id", "k", "code").agg(F.count("*").alias("n_places"))
-    index = counts.select("genome_id", "k", kmer_text(F.col("code"), F.col("k")).alias("kmer"), "n_places")
+    index = counts.select("genome_id", "k", "code", kmer_text(F.col("code"), F.col("k")).alias("kmer"), "n_places")
     return StoredTable(index.sparkSession, f"{output}/kmers").replace(index)

@@ -6,6 +6,7 @@ after a sieve of bounded size has removed most of the k-mers that cannot match.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -18,7 +19,7 @@ from seqferry.functions.code_sets import build_code_set, is_in
 from seqferry.functions.kmers import NO_KMER, Strip, check_k, kmer_codes, map_strips
 from seqferry.functions.sequences import overlapping_pieces
 from seqferry.operators.reads.sieve import build_sieve
-from seqferry.operators.skew import look_up
+from seqferry.operators.skew import look_up, restrict
 from seqferry.session import materialize, task_count
 from seqferry.sources.fasta import fasta_records, read_fasta
 
@@ -29,12 +30,19 @@ PIECE_BASES = 1 << 15
 _RECORD = ("genome_id", "record_no")
 
 
+@dataclass(eq=False)
 class Genome:
-    """The k-mers of FASTA records, less those of the genome given as ``without``."""
+    """The k-mers of FASTA ``records``, less those of the genome given as ``without``.
 
-    def __init__(self, records: DataFrame, without: "Genome | None" = None, broadcast_limit: int = MAX_BROADCAST_BASES):
-        self.records, self.without, self.broadcast_limit = records, without, broadcast_limit
-        self._built: dict[tuple[str, int], object] = {}
+    ``stored_index`` is a table made by ``index_genomes``. Where it has the k-mers that a join needs, they are
+    read from it rather than worked out again, which for a large genome is most of a job's fixed cost.
+    """
+
+    records: DataFrame
+    without: "Genome | None" = None
+    stored_index: DataFrame | None = None
+    broadcast_limit: int = MAX_BROADCAST_BASES
+    _built: dict[tuple[str, int], object] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of_kind(cls, genomes: DataFrame, kind: str, **options) -> "Genome":
@@ -77,10 +85,10 @@ class Genome:
         """The distinct canonical codes, stored once for all the joins that use them."""
 
         def build() -> DataFrame:
-            codes = self.places(k).select("code").distinct()
+            codes = self._indexed_or_found(k).select("code").distinct()
             return materialize(codes.join(self.without.codes(k), "code", "left_anti") if self.without else codes)
 
-        return self.as_join_side(self._once("codes", k, build))
+        return self.as_join_side(self._remembered("codes", k, build))
 
     def as_join_side(self, frame: DataFrame) -> DataFrame:
         """Have a frame with about a row per base broadcast if the genome is small, and never otherwise.
@@ -93,9 +101,9 @@ class Genome:
         """For tasks: a test that every k-mer of the genome passes, and no other if the genome is small."""
         check_k(k)
         if not self.is_small:
-            return self._once("sieve", k, lambda: build_sieve(self.pieces(k), k, self.n_bases)).passes
-        index = self._index(k)
-        return lambda strip: is_in(strip.codes(k, canonical=False), index.value)
+            return self._remembered("sieve", k, lambda: build_sieve(self.pieces(k), k, self.n_bases)).passes
+        known = self._code_set(k)
+        return lambda strip: is_in(strip.codes(k, canonical=False), known.value)
 
     def candidates(self, seq: Column, k: int) -> Column:
         """Like ``kmer_codes``, with ``NO_KMER`` for the k-mers that fail the ``prefilter``."""
@@ -117,7 +125,14 @@ class Genome:
         found = map_strips(seq, lambda strip: strip.coverage(has(strip), k), "covered int, longest_run int")
         return reads.withColumn(name, found)
 
-    def _once(self, what: str, k: int, build: Callable[[], object]):
+    def _indexed_or_found(self, k: int) -> DataFrame:
+        if self.stored_index is not None:
+            indexed, ours = self.stored_index.where(F.col("k") == k), self.records.select("genome_id").distinct()
+            if ours.join(indexed.select("genome_id").distinct(), "genome_id", "left_anti").isEmpty():
+                return restrict(indexed, ours)
+        return self.places(k)
+
+    def _remembered(self, what: str, k: int, build: Callable[[], object]):
         if (what, k) not in self._built:
             self._built[what, k] = build()
         return self._built[what, k]
@@ -128,15 +143,15 @@ class Genome:
         forward = " ".join(row.bases for row in self.records.select("bases").collect()).encode()
         return Strip([forward, forward[::-1].translate(bytes.maketrans(b"ACGTacgt", b"TGCAtgca"))])
 
-    def _index(self, k: int) -> Broadcast:
+    def _code_set(self, k: int) -> Broadcast:
         def build() -> Broadcast:
             codes = self._both_strands.codes(k, canonical=False)
             wanted = codes != NO_KMER
             if self.without:
-                wanted &= ~is_in(codes, self.without._index(k).value)
+                wanted &= ~is_in(codes, self.without._code_set(k).value)
             return self.records.sparkSession.sparkContext.broadcast(build_code_set(codes[wanted]))
 
-        return self._once("index", k, build)
+        return self._remembered("code set", k, build)
 
     def _join_coverage(self, reads: DataFrame, name: str, seq: Column, k: int) -> DataFrame:
         """Each distinct sequence is matched once; what is gathered per sequence is bounded by its length."""

@@ -1,5 +1,7 @@
 """Finding host sequence, which is personal data, in reads."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ HOST_K = 31
 
 def host_leaks(reads: DataFrame, target: Genome, host: Genome) -> DataFrame:
     """The kept reads that carry k-mers which the host has and the target lacks, and how much of them."""
-    host_only = Genome(host.records, without=target, broadcast_limit=host.broadcast_limit)
+    host_only = replace(host, without=target)
     kept = judge_reads(reads, target, carry=["seq"]).where("kept")
     checked = host_only.with_coverage(kept, "host", F.col("seq"), HOST_K)
     leaks = checked.withColumn("host", once(F.col("host"))).where("host.covered > 0")

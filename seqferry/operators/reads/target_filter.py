@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.aggregates import id_bit, id_word
+from seqferry.functions.evaluation import once
 from seqferry.functions.sequences import mate_name
 from seqferry.operators.ordering import number_rows, with_position_blocks
 from seqferry.operators.reads.genome import Genome
@@ -95,7 +96,9 @@ def kept_reads(
 
     Mates share a number. ``paired`` and ``block`` are kept for the FASTQ writer.
     """
-    fragments = _fragments(score_reads(reads, target, settings), library, carry).where("kept")
+    # An unpaired read that does not match has no mate to save it, so it need not be shuffled.
+    scored = score_reads(reads, target, settings).withColumn("matched", once(F.col("matched")))
+    fragments = _fragments(scored.where("matched OR mate > 0"), library, carry).where("kept")
     numbered = number_rows(with_position_blocks(fragments, "read_no"), [*library, "paired"], ["read_no"], "new_no")
     name = mate_name(F.col("new_no"), F.col("mate")).alias("read_name")
     return _reads_of(numbered).select(*library, "mate", "read_no", "new_no", name, *carry, "paired", "block")

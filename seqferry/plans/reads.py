@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqferry.functions.sequences import ascii_upper
 from seqferry.jobs.filter_reads import export_clean_fastq, filter_fastq_files
 from seqferry.jobs.ingest import index_genomes, ingest_fastq
 from seqferry.operators import models
 from seqferry.operators.reads import alignments, reports, similarity, sketches
 from seqferry.operators.reads.aligned_filter import judge_by_alignment
-from seqferry.operators.reads.host import host_leaks, screen_for_host
+from seqferry.operators.reads.host import HOST_K, host_leaks, screen_for_host
 from seqferry.operators.reads.rescue import rescue_reads
-from seqferry.operators.reads.target_filter import READ_KEY, judge_reads, kept_reads
+from seqferry.operators.reads.target_filter import DEFAULT_SETTINGS, READ_KEY, judge_reads, kept_reads
 from seqferry.operators.submissions import identity
 from seqferry.plans.genomes import host_genome, target_genome
 from seqferry.session import fresh_folder
@@ -53,21 +52,15 @@ def file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fasta_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every genome, with their bases in upper case."""
-    return fasta.fasta_records(read_table(spark, data_dir, "genomes")).select(
-        "genome_id",
-        "record_no",
-        "record_name",
-        "description",
-        ascii_upper(F.col("bases")).alias("bases"),
-        F.length("bases").cast("bigint").alias("n_bases"),
-        F.length(F.regexp_replace("bases", "[ACGTacgt]+", "")).cast("bigint").alias("n_ambiguous"),
-    )
+    texts = read_table(spark, data_dir, "genomes").select("genome_id", "fasta")
+    return fasta.with_base_counts(fasta.fasta_records(texts))
 
 
 def genome_kmer_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored k-mer index: the target at the filter's lengths, and both genomes at the host audit's."""
     target, host = target_genome(spark, data_dir), host_genome(spark, data_dir)
-    return index_genomes({15: [target], 21: [target], 31: [target, host]}, output or fresh_folder(spark, "index"))
+    wanted = {DEFAULT_SETTINGS.long_k: [target], DEFAULT_SETTINGS.short_k: [target], HOST_K: [target, host]}
+    return index_genomes(wanted, output or fresh_folder(spark, "index")).drop("code")
 
 
 def bam_to_paired_reads(spark: SparkSession, data_dir: str) -> DataFrame:

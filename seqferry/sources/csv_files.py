@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.csv_text import null_if_token, split_cells, split_records
@@ -13,22 +13,24 @@ from seqferry.session import task_count
 BLOCK_RECORDS = 4096
 
 
-def parse_csv_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the file's ``header`` and data ``records``.
+def unreadable() -> Column:
+    """Why a row's ``content`` is no text: ``missing`` or ``not_utf8``; null if it is."""
+    text = F.col("content").cast("string")
+    return F.when(text.isNull(), "missing").when(~F.is_valid_utf8(text), "not_utf8")
 
-    ``unreadable`` is ``missing`` or ``not_utf8`` for a file that has neither, and null otherwise.
-    """
-    text, records = F.col("content").cast("string"), F.col("records")
+
+def parse_csv_files(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by the file's ``header`` and data ``records``, or the reason that it is ``unreadable``."""
+    records, text = F.col("records"), F.col("content").cast("string")
     header = F.coalesce(split_cells(F.get(records, 0)), F.array().cast("array<string>"))
     parts = F.struct(
-        F.when(text.isNull(), "missing").when(records.isNull(), "not_utf8").alias("unreadable"),
-        F.when(records.isNotNull(), header).alias("header"),
-        F.slice(records, 2, F.array_size(records)).alias("records"),
+        F.when(records.isNotNull(), header).alias("header"), F.slice(records, 2, F.array_size(records)).alias("records")
     )
     return (
-        files.withColumn("records", F.when(F.is_valid_utf8(text), split_records(text)))
+        files.withColumn("unreadable", unreadable())
+        .withColumn("records", F.when(F.col("unreadable").isNull(), split_records(text)))
         .withColumn("parts", once(parts))
-        .select(*(name for name in files.columns if name != "content"), "parts.*")
+        .select(*(name for name in files.columns if name != "content"), "unreadable", "parts.*")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqferry.functions.identifiers import path_id
+from seqferry.functions.sequences import ascii_upper
 from seqferry.operators.ordering import number_rows
 from seqferry.session import materialize
 
@@ -33,6 +34,17 @@ def fasta_records(texts: DataFrame, keep_empty: bool = False) -> DataFrame:
     return _with_fields(records.withColumn("record_no", F.col("record_no") + 1))
 
 
+def with_base_counts(records: DataFrame) -> DataFrame:
+    """Put ``bases`` in upper case, and add their number and that of those other than A, C, G and T."""
+    return records.withColumns(
+        {
+            "bases": ascii_upper(F.col("bases")),
+            "n_bases": F.length("bases").cast("bigint"),
+            "n_ambiguous": F.length(F.regexp_replace("bases", "[ACGTacgt]+", "")).cast("bigint"),
+        }
+    )
+
+
 def read_fasta(spark: SparkSession, location: str) -> DataFrame:
     """The records of the plain or gzip FASTA files at a location, each file counting as one genome.
 

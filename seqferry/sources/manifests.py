@@ -1,12 +1,18 @@
 """Upload manifests: CSV files that describe one sequenced sample per row."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqferry.functions.csv_text import split_cells
+from seqferry.functions.identifiers import path_id
 from seqferry.functions.sql_text import literals
+from seqferry.session import materialize
 from seqferry.sources.csv_files import csv_rows, parse_csv_files
+from seqferry.sources.folders import file_content, find_files
 
+# The columns of the service's manifest format.
 CELL_COLUMNS = (
     "batch", "run_number", "sample_name", "fastq", "fastq1", "fastq2", "bam", "control", "collection_date",
     "tags", "country", "region", "district", "specimen_organism", "host", "instrument_platform",
@@ -21,10 +27,38 @@ PROBLEMS = {"missing": "upload CSV does not exist", "not_utf8": "upload CSV is n
 
 PAIRED_PLATFORM = "Illumina"
 SINGLE_PLATFORM = "Nanopore"
+# Manifests from a folder all belong to this organisation.
+LOCAL_ORG_ID = 0
 
 _DATE_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 
+def as_manifests(
+    files: DataFrame, received_at: Column, utc_offset_min: int = 0, uploaded_by: str | None = None
+) -> DataFrame:
+    """Files with a ``uri``, ``path`` and ``content`` as rows of the manifests table that keep those columns."""
+    return files.select(
+        path_id("uri").alias("upload_id"),
+        F.lit(LOCAL_ORG_ID).cast("bigint").alias("org_id"),
+        F.lit(uploaded_by).cast("string").alias("uploaded_by"),
+        received_at.alias("received_at"),
+        F.lit(utc_offset_min).alias("utc_offset_min"),
+        "content",
+        "uri",
+        "path",
+    )
+
+
+def read_manifest_files(
+    spark: SparkSession, location: str, received_at: datetime | None = None, uploaded_by: str | None = None
+) -> DataFrame:
+    """The CSV file at a location, or all below it, as manifests received now or at a time with a zone."""
+    moment = received_at or datetime.now().astimezone()
+    in_utc = F.lit(moment.astimezone(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    files = find_files(spark, location, ".csv").withColumn("content", file_content(F.col("uri")))
+    return materialize(as_manifests(files, in_utc, moment.utcoffset() // timedelta(minutes=1), uploaded_by))
+
+
 def _collected_at() -> Column:
     """A sample's collection time; null unless its cell is a real ISO date with at most a real time."""
     cell = F.col("collection_date")
@@ -91,10 +125,11 @@ def manifest_rows(manifests: DataFrame) -> DataFrame:
 
 def file_cells(rows: DataFrame) -> DataFrame:
     """One row per sample and file column of its layout: the ``column`` and the ``path`` in that cell."""
-    cases = " ".join(
-        f"WHEN '{layout}' THEN array({', '.join(f'struct({name!r} AS column, {name} AS path)' for name in names)})"
-        for layout, names in FILE_COLUMNS.items()
-    )
+
+    def cells(names: tuple[str, ...]) -> str:
+        return ", ".join(f"struct('{name}' AS column, {name} AS path)" for name in names)
+
+    cases = " ".join(f"WHEN '{layout}' THEN array({cells(names)})" for layout, names in FILE_COLUMNS.items())
     return rows.selectExpr("*", f"inline(CASE layout {cases} END)")
 
 

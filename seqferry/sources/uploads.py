@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,11 @@ from seqferry.functions.identifiers import path_id
 from seqferry.operators.skew import restrict
 from seqferry.session import materialize, qualified
 from seqferry.sources import bam, fastq
-from seqferry.sources.folders import file_content, file_md5, file_size, find_files, held_files, sound_files
-from seqferry.sources.manifests import file_cells, first_file, manifest_rows
+from seqferry.sources.folders import file_md5, file_size, held_files, sound_files
+from seqferry.sources.manifests import LOCAL_ORG_ID, file_cells, first_file, manifest_rows, read_manifest_files
 from seqferry.sources.tables import read_table
 from seqferry.storage import read_chunks
 
-# Uploads from a folder all belong to this organisation.
-LOCAL_ORG_ID = 0
-
 
 @dataclass(frozen=True)
 class Uploads:
@@ -63,18 +60,8 @@ class Uploads:
         uploaded_by: str | None = None,
         organisation: str | None = None,
     ) -> "Uploads":
-        """The CSV file at a location, or all below it, as manifests received now or at an aware time.
-
-        Each manifest keeps its ``path``, and names its read files relative to the folder that it lies in.
-        """
-        moment = received_at or datetime.now().astimezone()
-        manifests = as_manifests(
-            find_files(spark, location, ".csv").withColumn("content", file_content(F.col("uri"))),
-            F.lit(moment.astimezone(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"),
-            int(moment.utcoffset().total_seconds() // 60),
-            uploaded_by,
-        )
-        return cls.beside(materialize(manifests), countries, organisation)
+        """The uploads of ``read_manifest_files``. Each names its read files relative to its own folder."""
+        return cls.beside(read_manifest_files(spark, location, received_at, uploaded_by), countries, organisation)
 
     @classmethod
     def beside(cls, manifests: DataFrame, countries: DataFrame, organisation: str | None = None) -> "Uploads":
@@ -124,22 +111,6 @@ class Uploads:
         return replace(self, manifests=manifests, organisations=senders.withColumn("tags_file", F.lit(tags)))
 
 
-def as_manifests(
-    files: DataFrame, received_at: Column, utc_offset_min: int = 0, uploaded_by: str | None = None
-) -> DataFrame:
-    """Files with a ``uri``, ``path`` and ``content`` as rows of the manifests table."""
-    return files.select(
-        path_id("uri").alias("upload_id"),
-        F.lit(LOCAL_ORG_ID).cast("bigint").alias("org_id"),
-        F.lit(uploaded_by).cast("string").alias("uploaded_by"),
-        received_at.alias("received_at"),
-        F.lit(utc_offset_min).alias("utc_offset_min"),
-        "content",
-        "uri",
-        "path",
-    )
-
-
 def _folder_of(uri: str) -> Column:
     return F.regexp_replace(uri, r"[^/]*\z", "")
 
@@ -162,16 +133,15 @@ def _named_files(manifests: DataFrame) -> DataFrame:
     return found.withColumn("checksum", file_md5(F.col("uri")))
 
 
-def folder_listing(uploads: Uploads, tree: DataFrame) -> DataFrame:
-    """All files of a tree (``list_files``) by upload, for uploads that were read from that tree.
+def folder_listing(manifests: DataFrame, tree: DataFrame) -> DataFrame:
+    """All files of a tree (``list_files``) by upload, for manifests that were read from that tree.
 
     A file belongs to the manifests that name it. Any other belongs to the first manifest of the nearest
     folder above it that has one, so that many manifests in one folder do not multiply its files.
     """
-    owners = uploads.manifests.groupBy(_folder_of("uri").alias("folder")).agg(
-        F.min_by("upload_id", "uri").alias("upload_id")
-    )
-    strays = tree.join(uploads.files.select("uri").union(uploads.manifests.select("uri")), "uri", "left_anti")
+    named = _named_files(manifests)
+    owners = manifests.groupBy(_folder_of("uri").alias("folder")).agg(F.min_by("upload_id", "uri").alias("upload_id"))
+    strays = tree.join(named.select("uri").union(manifests.select("uri")), "uri", "left_anti")
     above = F.expr("transform(sequence(1, regexp_count(uri, '/')), n -> substring_index(uri, '/', n) || '/')")
     owned = (
         strays.select("uri", "size_bytes", F.explode(above).alias("folder"))
@@ -180,4 +150,4 @@ def folder_listing(uploads: Uploads, tree: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(F.length("folder").alias("length"), "upload_id")).alias("owner"))
         .select("owner.upload_id", F.substr("uri", F.col("owner.length") + 1).alias("path"), "size_bytes")
     )
-    return uploads.files.select("upload_id", "path", "size_bytes").unionByName(owned)
+    return named.select("upload_id", "path", "size_bytes").unionByName(owned)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from seqferry.operators.manifests.validation import Validation
 from seqferry.session import concurrently
 from seqferry.sinks.tables import StoredTable
-from seqferry.sources.uploads import Uploads, as_manifests
+from seqferry.sources.manifests import as_manifests
+from seqferry.sources.uploads import Uploads
 from seqferry.streaming.runner import LiveTable
 
 

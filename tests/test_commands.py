@@ -8,12 +8,8 @@ from pathlib import Path
 import pytest
 
 from seqferry.cli import main
-from seqferry.jobs.ingest import ingest_manifests
-from seqferry.operators.manifests.reports import folder_inventory
 from seqferry.sinks.tables import StoredTable
-from seqferry.sources.folders import list_files
-from seqferry.sources.manifests import manifest_records
-from seqferry.sources.uploads import Uploads, folder_listing
+from seqferry.sources.manifests import read_manifest_files
 from tests.builders import (
     COUNTRIES,
     HOST,
@@ -153,7 +149,7 @@ def test_decontaminating_and_going_on_after_a_failure_is_mended(lab):
 
 
 def test_submitting_marks_a_batch_last_and_only_when_all_has_arrived(spark, lab):
-    upload = Uploads.from_folder(spark, f"{lab.uploads}/north lab/upload.csv", None).manifests.first().upload_id
+    upload = read_manifest_files(spark, f"{lab.uploads}/north lab/upload.csv").first().upload_id
 
     def log(*calls) -> None:
         rows = [(hash(call), upload, RECEIVED_AT, *call) for call in calls]
@@ -197,15 +193,14 @@ def test_watching_a_folder_judges_each_manifest_once(lab):
 
 
 def test_a_manifest_that_is_not_there_is_quarantined(spark, tmp_path):
-    manifests = Uploads.from_folder(spark, tmp_path / "absent.csv", None).manifests
-    assert ingest_manifests(manifests, tmp_path).isEmpty()
-    quarantined = StoredTable(spark, tmp_path / "quarantine").read().select("path", "problem")
-    assert bag(quarantined) == bag([("absent.csv", "upload CSV does not exist")])
+    main(["ingest", f"{tmp_path}/absent.csv", "--kind", "manifests", "--output", str(tmp_path)])
+    assert StoredTable(spark, tmp_path / "samples").read().isEmpty()
+    quarantined = StoredTable(spark, tmp_path / "quarantine").read().select("path", "reason")
+    assert bag(quarantined) == bag([("absent.csv", "missing")])
 
 
-def test_inventory_of_a_real_tree(spark, lab):
-    uploads = Uploads.from_folder(spark, f"{lab.uploads}/north lab", None)
-    listing = folder_listing(uploads, list_files(spark, f"{lab.uploads}/north lab"))
+def test_inventory_of_a_real_tree(lab):
+    main(["inventory", lab.uploads, "--output", str(lab.output)])
     sizes = [len(content) for path, content in TREE.items() if path.startswith("north") and ".csv" not in path]
-    inventory = folder_inventory(manifest_records(uploads.manifests), listing).drop("upload_id")
-    assert bag(inventory) == bag([(5, sum(sizes), 1, 1, 0)])
+    forgetful = lab.stored("inventory").where("n_unnamed > 0").drop("upload_id")
+    assert bag(forgetful) == bag([("north lab/upload.csv", 5, sum(sizes), 1, 1, 0)])

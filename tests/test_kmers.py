@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seqferry.functions.code_sets import build_code_set, is_in
 from seqferry.functions.edit_distance import edit_distance
 from seqferry.functions.kmers import NO_KMER, kmer_codes, strips
+from seqferry.jobs.ingest import index_genomes
 from seqferry.operators.reads import sieve
 from seqferry.operators.reads.genome import Genome
 from seqferry.operators.reads.host import host_leaks, screen_for_host
@@ -104,6 +105,12 @@ def test_reports_are_the_same_for_genomes_too_large_to_broadcast(spark, data_dir
     assert_as_defined(run(read_table(spark, data_dir, "fastq_reads"), target, host), data_dir, name)
 
 
+def test_a_stored_index_is_used_for_the_k_that_it_has(spark, tmp_path):
+    index = index_genomes({31: [genome(spark, HOST[:100])]}, tmp_path)
+    grown = genome(spark, HOST[:200], stored_index=index)
+    assert (grown.codes(31).count(), grown.codes(21).count()) == (70, 180)
+
+
 def test_verdicts_take_one_narrow_shuffle(spark, data_dir):
     plan = final_plan(judge_reads(read_table(spark, data_dir, "fastq_reads"), genome(spark, TARGET)))
     assert (plan.count("Exchange"), plan.count("ArrowEvalPython")) == (1, 1)
