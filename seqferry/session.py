@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each base of a batch may become an eight-byte k-mer, so batches of long reads have to stay small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A job has more stages than the default cache holds code for, so streams would compile it all per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, each stream would have that code compiled again.
