@@ -95,7 +95,7 @@ def clean_samples(validation: Validation, samples: DataFrame, target: Genome, ou
     """Decontaminate the ``named_samples`` of manifests that are not yet finished; return the results of all.
 
     A manifest is finished once the table ``samples`` holds it as completed, which happens after everything
-    else is written.
+    else is written. An output folder therefore belongs to one target genome.
     """
     uploads = validation.uploads
     ledger = StoredTable(uploads.spark, f"{output}/samples", _SAMPLE)

@@ -53,10 +53,12 @@ def served_outputs(output_replies: DataFrame) -> DataFrame:
 
 
 def with_content(deliveries: DataFrame, output_replies: DataFrame) -> DataFrame:
-    """Add the ``content`` of each row's ``fetch_id``."""
+    """Add the ``content`` of each planned delivery's ``fetch_id``.
+
+    Repeated replies are dropped after the join, which also spreads the deliveries of a much wanted file.
+    """
     contents = output_replies.where(call_ok()).select("fetch_id", "content")
-    wanted = contents.join(deliveries.select("fetch_id"), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
-    return look_up(deliveries, wanted, "fetch_id", "inner")
+    return deliveries.join(contents, "fetch_id").dropDuplicates([*MAPPING_ROW, "file_type"])
 
 
 def plan_deliveries(samples: DataFrame, output_replies: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ from seqferry.sources.fasta import fasta_records, read_fasta
 
 # Both strands of this many bases make a lookup table of about 400 MB in each Python worker.
 MAX_BROADCAST_BASES = 5_000_000
+# Rows cost more than slots of that table, so frames with a row per base are broadcast only up to this size.
+MAX_BROADCAST_ROWS = 1_000_000
 PIECE_BASES = 1 << 15
 
 _RECORD = ("genome_id", "record_no")
@@ -95,7 +97,7 @@ class Genome:
 
         Spark's own estimate would not do: it takes such a frame for no larger than the genome's text.
         """
-        return frame.hint("broadcast" if self.is_small else "merge")
+        return frame.hint("broadcast" if self.is_small and self.n_bases <= MAX_BROADCAST_ROWS else "merge")
 
     def prefilter(self, k: int) -> Callable[[Strip], np.ndarray]:
         """For tasks: a test that every k-mer of the genome passes, and no other if the genome is small."""
@@ -155,7 +157,8 @@ class Genome:
 
     def _join_coverage(self, reads: DataFrame, name: str, seq: Column, k: int) -> DataFrame:
         """Each distinct sequence is matched once; what is gathered per sequence is bounded by its length."""
-        keyed = reads.withColumn("_seq_id", F.unhex(F.md5(seq)))
+        # Rows without a sequence get scattered ids that match nothing, rather than all the same null.
+        keyed = reads.withColumn("_seq_id", F.unhex(F.coalesce(F.md5(seq), F.hex(F.xxhash64("read_no")))))
         sequences = keyed.where(F.length(seq) >= k).select("_seq_id", seq.alias("seq")).distinct()
         found = (
             sequences.select("_seq_id", F.posexplode(self.candidates(F.col("seq"), k)).alias("start", "code"))

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.code_sets import scramble
+from seqferry.functions.code_sets import build_code_set, is_in, scramble
 from seqferry.functions.kmers import NO_KMER, code_lists
 from seqferry.operators.ordering import with_position_blocks
 from seqferry.operators.reads.genome import Genome
@@ -39,38 +39,47 @@ def _has_three_letters(code: Column) -> Column:
     return varies(code) & varies(high) & varies(code.bitwiseXOR(high))
 
 
+def _list_owners(reads: pa.RecordBatch) -> np.ndarray:
+    """A number for each dropped read, and one for each run of kept reads, which have no ``read_no`` here."""
+    libraries, dropped = reads["library_id"].to_numpy(), np.asarray(reads["read_no"].is_valid())
+    follows_other = np.append(True, (libraries[1:] != libraries[:-1]) | dropped[:-1])
+    return np.cumsum(dropped | follows_other)
+
+
 def _deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A list of words per dropped read and shard. Kept reads have no number here, so they share their lists."""
+    """The words of a batch of reads, in one list per shard and owner."""
     for reads in batches:
         lists = code_lists(reads["seq"], WORD_BASES)
-        at = np.flatnonzero(lists.values.to_numpy() != NO_KMER)
-        codes, rows = lists.values.to_numpy()[at], lists.value_parent_indices().to_numpy()[at]
-        shards = scramble(codes).view(np.int64) % reads["n_shards"].to_numpy()[rows]
+        is_word = lists.values.to_numpy() != NO_KMER
+        codes, rows = lists.values.to_numpy()[is_word], lists.value_parent_indices().to_numpy()[is_word]
+        n_shards = reads["n_shards"].to_numpy()
+        shards = scramble(codes).view(np.int64) % n_shards[rows]
 
-        libraries, dropped = reads["library_id"].to_numpy(), np.asarray(reads["read_no"].is_valid())
-        owners = np.cumsum(dropped | np.append(True, (libraries[1:] != libraries[:-1]) | dropped[:-1]))
-        list_ids = owners[rows] << 40 | shards
+        list_ids = _list_owners(reads)[rows] * n_shards.max() + shards
         order = np.argsort(list_ids, kind="stable")
         starts = np.flatnonzero(np.diff(list_ids[order], prepend=-1))
         words = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), codes[order])
-        heads = order[starts]
-        keys = reads.select(_READ).take(rows[heads])
-        yield pa.record_batch([*keys.columns, shards[heads], words], [*_READ, "shard", "words"])
+        owners = reads.select(_READ).take(rows[order[starts]])
+        yield pa.record_batch([*owners.columns, shards[order[starts]], words], [*_READ, "shard", "words"])
 
 
 def _find_links(shard: pa.Table) -> pa.Table:
-    """The words of a shard's dropped reads that occur again, and whether they do in a kept read."""
+    """Per dropped read, its distinct words that a kept read has too, and those that only recur in dropped ones."""
     dropped = shard.filter(shard["read_no"].is_valid())
-    codes = pc.list_flatten(dropped["words"])
-    kept_codes = pc.list_flatten(shard["words"].filter(shard["read_no"].is_null()))
-    in_kept = pc.is_in(codes, kept_codes.filter(pc.is_in(kept_codes, codes)))
-    ascending = np.sort(codes.to_numpy())
-    linking = pc.or_(in_kept, pc.is_in(codes, pa.array(ascending[1:][np.diff(ascending) == 0])))
-    reads = dropped.select(_READ).take(pc.list_parent_indices(dropped["words"]).filter(linking))
-    return reads.append_column("code", codes.filter(linking)).append_column("in_kept", in_kept.filter(linking))
+    codes = pc.list_flatten(dropped["words"]).to_numpy()
+    kept_codes = pc.list_flatten(shard["words"].filter(shard["read_no"].is_null())).to_numpy()
+    ascending = np.sort(codes)
+    repeated_codes = ascending[1:][np.diff(ascending) == 0]
 
+    in_kept = is_in(codes, build_code_set(kept_codes))
+    links = in_kept | is_in(codes, build_code_set(repeated_codes))
+    reads = dropped.select(_READ).take(pc.list_parent_indices(dropped["words"]).to_numpy()[links])
+    words = pa.table([*reads.columns, in_kept[links], codes[links]], [*_READ, "in_kept", "words"])
+    lists = words.group_by([*_READ, "in_kept"], use_threads=False).aggregate([("words", "distinct")])
+    return lists.rename_columns(words.column_names)
 
-def _linking_words(reads: DataFrame, target: Genome, host: Genome) -> DataFrame:
+
+def _links(reads: DataFrame, target: Genome) -> DataFrame:
     tasks, read_columns = task_count(reads.sparkSession), "library_id bigint, mate int, read_no bigint"
     n_shards = F.floor(F.sum(F.octet_length("seq")) / WORDS_PER_SHARD) + 1
     sizes = reads.groupBy("library_id").agg(n_shards.alias("n_shards"))
@@ -84,13 +93,19 @@ def _linking_words(reads: DataFrame, target: Genome, host: Genome) -> DataFrame:
         .mapInArrow(_deal_out, f"{read_columns}, shard bigint, words array<bigint>")
         .repartition(tasks, "library_id", "shard")
         .groupBy("library_id", "shard")
-        .applyInArrow(_find_links, f"{read_columns}, code bigint, in_kept boolean")
-        .where(_has_three_letters(F.col("code")))
-        .join(host.codes(WORD_BASES), "code", "left_anti")
-        .distinct()
+        .applyInArrow(_find_links, f"{read_columns}, in_kept boolean, words array<bigint>")
     )
 
 
+def _words(links: DataFrame) -> DataFrame:
+    return links.select(*_READ, F.explode("words").alias("code"))
+
+
+def _telling_words(links: DataFrame, host: Genome) -> DataFrame:
+    """The words that count as evidence of an overlap: neither simple repeats nor the host's."""
+    return _words(links).where(_has_three_letters(F.col("code"))).join(host.codes(WORD_BASES), "code", "left_anti")
+
+
 def _qualifying(shared_words: DataFrame, step: int) -> DataFrame:
     counts = shared_words.groupBy(*_READ).agg(F.lit(step).alias("round_no"), F.count("*").cast("int").alias("n_shared"))
     return counts.where(F.col("n_shared") >= MIN_SHARED_WORDS)
@@ -102,11 +117,11 @@ def rescue_reads(reads: DataFrame, target: Genome, host: Genome, steps: int = RE
     A dropped read joins in the first step (``round_no``) in which it shares enough distinct words
     (``n_shared``) with the reads gathered so far.
     """
-    words = materialize(_linking_words(reads, target, host))
-    in_kept, in_dropped = words.where("in_kept"), words.where("NOT in_kept")
-    rescued = materialize(_qualifying(in_kept, 1))
+    links = materialize(_links(reads, target))
+    with_kept, among_dropped = materialize(_telling_words(links.where("in_kept"), host)), links.where("NOT in_kept")
+    rescued = materialize(_qualifying(with_kept, 1))
     for step in range(2, steps + 1):
-        gained = materialize(restrict(in_dropped, rescued.select(*_READ)).select(*_WORD).distinct())
-        found = _qualifying(in_kept.unionByName(restrict(in_dropped, gained)), step)
+        gained = _telling_words(restrict(among_dropped, rescued.select(*_READ)), host).select(*_WORD).distinct()
+        found = _qualifying(with_kept.unionByName(restrict(_words(among_dropped), materialize(gained))), step)
         rescued = materialize(rescued.unionByName(found.join(rescued, _READ, "left_anti")))
     return rescued

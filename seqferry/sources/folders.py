@@ -148,14 +148,17 @@ def cut_files(
 
     The blocks of large files are then dealt out over the cluster, so that their tasks do nothing but cut.
     """
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    dealt_out = scan_files(files.where(is_large), key, cut, columns).repartition(*key, "before")
+    is_large, tasks = F.col("size_bytes") > LARGE_FILE_BYTES, task_count(files.sparkSession)
+    dealt_out = scan_files(files.where(is_large), key, cut, columns).repartition(tasks, *key, "before")
     return scan_files(files.where(~is_large), key, cut, columns).unionByName(dealt_out)
 
 
 def _spread(files: DataFrame, key: Sequence[str]) -> DataFrame:
     """Spark sizes tasks by the bytes in their rows, and would give all files that are only named to one."""
-    return files if "content" in files.columns else files.repartition(task_count(files.sparkSession), *key)
+    if "content" in files.columns:
+        return files
+    # By the key itself, Spark would find the files partitioned well enough already and then merge the tasks.
+    return files.repartition(task_count(files.sparkSession), F.xxhash64(*key))
 
 
 def held_files(files: DataFrame, key: Sequence[str]) -> DataFrame:

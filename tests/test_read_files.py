@@ -8,12 +8,14 @@ from itertools import batched
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from seqferry.jobs.filter_reads import export_clean_fastq, filter_fastq_folder
 from seqferry.jobs.ingest import ingest_bam, ingest_fastq
 from seqferry.operators import ordering
 from seqferry.operators.submissions.identity import file_digests
 from seqferry.plans import reads
+from seqferry.session import task_count
 from seqferry.sinks import fastq as fastq_sink
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources import folders
@@ -199,6 +201,13 @@ def test_fasta_files_keep_their_record_order_when_split(spark, tmp_path, setting
     assert bag(records) == bag(expected)
 
 
+def test_listed_files_are_spread_over_tasks_although_their_rows_are_tiny(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": str(task_count(spark))})
+    listing = list_files(spark, write_tree(tmp_path, {f"{number}.bam": b"" for number in range(500)}))
+    tasks = folders.held_files(listing, ["path"]).select(F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() > task_count(spark) / 2
+
+
 def test_files_in_a_folder_are_digested_as_stored(spark, tmp_path):
     inputs = {"empty": b"", "_a/big.gz": HOST.encode() * 70, "b/c/d/copy %20.gz": HOST.encode() * 70}
     expected = [

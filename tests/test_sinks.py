@@ -1,5 +1,7 @@
 """Stored tables and named files under reruns and stops."""
 
+from unittest.mock import MagicMock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,12 @@ def test_a_file_appears_only_when_it_is_whole(tmp_path):
     assert files_below(tmp_path) == {}
 
 
-def test_new_folders_lie_in_the_shared_folder_that_the_session_names(spark):
-    assert session.fresh_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir", None) or "")
-    assert session.fresh_folder(spark, "x") != session.fresh_folder(spark, "x")
+def test_the_shared_folder_is_the_one_that_the_cluster_names():
+    cluster = MagicMock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster.conf.get.return_value = "hdfs://shared/checkpoints/"
+    assert session.fresh_folder(cluster, "job").startswith("hdfs://shared/checkpoints/seqferry/job-")
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs://shared/checkpoints/")
+
+    cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_folder(cluster)
