@@ -20,6 +20,8 @@ def convert_bams(uploads: Uploads, output: str) -> DataFrame:
     Two BAM names can lead to the same FASTQ name. The later sample's files then go to a subfolder
     ``row-<row_no>``, so that neither is lost.
     """
+    # A manifest that does not even hold the word has no such column, and need not be validated to know so.
+    uploads = uploads.with_manifests(uploads.manifests.where(F.contains("content", F.lit(b"bam"))))
     valid = Validation(uploads).valid_samples().where(F.col("layout") == "bam")
     files = materialize(
         with_first_file(valid, uploads.files, "library_id")

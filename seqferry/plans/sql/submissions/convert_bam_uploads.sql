@@ -2,7 +2,7 @@
 SELECT upload_id, row_no, mate,
     split_part(bam, '.bam', 1) || if(mate = 0, '', '_' || mate) || '.fastq.gz' AS file_name, count(read_no) AS n_reads,
     md5(coalesce(
-        string_agg(concat_ws(chr(10), '@' || read_name, seq, '+', qual, ''), '' ORDER BY read_no),
+        string_agg('@' || read_name || concat_ws(chr(10), '', seq, '+', qual, ''), '' ORDER BY read_no),
         ''
     )) AS text_md5
 FROM (SELECT *, unnest(if(instrument_platform = 'Illumina', [1, 2], [0])) AS mate FROM valid_samples)

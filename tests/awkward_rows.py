@@ -30,7 +30,7 @@ _MANIFESTS = {
     ),
     9002: b"\xef\xbb\xbf\n\n" + csv_bytes(sample("n1", "single", run_number="NA", district="a\u00a0b\nc\td")),
     9003: csv_bytes(sample("b1", "bam"), sample("b2", "bam", bam="b1.bam.old.bam"), quoting=csv.QUOTE_ALL),
-    9004: csv_bytes(*(sample(name, "bam", instrument_platform="Nanopore") for name in ("b1", "b3"))),
+    9004: csv_bytes(*(sample(name, "bam", instrument_platform="Nanopore") for name in ("b1", "b3", "b4"))),
     9005: csv_bytes(sample("p1", district="South"), sample("twin", control="negative")),
     9010: b"",
     9011: b"\xef\xbb\xbf\r\n",
@@ -59,7 +59,7 @@ _FILES = {
            "p3_1": ("c4", 9101), "p3_2": ("c5", 9101)},
     9002: {"n1": ("c6", 9101)},
     9003: {"b1.bam": ("c7", 9101), "b1.bam.old.bam": (None, 9101)},
-    9004: {"b1.bam": ("c7", 9101), "b3.bam": ("c8", None)},
+    9004: {"b1.bam": ("c7", 9101), "b3.bam": ("c8", None), "b4.bam": ("c10", 9102)},
     9005: {"p1_1": ("c1", 9101), "p1_2": ("c9", 9101), "twin_1": ("c1", 9101), "twin_2": ("c6", 9101)},
 }
 _HELD = {
