@@ -71,7 +71,7 @@ WITH texts AS MATERIALIZED (
     FROM documents
 ), places AS (
     SELECT row_no, unnest(range(len(words))) AS place, unnest(words) AS word,
-        unnest(list_transform(range(len(words) - 34), i -> array_to_string(words[i + 1 : i + 35], ' '))) AS passage
+        unnest([array_to_string(words[i + 1 : i + 35], ' ') FOR i IN range(len(words) - 34)]) AS passage
     FROM texts
 ), judged AS (
     SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM places
@@ -122,9 +122,8 @@ WITH RECURSIVE texts AS MATERIALIZED (
     ) AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT row_no, unnest(
-        list_transform(range(greatest(len(words) - 4, 1)), i -> array_to_string(words[i + 1 : i + 5], ' '))
-    ) AS shingle
+    SELECT DISTINCT row_no,
+        unnest([array_to_string(words[i + 1 : i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT row_no, count(shingle) AS size FROM texts LEFT JOIN shingles USING (row_no) GROUP BY row_no

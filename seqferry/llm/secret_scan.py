@@ -70,9 +70,9 @@ def _verified_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     )
 
     def span(step: Column, end: Column) -> Column:
-        start = end - F.length(step["match"])
-        fields = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        return F.when(F.length(step["value"]) >= rule.min_length, fields)
+        start = (end - F.length(step["match"])).alias("start")
+        secret = F.struct(F.lit(rule.kind).alias("kind"), start, end.alias("end")).alias("secret")
+        return F.when(F.length(step["value"]) >= rule.min_length, F.struct(start, F.lit(rank).alias("rank"), secret))
 
     def spans(steps: Column) -> Column:
         ends = _running_sums(F.transform(steps, lambda step: F.length(step["gap"]) + F.length(step["match"])))
@@ -113,5 +113,4 @@ def scan_secrets(
     for rank, rule in enumerate(rules):
         has_match = F.when(is_candidate.get(rule, F.lit(True)), text.rlike(rule.pattern))
         per_rule.append(F.when(has_match, _verified_spans(text, rule, rank)).otherwise(F.array()))
-    in_order = F.sort_array(F.concat(*per_rule))
-    return unpack(rows.select("row", F.transform(in_order, lambda span: span.dropFields("rank")).alias("secrets")))
+    return unpack(rows.select("row", F.sort_array(F.concat(*per_rule))["secret"].alias("secrets")))
