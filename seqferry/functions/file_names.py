@@ -34,7 +34,8 @@ def safe_name(name: Column, nested: bool = False) -> Column:
     unfit = r"[\\\p{Cntrl}]|(?:\A|/)\.{0,2}(?:/|\z)" + ("" if nested else "|/")
     tail = F.right(F.regexp_replace(name, "[^A-Za-z0-9._-]", "_"), F.lit(100))
     flattened = F.concat(F.substring(F.sha2(name, 256), 1, 16), F.lit("-"), tail)
-    return F.when(name.rlike(unfit) | (F.octet_length(name) > MAX_NAME_BYTES), flattened).otherwise(name)
+    has_long_part = F.exists(F.split(name, "/"), lambda part: F.octet_length(part) > MAX_NAME_BYTES)
+    return F.when(name.rlike(unfit) | has_long_part, flattened).otherwise(name)
 
 
 def in_folder(folder_column: str, name: Column | str, nested: bool = False) -> Column:

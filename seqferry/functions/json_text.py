@@ -1,29 +1,63 @@
-"""Strict reading and compact writing of JSON."""
+"""Strict reading and compact writing of JSON.
+
+A *document* is JSON text in which every string, key or value, opens with a mark. Asked for text, Spark's parser
+gives a string's content, but the JSON of anything else; the mark tells the two apart. Documents are opened one
+level at a time. Of repeated keys the last counts, and no value is too long.
+"""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.evaluation import once
 
+_MARK = "s"
+_STRING_AFTER_QUOTE = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the variant of a text that is exactly one JSON value, else null.
+    """Add the document of a text that is exactly one JSON value, else null.
 
     Spark's parser stops after the first value and overlooks whatever follows. The text is therefore parsed
     as the first of two array elements; the second, the text's own hash, is in its place only if the first
     was complete and alone.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    parsed = rows.withColumn(name, once(sealed))
-    return parsed.withColumn(name, F.when(intact, F.try_variant_get(name, "$[0]", "variant")))
+    seal, marked = F.xxhash64(text).cast("string"), F.regexp_replace(text, _STRING_AFTER_QUOTE, f'"{_MARK}$1')
+    parsed = rows.withColumn(name, once(elements_at(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]")))))
+    return parsed.withColumn(name, F.when(F.get(name, 1) == seal, F.get(name, 0)))
+
+
+def _step_into(document: Column, step: str | int) -> Column:
+    if isinstance(step, int):
+        return F.get(elements_at(document), step)
+    return F.from_json(document, f"`{_MARK}{step}` string", _STRICT)[_MARK + step]
+
+
+def value_at(document: Column, *path: str | int) -> Column:
+    """The document at a path of keys and array positions; null if there is none."""
+    return reduce(_step_into, path, document)
+
+
+def string_at(document: Column, *path: str | int) -> Column:
+    """The string at a path; null for numbers, objects and anything else."""
+    return F.get(F.split(value_at(document, *path), rf"\A{_MARK}", 2), 1)
+
+
+def elements_at(document: Column, *path: str | int) -> Column:
+    """The documents in the array at a path; null for anything else."""
+    return F.from_json(value_at(document, *path), "array<string>", _STRICT)
 
 
-def string_at(document: Column, path: str) -> Column:
-    """The JSON string at a path of a variant; null for numbers, objects and anything else."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def keys_of(document: Column) -> Column:
+    """The distinct keys of an object; null for anything else."""
+    marked = F.map_keys(F.from_json(document, "map<string, string>", _STRICT))
+    return F.transform(F.array_distinct(marked), lambda key: string_at(key))
 
 
 def json_object(**fields: Column | str) -> Column:

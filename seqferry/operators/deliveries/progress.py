@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.json_text import json_document, json_object, string_at, with_json
+from seqferry.functions.evaluation import once
+from seqferry.functions.json_text import json_document, json_object, keys_of, string_at, value_at, with_json
 
 DECONTAMINATION, STATE, DOWNLOADING = "decontamination", "state", "downloading"
 OTHER = "other"
@@ -18,21 +19,25 @@ def progress_line(envelope: str, **fields: Column | str) -> Column:
 
 def parse_progress(lines: DataFrame) -> DataFrame:
     """Add the ``envelope`` and fields of each line; one that is no event has envelope ``other`` and nulls."""
-    members = F.try_variant_get("document", "$", "map<string, variant>")
-    opened = with_json(lines, "document", F.col("line")).withColumn("members", members)
-    only_member = F.explode_outer(F.when(F.size("members") == 1, F.col("members")))
-    opened = opened.select(*lines.columns, only_member.alias("envelope", "payload"))
-
-    envelope, payload = F.col("envelope"), F.col("payload")
-    item = F.when(envelope == DECONTAMINATION, string_at(payload, "$.file"))
-    item = item.when(envelope == DOWNLOADING, string_at(payload, "$.file_type"))
+    document, envelope, payload = F.col("document"), F.col("envelope"), F.col("payload")
+    envelopes = (DECONTAMINATION, STATE, DOWNLOADING)
+    content = F.coalesce(*(F.when(envelope == key, value_at(document, key)) for key in envelopes))
+    opened = (
+        with_json(lines, "document", F.col("line"))
+        .withColumn("keys", once(keys_of(document)))
+        .withColumn("envelope", F.when(F.size("keys") == 1, F.get("keys", 0)))
+        .withColumn("payload", once(content))
+        .drop("document", "keys")
+    )
+    item = F.when(envelope == DECONTAMINATION, string_at(payload, "file"))
+    item = item.when(envelope == DOWNLOADING, string_at(payload, "file_type"))
     fields = {
-        "sample_guid": string_at(payload, "$.sample"),
-        "status": string_at(payload, "$.status"),
+        "sample_guid": string_at(payload, "sample"),
+        "status": string_at(payload, "status"),
         "item": F.coalesce(item, F.lit("")),
-        "cleaned": string_at(payload, "$.cleaned"),
+        "cleaned": string_at(payload, "cleaned"),
     }
-    is_event = envelope.isin(DECONTAMINATION, STATE, DOWNLOADING)
+    is_event = envelope.isin(*envelopes)
     is_event &= F.col("sample_guid").isNotNull() & F.col("status").isNotNull()
     checked = {name: F.when(is_event, F.col(name)) for name in fields}
     checked["envelope"] = F.when(is_event, envelope).otherwise(OTHER)

@@ -23,9 +23,9 @@ def decode_replies(replies: DataFrame) -> DataFrame:
     """Each reply with the ``status`` that it reports, which is never null. Repeated rows stay."""
     code, body = F.col("http_status"), F.col("answer")
     status = (
-        F.when(call_ok(), string_at(body, "$[0].status"))
+        F.when(call_ok(), string_at(body, 0, "status"))
         .when(code == UNAUTHORISED, NOT_AUTHORISED)
-        .when(code.isNotNull(), F.replace(string_at(body, "$.message"), F.lit(".")))
+        .when(code.isNotNull(), F.replace(string_at(body, "message"), F.lit(".")))
     )
     return with_json(replies, "answer", F.col("body")).select(
         "reply_id", "sample_guid", "polled_at", F.coalesce(status, F.lit(UNKNOWN)).alias("status")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.http import call_ok
-from seqferry.functions.json_text import string_at, with_json
+from seqferry.functions.json_text import elements_at, string_at, with_json
 
 # A client goes through its files at most this many times.
 MAX_ROUNDS = 3
@@ -29,7 +29,7 @@ def _is_file_attempt() -> Column:
 def with_batch_guid(calls: DataFrame) -> DataFrame:
     """Add the parsed ``answer`` to each request for ids and, if that answer is a grant, its ``batch_guid``."""
     answered = with_json(calls, "answer", F.when(_succeeded("ids"), F.col("body")))
-    return answered.withColumn("batch_guid", string_at(F.col("answer"), "$.batch.guid"))
+    return answered.withColumn("batch_guid", string_at(F.col("answer"), "batch", "guid"))
 
 
 def retry_states(calls: DataFrame, *figures: Column) -> DataFrame:
@@ -63,8 +63,8 @@ def grants(calls: DataFrame) -> DataFrame:
     Of entries with the same digest the last counts. A grant without entries leaves one row of nulls.
     """
     entries = F.transform(
-        F.try_variant_get("answer", "$.batch.samples", "array<variant>"),
-        lambda item: F.struct(string_at(item, "$.hash").alias("digest"), string_at(item, "$.guid").alias("guid")),
+        elements_at(F.col("answer"), "batch", "samples"),
+        lambda item: F.struct(string_at(item, "hash").alias("digest"), string_at(item, "guid").alias("guid")),
     )
     whole = F.filter(entries, lambda entry: entry.digest.isNotNull() & entry.guid.isNotNull())
     order = F.struct("called_at", "call_id")

@@ -15,7 +15,9 @@ from seqferry.functions.file_names import safe_name
 from seqferry.functions.identifiers import BATCH_ALPHABET, batch_code, derived_uuid
 from seqferry.functions.json_text import string_at, with_json
 from seqferry.functions.sql_text import template
+from seqferry.operators.deliveries.status import decode_replies
 from seqferry.operators.submissions.identity import flag_collisions
+from tests.builders import table
 
 
 def evaluate(spark, texts, expression) -> list:
@@ -59,10 +61,28 @@ def test_only_strict_json_is_read_and_only_strings_count(spark):
     rejected += [whole[:cut] for cut in range(len(whole))]
     rejected += ["{'a': 'x'}", '{"a": "x",}', '{"a": "x", "b": NaN}', '{"a": 1}', '{"a": ["x"]}', '{"A": "x"}', None]
     frame = spark.createDataFrame([(text,) for text in [f" {whole}\n", *rejected]], "text string")
-    found = with_json(frame, "document", F.col("text")).select(string_at(F.col("document"), "$.a"))
+    found = with_json(frame, "document", F.col("text")).select(string_at(F.col("document"), "a"))
     assert [row[0] for row in found.collect()] == [json.loads(whole)["a"], *[None] * len(rejected)]
 
 
+def test_the_last_repeated_key_counts_and_no_value_is_too_long(spark):
+    bodies = {
+        '[{"status":"Released"},{"x":1,"x":2}]': "Released",
+        '[{"status":"Uploaded","status":"Released"}]': "Released",
+        '[{"status":"Released","status":7}]': "Unknown",
+        '[{"note":"LONG","status":"Released"}]': "Released",
+        '[{"n":' + "9" * 5000 + ',"status":"say \\"s\\" \\\\"}]': 'say "s" \\',
+        '["{\\"status\\":\\"Released\\"}"]': "Unknown",
+        '[[{"status":"Released"}]]': "Unknown",
+        '{"status":"Released"}': "Unknown",
+        '[{"status":""}]': "",
+    }
+    replies = table(spark, "status_replies", [(no, "g", None, None, 200, body) for no, body in enumerate(bodies)])
+    lengthened = F.expr("replace(body, 'LONG', repeat('x', int(contains(body, 'LONG')) * 21000000))")
+    decoded = decode_replies(replies.withColumn("body", lengthened)).select("reply_id", "status")
+    assert dict(decoded.collect()) == dict(enumerate(bodies.values()))
+
+
 def test_batch_codes_are_the_low_digits_of_the_digest(spark):
     digests = [hashlib.sha256(bytes([byte])).hexdigest() for byte in range(200)] + ["0" * 64, "f" * 64]
     expected = ["B-" + "".join(BATCH_ALPHABET[int(d, 16) // 24**place % 24] for place in range(7)) for d in digests]
@@ -82,7 +102,7 @@ def test_derived_names_are_distinct_version_4_uuids(spark):
 
 
 def test_names_from_the_data_cannot_leave_their_folder(spark):
-    plain = ["a.vcf", "Süd 1.json", "..a", "reads/a_1.fastq.gz"]
+    plain = ["a.vcf", "Süd 1.json", "..a", "reads/a_1.fastq.gz", "/".join(["long" * 30] * 3)]
     hostile = ["../a", "/etc/a", "a/../../b", "..", ".", "", "a//b", "a/", "a\\b", "a\0b", "x" * 300]
     names = evaluate(spark, plain + hostile, lambda text: safe_name(text, nested=True))
     assert names[: len(plain)] == plain
