@@ -91,11 +91,6 @@ def strips(seqs: pa.Array) -> Iterator[Strip]:
     return (Strip(texts[start:stop].tolist()) for start, stop in zip(cuts, cuts[1:]))
 
 
-def code_lists(seqs: pa.Array, k: int) -> pa.ListArray:
-    """The canonical codes of each sequence of a batch, by position."""
-    return pa.concat_arrays([strip.lists(strip.codes(k)) for strip in strips(seqs)])
-
-
 def map_strips(seq: Column, compute: Callable[[Strip], pa.Array], result_type: str) -> Column:
     """An Arrow function of a sequence column, given as a function from a strip to a value per sequence."""
 
@@ -116,6 +111,11 @@ def kmer_codes(seq: Column, k: int, canonical: bool = True) -> Column:
     return map_strips(seq, lambda strip: strip.lists(strip.codes(k, canonical)), "array<bigint>")
 
 
+def distinct_kmer_codes(seq: Column, k: int) -> Column:
+    """The canonical code of each different k-mer of a sequence."""
+    return F.array_remove(F.array_distinct(kmer_codes(seq, k)), NO_KMER)
+
+
 def kmer_count(seq: Column, k: int) -> Column:
     """How many k-mers a sequence has."""
     check_k(k)

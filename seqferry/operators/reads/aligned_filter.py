@@ -5,50 +5,32 @@ and its edit distance to the genome there decides whether it does. Since every t
 place, insertions and deletions may add up along a read of any length, and chimeric reads align in part.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.edit_distance import edit_distance
 from seqferry.functions.evaluation import once
-from seqferry.functions.kmers import NO_KMER, Strip, kmer_codes, map_strips
+from seqferry.functions.kmers import NO_KMER, kmer_codes
 from seqferry.functions.sequences import overlapping_pieces, reverse_complement
 from seqferry.operators.reads.genome import Genome
-from seqferry.operators.reads.target_filter import DEFAULT_SETTINGS, MATES, READ_KEY, FilterSettings, decide_pairs
+from seqferry.operators.reads.target_filter import (
+    DEFAULT_SETTINGS,
+    MATES,
+    READ_KEY,
+    FilterSettings,
+    decide_pairs,
+    score_reads,
+)
 from seqferry.session import materialize
 
 TILE_STEP = 25
 TILE_BASES = 2 * TILE_STEP
 MAX_ERROR_RATE = 0.22
-MIN_SEED_BASES = 11
-# A shorter read could align by chance.
-MIN_READ_BASES = 20
-
-
-def seed_length(target: Genome) -> int:
-    """The shortest seed that meets the genome by chance at under one read position in a hundred."""
-    return max(MIN_SEED_BASES, math.ceil(math.log(200 * target.n_bases + 1, 4)))
-
-
-def _seeds(seq: Column, target: Genome, k: int) -> Column:
-    """Codes by position, of seeds only. A run of hits mostly proposes one place, so a few of each run do."""
-    may_have = target.prefilter(k)
-
-    def pick(strip: Strip) -> pa.Array:
-        hits = may_have(strip)
-        inside_run = np.roll(hits, 1) & np.roll(hits, -1)
-        inside_run[::TILE_STEP] = False
-        return strip.lists(np.where(hits & ~inside_run, strip.codes(k, canonical=False), NO_KMER))
-
-    return map_strips(seq, pick, "array<bigint>")
+SEED_BASES = 11
 
 
 def _strands(target: Genome) -> DataFrame:
     """Both strands of the genome in overlapping pieces, padded so that a tile may hang over either end."""
-    seq, padding = F.col("seq"), F.lit("N" * TILE_BASES)
+    seq, padding = F.upper("seq"), F.lit("N" * TILE_BASES)
     strands = target.pieces(TILE_BASES).select("*", F.posexplode(F.array(seq, reverse_complement(seq))))
     return strands.select(
         F.xxhash64("genome_id", "record_no", "start", "pos").alias("strand_id"),
@@ -56,47 +38,63 @@ def _strands(target: Genome) -> DataFrame:
     )
 
 
-def _aligned_tiles(reads: DataFrame, target: Genome, max_error_rate: float) -> DataFrame:
-    k, strands, strand = seed_length(target), materialize(_strands(target)), F.col("strand")
-    places = strands.select("strand_id", F.posexplode(kmer_codes(strand, k, canonical=False)).alias("at", "code"))
+def _seeds(rows: DataFrame, codes: Column, position: str, before: str) -> DataFrame:
+    """A row for each seed among the ``codes``: its ``code``, its ``position`` and the code ``before`` it."""
+    seeds = rows.withColumn("codes", codes).select("*", F.posexplode("codes").alias(position, "code"))
+    return seeds.where(F.col("code") != NO_KMER).withColumn(before, F.get("codes", F.col(position) - 1)).drop("codes")
+
+
+def _tiles(reads: DataFrame) -> DataFrame:
+    """Tiles in upper case, with a dash, which matches nothing, for any other letter than A, C, G and T."""
+    plain = F.upper(F.regexp_replace("seq", "[^ACGTacgt]", "-"))
+    pieces = F.posexplode(overlapping_pieces(plain, TILE_STEP, TILE_BASES))
+    tiles = reads.select(*READ_KEY, pieces.alias("tile_no", "tile"))
+    # A last piece of one step or less lies wholly within the tile before it.
+    return tiles.where((F.col("tile_no") == 0) | (F.length("tile") > TILE_STEP))
+
+
+def _aligned_tiles(reads: DataFrame, target: Genome, max_error_rate: float, k: int) -> DataFrame:
+    strands, strand, tile = materialize(_strands(target)), F.col("strand"), F.col("tile")
+    places = _seeds(strands, kmer_codes(strand, k, canonical=False), "at", "before_there").drop("strand")
     every_window = F.posexplode(overlapping_pieces(strand, 1, TILE_BASES))
     windows = strands.select("strand_id", every_window.alias("place", "there"))
 
-    start = F.col("tile_no") * TILE_STEP
+    # The seeds of one exact match all propose the same place, so only its first does. That leaves a tile a few
+    # proposals per place at most, and none has to be shuffled to be made distinct.
+    opens_match = (F.col("before") == NO_KMER) | ~F.col("before").eqNullSafe(F.col("before_there"))
     proposals = (
-        # Bytes can be cut at any place at once, whereas text is walked from its start.
-        reads.select(*READ_KEY, F.col("seq").cast("binary"))
-        .select("*", F.posexplode(_seeds(F.col("seq"), target, k)).alias("offset", "code"))
-        .where(F.col("code") != NO_KMER)
-        .selectExpr("*", f"explode(array(offset DIV {TILE_STEP} - 1, offset DIV {TILE_STEP})) AS tile_no")
-        .where((start == 0) | (start > 0) & (start + TILE_STEP < F.length("seq")))
-        .withColumn("tile", F.substr("seq", start.cast("int") + 1, F.lit(TILE_BASES)))
-        .join(target.as_join_side(places.where(F.col("code") != NO_KMER)), "code")
-        .select(*READ_KEY, "tile_no", "tile", "strand_id", (F.col("at") - F.col("offset") + start).alias("place"))
-        .distinct()
+        _seeds(_tiles(reads), target.candidates(tile, k, canonical=False), "offset", "before")
+        .join(target.as_join_side(places), "code")
+        .where(opens_match)
+        .select(*READ_KEY, "tile_no", "tile", "strand_id", (F.col("at") - F.col("offset")).alias("place"))
     )
-    length = F.octet_length("tile")
+    length = F.length(tile)
     # The seed matches by construction, so a short tile earns its allowance of edits only beyond the seed.
     allowance = (length - k) * TILE_BASES * max_error_rate / (TILE_BASES - k)
-    edits = once(edit_distance(F.col("tile"), F.left("there", length)))
+    there = F.left("there", length)
+    edits = F.when(tile == there, 0).otherwise(F.levenshtein(tile, there, int(TILE_BASES * max_error_rate)))
     placed = proposals.join(target.as_join_side(windows), ["strand_id", "place"])
-    return placed.withColumn("edits", edits).where(F.col("edits") <= allowance)
+    return placed.withColumn("edits", once(edits)).where(F.col("edits").between(0, allowance))
 
 
 def judge_by_alignment(
     reads: DataFrame,
     target: Genome,
     max_error_rate: float = MAX_ERROR_RATE,
+    seed_bases: int = SEED_BASES,
     settings: FilterSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Per distinct read: its ``aligned`` bases, whether that makes it ``matched``, and whether it is ``kept``.
+    """Per distinct read: its ``aligned`` bases, whether it is ``matched``, and whether it is ``kept``.
+
+    A read matches if the exact filter says so or enough of it aligns, which is never less than one k-mer of that
+    filter, as less could align by chance. Edits are taken off the bases of aligned tiles. Otherwise a tile that is
+    one third host, and spends all its edits there, would be enough to let a chimera leave the lab.
 
-    Edits are taken off the bases of aligned tiles. Otherwise a tile that is one third host, and spends all its
-    edits there, would be enough to let a chimera leave the lab.
+    The default ``seed_bases`` suits a virus; a genome four times as large does as well with one base more.
     """
     reads, tile_no = reads.where(F.col("mate").isin(*MATES)), F.col("tile_no")
     halves = (
-        _aligned_tiles(reads.where(F.length("seq") >= MIN_READ_BASES), target, max_error_rate)
+        _aligned_tiles(reads, target, max_error_rate, seed_bases)
         .select(*READ_KEY, "edits", F.explode(F.array(tile_no, tile_no + 1)).alias("half_no"))
         .groupBy(*READ_KEY, "half_no")
         .agg((TILE_STEP - F.min("edits") / 2).alias("credit"))
@@ -104,11 +102,13 @@ def judge_by_alignment(
     n_bases = F.max("n_bases")
     overhang = F.greatest((F.max("half_no") + 1) * TILE_STEP - n_bases, F.lit(0))
     aligned = F.coalesce(F.sum("credit"), F.lit(0)) - overhang
+    beats_chance = F.col("aligned") >= F.when(F.col("mate") == 0, settings.long_k).otherwise(settings.short_k)
     scored = (
-        reads.select(*READ_KEY, F.length("seq").alias("n_bases"))
+        score_reads(reads, target, settings)
+        .select(*READ_KEY, "n_bases", "matched")
         .unionByName(halves, allowMissingColumns=True)
         .groupBy(*READ_KEY)
-        .agg(n_bases.alias("n_bases"), aligned.cast("int").alias("aligned"))
-        .withColumn("matched", settings.accepts(F.col("aligned"), F.col("n_bases")))
+        .agg(n_bases.alias("n_bases"), aligned.cast("int").alias("aligned"), F.bool_or("matched").alias("exactly"))
+        .withColumn("matched", F.col("exactly") | beats_chance & settings.accepts(F.col("aligned"), F.col("n_bases")))
     )
     return decide_pairs(scored, ["n_bases", "aligned"]).select(*READ_KEY, "n_bases", "aligned", "matched", "kept")

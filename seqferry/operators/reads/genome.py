@@ -56,8 +56,18 @@ class Genome:
         return cls(materialize(read_fasta(spark, location)), **options)
 
     @cached_property
+    def _totals(self) -> tuple[int | None, str | None]:
+        hashes = F.sum(F.xxhash64("bases").cast("decimal(20)")).cast("string")
+        return tuple(self.records.agg(F.sum(F.length("bases")), hashes).first())
+
+    @property
     def n_bases(self) -> int:
-        return self.records.agg(F.sum(F.length("bases"))).first()[0] or 0
+        return self._totals[0] or 0
+
+    @property
+    def digest(self) -> str:
+        """Changes with the bases, so that results of one genome are not taken for those of another."""
+        return f"{self._totals[1]} without {self.without.digest}" if self.without else str(self._totals[1])
 
     @cached_property
     def is_small(self) -> bool:
@@ -107,12 +117,12 @@ class Genome:
         known = self._code_set(k)
         return lambda strip: is_in(strip.codes(k, canonical=False), known.value)
 
-    def candidates(self, seq: Column, k: int) -> Column:
+    def candidates(self, seq: Column, k: int, canonical: bool = True) -> Column:
         """Like ``kmer_codes``, with ``NO_KMER`` for the k-mers that fail the ``prefilter``."""
         may_have = self.prefilter(k)
 
         def sift(strip: Strip) -> pa.Array:
-            return strip.lists(np.where(may_have(strip), strip.codes(k), NO_KMER))
+            return strip.lists(np.where(may_have(strip), strip.codes(k, canonical), NO_KMER))
 
         return map_strips(seq, sift, "array<bigint>")
 

@@ -1,30 +1,22 @@
 """Dropped reads that overlap kept ones: target sequence where the strain differs from the genome.
 
-Reads meet through the words (k-mers) that they share, never in pairs. There is a word per base, and few of
-them link a dropped read to anything. One shuffle finds those few: it deals each library's words out to as many
-shards as its size calls for, packed in lists. The rest is joins on the linking words alone.
+Reads meet through the words (k-mers) that they share, never in pairs. There is a word per base, and few of them
+link a dropped read to anything. One aggregate finds those few; each task folds the copies of a word before the
+shuffle, so even a word that every read has is no burden. The rest is semi-joins on the linking words alone.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.code_sets import build_code_set, is_in, scramble
-from seqferry.functions.kmers import NO_KMER, code_lists
-from seqferry.operators.ordering import with_position_blocks
+from seqferry.functions.kmers import distinct_kmer_codes
 from seqferry.operators.reads.genome import Genome
 from seqferry.operators.reads.target_filter import READ_KEY, judge_reads
-from seqferry.operators.skew import look_up, restrict
-from seqferry.session import materialize, task_count
+from seqferry.operators.skew import restrict
+from seqferry.session import materialize
 
 WORD_BASES = 31
 MIN_SHARED_WORDS = 20
 RESCUE_STEPS = 3
-WORDS_PER_SHARD = 4_000_000
 
 _READ, _WORD = list(READ_KEY), ["library_id", "code"]
 
@@ -39,71 +31,18 @@ def _has_three_letters(code: Column) -> Column:
     return varies(code) & varies(high) & varies(code.bitwiseXOR(high))
 
 
-def _list_owners(reads: pa.RecordBatch) -> np.ndarray:
-    """A number for each dropped read, and one for each run of kept reads, which have no ``read_no`` here."""
-    libraries, dropped = reads["library_id"].to_numpy(), np.asarray(reads["read_no"].is_valid())
-    follows_other = np.append(True, (libraries[1:] != libraries[:-1]) | dropped[:-1])
-    return np.cumsum(dropped | follows_other)
-
-
-def _deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of a batch of reads, in one list per shard and owner."""
-    for reads in batches:
-        lists = code_lists(reads["seq"], WORD_BASES)
-        is_word = lists.values.to_numpy() != NO_KMER
-        codes, rows = lists.values.to_numpy()[is_word], lists.value_parent_indices().to_numpy()[is_word]
-        n_shards = reads["n_shards"].to_numpy()
-        shards = scramble(codes).view(np.int64) % n_shards[rows]
-
-        list_ids = _list_owners(reads)[rows] * n_shards.max() + shards
-        order = np.argsort(list_ids, kind="stable")
-        starts = np.flatnonzero(np.diff(list_ids[order], prepend=-1))
-        words = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), codes[order])
-        owners = reads.select(_READ).take(rows[order[starts]])
-        yield pa.record_batch([*owners.columns, shards[order[starts]], words], [*_READ, "shard", "words"])
-
-
-def _find_links(shard: pa.Table) -> pa.Table:
-    """Per dropped read, its distinct words that a kept read has too, and those that only recur in dropped ones."""
-    dropped = shard.filter(shard["read_no"].is_valid())
-    codes = pc.list_flatten(dropped["words"]).to_numpy()
-    kept_codes = pc.list_flatten(shard["words"].filter(shard["read_no"].is_null())).to_numpy()
-    ascending = np.sort(codes)
-    repeated_codes = ascending[1:][np.diff(ascending) == 0]
-
-    in_kept = is_in(codes, build_code_set(kept_codes))
-    links = in_kept | is_in(codes, build_code_set(repeated_codes))
-    reads = dropped.select(_READ).take(pc.list_parent_indices(dropped["words"]).to_numpy()[links])
-    words = pa.table([*reads.columns, in_kept[links], codes[links]], [*_READ, "in_kept", "words"])
-    lists = words.group_by([*_READ, "in_kept"], use_threads=False).aggregate([("words", "distinct")])
-    return lists.rename_columns(words.column_names)
-
-
-def _links(reads: DataFrame, target: Genome) -> DataFrame:
-    tasks, read_columns = task_count(reads.sparkSession), "library_id bigint, mate int, read_no bigint"
-    n_shards = F.floor(F.sum(F.octet_length("seq")) / WORDS_PER_SHARD) + 1
-    sizes = reads.groupBy("library_id").agg(n_shards.alias("n_shards"))
-    judged = look_up(judge_reads(reads, target, carry=["seq"]), sizes, "library_id", "inner")
-    return (
-        with_position_blocks(judged, "read_no")
-        .withColumns({name: F.when(~F.col("kept"), F.col(name)) for name in ("mate", "read_no")})
-        .select(*_READ, "block", "n_shards", "seq")
-        .repartition(tasks, "library_id", "block")
-        .sortWithinPartitions(*_READ)
-        .mapInArrow(_deal_out, f"{read_columns}, shard bigint, words array<bigint>")
-        .repartition(tasks, "library_id", "shard")
-        .groupBy("library_id", "shard")
-        .applyInArrow(_find_links, f"{read_columns}, in_kept boolean, words array<bigint>")
-    )
-
-
-def _words(links: DataFrame) -> DataFrame:
-    return links.select(*_READ, F.explode("words").alias("code"))
-
-
-def _telling_words(links: DataFrame, host: Genome) -> DataFrame:
-    """The words that count as evidence of an overlap: neither simple repeats nor the host's."""
-    return _words(links).where(_has_three_letters(F.col("code"))).join(host.codes(WORD_BASES), "code", "left_anti")
+def _words(reads: DataFrame) -> DataFrame:
+    """The distinct words of each read, less simple repeats, which are no evidence of an overlap."""
+    words = reads.select(*_READ, "kept", F.explode(distinct_kmer_codes(F.col("seq"), WORD_BASES)).alias("code"))
+    return words.where(_has_three_letters(F.col("code")))
+
+
+def linking_words(judged: DataFrame, host: Genome) -> DataFrame:
+    """The words that the host lacks and a dropped read shares with another read, and whether they are ``in_kept``."""
+    in_kept, n_dropped = F.bool_or("kept").alias("in_kept"), F.count_if(~F.col("kept")).alias("n_dropped")
+    tallies = _words(judged).groupBy(*_WORD).agg(in_kept, n_dropped)
+    shared = tallies.where("n_dropped > 1 OR n_dropped = 1 AND in_kept").drop("n_dropped")
+    return shared.join(host.codes(WORD_BASES), "code", "left_anti")
 
 
 def _qualifying(shared_words: DataFrame, step: int) -> DataFrame:
@@ -117,11 +56,14 @@ def rescue_reads(reads: DataFrame, target: Genome, host: Genome, steps: int = RE
     A dropped read joins in the first step (``round_no``) in which it shares enough distinct words
     (``n_shared``) with the reads gathered so far.
     """
-    links = materialize(_links(reads, target))
-    with_kept, among_dropped = materialize(_telling_words(links.where("in_kept"), host)), links.where("NOT in_kept")
+    judged = materialize(judge_reads(reads, target, carry=["seq"]).select(*_READ, "kept", "seq"))
+    linking = materialize(linking_words(judged, host))
+    links = materialize(restrict(_words(judged.where("NOT kept")), linking.select(*_WORD)))
+    with_kept = materialize(restrict(links, linking.where("in_kept").select(*_WORD)))
+    among_dropped = materialize(restrict(links, linking.where("NOT in_kept").select(*_WORD)))
     rescued = materialize(_qualifying(with_kept, 1))
     for step in range(2, steps + 1):
-        gained = _telling_words(restrict(among_dropped, rescued.select(*_READ)), host).select(*_WORD).distinct()
-        found = _qualifying(with_kept.unionByName(restrict(_words(among_dropped), materialize(gained))), step)
+        gained = restrict(among_dropped, rescued.select(*_READ)).select(*_WORD).distinct()
+        found = _qualifying(with_kept.unionByName(restrict(among_dropped, materialize(gained))), step)
         rescued = materialize(rescued.unionByName(found.join(rescued, _READ, "left_anti")))
     return rescued

@@ -1,70 +1,27 @@
 """Summaries of k-mers that would be too costly to count in full.
 
-There are about as many k-mers as bases, so they never become rows: tasks summarise them batch by batch, and
-only the summaries are shuffled and merged.
+There are about as many k-mers as bases, so they are never shuffled. Tasks sum them up or sift them, and only
+sketches and candidates move on.
 """
 
-from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import batched, groupby
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.code_sets import build_code_set, is_in, scramble
-from seqferry.functions.kmers import NO_KMER, code_lists, kmer_count, kmer_text, strips
+from seqferry.functions.kmers import NO_KMER, distinct_kmer_codes, kmer_codes, kmer_count, kmer_text
 from seqferry.operators.reads.target_filter import READ_KEY
+from seqferry.operators.skew import restrict
 from seqferry.session import materialize
 
 SKETCH_K = 21
-# A HyperLogLog sketch of this many one-byte registers has a standard error of 1.15%.
-REGISTERS = 1 << 13
-
-
-def _sketch_reads(reads: pa.RecordBatch, k: int) -> np.ndarray:
-    registers = np.zeros(REGISTERS, np.uint8)
-    for strip in strips(reads["seq"]):
-        codes = strip.codes(k)
-        hashes = scramble(codes[codes != NO_KMER])
-        rest = hashes // REGISTERS
-        np.maximum.at(registers, (hashes & REGISTERS - 1).view(np.int64), np.bitwise_count(rest ^ rest - 1))
-    return registers
-
-
-def _registers(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, REGISTERS)
-
-
-def _sketch_libraries(rows: DataFrame, sketch: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """One ``sketch`` per library and partition, streamed together from those of its runs of rows."""
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            found = np.unique(batch["library_id"].to_numpy(), return_index=True, return_counts=True)
-            yield from ((library, sketch(batch.slice(start, size))) for library, start, size in zip(*found))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = (
-            {"library_id": library, "sketch": reduce(np.maximum, (part for _, part in parts)).tobytes()}
-            for library, parts in groupby(runs(batches), lambda run: run[0])
-        )
-        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(merged, 256))
-
-    return rows.sortWithinPartitions("library_id").mapInArrow(merge, "library_id bigint, sketch binary")
-
-
-def _estimate(sketch: Column) -> Column:
-    """The improved estimator of Ertl (2017), which is unbiased from the smallest counts to the largest."""
-
-    def estimate(sketches: pa.Array) -> pa.Array:
-        shares = np.array([np.bincount(row, minlength=65) for row in _registers(sketches)]) / REGISTERS
-        empty, doublings = shares[:, 0], 2.0 ** np.arange(1, 32)
-        weight = empty + empty[:, None] ** doublings @ doublings / 2 + shares[:, 1:] @ 0.5 ** np.arange(1, 65)
-        return pa.array(np.rint(REGISTERS / (2 * np.log(2) * weight)).astype(np.int64))
-
-    return F.arrow_udf(estimate, "bigint")(sketch)
+# A HyperLogLog sketch of two to this power registers has a standard error of 1.15%.
+REGISTER_BITS = 13
+# A task looks at enough reads for a frequent k-mer to be in this many. With fewer, chance would make most seem so.
+MIN_TASK_SUPPORT = 10
 
 
 def library_complexity(reads: DataFrame, k: int = SKETCH_K) -> DataFrame:
@@ -74,40 +31,42 @@ def library_complexity(reads: DataFrame, k: int = SKETCH_K) -> DataFrame:
     """
     per_read = reads.select(*READ_KEY, kmer_count(F.col("seq"), k).alias("n")).distinct()
     totals = per_read.groupBy("library_id").agg(F.sum("n").alias("n_kmers"))
-    parts = _sketch_libraries(reads.select("library_id", "seq"), lambda run: _sketch_reads(run, k))
-    sketches = _sketch_libraries(parts.repartition("library_id"), lambda run: _registers(run["sketch"]).max(axis=0))
-    estimates = sketches.select("library_id", _estimate(F.col("sketch")).alias("estimate"))
+    codes = reads.select("library_id", F.explode(kmer_codes(F.col("seq"), k)).alias("code"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("code", REGISTER_BITS))
+    estimates = codes.where(F.col("code") != NO_KMER).groupBy("library_id").agg(estimate.alias("estimate"))
     distinct = F.least("estimate", "n_kmers").alias("distinct_kmers")
-    return totals.join(estimates, "library_id").select("library_id", "n_kmers", distinct)
-
-
-def _reads_per_kmer(seqs: pa.Array, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """The k-mers that occur more than ``floor`` times in the sequences, and how many sequences have each."""
-    codes = code_lists(seqs, k)
-    values, occurrences = np.unique(codes.values.to_numpy(), return_counts=True)
-    common = build_code_set(values[(occurrences > floor) & (values != NO_KMER)])
-    places = pa.table({"code": codes.values, "read": codes.value_parent_indices()})
-    places = places.filter(is_in(codes.values.to_numpy(), common))
-    counts = places.group_by("code", use_threads=False).aggregate([("read", "count_distinct")])
-    return counts["code"].to_numpy(), counts["read_count_distinct"].to_numpy()
+    return totals.join(estimates, "library_id", "left").select("library_id", "n_kmers", distinct)
 
 
-def frequent_kmers(reads: DataFrame, min_share: float = 0.01, error: float = 0.001, k: int = SKETCH_K) -> DataFrame:
-    """Every canonical k-mer that at least ``min_share`` of the reads contain, with ``n_reads``.
+def candidate_kmers(per_read: DataFrame, min_share: float) -> DataFrame:
+    """From each partition, every ``code`` that ``min_share`` of its reads have among their ``codes``, and few others.
 
-    Each batch of reads passes on only the k-mers in more than ``error`` of its own reads, so the countless
-    rare ones are never shuffled. Counts are thus at most ``error`` of all reads too low and never too high,
-    and nothing below ``min_share - error`` is reported.
+    By lossy counting: all counts drop by one for every ``1 / min_share`` reads, and what reaches zero is forgotten.
     """
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts, n_reads, n_taken_off = np.empty(0, np.int64), np.empty(0, np.int64), 0, 0
         for batch in batches:
-            codes, counts = _reads_per_kmer(batch["seq"], k, error * len(batch))
-            # The row of NO_KMER carries the number of reads.
-            yield pa.record_batch({"code": np.append(codes, NO_KMER), "n": np.append(counts, len(batch))})
-
-    partial = reads.select("seq").mapInArrow(count_batches, "code bigint, n bigint")
-    counts = materialize(partial.groupBy("code").agg(F.sum("n").alias("n_reads")))
-    total = counts.where(F.col("code") == NO_KMER).select("n_reads").scalar()
-    frequent = counts.where((F.col("code") != NO_KMER) & (F.col("n_reads") >= total * (min_share - error)))
+            codes, merged = np.unique(np.append(known, batch["codes"].flatten()), return_counts=True)
+            merged[np.searchsorted(codes, known)] += counts - 1
+            n_reads += len(batch)
+            due = max(math.ceil(round(min_share * n_reads, 6)) - 1 - n_taken_off, 0)
+            known, counts, n_taken_off = codes[merged > due], merged[merged > due] - due, n_taken_off + due
+        yield pa.record_batch({"code": known})
+
+    return per_read.mapInArrow(sift, "code bigint")
+
+
+def frequent_kmers(reads: DataFrame, min_share: float = 0.01, k: int = SKETCH_K) -> DataFrame:
+    """Exactly the canonical k-mers that at least ``min_share`` of the reads contain, with their true ``n_reads``.
+
+    What is that frequent in all reads is so in some partition of them. One pass finds these candidates, and a
+    second counts nothing else.
+    """
+    seqs = materialize(reads.select("seq"))
+    support = round(seqs.count() * min_share, 6)
+    per_read = seqs.select(distinct_kmer_codes(F.col("seq"), k).alias("codes"))
+    candidates = candidate_kmers(per_read.coalesce(max(1, int(support / MIN_TASK_SUPPORT))), min_share)
+    found = restrict(per_read.select(F.explode("codes").alias("code")), materialize(candidates.distinct()))
+    frequent = found.groupBy("code").agg(F.count("*").alias("n_reads")).where(F.col("n_reads") >= support)
     return frequent.select(kmer_text(F.col("code"), k).alias("kmer"), "n_reads")

@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqferry.operators.models import read_origins
+from seqferry.operators.reads import sketches
 from seqferry.operators.reads.aligned_filter import judge_by_alignment
+from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.rescue import linking_words, rescue_reads
 from seqferry.operators.reads.similarity import similar_libraries
 from seqferry.operators.reads.sketches import library_complexity
 from seqferry.operators.reads.target_filter import judge_reads
 from seqferry.plans import reads, submissions
+from seqferry.sources.tables import read_table
 from tests.builders import HOST, TARGET, bases, genome, other_strand, table, unpaired_reads, with_errors
-from tests.checks import bag, by_definition, kmers
+from tests.checks import bag, by_definition, final_plan, kmers
 
 
 @pytest.fixture(scope="module")
@@ -52,13 +56,36 @@ def test_complexity_of_empty_tiny_and_scattered_libraries(spark):
     assert found[3] == [1_000_000, pytest.approx(500_000, rel=0.04)]
 
 
-def test_frequent_kmers_keep_their_error_bound(spark, medium, judged):
+def test_frequent_kmers_are_counted_exactly_whatever_the_batch_size(spark, settings, medium, judged):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     dropped = [read["seq"] for read in judged if not read["kept"]]
     exact = Counter(kmer for seq in dropped for kmer in set(kmers(seq, 21).values()))
     found = dict(reads.frequent_dropped_kmers(spark, medium).collect())
-    assert found and {kmer for kmer, count in exact.items() if count >= 0.01 * len(dropped)} <= found.keys()
-    for kmer, count in found.items():
-        assert 0.009 * len(dropped) <= count <= exact[kmer] <= count + 0.001 * len(dropped)
+    assert found and found == {kmer: count for kmer, count in exact.items() if 100 * count >= len(dropped)}
+
+
+def test_long_reads_leave_few_candidates_for_frequent_kmers(spark, monkeypatch):
+    adapter, n_candidates = bases(30, "adapter"), []
+    seqs = [bases(2000, no) + "N" + adapter * (no % 100 == 0) for no in range(800)]
+
+    def counting(*arguments, find=sketches.candidate_kmers):
+        n_candidates.append(find(*arguments).count())
+        return find(*arguments)
+
+    monkeypatch.setattr(sketches, "candidate_kmers", counting)
+    found = dict(sketches.frequent_kmers(unpaired_reads(spark, seqs)).collect())
+    assert found == dict.fromkeys(kmers(adapter, 21).values(), 8)
+    assert n_candidates == [10]
+
+
+def test_half_the_reads_being_one_repeat_adds_no_linking_word(spark):
+    unknown = bases(300, "divergent")
+    seqs = [TARGET[:100] + unknown[:100], unknown[40:200], unknown[150:], *["G" * 150] * 500]
+    frame = unpaired_reads(spark, seqs + [bases(150, no) for no in range(500)])
+    target, host = genome(spark, TARGET), genome(spark, HOST)
+    linking = linking_words(judge_reads(frame, target, carry=["seq"]), host)
+    assert "partial_" in final_plan(linking) and "InArrow" not in final_plan(linking) and linking.count() == 50
+    assert bag(rescue_reads(frame, target, host)) == bag([(1, 0, 1, 1, 30), (1, 0, 2, 2, 20)])
 
 
 def test_length_quantiles_are_within_half_a_point(spark, medium, judged):
@@ -108,18 +135,32 @@ def test_alignment_keeps_noisier_reads_than_exact_matching_and_no_host_read(spar
     assert len(aligned) >= 194 and len(exact) < 150
 
 
+def test_the_aligned_filter_keeps_all_that_the_exact_one_does_however_it_is_run(spark, settings, data_dir):
+    verdicts = reads.target_filter_aligned(spark, data_dir).collect()
+    exact = [read for read in by_definition(data_dir, "judged_reads") if read["kept"] and not read["from_bam"]]
+    kept = {row[:3] for row in verdicts if row.kept}
+    assert {(read["library_id"], read["mate"], read["read_no"]) for read in exact} <= kept
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "61"})
+    unknown_bases = table(spark, "genomes", [(99, "target", "", ">n\n" + "N" * 99_999)])
+    padded = read_table(spark, data_dir, "genomes").union(unknown_bases)
+    reordered = read_table(spark, data_dir, "fastq_reads").repartition(5).sortWithinPartitions(F.xxhash64("seq"))
+    assert bag(judge_by_alignment(reordered, Genome.of_kind(padded, "target", broadcast_limit=0))) == bag(verdicts)
+
+
 def test_alignment_counts_the_bases_that_belong_to_the_target(spark):
     seqs = {
         (0, 1): TARGET[:137].lower(),
         (0, 2): other_strand(TARGET[-26:]),
         (0, 3): TARGET[100:200] + TARGET[230:330],
         (0, 4): HOST[:300] + TARGET[500:600] + HOST[300:600],
+        (0, 5): TARGET[700:719],
         (1, 1): HOST[:100],
         (2, 1): TARGET[900:1000],
     }
     frame = table(spark, "fastq_reads", [(1, *key, "r", seq, None) for key, seq in seqs.items()] * 2)
     found = {(row.mate, row.read_no): row for row in judge_by_alignment(frame, genome(spark, TARGET)).collect()}
-    assert [found[key].aligned for key in seqs] == [137, 26, 200, 100, 0, 100]
+    assert [found[key].aligned for key in seqs] == [137, 26, 200, 100, 19, 0, 100]
     assert found[1, 1].kept and not found[1, 1].matched
 
 

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seqferry.functions.code_sets import build_code_set, is_in
-from seqferry.functions.edit_distance import edit_distance
 from seqferry.functions.kmers import NO_KMER, kmer_codes, strips
 from seqferry.jobs.ingest import index_genomes
 from seqferry.operators.reads import sieve
@@ -61,13 +60,6 @@ def test_kmers_longer_than_a_code_are_refused():
         kmer_codes(None, 32)
 
 
-def test_edit_distances_agree_with_sparks_own(spark):
-    pairs = [(HOST[n : n + n % 65], with_errors(HOST[n : n + 99], n % 7 / 10, n)[: n % 65]) for n in range(500)]
-    frame = spark.createDataFrame(pairs, "ours string, theirs string")
-    found = frame.select(edit_distance(F.lower("ours"), F.col("theirs")), F.levenshtein("ours", "theirs")).collect()
-    assert all(fast == plain for fast, plain in found)
-
-
 def mixed_reads() -> list[str]:
     noisy = [with_errors(HOST[at : at + 300], 0.06, at) for at in range(0, 39_000, 600)]
     across_pieces = [HOST[32_768 - 40 + shift : 32_768 - 9 + shift] for shift in range(50)]
