@@ -6,122 +6,179 @@ overwritten or removed, so a stop in mid-write leaves the table as it was.
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seqferry.session import qualified
+from seqferry.session import qualified, task_count
 from seqferry.storage import Folder
 
-# A keyed table is written out in full after this many sets of changes, which keeps reading it cheap.
+# A bucket is written out in full once it lies in this many versions, which keeps reading it cheap.
 COMPACT_AFTER = 32
 DELETED = "_deleted"
 
 _MARKER = "_committed"
 _VERSION = "_version"
+_BUCKET = "_bucket"
 
 
-def _matching(rows: DataFrame, only: DataFrame) -> DataFrame:
-    """Ids and hours rise over time, so the range of the first column lets Parquet skip most older files."""
-    name = only.columns[0]
-    span = only.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    low, high = (F.lit(end).cast(only.schema[name].dataType) for end in span)
-    return rows.where(F.col(name).between(low, high)).join(only, only.columns, "left_semi").select(*rows.columns)
+def _bucket_of(layout: dict) -> Column:
+    return F.pmod(F.xxhash64(*layout["bucket_by"]), F.lit(layout["n_buckets"])) if layout["bucket_by"] else F.lit(0)
 
 
 class StoredTable:
     """A table in a folder, with one writer at a time.
 
-    Given a ``key`` it takes upserts, and the latest row of each key counts. Readers need not know the key.
+    Given a ``key`` it takes upserts, and the latest row of each key counts. Given columns to ``bucket_by``, which
+    must not change for a key, lookups and compaction touch only the buckets concerned. The first write fixes this
+    layout, with as many buckets as the cluster runs tasks unless told otherwise; readers need not know it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        n_buckets: int | None = None,
+    ):
         self.spark, self.key = spark, list(key)
         self.uri = qualified(spark, location)
         self._folder = Folder(self.uri)
-        self._committed: set[str] = set()
+        self._markers: dict[str, dict] = {}
+        n_buckets = (n_buckets or task_count(spark)) if bucket_by else 1
+        self._first_layout = {"key": self.key, "bucket_by": list(bucket_by), "n_buckets": n_buckets}
 
     def exists(self) -> bool:
-        return bool(self._live())
+        return any(map(self._marker, self._versions()))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._commit(rows, "full")
+        return self._commit(rows, "full", range(self._layout()["n_buckets"]))
 
     def append(self, rows: DataFrame, load: int | str) -> None:
         """Add the rows of a load, unless that load was added before."""
         label = f"load-{load}"
-        if not any(name.partition("-")[2] == label for name in self._live()):
+        if not any(name.partition("-")[2] == label and self._marker(name) for name in self._versions()):
+            self._compact()
             self._commit(rows, label)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store one new row per key, and return these as stored. A true ``DELETED`` column removes a key."""
-        if len(self._live()) >= COMPACT_AFTER:
-            self.replace(self.read())
+        self._compact()
         return self._commit(rows, "changes")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those that equal one of its rows in all its columns."""
-        live = self._live()
-        if not live:
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.uri}")
-        rows, key = self._scan(live), self._marker(live[-1])["key"]
-        if only is not None:
-            rows = _matching(rows, only)
+        layout = self._layout()
+        buckets = range(layout["n_buckets"])
+        if only is None:
+            return self._current(buckets)
+
+        schema, first = StructType.fromJson(layout["schema"]), only.columns[0]
+        only = only.to(StructType([schema[name] for name in only.columns]).toNullable())
+        figures = [F.min(first).cast("string"), F.max(first).cast("string")]
+        if set(layout["bucket_by"]) <= set(only.columns):
+            figures.append(F.collect_set(_bucket_of(layout)))
+        low, high, *touched = only.agg(*figures).first()
+        # Ids and hours rise over time, so within a bucket their range lets Parquet skip most older files.
+        in_range = F.col(first).between(*(F.lit(end).cast(schema[first].dataType) for end in (low, high)))
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return rows.where(in_range).join(only, only.columns, "left_semi").select(*rows.columns)
+
+        return self._current(touched[0] if touched else buckets, matching)
+
+    def superseded(self) -> list[str]:
+        """Subfolders that no longer count, for a retention policy to dispose of."""
+        live = self._live()
+        return [f"{self.uri}/{name}" for name in self._versions() if live and name < max(live) and name not in live]
+
+    def _listing(self, path: str, pattern: str) -> list[str]:
+        entries = self._folder.filesystem.get_file_info(FileSelector(self._folder.root + path, allow_not_found=True))
+        return [entry.base_name for entry in entries if re.match(pattern, entry.base_name)]
+
+    def _versions(self) -> list[str]:
+        """Committed or not, the newest first."""
+        return sorted(self._listing("", r"\d{8}-"), reverse=True)
+
+    def _marker(self, name: str) -> dict | None:
+        if name not in self._markers and self._folder.holds(f"{name}/{_MARKER}"):
+            self._markers[name] = json.loads(self._folder.read(f"{name}/{_MARKER}"))
+        return self._markers.get(name)
+
+    def _layout(self) -> dict:
+        return next(filter(None, map(self._marker, self._versions())), self._first_layout)
+
+    def _live(self) -> dict[str, dict[int, str]]:
+        """The versions that still count, each with the folders of its buckets that no later one has replaced."""
+        live, open_buckets = {}, set(range(self._layout()["n_buckets"]))
+        for name in self._versions():
+            if open_buckets and (marker := self._marker(name)):
+                folders = {bucket: folder for bucket, folder in marker["folders"] if bucket in open_buckets}
+                if folders or not live or open_buckets.intersection(marker["replaces"]):
+                    live[name] = folders
+                open_buckets.difference_update(marker["replaces"])
+        return live
+
+    def _folders(self) -> dict[int, list[str]]:
+        by_bucket = defaultdict(list)
+        for folders in self._live().values():
+            for bucket, folder in folders.items():
+                by_bucket[bucket].append(folder)
+        return by_bucket
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._layout()["schema"])
+        return self.spark.read.schema(schema).parquet(*(f"{self.uri}/{folder}" for folder in folders))
+
+    def _current(self, buckets: Sequence[int], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        folders, key = self._folders(), self._layout()["key"]
+        rows = self._scan(chain.from_iterable(folders[bucket] for bucket in buckets))
+        rows = narrow(rows) if narrow else rows
         if not key:
             return rows
-        if len(live) > 1:
+        if any(len(folders[bucket]) > 1 for bucket in buckets):
             latest = F.max_by(F.struct(*rows.columns), _VERSION)
             rows = rows.groupBy(*key).agg(latest.alias("row")).select("row.*")
         return rows.where(~F.col(DELETED)).drop(_VERSION, DELETED)
 
-    def superseded(self) -> list[str]:
-        """Subfolders that no longer count, for a retention policy to dispose of."""
-        live = self._live()
-        return [f"{self.uri}/{name}" for name in self._versions() if live and name < live[-1] and name not in live]
+    def _compact(self) -> None:
+        if crowded := [bucket for bucket, folders in self._folders().items() if len(folders) >= COMPACT_AFTER]:
+            self._commit(self._current(crowded), "merged", crowded)
 
-    def _versions(self) -> list[str]:
-        entries = self._folder.filesystem.get_file_info(FileSelector(self._folder.root, allow_not_found=True))
-        return sorted(entry.base_name for entry in entries if re.match(r"\d{8}-", entry.base_name))
-
-    def _live(self) -> list[str]:
-        """The last full version and the committed ones after it."""
-        live = []
-        for name in reversed(self._versions()):
-            if name in self._committed or self._folder.holds(f"{name}/{_MARKER}"):
-                self._committed.add(name)
-                live.append(name)
-                if name.partition("-")[2] == "full":
-                    break
-        return live[::-1]
-
-    def _marker(self, name: str) -> dict:
-        return json.loads(self._folder.read(f"{name}/{_MARKER}"))
-
-    def _scan(self, names: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._marker(names[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.uri}/{name}" for name in names))
-
-    def _commit(self, rows: DataFrame, label: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, label: str, replaces: Iterable[int] = ()) -> DataFrame:
         number = 1 + max((int(name.partition("-")[0]) for name in self._versions()), default=0)
-        name = f"{number:08d}-{label}"
-        if self.key:
+        name, layout = f"{number:08d}-{label}", self._layout()
+        if layout["key"]:
             deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
             rows = rows.withColumns({DELETED: deleted, _VERSION: F.lit(number)})
-        rows.write.parquet(f"{self.uri}/{name}")
+        if layout["bucket_by"]:
+            bucketed = rows.withColumn(_BUCKET, _bucket_of(layout)).hint("rebalance", _BUCKET)
+            bucketed.write.partitionBy(_BUCKET).parquet(f"{self.uri}/{name}")
+            folders = [(int(part.partition("=")[2]), f"{name}/{part}") for part in self._listing(f"/{name}", _BUCKET)]
+        else:
+            rows.write.parquet(f"{self.uri}/{name}")
+            folders = [(0, name)]
+        facts = {"schema": rows.schema.jsonValue(), "folders": folders, "replaces": list(replaces)}
         with self._folder.create(f"{name}/{_MARKER}") as marker:
-            marker.write(json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}).encode())
-        return self._scan([name]).drop(_VERSION, DELETED)
+            marker.write(json.dumps(layout | facts).encode())
+        return self._scan(folder for _, folder in folders).drop(_VERSION, DELETED)
 
 
 class SummaryTable:
     """A stored summary of facts that arrive in loads, in any order and any number of times.
 
-    The facts are kept by ``fact_key`` next to the summary, and a load has ``summarise`` redo just the groups
-    (``key``) that it touches. Merging a load again, as after a stop between the two writes, changes nothing.
+    The facts are kept by ``fact_key`` next to the summary, both in buckets by group (``key``), and a load has
+    ``summarise`` redo just the groups that it touches. Merging a load again, as after a stop between the two
+    writes, changes nothing.
     """
 
     def __init__(
@@ -132,8 +189,8 @@ class SummaryTable:
         fact_key: Sequence[str],
         summarise: Callable[[DataFrame], DataFrame],
     ):
-        self.facts = StoredTable(spark, f"{location}/facts", fact_key)
-        self.summary = StoredTable(spark, f"{location}/table", key)
+        self.facts = StoredTable(spark, f"{location}/facts", fact_key, bucket_by=key)
+        self.summary = StoredTable(spark, f"{location}/table", key, bucket_by=key)
         self.summarise = summarise
 
     def upsert(self, facts: DataFrame) -> None:

@@ -11,6 +11,7 @@ SCHEMAS = {
     "fastq_reads": "library_id bigint, mate int, read_no bigint, read_name string, seq string, qual string",
     "bam_records": """library_id bigint, record_no bigint, qname string, flag int, ref_name string,
         ref_pos int, mapq int, seq string, qual string""",
+    "bam_files": "upload_id bigint, path string, instrument_platform string, modified_at timestamp_ntz, content binary",
     "submit_calls": """call_id bigint, upload_id bigint, called_at timestamp_ntz, kind string,
         sample_guid string, mate int, round_no int, http_status int, body string""",
     "status_replies": """reply_id bigint, sample_guid string, polled_at timestamp_ntz,
@@ -25,6 +26,8 @@ SCHEMAS = {
         subdivisions array<struct<code: string, name: string>>""",
     "organisations": "org_id bigint, org_name string, tags_file string",
 }
+# By default a stream passes over files that are a week older than the newest one seen, as in a moved-in backlog.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,8 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """A table as a stream of the Parquet files that it has or gains."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of the Parquet files that it has or gains, however old they are."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     # Spelt as a glob, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.operators.reads.genome import Genome
-from seqferry.operators.reads.target_filter import READ_KEY, judge_reads
+from seqferry.operators.reads.target_filter import LIBRARY, READ_KEY, judge_reads
 from seqferry.session import materialize
-from seqferry.sinks.tables import StoredTable
+from seqferry.sinks.tables import DELETED, StoredTable
 from seqferry.streaming.runner import LiveTable
 
 _READ, _PAIR = list(READ_KEY), ["library_id", "read_no"]
@@ -17,23 +17,28 @@ def live_kept_reads(reads: DataFrame, target: Genome, output: str) -> LiveTable:
 
     Mates may arrive any time apart, but Spark's state store would have to hold every read for that. Here a
     pair that arrives together leaves no state at all. Only a read that comes alone and does not match is set
-    aside, in the table ``waiting``; it may be a host read, so that table must not leave the lab.
+    aside, in the table ``waiting``, until its mate matches; it may be a host read, so that table must not leave the
+    lab. Both tables are in buckets by library, and a micro-batch looks only into those of its own libraries.
     """
-    spark = reads.sparkSession
-    kept, waiting = StoredTable(spark, f"{output}/kept"), StoredTable(spark, f"{output}/waiting")
+    kept = StoredTable(reads.sparkSession, f"{output}/kept", bucket_by=LIBRARY)
+    waiting = StoredTable(reads.sparkSession, f"{output}/waiting", _READ, bucket_by=LIBRARY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = materialize(judge_reads(batch, target, carry=["seq", "qual"]).where("kept OR is_lone"))
         columns = [*_READ, "n_bases", "covered", (~F.col("matched")).alias("by_mate"), "seq", "qual"]
-        deliver, set_aside = judged.where("kept").select(*columns), judged.where("NOT kept").select(*columns)
-        if kept.exists():
+        deliver, lone = judged.where("kept").select(*columns), judged.where("NOT kept").select(*columns)
+        set_aside = lone.withColumn(DELETED, F.lit(False))
+        if waiting.exists():
+            released = waiting.read(only=judged.where("kept AND paired").select(*_PAIR))
+            deliver = deliver.unionByName(released.join(deliver, _READ, "left_anti"))
             delivered = materialize(kept.read(only=judged.select(*_PAIR)).select(*_READ))
             matched_pairs = delivered.where("mate > 0").select(*_PAIR)
-            released = waiting.read(only=judged.where("kept AND is_lone").select(*_PAIR)).dropDuplicates(_READ)
-            deliver = deliver.unionByName(released).unionByName(set_aside.join(matched_pairs, _PAIR, "left_semi"))
+            deliver = deliver.unionByName(lone.join(matched_pairs, _PAIR, "left_semi"))
             deliver = deliver.join(delivered, _READ, "left_anti")
-            set_aside = set_aside.join(matched_pairs, _PAIR, "left_anti")
-        waiting.append(set_aside, batch_id)
+            retired = released.select(*_READ, F.lit(True).alias(DELETED))
+            set_aside = set_aside.join(matched_pairs, _PAIR, "left_anti").unionByName(retired, allowMissingColumns=True)
+        # A read leaves ``waiting`` only after it has been delivered.
         kept.append(deliver, batch_id)
+        waiting.upsert(set_aside)
 
     return LiveTable(reads, kept, output, handle)

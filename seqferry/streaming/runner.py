@@ -13,6 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seqferry.sinks.tables import StoredTable, SummaryTable
 
+# Every key is kept for good, so state belongs on disk and not on the heap. A session's own choice stands.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -28,6 +36,9 @@ class LiveTable:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or go on from the checkpoint. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        settings = self.stream.sparkSession.conf
+        for name, value in STATE_SETTINGS.items():
+            settings.set(name, settings.get(name, value))
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.output}/checkpoint")
         writer = writer.foreachBatch(self.handle or self._upsert)
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -1,6 +1,8 @@
 """Streams and stored tables end up the same however their input is ordered, split, repeated and interrupted."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from seqferry.plans import streams
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources.tables import SCHEMAS, earlier_and_later, read_table
 from seqferry.sources.uploads import Uploads
+from tests import builders
 from tests.checks import assert_as_defined
 
 STREAMED = {
@@ -42,7 +45,10 @@ def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(spark, data_dir
     def arrive(half: int) -> None:
         for table in STREAMED[name]:
             (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
-            pq.write_table(shuffled_halves(data_dir, table)[half], tmp_path / f"{table}.parquet/{half}.parquet")
+            file = tmp_path / f"{table}.parquet/{half}.parquet"
+            pq.write_table(shuffled_halves(data_dir, table)[half], file)
+            # The second half is a backlog from a year before.
+            os.utime(file, (0, time.time() - half * 365 * 86_400))
 
     def catch_up():
         return getattr(streams, name)(spark, str(tmp_path), str(tmp_path / "out"))
@@ -58,6 +64,22 @@ def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(spark, data_dir
         patch.setattr(StoredTable, "_commit", commit_and_stop)
         catch_up()
     assert_as_defined(catch_up(), data_dir, name)
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+
+
+def test_a_read_stops_waiting_once_its_mate_has_matched(spark, data_dir, tmp_path):
+    (tmp_path / "genomes.parquet").symlink_to(Path(data_dir, "genomes.parquet"))
+
+    def arrive(*reads) -> tuple:
+        rows = [(1, mate, read_no, "r", seq, None) for mate, read_no, seq in reads]
+        builders.table(spark, "fastq_reads", rows).write.parquet(str(tmp_path / "fastq_reads.parquet"), mode="append")
+        kept = streams.stream_decontaminate(spark, str(tmp_path), str(tmp_path / "out"))
+        waiting = StoredTable(spark, tmp_path / "out/waiting").read()
+        return tuple(sorted(map(tuple, frame.select("mate", "read_no").collect())) for frame in (kept, waiting))
+
+    host, target = builders.HOST[2000:2100], builders.TARGET[:100]
+    assert arrive((1, 1, host), (1, 2, host), (1, 3, host)) == ([], [(1, 1), (1, 2), (1, 3)])
+    assert arrive((2, 1, target), (1, 2, host), (2, 2, target)) == ([(1, 1), (1, 2), (2, 1), (2, 2)], [(1, 3)])
 
 
 def test_older_and_repeated_manifests_do_not_disturb_the_registry(spark, data_dir, tmp_path):

@@ -1,5 +1,6 @@
 """Stored tables and named files under reruns and stops."""
 
+import re
 from unittest.mock import MagicMock
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from seqferry import session
 from seqferry.sinks import tables
 from seqferry.sinks.files import IfExists, write_files
-from seqferry.sinks.tables import DELETED, StoredTable
+from seqferry.sinks.tables import DELETED, StoredTable, SummaryTable
 from seqferry.storage import Folder
 from tests.checks import bag, files_below
 
@@ -48,6 +49,38 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
     assert len(stored.superseded()) == 3
 
 
+def buckets_in(paths) -> set[str]:
+    return {bucket for path in paths for bucket in re.findall(r"_bucket=\d+", str(path))}
+
+
+def test_a_small_load_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    read = []
+
+    def summarise(facts):
+        read.append(buckets_in(facts.inputFiles()))
+        return facts.groupBy("key").count()
+
+    summary = SummaryTable(spark, tmp_path, ["key"], ["key", "value"], summarise)
+    summary.upsert(rows(spark, *((key, "a") for key in range(200))))
+    for value in "bc":
+        summary.upsert(rows(spark, (7, value)))
+    assert bag(summary.read()) == bag([(key, 3 if key == 7 else 1) for key in range(200)])
+    assert len(read[0]) > 1 == len(read[1])
+    assert read[1] == read[2] == buckets_in(tmp_path.glob("facts/*-merged/*"))
+
+
+def test_appended_loads_are_compacted_and_still_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    stored = StoredTable(spark, tmp_path, bucket_by=["key"], n_buckets=4)
+    stored.append(rows(spark), "nothing")
+    assert stored.read().isEmpty()
+    for load in "abca":
+        stored.append(rows(spark, (1, load)), load)
+    assert len(stored.read().inputFiles()) == 2
+    assert bag(stored.read(only=spark.range(3).toDF("key"))) == bag([(1, "a"), (1, "b"), (1, "c")])
+
+
 def test_a_load_is_appended_once(spark, tmp_path):
     stored = StoredTable(spark, tmp_path)
     for load in (1, 1, 11):
