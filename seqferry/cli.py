@@ -1,4 +1,7 @@
-"""The command line: ``python -m seqferry COMMAND``. Results go to the output folder, a summary to the console."""
+"""The command line: ``python -m seqferry COMMAND``. Results go to the output folder, a summary to the console.
+
+The exit status is 1 if a command had uploads or samples to work on and all of them failed, else 0.
+"""
 
 import argparse
 import inspect
@@ -7,18 +10,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqferry.functions.sql_text import literals
 from seqferry.jobs.convert import convert_bams
 from seqferry.jobs.decontaminate import decontaminate
 from seqferry.jobs.download import check_status, download
-from seqferry.jobs.filter_reads import filter_fastq_folder
+from seqferry.jobs.filter_reads import filter_fastq_files
+from seqferry.jobs.incoming import CLEANED, clean_incoming_folders
 from seqferry.jobs.ingest import ingest_bam, ingest_fasta, ingest_fastq, ingest_manifests, ingest_mappings
 from seqferry.jobs.stocktake import digest_folder, take_inventory
 from seqferry.jobs.submit import submit
 from seqferry.jobs.validate import validate
+from seqferry.jobs.waves import WAVE_SAMPLES
 from seqferry.operators.deliveries.downloads import CONSENSUS, FILE_TYPES
+from seqferry.operators.manifests.validation import FAILURE
 from seqferry.operators.reads.genome import Genome
+from seqferry.operators.submissions.outcomes import EARLY_OUTCOMES
 from seqferry.plans import deliveries, manifests, reads, streams, submissions
+from seqferry.plans.genomes import target_genome
 from seqferry.session import build_session
+from seqferry.sinks.mappings import MAPPING_FILE
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources.fasta import read_fasta
 from seqferry.sources.folders import list_files
@@ -27,9 +37,10 @@ from seqferry.sources.mappings import read_mapping_files
 from seqferry.sources.tables import read_table
 from seqferry.sources.uploads import Uploads
 from seqferry.sources.vocabularies import read_iso_codes
-from seqferry.streaming.manifests import live_verdicts, watch_folder
+from seqferry.streaming.manifests import live_verdicts, watch_folder, with_empty_manifests
 
 ISO_CODES_FOLDER = "/usr/share/iso-codes/json"
+PREVIEW_ROWS = 20
 
 # How each kind of file is read, and how it is then stored.
 _LOADERS = {
@@ -42,7 +53,12 @@ _LOADERS = {
 _OPTIONS = {
     "--countries": {"default": ISO_CODES_FOLDER, "help": "a countries .parquet table or a folder of iso-codes JSON"},
     "--tags": {"help": "a file of allowed tags, one per line"},
-    "--target": {"required": True, "help": "FASTA file of the genome whose reads are kept"},
+    "--target": {"help": "FASTA file of the genome whose reads are kept; by default the target in the genomes table"},
+    "--tables": {"default": ".", "help": "the folder that holds the genomes table"},
+    "--platform": {"required": True, "choices": ["Illumina", "Nanopore"], "help": "what the BAM files were read on"},
+    "--mapping-name": {"default": MAPPING_FILE, "help": "the name of the CSV file that links local to assigned names"},
+    "--bucket-name": {"help": "the service's bucket, to be named in the submitted document"},
+    "--wave-samples": {"type": int, "default": WAVE_SAMPLES, "help": "record finished work after about this many"},
     "--logs": {"required": True, "help": "folder of the tables of calls to the service and of its replies"},
     "--user": {"help": "who is submitting"},
     "--organisation": {"help": "for whom"},
@@ -80,6 +96,10 @@ def _uploads(spark: SparkSession, args: argparse.Namespace, **sender: str | None
     return _registered(Uploads.from_folder(spark, args.input, _countries(spark, args), **sender), args)
 
 
+def _target(spark: SparkSession, args: argparse.Namespace) -> Genome:
+    return target_genome(spark, args.tables, args.target)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check manifests and the files that they name."""
     uploads = _uploads(spark, args)
@@ -94,20 +114,29 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _decontaminate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep only the target reads of valid manifests, under de-identified names."""
-    samples = decontaminate(_uploads(spark, args), Genome.from_fasta(spark, args.target), args.output)
-    return samples.orderBy("upload_id", "row_no").select("upload_id", "sample_name", "status", "reads_in", "reads_kept")
+    uploads, target = _uploads(spark, args), _target(spark, args)
+    samples = decontaminate(uploads, target, args.output, args.mapping_name, args.wave_samples)
+    return samples.orderBy("upload_id", "row_no").select("folder", "sample_name", "status", "reads_in", "reads_kept")
+
+
+def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep only the target reads of BAM and FASTQ files without a manifest, and write each folder's id request."""
+    target, options = _target(spark, args), (args.user, args.organisation, args.wave_samples)
+    samples = clean_incoming_folders(spark, [args.input], args.platform, target, args.output, *options)
+    return samples.select("upload_id", "path", "outcome", "reason", "reads_in", "reads_kept").orderBy("path")
 
 
 def _submit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Decontaminate and stage batches under the ids that the service granted."""
     uploads = _uploads(spark, args, uploaded_by=args.user, organisation=args.organisation)
-    calls = read_table(spark, args.logs, "submit_calls")
-    return submit(uploads, Genome.from_fasta(spark, args.target), calls, args.output)
+    calls, target = read_table(spark, args.logs, "submit_calls"), _target(spark, args)
+    return submit(uploads, target, calls, args.output, args.mapping_name, args.bucket_name, args.wave_samples)
 
 
 def _filter(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep only the target reads of gzip FASTQ files, without a manifest."""
-    files = filter_fastq_folder(spark, args.input, args.target, args.output)
+    listing, target = list_files(spark, args.input), _target(spark, args)
+    files = filter_fastq_files(listing, target, args.output, wave_samples=args.wave_samples)
     return files.select("path", "mate", "reads_in", "reads_kept").orderBy("path")
 
 
@@ -126,8 +155,12 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate manifests as they arrive in a folder."""
-    countries, arrivals = _countries(spark, args), watch_folder(spark, args.input)
-    verdicts = live_verdicts(arrivals, lambda batch: _registered(Uploads.beside(batch, countries), args), args.output)
+    countries = _countries(spark, args)
+
+    def as_uploads(batch: DataFrame) -> Uploads:
+        return _registered(Uploads.beside(with_empty_manifests(batch, args.input, args.output), countries), args)
+
+    verdicts = live_verdicts(watch_folder(spark, args.input), as_uploads, args.output)
     if not args.once:
         verdicts.start().awaitTermination()
     return verdicts.catch_up()
@@ -154,12 +187,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return StoredTable(spark, args.output).replace(named_queries()[args.name](spark, args.input))
 
 
+_FILTERING = ("--target", "--tables", "--wave-samples")
+_NAMING = ("--countries", "--tags", "--mapping-name")
 _COMMANDS = {
     "validate": (_validate, "--countries", "--tags"),
     "convert": (_convert, "--countries", "--tags"),
-    "decontaminate": (_decontaminate, "--countries", "--tags", "--target"),
-    "submit": (_submit, "--countries", "--tags", "--target", "--logs", "--user", "--organisation"),
-    "filter": (_filter, "--target"),
+    "decontaminate": (_decontaminate, *_NAMING, *_FILTERING),
+    "submit": (_submit, *_NAMING, *_FILTERING, "--logs", "--user", "--organisation", "--bucket-name"),
+    "clean": (_clean, *_FILTERING, "--platform", "--user", "--organisation"),
+    "filter": (_filter, *_FILTERING),
     "status": (_status, "--logs"),
     "download": (_download, "--logs", "--file-types", "--rename"),
     "watch": (_watch, "--countries", "--tags", "--once"),
@@ -168,6 +204,12 @@ _COMMANDS = {
     "digest": (_digest,),
     "query": (_query, "--name"),
 }
+# What marks a row of a command's summary as a failure.
+_FAILED = {
+    **dict.fromkeys([_validate, _watch, _decontaminate], f"status = '{FAILURE}'"),
+    _submit: f"outcome IN ({literals(EARLY_OUTCOMES)})",
+    _clean: f"outcome != '{CLEANED}'",
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -186,5 +228,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
-    args.run(SparkSession.getActiveSession() or build_session(), args).show(truncate=False)
-    return 0
+    summary = args.run(SparkSession.getActiveSession() or build_session(), args)
+    n_rows, n_failed = summary.agg(F.count("*"), F.count_if(F.expr(_FAILED.get(args.run, "false")))).first()
+    summary.show(PREVIEW_ROWS, truncate=False)
+    failures = f", {n_failed} of them failed" if args.run in _FAILED else ""
+    print(f"{n_rows} rows in all{failures}. The whole result is in {args.output}")
+    return int(0 < n_rows == n_failed)

@@ -10,6 +10,7 @@ from seqferry.operators.reads.alignments import records_to_reads
 from seqferry.operators.reads.target_filter import LIBRARY
 from seqferry.session import materialize
 from seqferry.sinks.fastq import fastq_pieces, write_fastq
+from seqferry.sinks.tables import StoredTable
 from seqferry.sources.manifests import sample_mates
 from seqferry.sources.uploads import Uploads
 
@@ -18,14 +19,15 @@ def convert_bams(uploads: Uploads, output: str) -> DataFrame:
     """Write ``<upload_id>/<file_name>`` for each mate of each valid BAM sample, and return the files' figures.
 
     Two BAM names can lead to the same FASTQ name. The later sample's files then go to a subfolder
-    ``row-<row_no>``, so that neither is lost.
+    ``row-<row_no>``, so that neither is lost. A broken BAM file gives no FASTQ file, and is listed with its reason in
+    the table ``quarantine``.
     """
     # A manifest that does not even hold the word has no such column, and need not be validated to know so.
     uploads = uploads.with_manifests(uploads.manifests.where(F.contains("content", F.lit(b"bam"))))
     valid = Validation(uploads).valid_samples().where(F.col("layout") == "bam")
-    files = materialize(
-        with_first_file(valid, uploads.files, "library_id")
-        .dropna(subset="library_id")
+    samples = uploads.with_faults(materialize(with_first_file(valid, uploads.files, "library_id")))
+    files = (
+        samples.where("library_id IS NOT NULL AND faults IS NULL")
         .select("upload_id", "row_no", "library_id", "bam", F.explode(sample_mates()).alias("mate"))
         .withColumn("file_name", converted_fastq_name(F.col("bam"), F.col("mate")))
         .drop("bam")
@@ -34,5 +36,6 @@ def convert_bams(uploads: Uploads, output: str) -> DataFrame:
     name = F.when(is_first, F.col("file_name")).otherwise(F.format_string("row-%d/%s", "row_no", "file_name"))
     placed = files.withColumn("name", name).withColumn("file_path", in_folder("upload_id", F.col("name"), nested=True))
 
+    StoredTable(uploads.spark, f"{output}/quarantine").replace(samples.select("upload_id", F.inline("faults")))
     reads = records_to_reads(uploads.bam_records(files.select("library_id")))
     return write_fastq(placed.drop("name"), fastq_pieces(reads, LIBRARY), LIBRARY, output)

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.file_names import cleaned_fastq_name, in_folder
+from seqferry.functions.file_names import cleaned_fastq_name, in_folder, safe_name
 from seqferry.jobs.validate import store_violations
+from seqferry.jobs.waves import WAVE_SAMPLES, in_waves, version_of
 from seqferry.operators.deliveries.progress import DECONTAMINATION, progress_line
 from seqferry.operators.manifests.lookups import with_first_file
-from seqferry.operators.manifests.validation import COMPLETED, Validation, fastq_name
+from seqferry.operators.manifests.validation import COMPLETED, FAILURE, Validation, fastq_name
 from seqferry.operators.reads.genome import Genome
-from seqferry.operators.reads.target_filter import count_reads, kept_reads
-from seqferry.operators.submissions.decontamination import SOURCE, judge_files, sample_files, source_reads
+from seqferry.operators.submissions.decontamination import SOURCE, judge_files, sample_files, sift_samples
 from seqferry.operators.submissions.documents import describe_batches, failure_documents, submission_document
 from seqferry.operators.submissions.identity import sheet_columns, with_offline_names
 from seqferry.session import concurrently, materialize
@@ -18,13 +18,12 @@ from seqferry.sinks.fastq import fastq_pieces, write_fastq
 from seqferry.sinks.files import write_files, write_lines
 from seqferry.sinks.mappings import MAPPING_FILE, write_mappings
 from seqferry.sinks.tables import StoredTable
+from seqferry.sources.manifests import file_cells
 from seqferry.sources.uploads import Uploads
 
 SUBMISSION_FILE = "submission.json"
 PROGRESS_FILE = "progress.jsonl"
 
-# A manifest whose bytes have changed is a new piece of work, even under its old id.
-_MANIFEST = ["upload_id", "manifest_digest"]
 _SAMPLE = ["upload_id", "row_no"]
 _ASSIGNED = ["assigned_batch", "assigned_run_number", "assigned_sample_name"]
 _FILE_FIELDS = ["mate", "file_path", "too_small", "text_md5", "md5", "sha256"]
@@ -45,18 +44,29 @@ def named_samples(validation: Validation, *file_columns: str) -> DataFrame:
     return with_offline_names(located, uploads.manifests)
 
 
+def _with_folders(samples: DataFrame, validation: Validation, target: Genome) -> DataFrame:
+    """Add the ``folder`` of each manifest's results, which changes with the manifest, its files and the target."""
+    files = validation.uploads.files
+    known = [name for name in ("path", "size_bytes", "modified_at", "checksum", "library_id") if name in files.columns]
+    named = files.join(file_cells(validation.valid_samples()), ["upload_id", "path"], "left_semi")
+    stamps = named.groupBy("upload_id").agg(F.xxhash64(F.sort_array(F.collect_set(F.xxhash64(*known)))).alias("stamp"))
+    folder = F.concat_ws("/", "upload_id", version_of("manifest_digest", "stamp", F.lit(target.digest)))
+    return samples.join(stamps, "upload_id", "left").withColumn("folder", folder).drop("stamp")
+
+
+def _in_results(name: Column | str) -> Column:
+    return F.concat_ws("/", "folder", F.lit(name))
+
+
 def _write_cleaned_files(uploads: Uploads, samples: DataFrame, target: Genome, output: str) -> DataFrame:
     """Sizes are known before anything is written, so a manifest that fails leaves no files behind."""
-    reads, source = source_reads(uploads, samples), [*SOURCE, "mate"]
-    pieces, counts = concurrently(
-        uploads.spark,
-        lambda: materialize(fastq_pieces(kept_reads(reads, target, SOURCE), SOURCE)),
-        lambda: materialize(count_reads(reads, SOURCE)),
-    )
+    sifted, source = sift_samples(uploads, samples, target), [*SOURCE, "mate"]
+    pieces, counts = materialize(fastq_pieces(sifted.kept_reads(), SOURCE)), sifted.counts()
     sizes = counts.unionByName(pieces, allowMissingColumns=True).groupBy(*source)
     sizes = sizes.agg(F.sum("reads_in").alias("reads_in"), F.sum("text_bytes").alias("text_bytes"))
-    judged = judge_files(sample_files(samples).select(*_SAMPLE, *source, "assigned_sample_name"), sizes)
-    path = in_folder("upload_id", cleaned_fastq_name(F.col("assigned_sample_name"), F.col("mate")))
+    files = sample_files(samples).select(*_SAMPLE, *source, "folder", "faults", "assigned_sample_name")
+    judged = judge_files(files, sizes)
+    path = _in_results(cleaned_fastq_name(F.col("assigned_sample_name"), F.col("mate")))
     placed = judged.withColumn("file_path", F.when(F.col("status") == COMPLETED, path)).drop("text_bytes")
     return (
         write_fastq(placed, pieces, SOURCE, output)
@@ -75,56 +85,86 @@ def _progress_lines(samples: DataFrame) -> DataFrame:
         return progress_line(DECONTAMINATION, sample="assigned_sample_name", status=F.lit(status), file="file", **more)
 
     files = samples.select("*", F.inline("files")).withColumn("file", fastq_name(F.col("mate")))
-    steps = F.posexplode(F.array(line("started"), line("completed", cleaned="file_path")))
-    return files.select("*", steps.alias("step", "line")).withColumns(
-        {"path": in_folder("upload_id", PROGRESS_FILE), "position": F.struct("row_no", "step", "mate")}
+    ending = F.when(F.col("file_path").isNull(), line(FAILURE)).otherwise(line(COMPLETED, cleaned="file_path"))
+    return files.select("*", F.posexplode(F.array(line("started"), ending)).alias("step", "line")).withColumns(
+        {"path": _in_results(PROGRESS_FILE), "position": F.struct("row_no", "step", "mate")}
     )
 
 
 def _documents(samples: DataFrame) -> DataFrame:
     completed = samples.where(F.col("status") == COMPLETED)
+    failures = failure_documents(samples.select(*_SAMPLE, "sample_name", "faults", F.inline("files")))
     return (
         describe_batches(completed, "assigned_batch", "assigned_sample_name", "files.md5")
         .select("upload_id", submission_document(F.col("description")).alias("document"))
-        .unionByName(failure_documents(samples.select(*_SAMPLE, "sample_name", F.inline("files"))).drop("n_errors"))
-        .select(in_folder("upload_id", SUBMISSION_FILE).alias("path"), F.col("document").alias("content"))
+        .unionByName(failures.drop("n_errors"))
+        .join(samples.where("row_no = 1").select("upload_id", "folder"), "upload_id")
+        .select(_in_results(SUBMISSION_FILE).alias("path"), F.col("document").alias("content"))
     )
 
 
-def clean_samples(validation: Validation, samples: DataFrame, target: Genome, output: str) -> DataFrame:
-    """Decontaminate the ``named_samples`` of manifests that are not yet finished; return the results of all.
-
-    A manifest is finished once the table ``samples`` holds it as completed, which happens after everything
-    else is written. An output folder therefore belongs to one target genome.
-    """
-    uploads = validation.uploads
-    ledger = StoredTable(uploads.spark, f"{output}/samples", _SAMPLE)
-    pending = samples
-    if ledger.exists():
-        pending = samples.join(ledger.read().where(F.col("status") == COMPLETED), _MANIFEST, "left_anti")
-    results = _write_cleaned_files(uploads, pending, target, output)
-    done = materialize(pending.join(results, _SAMPLE))
+def _clean_wave(uploads: Uploads, samples: DataFrame, target: Genome, output: str, mapping_name: str) -> DataFrame:
+    """Write all results of these samples' manifests, and return what is to be recorded of each sample."""
+    samples = uploads.with_faults(samples)
+    results = _write_cleaned_files(uploads, samples, target, output)
+    done = materialize(samples.join(results, _SAMPLE))
 
     completed = F.col("status") == COMPLETED
-    sheets = done.where(completed).select(*_SAMPLE, *sheet_columns())
+    sheets = done.where(completed).select("folder", "row_no", *sheet_columns())
     concurrently(
         uploads.spark,
-        lambda: write_mappings(sheets, in_folder("upload_id", MAPPING_FILE), output),
+        lambda: write_mappings(sheets, _in_results(safe_name(F.lit(mapping_name))), output),
         lambda: write_files(_documents(done), output),
         lambda: write_lines(_progress_lines(done), output),
-        lambda: store_violations(validation, output),
     )
     assigned = [F.when(completed, F.col(name)).alias(name) for name in _ASSIGNED]
-    ledger.upsert(done.select(*results.columns, "manifest_digest", "sample_name", *assigned))
-    return ledger.read().join(samples, _MANIFEST, "left_semi")
+    return done.select(*results.columns, "folder", "faults", "sample_name", *assigned)
+
+
+def clean_samples(
+    validation: Validation,
+    samples: DataFrame,
+    target: Genome,
+    output: str,
+    mapping_name: str = MAPPING_FILE,
+    wave_samples: int = WAVE_SAMPLES,
+) -> DataFrame:
+    """Decontaminate the ``named_samples`` of manifests that are not yet finished; return the results of all.
+
+    Manifests are worked off in waves. One is finished once the table ``samples`` holds its folder as completed,
+    which happens for all its samples at once, after everything else of its wave is written.
+    """
+    uploads, spark = validation.uploads, validation.uploads.spark
+    ledger = StoredTable(spark, f"{output}/samples", ["folder", "row_no"])
+    pending = samples = materialize(_with_folders(samples, validation, target))
+    if ledger.exists():
+        pending = materialize(samples.join(ledger.read().where(F.col("status") == COMPLETED), "folder", "left_anti"))
+    folders = samples.where("row_no = 1").select("upload_id", "folder")
+
+    def clean_all() -> DataFrame:
+        for wave in in_waves(pending, ["upload_id"], wave_samples):
+            ledger.upsert(_clean_wave(uploads, wave, target, output, mapping_name))
+        return ledger.read().join(folders, "folder", "left_semi")
+
+    results, _ = concurrently(spark, clean_all, lambda: store_violations(validation, output))
+    concurrently(
+        spark,
+        lambda: StoredTable(spark, f"{output}/quarantine").replace(results.select("upload_id", F.inline("faults"))),
+        lambda: StoredTable(spark, f"{output}/current", ["upload_id"]).upsert(folders),
+    )
+    return results
 
 
-def decontaminate(uploads: Uploads, target: Genome, output: str) -> DataFrame:
+def decontaminate(
+    uploads: Uploads, target: Genome, output: str, mapping_name: str = MAPPING_FILE, wave_samples: int = WAVE_SAMPLES
+) -> DataFrame:
     """Validate, convert BAM, keep only target reads and de-identify; return one row per valid sample.
 
-    The folder ``<upload_id>`` of each valid manifest gets ``submission.json`` and ``progress.jsonl`` and, unless
-    one of its cleaned files would be too small, those files and ``sample_names.csv``. The table ``samples``
-    records each sample's counts and its files with their digests, and ``violations`` why other manifests got none.
+    Each version of a valid manifest, its read files and the target has a folder ``<upload_id>/<version>``; the table
+    ``current`` names the one that was last asked for. It gets ``submission.json`` and ``progress.jsonl`` and, unless
+    a read file is broken or a cleaned one would be too small, the cleaned files and the mapping. The table ``samples``
+    records each sample's counts and its files with their digests, ``quarantine`` the broken files with their reason,
+    and ``violations`` why other manifests got nothing.
     """
     validation = Validation(uploads)
-    return clean_samples(validation, materialize(named_samples(validation)), target, output)
+    return clean_samples(validation, named_samples(validation), target, output, mapping_name, wave_samples)

@@ -81,7 +81,7 @@ def download(
     plan = materialize(plan_downloads(mapping_files, status_replies, output_replies))
     summary = downloads.summarise_downloads(plan, "shape", *WIDE_COLUMNS)
 
-    fetches = plan.where("action != 'wait' AND file_type IS NOT NULL")
+    fetches = plan.where("action = 'fetch' AND file_type IS NOT NULL")
     result = F.when(F.col("downloaded"), "success").otherwise("failure")
     line = progress_line(DOWNLOADING, sample="sample_guid", file_type="file_type", status=result)
     added_columns = ["status", *downloads.DOWNLOADED_COLUMNS]

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqferry.functions.file_names import cleaned_fastq_name, safe_name
+from seqferry.jobs.waves import WAVE_SAMPLES, in_waves, version_of
 from seqferry.operators.manifests.service_rules import MIN_FILE_BYTES
 from seqferry.operators.reads.genome import Genome
 from seqferry.operators.reads.target_filter import LIBRARY, MATES, kept_reads
 from seqferry.session import materialize
 from seqferry.sinks.fastq import fastq_pieces, write_fastq
-from seqferry.sinks.tables import StoredTable
-from seqferry.sources.fastq import FASTQ_ENDING, fastq_health, fastq_reads
-from seqferry.sources.folders import held_files, list_files, sound_files
-
-_MATE_ENDING = r"_([12])\.fastq\.gz\z"
+from seqferry.sinks.tables import DELETED, StoredTable
+from seqferry.sources.fastq import FASTQ_ENDING, MATE_ENDING, fastq_health, fastq_reads
+from seqferry.sources.folders import file_stamp, held_files, list_files, sound_files, with_ending
 
 
 def export_clean_fastq(reads: DataFrame, target: Genome, output: str) -> DataFrame:
@@ -30,31 +29,18 @@ def _with_mates(health: DataFrame) -> DataFrame:
     is_pair = F.count_if(F.col("state") == "ok").over(Window.partitionBy("stem")) == 2
     return health.withColumns(
         {
-            "mate": F.when(is_pair, F.regexp_extract("name", _MATE_ENDING, 1).try_cast("int")).otherwise(0),
+            "mate": F.when(is_pair, F.regexp_extract("name", MATE_ENDING, 1).try_cast("int")).otherwise(0),
             "library": F.unhex(F.md5(F.when(is_pair, F.col("stem")).otherwise(F.col("name")))),
         }
     )
 
 
-def filter_fastq_files(files: DataFrame, target: Genome, output: str, key: Sequence[str] = ("path",)) -> DataFrame:
-    """Write a cleaned copy of each sound gzip FASTQ file below ``cleaned``, and return the files' figures.
-
-    The ``key`` columns, joined by slashes, are a file's name in the output. Broken files are listed in the
-    table ``quarantine``. The table ``files`` records what is finished; a file is only done again if its size
-    has changed or its mate has.
-    """
-    spark, key = files.sparkSession, list(key)
-    ledger = StoredTable(spark, f"{output}/files", key)
-    held = held_files(files.where(F.col("path").endswith(FASTQ_ENDING)), key).withColumn("name", F.concat_ws("/", *key))
-    pending = held = held.withColumn("stem", F.regexp_replace("name", _MATE_ENDING, "_"))
-    if ledger.exists():
-        changed = held.join(ledger.read(), [*key, "size_bytes"], "left_anti")
-        pending = held_files(held.join(changed.select("stem"), "stem", "left_semi"), key)
-
-    checked = fastq_health(pending, [*key, "name", "stem", "size_bytes"]).withColumnRenamed("n_reads", "reads_in")
+def _filter_wave(files: DataFrame, target: Genome, output: str, key: list[str]) -> DataFrame:
+    """Write the cleaned copies of these files, and return what is to be recorded of each."""
+    checked = fastq_health(files, [*key, "name", "stem", "version"]).withColumnRenamed("n_reads", "reads_in")
     checked = materialize(_with_mates(checked))
     sound = checked.where("state = 'ok'").select("name", "library", "mate")
-    reads = fastq_reads(sound_files(pending, checked, key, "library", "mate"), ["library", "mate"])
+    reads = fastq_reads(sound_files(files, checked, key, "library", "mate"), ["library", "mate"])
     written = write_fastq(
         sound.withColumn("file_path", safe_name(F.col("name"), nested=True)),
         fastq_pieces(kept_reads(reads, target, ["library"]), ["library"]),
@@ -68,13 +54,44 @@ def filter_fastq_files(files: DataFrame, target: Genome, output: str, key: Seque
         "text_md5",
         (F.col("text_bytes") < MIN_FILE_BYTES).alias("too_small"),
     )
-    ledger.upsert(checked.join(figures, "name", "left").drop("name", "stem", "library", "n_bases"))
+    return checked.join(figures, "name", "left").drop("name", "stem", "library", "n_bases")
+
+
+def filter_fastq_files(
+    files: DataFrame, target: Genome, output: str, key: Sequence[str] = ("path",), wave_samples: int = WAVE_SAMPLES
+) -> DataFrame:
+    """Write a cleaned copy of each sound gzip FASTQ file below ``cleaned``, and return the files' figures.
+
+    The ``key`` columns, joined by slashes, are a file's name in the output. Broken files are listed in the
+    table ``quarantine``. The table ``files`` records what is finished, wave by wave; a file is only done
+    again if it, its mate or the target has changed.
+    """
+    spark, key, files = files.sparkSession, list(key), with_ending(files, FASTQ_ENDING)
+    ledger = StoredTable(spark, f"{output}/files", key)
+    inputs = F.sort_array(F.collect_list(F.struct("name", "stamp")).over(Window.partitionBy("stem")))
+    pending = listed = materialize(
+        files.select(*key, F.concat_ws("/", *key).alias("name"), file_stamp(files).alias("stamp"))
+        .distinct()
+        .withColumn("stem", F.regexp_replace("name", MATE_ENDING, "_"))
+        .withColumn("inputs", inputs)
+        .select(*key, "name", "stem", version_of("inputs", F.lit(target.digest)).alias("version"))
+    )
+    if ledger.exists():
+        pending = materialize(listed.join(ledger.read().where("state != 'no_access'"), [*key, "version"], "left_anti"))
+        pending = listed.join(pending.select("stem"), "stem", "left_semi")
+        # A copy that is about to be replaced no longer counts as finished, whenever this run may stop.
+        ledger.upsert(ledger.read(only=pending.select(*key)).withColumn(DELETED, F.lit(True)))
+    for wave in in_waves(pending, ["stem"], wave_samples):
+        ledger.upsert(_filter_wave(held_files(files.join(wave, key), key), target, output, key))
 
-    current = ledger.read(only=held.select(*key))
+    current = ledger.read().join(listed, key, "left_semi")
     StoredTable(spark, f"{output}/quarantine").replace(current.where("state != 'ok'").select(*key, "state"))
-    return current.where("state = 'ok'").drop("state")
+    return current.where("state = 'ok'").drop("state", "version")
 
 
-def filter_fastq_folder(spark: SparkSession, folder: str, target_fasta: str, output: str) -> DataFrame:
+def filter_fastq_folder(
+    spark: SparkSession, folder: str, target_fasta: str, output: str, wave_samples: int = WAVE_SAMPLES
+) -> DataFrame:
     """``filter_fastq_files`` for all gzip FASTQ files below a folder, against the genome in a FASTA file."""
-    return filter_fastq_files(list_files(spark, folder), Genome.from_fasta(spark, target_fasta), output)
+    target = Genome.from_fasta(spark, target_fasta)
+    return filter_fastq_files(list_files(spark, folder), target, output, wave_samples=wave_samples)

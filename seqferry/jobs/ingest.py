@@ -13,7 +13,7 @@ from seqferry.session import concurrently, materialize
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources import bam, fasta, fastq
 from seqferry.sources.csv_files import unreadable
-from seqferry.sources.folders import held_files, sound_files
+from seqferry.sources.folders import held_files, sound_files, with_ending
 from seqferry.sources.manifests import CELL_COLUMNS, manifest_rows
 from seqferry.sources.mappings import ACCEPTED_SHAPES, WIDE_COLUMNS, mapping_rows, mapping_shapes
 
@@ -46,7 +46,7 @@ def ingest_fastq(files: DataFrame, output: str, key: Sequence[str] = ("path",))
 
     ``files`` is the folder_files table or a listing by ``list_files``.
     """
-    held = held_files(files.where(F.col("path").endswith(fastq.FASTQ_ENDING)), key)
+    held = held_files(with_ending(files, fastq.FASTQ_ENDING), key)
     health = materialize(fastq.fastq_health(held, key))
     reads = fastq.fastq_reads(sound_files(held, health, key), key)
     return _store(output, "reads", reads, health.where("state != 'ok'").select(*key, "state"))[0]
@@ -54,7 +54,7 @@ def ingest_fastq(files: DataFrame, output: str, key: Sequence[str] = ("path",))
 
 def ingest_bam(files: DataFrame, output: str, key: Sequence[str] = ("path",)) -> DataFrame:
     """Store the alignments of all sound BAM files as the table ``records``, and return it."""
-    held = held_files(files.where(F.col("path").endswith(bam.BAM_ENDING)), key)
+    held = held_files(with_ending(files, bam.BAM_ENDING), key)
     health = materialize(bam.bam_health(held, key))
     records = bam.bam_records(sound_files(held, health, key), key)
     return _store(output, "records", records, health.where("state != 'ok'").select(*key, "state"))[0]

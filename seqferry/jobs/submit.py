@@ -7,12 +7,18 @@ from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import cleaned_fastq_name, in_folder
 from seqferry.jobs.decontaminate import SUBMISSION_FILE, clean_samples, named_samples
 from seqferry.jobs.validate import write_documents
+from seqferry.jobs.waves import WAVE_SAMPLES
 from seqferry.operators.manifests.validation import COMPLETED, Validation
 from seqferry.operators.reads.genome import Genome
-from seqferry.operators.reads.target_filter import kept_reads
 from seqferry.operators.submissions.calls import COMPLETION_MARK
-from seqferry.operators.submissions.decontamination import SOURCE, judge_files, sample_files, source_reads
-from seqferry.operators.submissions.documents import describe_batches, submission_document, with_sender
+from seqferry.operators.submissions.decontamination import SOURCE, judge_files, sample_files, sift_samples
+from seqferry.operators.submissions.documents import (
+    describe_batches,
+    id_requests,
+    senders,
+    submission_document,
+    with_sender,
+)
 from seqferry.operators.submissions.identity import sheet_columns
 from seqferry.operators.submissions.outcomes import EARLY_OUTCOMES, SUBMITTED, submission_outcomes, with_server_ids
 from seqferry.session import concurrently, materialize, qualified
@@ -25,17 +31,22 @@ from seqferry.sources.uploads import Uploads
 _SAMPLE = ["upload_id", "row_no"]
 
 
-def _stage(uploads: Uploads, samples: DataFrame, output: str) -> None:
+def _stage(uploads: Uploads, samples: DataFrame, output: str, mapping_name: str, bucket_name: str | None) -> None:
     """Put all that the service needs of each batch, but for its completion mark, in the batch's folder."""
     copies = samples.select("batch_guid", "sample_guid", F.inline("files")).select(
         F.concat(F.lit(qualified(uploads.spark, f"{output}/cleaned") + "/"), "file_path").alias("uri"),
         in_folder("batch_guid", cleaned_fastq_name(F.col("sample_guid"), F.col("mate"))).alias("path"),
+        "md5",
     )
     batches = describe_batches(samples, "batch_guid", "sample_guid", "files.md5")
-    signed = F.col("description").withField("uploaded_by", F.col("uploaded_by"))
-    document = submission_document(signed.withField("organisation", F.col("organisation")))
+    document = submission_document(
+        F.col("description")
+        .withField("bucket_name", F.lit(bucket_name).cast("string"))
+        .withField("uploaded_by", F.col("uploaded_by"))
+        .withField("organisation", F.col("organisation"))
+    )
     documents = (
-        with_sender(batches, uploads.manifests, uploads.organisations)
+        with_sender(batches, senders(uploads.manifests, uploads.organisations))
         .groupBy(in_folder("batch_guid", SUBMISSION_FILE).alias("path"))
         .agg(F.max_by(document, "upload_id").alias("content"))
     )
@@ -44,26 +55,47 @@ def _stage(uploads: Uploads, samples: DataFrame, output: str) -> None:
         uploads.spark,
         lambda: copy_files(copies, f"{output}/batches"),
         lambda: write_files(documents, f"{output}/batches"),
-        lambda: write_mappings(sheets, in_folder("upload_id", MAPPING_FILE), f"{output}/mappings"),
+        lambda: write_mappings(sheets, in_folder("upload_id", F.lit(mapping_name)), f"{output}/mappings"),
     )
 
 
-def submit(uploads: Uploads, target: Genome, calls: DataFrame, output: str) -> DataFrame:
-    """Validate, decontaminate, take the service's ids and stage each batch; return each upload's outcome.
+def submit(
+    uploads: Uploads,
+    target: Genome,
+    calls: DataFrame,
+    output: str,
+    mapping_name: str = MAPPING_FILE,
+    bucket_name: str | None = None,
+    wave_samples: int = WAVE_SAMPLES,
+) -> DataFrame:
+    """Validate, decontaminate, ask for ids, take those granted and stage each batch; return each upload's outcome.
+
+    The service names a sample by the MD5 of its cleaned first file, for which the store's ``checksum`` stands in
+    where the uploads have one. ``requests/<upload_id>.json`` asks for the ids of each decontaminated upload.
 
-    Only ``batches/<batch_guid>`` is meant for the service: cleaned files named by sample guid,
+    Besides that, only ``batches/<batch_guid>`` is meant for the service: cleaned files named by sample guid,
     ``submission.json`` and, last and only for a submitted batch, the completion mark. Local names stay in
-    ``mappings`` and ``cleaned``. A restart stages only what is missing.
+    ``mappings`` and ``cleaned``. A restart stages only what is missing or has changed.
     """
-    validation = Validation(uploads)
-    samples = materialize(with_server_ids(named_samples(validation, "checksum"), calls))
-    cleaned = clean_samples(validation, samples, target, f"{output}/cleaned")
-    samples = materialize(samples.join(cleaned.select(*_SAMPLE, "status", "files"), _SAMPLE))
-    outcomes = submission_outcomes(validation.records, samples, calls)
-    outcomes = StoredTable(uploads.spark, f"{output}/outcomes").replace(outcomes)
+    validation, stand_in = Validation(uploads), {"checksum"}.intersection(uploads.files.columns)
+    samples = materialize(named_samples(validation, *stand_in))
+    cleaned = clean_samples(validation, samples, target, f"{output}/cleaned", mapping_name, wave_samples)
+    samples = samples.join(cleaned.select(*_SAMPLE, "status", "files"), _SAMPLE)
+    if not stand_in:
+        samples = samples.withColumn("checksum", F.get("files.md5", 0))
+    samples = materialize(with_server_ids(samples, calls))
+
+    completed = samples.where(F.col("status") == COMPLETED)
+    requests = id_requests(completed, senders(uploads.manifests, uploads.organisations))
+    stored = StoredTable(uploads.spark, f"{output}/outcomes")
+    outcomes, _ = concurrently(
+        uploads.spark,
+        lambda: stored.replace(submission_outcomes(validation.records, samples, calls)),
+        lambda: write_documents(requests.dropna(subset="document"), f"{output}/requests"),
+    )
 
     sending = outcomes.where(~F.col("outcome").isin(*EARLY_OUTCOMES))
-    _stage(uploads, samples.join(sending.select("upload_id"), "upload_id", "left_semi"), output)
+    _stage(uploads, samples.join(sending, "upload_id", "left_semi"), output, mapping_name, bucket_name)
     marks = (
         sending.groupBy(in_folder("batch_guid", COMPLETION_MARK).alias("path"))
         .agg(F.bool_and(F.col("outcome") == SUBMITTED).alias("submitted"), F.lit("").alias("content"))
@@ -80,8 +112,9 @@ def write_submission_documents(uploads: Uploads, target: Genome, calls: DataFram
     """
     samples = materialize(with_server_ids(named_samples(Validation(uploads), "checksum"), calls))
     samples = samples.join(samples.where("id_state != 'assigned'").select("upload_id"), "upload_id", "left_anti")
-    pieces = fastq_pieces(kept_reads(source_reads(uploads, samples), target, SOURCE), SOURCE)
-    files, source = sample_files(samples).select(*_SAMPLE, *SOURCE, "mate"), [*SOURCE, "mate"]
+    samples = uploads.with_faults(samples)
+    pieces = fastq_pieces(sift_samples(uploads, samples, target).kept_reads(), SOURCE)
+    files, source = sample_files(samples).select(*_SAMPLE, *SOURCE, "mate", "faults"), [*SOURCE, "mate"]
     texts = digest_fastq(files.select(*source).distinct(), pieces, SOURCE).select(*source, "text_bytes", "text_md5")
     digests = (
         judge_files(files, texts)

@@ -24,44 +24,41 @@ def is_primary() -> Column:
     return _flags(SECONDARY | SUPPLEMENTARY) == 0
 
 
-def _holds_read() -> Column:
+def holds_read() -> Column:
     return is_primary() & F.col("seq").isNotNull()
 
 
-def records_to_reads(records: DataFrame, allow_gaps: bool = False) -> DataFrame:
+def as_sequenced() -> dict[str, Column]:
+    """A record's ``seq`` and ``qual`` in the orientation in which they were read."""
+    seq, turned = F.col("seq"), _flags(REVERSED) != 0
+    qual = quality_or_unknown(seq, F.col("qual"))
+    return {
+        "seq": F.when(turned, reverse_complement(seq)).otherwise(seq),
+        "qual": F.when(turned, F.reverse(qual)).otherwise(qual),
+    }
+
+
+def records_to_reads(records: DataFrame) -> DataFrame:
     """The reads of alignment records, as they left the sequencer, in the form of the fastq_reads table.
 
     Each read comes from its first primary record. Pairs are numbered by name, which brings mates back
-    together, and unpaired reads in file order; to ``allow_gaps`` in the numbers saves a shuffle. ``paired`` and
-    ``block`` are kept for the FASTQ writer.
+    together, and unpaired reads in file order. ``paired`` and ``block`` are kept for the FASTQ writer.
     """
     mate = F.col("mate")
     stored = F.struct("record_no", "mate", "flag", "seq", "qual")
     fragments = (
-        records.where(_holds_read())
+        records.where(holds_read())
         .withColumn("mate", record_mate())
         .groupBy("library_id", (mate > 0).alias("paired"), "qname")
         .agg(F.min(F.when(mate < 2, stored)).alias("first"), F.min(F.when(mate == 2, stored)).alias("second"))
         .withColumn("file_order", F.when(~F.col("paired"), F.col("first.record_no")))
     )
     group = ["library_id", "paired"]
-    numbered = with_position_blocks(with_positions(fragments, [*group, "file_order", "qname"], "read_no"), "read_no")
-    if not allow_gaps:
-        numbered = number_rows(numbered, group, ["read_no"], "read_no")
+    placed = with_position_blocks(with_positions(fragments, [*group, "file_order", "qname"], "read_no"), "read_no")
+    numbered = number_rows(placed, group, ["read_no"], "read_no")
     reads = numbered.select("*", F.inline(F.array("first", "second"))).where(mate.isNotNull())
-
-    seq, turned = F.col("seq"), _flags(REVERSED) != 0
-    qual = quality_or_unknown(seq, F.col("qual"))
-    return reads.select(
-        "library_id",
-        "mate",
-        "read_no",
-        mate_name(F.col("qname"), mate).alias("read_name"),
-        F.when(turned, reverse_complement(seq)).otherwise(seq).alias("seq"),
-        F.when(turned, F.reverse(qual)).otherwise(qual).alias("qual"),
-        "paired",
-        "block",
-    )
+    named = reads.withColumns({"read_name": mate_name(F.col("qname"), mate), **as_sequenced()})
+    return named.select("library_id", "mate", "read_no", "read_name", "seq", "qual", "paired", "block")
 
 
 def conversion_losses(records: DataFrame) -> DataFrame:
@@ -71,7 +68,7 @@ def conversion_losses(records: DataFrame) -> DataFrame:
         "qname",
         "record_no",
         is_primary().alias("is_primary"),
-        F.when(_holds_read(), record_mate()).alias("mate"),
+        F.when(holds_read(), record_mate()).alias("mate"),
     ).distinct()
     names = distinct.groupBy("library_id", "qname").agg(
         F.count("*").alias("records"),

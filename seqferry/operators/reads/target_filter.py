@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.functions.aggregates import id_bit, id_word
 from seqferry.functions.evaluation import once
 from seqferry.functions.sequences import mate_name
 from seqferry.operators.ordering import number_rows, with_position_blocks
@@ -98,16 +97,12 @@ def kept_reads(
     """
     # An unpaired read that does not match has no mate to save it, so it need not be shuffled.
     scored = score_reads(reads, target, settings).withColumn("matched", once(F.col("matched")))
-    fragments = _fragments(scored.where("matched OR mate > 0"), library, carry).where("kept")
+    fragments = _fragments(scored.where("matched OR mate > 0"), library, carry)
+    return number_fragments(fragments.where("kept"), library, carry)
+
+
+def number_fragments(fragments: DataFrame, library: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """The reads of kept pairs and unpaired reads, numbered and renamed in the order of their ``read_no``."""
     numbered = number_rows(with_position_blocks(fragments, "read_no"), [*library, "paired"], ["read_no"], "new_no")
     name = mate_name(F.col("new_no"), F.col("mate")).alias("read_name")
     return _reads_of(numbered).select(*library, "mate", "read_no", "new_no", name, *carry, "paired", "block")
-
-
-def count_reads(reads: DataFrame, library: Sequence[str] = LIBRARY) -> DataFrame:
-    """``reads_in``, the number of distinct reads per library and mate.
-
-    Read numbers are gathered as bits, 64 to a word, which shuffles far less than ``count_distinct`` would.
-    """
-    words = reads.groupBy(*library, "mate", id_word("read_no")).agg(F.bit_or(id_bit("read_no")).alias("bits"))
-    return words.groupBy(*library, "mate").agg(F.sum(F.bit_count("bits")).alias("reads_in"))

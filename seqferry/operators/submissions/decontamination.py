@@ -1,15 +1,17 @@
 """From valid samples to the cleaned read files that they call for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqferry.functions.sequences import fastq_record
 from seqferry.operators.manifests.service_rules import MIN_FILE_BYTES
 from seqferry.operators.manifests.validation import COMPLETED, FAILURE
-from seqferry.operators.reads.alignments import records_to_reads
 from seqferry.operators.reads.genome import Genome
-from seqferry.operators.reads.target_filter import kept_reads
+from seqferry.operators.reads.sifting import Sifted
 from seqferry.operators.skew import look_up
+from seqferry.session import concurrently
 from seqferry.sources.manifests import sample_mates
 from seqferry.sources.uploads import Uploads
 
@@ -23,34 +25,37 @@ def sample_files(samples: DataFrame) -> DataFrame:
     return samples.select("*", (F.col("layout") == "bam").alias("from_bam"), F.explode(sample_mates()).alias("mate"))
 
 
-def source_reads(uploads: Uploads, samples: DataFrame) -> DataFrame:
-    """The reads of the samples' libraries, BAM converted. A library is read once, however many share it."""
+def sift_samples(uploads: Uploads, samples: DataFrame, target: Genome) -> Sifted:
+    """The libraries of the samples that have no ``faults``. A library is read once, however many share it."""
 
-    def libraries(from_bam: bool) -> DataFrame:
-        return samples.where((F.col("layout") == "bam") == from_bam).select("library_id")
+    def fetch(libraries: Callable[[DataFrame], DataFrame], from_bam: bool) -> DataFrame:
+        wanted = samples.where(F.col("faults").isNull() & ((F.col("layout") == "bam") == from_bam))
+        return libraries(wanted.select("library_id")).withColumn("from_bam", F.lit(from_bam))
 
-    columns = ["library_id", "mate", "read_no", "seq", "qual"]
-    direct = uploads.fastq_reads(libraries(False)).select(F.lit(False).alias("from_bam"), *columns)
-    converted = records_to_reads(uploads.bam_records(libraries(True)), allow_gaps=True)
-    return direct.unionByName(converted.select(F.lit(True).alias("from_bam"), *columns))
+    reads, records = concurrently(
+        uploads.spark, lambda: fetch(uploads.fastq_reads, False), lambda: fetch(uploads.bam_records, True)
+    )
+    return Sifted(reads, records, target, SOURCE)
 
 
 def judge_files(files: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add each file's ``sizes``, whether it is ``too_small``, and its manifest's ``status``, which one such fails."""
-    key = [*SOURCE, "mate"]
+    """Add each file's ``sizes``, whether it is ``too_small``, and its manifest's ``status``.
+
+    One file that is too small fails a manifest, and so does one sample with ``faults``, whose files have no size.
+    """
+    key, is_broken = [*SOURCE, "mate"], F.col("faults").isNotNull()
     sized = look_up(files, sizes, key).fillna(0, [name for name in sizes.columns if name not in key])
-    failed = F.bool_or("too_small").over(Window.partitionBy("upload_id"))
-    judged = sized.withColumn("too_small", F.col("text_bytes") < MIN_FILE_BYTES)
+    failed = F.bool_or(F.col("too_small") | is_broken).over(Window.partitionBy("upload_id"))
+    judged = sized.withColumn("too_small", ~is_broken & (F.col("text_bytes") < MIN_FILE_BYTES))
     return judged.withColumn("status", F.when(failed, FAILURE).otherwise(COMPLETED))
 
 
 def dry_run(uploads: Uploads, samples: DataFrame, target: Genome) -> DataFrame:
-    """``judge_files`` with ``reads_kept``, without making the files or shuffling a single base."""
-    unnamed = F.octet_length(fastq_record(F.lit(""), F.col("seq"), F.col("qual")))
-    kept = kept_reads(source_reads(uploads, samples).withColumn("size", unnamed), target, SOURCE, carry=["size"])
-    sizes = kept.groupBy(*SOURCE, "mate").agg(
-        F.count("*").alias("reads_kept"), F.sum(F.col("size") + F.length("read_name")).alias("text_bytes")
-    )
+    """``judge_files`` with ``reads_kept``, without making the files."""
+    samples = uploads.with_faults(samples)
+    size = F.octet_length(fastq_record(F.col("read_name"), F.col("seq"), F.col("qual")))
+    kept = sift_samples(uploads, samples, target).kept_reads().groupBy(*SOURCE, "mate")
+    sizes = kept.agg(F.count("*").alias("reads_kept"), F.sum(size).alias("text_bytes"))
     return judge_files(sample_files(samples), sizes)
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import cleaned_fastq_name
+from seqferry.functions.identifiers import local_time_text
 from seqferry.functions.json_text import json_document, json_object
 from seqferry.operators.manifests.service_rules import TOO_SMALL
 from seqferry.operators.manifests.validation import COMPLETED, FAILURE
-from seqferry.operators.submissions.identity import upload_identities
 from seqferry.sources.manifests import is_paired, tag_list
 
 
@@ -66,35 +66,56 @@ def submission_document(description: Column) -> Column:
     return F.to_json(submission, {"ignoreNullFields": "true"})
 
 
-def with_sender(uploads: DataFrame, manifests: DataFrame, organisations: DataFrame) -> DataFrame:
-    """Add who sent each upload (``uploaded_by``) and for which ``organisation``; empty text if unknown."""
+def senders(manifests: DataFrame, organisations: DataFrame) -> DataFrame:
+    """Per upload: who sent it (``uploaded_by``), for which ``organisation`` and when (``uploaded_on``)."""
     names = organisations.select("org_id", F.col("org_name").alias("organisation"))
-    senders = manifests.select("upload_id", "org_id", "uploaded_by").join(names, "org_id", "left").drop("org_id")
-    return uploads.join(senders.fillna(""), "upload_id")
+    uploaded_on = local_time_text(F.col("received_at"), F.col("utc_offset_min")).alias("uploaded_on")
+    return manifests.join(names, "org_id", "left").select("upload_id", "uploaded_by", "organisation", uploaded_on)
 
 
-def id_requests(samples: DataFrame, manifests: DataFrame, organisations: DataFrame) -> DataFrame:
-    """Per upload, the ``document`` that asks the service for ids: the sender and one ``checksum`` per sample."""
+def with_sender(uploads: DataFrame, known_senders: DataFrame) -> DataFrame:
+    """Add the columns of ``senders``, with empty text for what is unknown."""
+    return uploads.join(known_senders, "upload_id", "left").fillna("", ["uploaded_by", "organisation", "uploaded_on"])
+
+
+def id_requests(samples: DataFrame, known_senders: DataFrame, order: str = "row_no") -> DataFrame:
+    """Per upload, the ``document`` that asks the service for ids: the sender and one ``checksum`` per sample.
+
+    An upload in which a sample has no checksum cannot ask. It gets a ``reason`` instead.
+    """
     digests = samples.groupBy("upload_id").agg(
-        F.count("*").alias("n_samples"), ordered_list(F.col("checksum"), "row_no").alias("digests")
+        F.count("*").alias("n_samples"),
+        F.count_if(F.col("checksum").isNull()).alias("n_lacking"),
+        ordered_list(F.col("checksum"), order).alias("digests"),
     )
-    uploads = with_sender(digests, manifests, organisations).join(upload_identities(manifests), "upload_id")
     batch = json_object(
         organisation="organisation", uploadedOn="uploaded_on", uploadedBy="uploaded_by", samples="digests"
     )
-    return uploads.select("upload_id", "n_samples", json_document(batch=batch).alias("document"))
+    is_whole = F.col("n_lacking") == 0
+    return with_sender(digests, known_senders).select(
+        "upload_id",
+        "n_samples",
+        F.when(is_whole, json_document(batch=batch)).alias("document"),
+        F.when(~is_whole, F.format_string("no digest for %d of %d samples", "n_lacking", "n_samples")).alias("reason"),
+    )
+
+
+def file_error(name: Column, state: Column) -> Column:
+    """Why a file fails: the ``state`` of a broken one or, if that is null, that too little of it is left."""
+    return F.concat_ws(" ", name, F.coalesce(F.concat(F.lit("cannot be read ("), state, F.lit(")")), F.lit(TOO_SMALL)))
+
+
+def report_failures(errors: DataFrame, position: Column) -> DataFrame:
+    """Per upload, the ``document`` that lists each ``error`` with its ``sample_name``."""
+    listed = ordered_list(json_object(sample="sample_name", error="error"), "position")
+    document = json_document(submission=json_object(status=F.lit(FAILURE), samples=listed))
+    by_upload = errors.withColumn("position", position).groupBy("upload_id")
+    return by_upload.agg(F.count("*").alias("n_errors"), document.alias("document"))
 
 
 def failure_documents(files: DataFrame) -> DataFrame:
-    """Per upload that failed decontamination, the ``document`` that names its too small files."""
-    message = F.concat_ws(" ", cleaned_fastq_name(F.col("sample_name"), F.col("mate")), F.lit(TOO_SMALL))
-    errors = ordered_list(json_object(sample="sample_name", error=message), "position")
-    return (
-        files.where("too_small")
-        .withColumn("position", F.struct("mate", "row_no"))
-        .groupBy("upload_id")
-        .agg(
-            F.count("*").alias("n_errors"),
-            json_document(submission=json_object(status=F.lit(FAILURE), samples=errors)).alias("document"),
-        )
-    )
+    """Per upload that failed decontamination, the ``document`` that names its broken and its too small files."""
+    too_small = file_error(cleaned_fastq_name(F.col("sample_name"), F.col("mate")), F.lit(None))
+    broken = F.transform("faults", lambda fault: file_error(fault.path, fault.state))
+    errors = F.when(F.col("too_small"), F.array(too_small)).when(F.col("mate") < 2, broken)
+    return report_failures(files.withColumn("error", F.explode(errors)), F.struct("mate", "row_no"))

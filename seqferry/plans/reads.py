@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqferry.jobs.filter_reads import export_clean_fastq, filter_fastq_files
-from seqferry.jobs.ingest import index_genomes, ingest_fastq
+from seqferry.jobs.ingest import index_genomes, ingest_bam, ingest_fastq
 from seqferry.operators import models
 from seqferry.operators.reads import alignments, reports, similarity, sketches
 from seqferry.operators.reads.aligned_filter import judge_by_alignment
@@ -14,8 +14,8 @@ from seqferry.operators.reads.target_filter import DEFAULT_SETTINGS, READ_KEY, j
 from seqferry.operators.submissions import identity
 from seqferry.plans.genomes import host_genome, target_genome
 from seqferry.session import fresh_folder
-from seqferry.sources import fasta, fastq
-from seqferry.sources.folders import held_files
+from seqferry.sources import bam, fasta, fastq
+from seqferry.sources.folders import held_files, with_ending
 from seqferry.sources.tables import read_table
 
 FILE_KEY = ("upload_id", "path")
@@ -36,7 +36,7 @@ def _verdicts(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
 
 def fastq_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gzip FASTQ files are cut off or malformed, before they are filtered."""
-    files = read_table(spark, data_dir, "folder_files").where(F.col("path").endswith(fastq.FASTQ_ENDING))
+    files = with_ending(read_table(spark, data_dir, "folder_files"), fastq.FASTQ_ENDING)
     return fastq.fastq_health(held_files(files, FILE_KEY), FILE_KEY)
 
 
@@ -45,6 +45,17 @@ def fastq_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     return ingest_fastq(read_table(spark, data_dir, "folder_files"), output or fresh_folder(spark, "fastq"), FILE_KEY)
 
 
+def bam_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which BAM files are cut off or malformed, so that none becomes an empty or shortened FASTQ file unnoticed."""
+    files = with_ending(read_table(spark, data_dir, "bam_files"), bam.BAM_ENDING)
+    return bam.bam_health(held_files(files, FILE_KEY), FILE_KEY)
+
+
+def bam_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The alignment records of all sound BAM files as a stored table, numbered in file order."""
+    return ingest_bam(read_table(spark, data_dir, "bam_files"), output or fresh_folder(spark, "bam"), FILE_KEY)
+
+
 def file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """MD5 and SHA-256 of every held file, and how many identical copies it has."""
     return identity.file_digests(read_table(spark, data_dir, "folder_files"), FILE_KEY)

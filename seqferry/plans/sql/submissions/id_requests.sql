@@ -1,9 +1,11 @@
 -- uses: valid_samples, batch_codes
 SELECT upload_id, count(*) AS n_samples,
-    to_json({'batch': {
+    CASE WHEN count(checksum) = count(*) THEN to_json({'batch': {
         'organisation': coalesce(org_name, ''), 'uploadedOn': uploaded_on, 'uploadedBy': coalesce(uploaded_by, ''),
         'samples': list(checksum ORDER BY row_no)
-    }})::VARCHAR AS document
+    }})::VARCHAR END AS document,
+    CASE WHEN count(checksum) < count(*)
+        THEN format('no digest for {} of {} samples', count(*) - count(checksum), count(*)) END AS reason
 FROM valid_samples
 JOIN (SELECT upload_id, uploaded_by FROM manifests) USING (upload_id)
 JOIN batch_codes USING (upload_id)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seqferry.jobs.convert import convert_bams
 from seqferry.jobs.decontaminate import decontaminate, write_sample_sheets
+from seqferry.jobs.incoming import clean_incoming
 from seqferry.jobs.submit import submit, write_submission_documents
 from seqferry.operators import models
 from seqferry.operators.deliveries.status import decode_replies
@@ -63,6 +64,18 @@ def decontaminate_uploads(
     )
 
 
+def clean_incoming_samples(
+    spark: SparkSession, data_dir: str, output: str | None = None, target_fasta: str | None = None
+) -> DataFrame:
+    """Clean the newly arrived BAM and FASTQ files, and ask for the ids of each upload or say what is wrong with it."""
+    fastq_files, bam_files, manifests, organisations = (
+        read_table(spark, data_dir, name) for name in ("folder_files", "bam_files", "manifests", "organisations")
+    )
+    senders, target = documents.senders(manifests, organisations), target_genome(spark, data_dir, target_fasta)
+    samples = clean_incoming(fastq_files, bam_files, senders, target, output or fresh_folder(spark, "incoming"))
+    return samples.select("upload_id", "path", "outcome", "reason", "reads_in", "reads_kept", "digest", "ready")
+
+
 def submit_uploads(
     spark: SparkSession, data_dir: str, output: str | None = None, target_fasta: str | None = None
 ) -> DataFrame:
@@ -106,9 +119,10 @@ def offline_sample_sheet(spark: SparkSession, data_dir: str, output: str | None
 
 
 def id_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each valid upload that is to be submitted, the JSON request for its batch and sample ids."""
+    """For each valid upload that is to be submitted, the JSON request for its ids, or why there can be none."""
     uploads = _to_submit(spark, data_dir)
-    return documents.id_requests(_located_samples(Validation(uploads)), uploads.manifests, uploads.organisations)
+    senders = documents.senders(uploads.manifests, uploads.organisations)
+    return documents.id_requests(_located_samples(Validation(uploads)), senders)
 
 
 def server_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:

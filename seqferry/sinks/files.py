@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.aggregates import ordered_list
 from seqferry.session import qualified, task_count
-from seqferry.storage import Folder, read_chunks
+from seqferry.storage import Folder, digest_chunks, read_chunks
 
 
 class IfExists(Enum):
@@ -75,17 +75,18 @@ def write_lines(lines: DataFrame, location: str, if_exists: IfExists = IfExists.
 
 
 def copy_files(files: DataFrame, location: str) -> int:
-    """Stream each row's ``uri`` to its relative ``path`` unless that exists; return how many were copied."""
+    """Stream each row's ``uri`` to its relative ``path`` unless that has the same ``md5``; return how many."""
+    folder_uri = qualified(files.sparkSession, location)
 
-    def copy(folder: Folder, path: str, uri: str) -> bool:
-        if folder.holds(path):
+    def copy(folder: Folder, path: str, uri: str, md5: str) -> bool:
+        if folder.holds(path) and digest_chunks(read_chunks(f"{folder_uri}/{path}"), "md5")["md5"] == md5:
             return False
         with folder.create(path) as stream:
             for chunk in read_chunks(uri):
                 stream.write(chunk)
         return True
 
-    spread = files.select("path", "uri").repartition(task_count(files.sparkSession), "path")
+    spread = files.select("path", "uri", "md5").repartition(task_count(files.sparkSession), "path")
     return _for_each(spread, location, copy)
 
 

@@ -1,141 +1,201 @@
 """BAM files as tables of alignment records, following the SAM/BAM format specification.
 
-Where a record starts can only be known by going through the file, so one task inflates each file and cuts it
-into blocks of whole records; the blocks of large files are decoded all over the cluster. Only the fields that
-conversion to reads needs are decoded. CIGAR strings and optional tags are stepped over.
+Where a record starts can only be known by going through the file, so one task inflates each file and, reading
+nothing but record sizes, cuts it into blocks of whole records. A block is then checked or decoded column by
+column, and the blocks of large files are decoded all over the cluster. CIGAR strings and tags are stepped over.
 """
 
-import json
-import struct
+import re
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seqferry.functions.gzip_bytes import inflate
 from seqferry.functions.sequences import QUALITY_OFFSET
-from seqferry.sources.folders import cut_files, scan_files
+from seqferry.sources.folders import NO_ACCESS, cut_files, scan_files
 from seqferry.storage import CHUNK_BYTES
 
 BAM_ENDING = ".bam"
 
+# Constants of the format: its first bytes, the empty gzip member that ends a file, and the bases by their code.
 _MAGIC = b"BAM\x01"
-_LENGTH = "<I"
-# Genome record, position, name length, mapping quality, CIGAR length, flag and sequence length of an alignment.
-_FIXED_FIELDS = "<iiBB2xHHI12x"
-_FIXED_BYTES = struct.calcsize(_FIXED_FIELDS)
-_BASES = bytes.maketrans(b"0123456789abcdef", b"=ACMGRSVTWYHKDBN")
-_QUALITIES = bytes(min(value + QUALITY_OFFSET, 126) for value in range(256))
-_NO_QUALITY = 0xFF
-
-
-def _end_of_item(data: bytes, start: int) -> int:
-    """Where an item that begins with its own length ends. Raises ``struct.error`` if the data ends first."""
-    end = start + 4 + struct.unpack_from(_LENGTH, data, start)[0]
-    if end > len(data):
-        raise struct.error("BAM item is cut off")
-    return end
-
-
-def _read_header(data: bytes) -> tuple[bytes, int]:
-    """The names of the genome records that a file's header lists, as a line of JSON, and where the header ends."""
-    if struct.unpack_from("4s", data)[0] != _MAGIC:
-        raise ValueError("not a BAM file")
-    at = _end_of_item(data, len(_MAGIC))
-    names, (n_names,), at = [], struct.unpack_from(_LENGTH, data, at), at + 4
-    for _ in range(n_names):
-        end = _end_of_item(data, at)
-        struct.unpack_from(_LENGTH, data, end)
-        names.append(data[at + 4 : end - 1].decode())
-        at = end + 4
-    return json.dumps(names).encode() + b"\n", at
-
-
-def _large_pieces(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    piece = bytearray()
-    for more in inflate(chunks):
-        piece += more
-        if len(piece) >= CHUNK_BYTES:
-            yield bytes(piece)
-            piece.clear()
-    yield bytes(piece)
-
-
-def _whole_records(data: bytes) -> Iterator[int]:
-    """The end of each record that lies wholly in the data."""
-    end = 0
+END_MARK = bytes.fromhex("1f8b08040000000000ff0600424302001b0003000000000000000000")
+_BASES = np.frombuffer(b"=ACMGRSVTWYHKDBN", np.uint8)
+# What every record begins with.
+_FIXED = np.dtype(
+    [
+        ("size", "<i4"), ("ref_id", "<i4"), ("position", "<i4"), ("name_bytes", "u1"), ("mapq", "u1"), ("bin", "<u2"),
+        ("n_operations", "<u2"), ("flag", "<u2"), ("n_bases", "<i4"), ("mate", "<i4", 3),
+    ]
+)
+_NO_QUALITY, _MAX_QUALITY = 0xFF, 93
+_BLOCK = "before bigint, content binary, starts array<bigint>, ref_names array<string>"
+_RECORD = "record_no bigint, qname string, flag int, ref_name string, ref_pos int, mapq int, seq string, qual string"
+
+
+class _Fault(Exception):
+    """A file is not sound; the argument is its state."""
+
+
+class _Inflated:
+    """The data of a gzip file, inflated only as far as it is asked for, and the ``tail`` of the file so far."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self.data, self.tail = bytearray(), b""
+        self.pieces = inflate(map(self._note_tail, chunks))
+
+    def _note_tail(self, chunk: bytes) -> bytes:
+        self.tail = (self.tail + chunk[-len(END_MARK) :])[-len(END_MARK) :]
+        return chunk
+
+    def has(self, n_bytes: int) -> bool:
+        while len(self.data) < n_bytes and (piece := next(self.pieces, None)) is not None:
+            self.data += piece
+        return len(self.data) >= n_bytes
+
+    def number_at(self, at: int) -> int:
+        return int.from_bytes(self.data[at : at + 4], "little", signed=True)
+
+    def take(self, n_bytes: int) -> bytes:
+        taken = bytes(self.data[:n_bytes])
+        del self.data[:n_bytes]
+        return taken
+
+
+def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every position in each of some stretches, one stretch after another."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def _texts(characters: np.ndarray, lengths: np.ndarray, is_known: np.ndarray) -> pa.Array:
+    offsets, validity = np.append(0, np.cumsum(lengths)).astype(np.int32), np.packbits(is_known, bitorder="little")
+    return pa.Array.from_buffers(pa.string(), len(lengths), [*map(pa.py_buffer, (validity, offsets, characters))])
+
+
+class _Block:
+    """Whole records, each at least as long as the fixed fields, and where they start."""
+
+    def __init__(self, content: bytes, starts: np.ndarray):
+        self.content, self.data, self.starts = content, np.frombuffer(content, np.uint8), starts
+        self.fixed = self.data[starts[:, None] + np.arange(_FIXED.itemsize)].view(_FIXED).ravel()
+        self.n_bases, self.name_bytes = (self.fixed[name].astype(np.int64) for name in ("n_bases", "name_bytes"))
+        self.name_at = starts + _FIXED.itemsize
+        self.bases_at = self.name_at + self.name_bytes + 4 * self.fixed["n_operations"].astype(np.int64)
+        self.qualities_at = self.bases_at + (self.n_bases + 1) // 2
+
+    def is_sound(self, n_references: int) -> bool:
+        fits = (self.n_bases >= 0) & (self.qualities_at + self.n_bases <= self.starts + 4 + self.fixed["size"])
+        is_listed = (self.fixed["ref_id"] >= -1) & (self.fixed["ref_id"] < n_references)
+        if not (fits & is_listed & (self.name_bytes > 0)).all():
+            return False
+        letters = self.data[_places(self.name_at, self.name_bytes - 1)]
+        return ((letters > 0) & (letters < 128)).all() and not self.data[self.name_at + self.name_bytes - 1].any()
+
+    def columns(self, before: int, ref_names: pa.Array) -> list[pa.Array]:
+        """Decode the records. ``ref_names`` are those of the block's distinct reference ids, in their order."""
+        halves = _places(2 * self.bases_at, self.n_bases)
+        packed = self.data[halves >> 1]
+        qualities = np.minimum(self.data[_places(self.qualities_at, self.n_bases)], _MAX_QUALITY) + QUALITY_OFFSET
+        has_bases, position, n_letters = self.n_bases > 0, self.fixed["position"], self.name_bytes - 1
+        has_qualities = has_bases & (self.data.take(self.qualities_at, mode="clip") != _NO_QUALITY)
+        return [
+            pa.array(before + 1 + np.arange(len(self.starts))),
+            _texts(self.data[_places(self.name_at, n_letters)], n_letters, n_letters >= 0),
+            pa.array(self.fixed["flag"].astype(np.int32)),
+            ref_names.take(np.unique(self.fixed["ref_id"], return_inverse=True)[1]),
+            pa.array(position + 1, mask=position + 1 <= 0),
+            pa.array(self.fixed["mapq"].astype(np.int32)),
+            _texts(_BASES[np.where(halves & 1, packed & 15, packed >> 4)], self.n_bases, has_bases),
+            _texts(qualities, self.n_bases, has_qualities),
+        ]
+
+
+def _read_header(file: _Inflated) -> list[str]:
+    """The names of the references that the header lists."""
+
+    def take(n_bytes: int) -> bytes:
+        if not file.has(n_bytes):
+            raise _Fault("bad_header")
+        return file.take(n_bytes)
+
+    def count() -> int:
+        if (number := int.from_bytes(take(4), "little", signed=True)) < 0:
+            raise _Fault("bad_header")
+        return number
+
+    def reference() -> str:
+        name = take(count() + 4)[:-4]
+        if not re.fullmatch(rb"[\x01-\x7f]*\0", name):
+            raise _Fault("bad_header")
+        return name[:-1].decode()
+
+    if take(len(_MAGIC)) != _MAGIC:
+        raise _Fault("bad_header")
+    take(count())
+    return [reference() for _ in range(count())]
+
+
+def _sound_blocks(file: _Inflated, n_references: int) -> Iterator[_Block]:
+    """The records after the header, up to the first faulty one."""
+    while file.has(1):
+        starts, at, fault = [], 0, None
+        while not fault and at < CHUNK_BYTES and file.has(at + 1):
+            if not (file.has(at + 4) and file.has(end := at + 4 + file.number_at(at))):
+                fault = "cut_record"
+            elif end - at < _FIXED.itemsize:
+                fault = "bad_record"
+            else:
+                starts.append(at)
+                at = end
+        block = _Block(file.take(at), np.array(starts, np.int64))
+        if not block.is_sound(n_references):
+            raise _Fault("bad_record")
+        if fault:
+            raise _Fault(fault)
+        yield block
+
+
+def _check(chunks: Iterator[bytes]) -> Iterator[dict]:
+    file, state, n_records, n_bases = _Inflated(chunks), "ok", 0, 0
     try:
-        while True:
-            yield (end := _end_of_item(data, end))
-    except struct.error:
-        return
-
-
-def _cut_blocks(chunks: Iterator[bytes]) -> Iterator[dict]:
-    """Blocks of the header's names and whole records. The last, empty one tells what is wrong, if anything."""
-    data, names, before = b"", None, 0
-    try:
-        for piece in _large_pieces(chunks):
-            data += piece
-            if names is None:
-                try:
-                    names, start = _read_header(data)
-                except struct.error:
-                    continue
-                data = data[start:]
-            ends = [0, *_whole_records(data)]
-            yield {"before": before, "content": names + data[: ends[-1]]}
-            data, before = data[ends[-1] :], before + len(ends) - 1
-        problem = "cut_record" if data or names is None else None
-    except zlib.error:
-        problem = "bad_gzip"
-    except ValueError:
-        problem = "bad_header"
-    yield {"before": before, "content": b"[]\n", "problem": problem}
-
-
-def _alignment(data: bytes, names: dict[int, str]) -> dict:
-    ref_id, position, name_bytes, mapq, n_cigar, flag, n_bases = struct.unpack_from(_FIXED_FIELDS, data)
-    varying_fields = f"{name_bytes}s{4 * n_cigar}x{(n_bases + 1) // 2}s{n_bases}s"
-    name, packed, qual = struct.unpack_from(varying_fields, data, _FIXED_BYTES)
-    return {
-        "qname": name[:-1].decode(),
-        "flag": flag,
-        "ref_name": names.get(ref_id),
-        "position": position,
-        "mapq": mapq,
-        "seq": packed.hex().encode()[:n_bases].translate(_BASES) or None,
-        "qual": qual.translate(_QUALITIES) if qual and qual[0] != _NO_QUALITY else None,
-    }
-
-
-def _decode_block(chunks: Iterator[bytes]) -> Iterator[dict]:
-    """The records of a block. One that contradicts itself has only its ``number``."""
-    first_line, _, data = b"".join(chunks).partition(b"\n")
-    names = dict(enumerate(json.loads(first_line)))
-    for number, (start, end) in enumerate(pairwise([0, *_whole_records(data)]), 1):
         try:
-            yield {"number": number, **_alignment(data[start + 4 : end], names)}
-        except (ValueError, struct.error):
-            yield {"number": number}
+            for block in _sound_blocks(file, len(_read_header(file))):
+                n_records, n_bases = n_records + len(block.starts), n_bases + int(block.n_bases.sum())
+        except _Fault as fault:
+            (state,) = fault.args
+            # Damage further on in the gzip data is the likelier cause, and so the one to report.
+            for _ in file.pieces:
+                pass
+    except zlib.error:
+        state = "bad_gzip"
+    except NO_ACCESS:
+        state = "no_access"
+    if state == "ok" and file.tail != END_MARK:
+        state = "no_end_mark"
+    yield {"state": state, "n_records": n_records, "n_bases": n_bases} if state == "ok" else {"state": state}
 
 
-def _blocks(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    return cut_files(files, key, _cut_blocks, "before bigint, content binary, problem string")
+def bam_health(files: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``state`` of each file, and for a sound one its numbers of records and bases. No record is decoded.
 
+    The state is ``no_access`` or else the first that applies of ``bad_gzip``, ``bad_header``, ``cut_record`` or
+    ``bad_record`` as the first faulty record has it, ``no_end_mark`` and ``ok``. A file without its end mark may have
+    been cut between two records.
+    """
+    return scan_files(files, key, _check, "state string, n_records bigint, n_bases bigint")
 
-def bam_health(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``state`` of each file: ``bad_gzip``, ``bad_header``, ``cut_record``, ``bad_record`` or ``ok``."""
-    blocks = scan_files(
-        _blocks(files, key),
-        [*key, "problem"],
-        lambda chunks: [{"sound": all("qname" in record for record in _decode_block(chunks))}],
-        "sound boolean",
-    )
-    state = F.coalesce(F.max("problem"), F.when(F.bool_and("sound"), "ok").otherwise("bad_record"))
-    return blocks.groupBy(*key).agg(state.alias("state"))
+
+def _cut_blocks(chunks: Iterator[bytes]) -> Iterator[dict]:
+    file, before = _Inflated(chunks), 0
+    names = dict(enumerate(_read_header(file)))
+    for block in _sound_blocks(file, len(names)):
+        ref_names = [names.get(ref_id) for ref_id in np.unique(block.fixed["ref_id"]).tolist()]
+        yield {"before": before, "content": block.content, "starts": block.starts, "ref_names": ref_names}
+        before += len(block.starts)
 
 
 def bam_records(files: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -143,15 +203,13 @@ def bam_records(files: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Records are numbered in file order and positions count from 1. What a file leaves out is null.
     """
-    columns = "number int, qname string, flag int, ref_name string, position int, mapq int, seq string, qual string"
-    return scan_files(_blocks(files, key), [*key, "before"], _decode_block, columns).selectExpr(
-        *key,
-        "before + number AS record_no",
-        "qname",
-        "flag",
-        "ref_name",
-        "if(position >= 0, try_add(position, 1), NULL) AS ref_pos",
-        "mapq",
-        "seq",
-        "qual",
-    )
+    blocks = cut_files(files, key, _cut_blocks, _BLOCK)
+    schema = StructType([*(blocks.schema[name] for name in key), *StructType.fromDDL(_RECORD)])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            block = _Block(row["content"].as_py(), row["starts"].values.to_numpy())
+            file = [pa.repeat(row[name], len(block.starts)) for name in key]
+            yield pa.record_batch(file + block.columns(row["before"].as_py(), row["ref_names"].values), schema.names)
+
+    return blocks.mapInArrow(decode, schema)

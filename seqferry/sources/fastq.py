@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.gzip_bytes import inflate
-from seqferry.sources.folders import cut_files
+from seqferry.sources.folders import NO_ACCESS, cut_files
 from seqferry.storage import CHUNK_BYTES
 
 FASTQ_ENDING = ".fastq.gz"
+MATE_ENDING = r"_([12])\.fastq\.gz\z"
 
 
 def _cut_blocks(chunks: Iterator[bytes]) -> Iterator[dict]:
-    """Blocks of a multiple of four lines, then the rest. A null text tells that the gzip data is broken."""
+    """Blocks of a multiple of four lines, then the rest. If the file cannot be inflated, a ``problem`` ends them."""
     text, before = b"", 0
     try:
         for more in inflate(chunks):
@@ -28,12 +29,15 @@ def _cut_blocks(chunks: Iterator[bytes]) -> Iterator[dict]:
                 yield {"before": before, "text": text[:end]}
                 text, before = text[end:], before + n_lines // 4
     except zlib.error:
-        text = None
-    yield {"before": before, "text": text}
+        yield {"before": before, "problem": "bad_gzip"}
+    except NO_ACCESS:
+        yield {"before": before, "problem": "no_access"}
+    else:
+        yield {"before": before, "text": text}
 
 
 def _blocks(files: DataFrame, key: Sequence[str]) -> DataFrame:
-    return cut_files(files, key, _cut_blocks, "before bigint, text binary")
+    return cut_files(files, key, _cut_blocks, "before bigint, text binary, problem string")
 
 
 def _records(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,6 +45,7 @@ def _records(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
     lines = blocks.withColumn("text", F.col("text").cast("string")).selectExpr(
         *key,
         "before",
+        "problem",
         "is_valid_utf8(text) AS utf8",
         r"split(replace(text, '\r\n', '\n'), '\n') AS lines",
         r"text = '' OR endswith(text, '\n') AS closed",
@@ -51,20 +56,20 @@ def _records(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
     )"""
     records = f"inline_outer(transform(if(n_lines >= 4, sequence(0, n_lines - 4, 4), NULL), at -> {record}))"
     counted = lines.selectExpr("*", "array_size(lines) - int(closed) AS n_lines")
-    return counted.selectExpr(*key, "utf8", "n_lines", records)
+    return counted.selectExpr(*key, "problem", "utf8", "n_lines", records)
 
 
 def fastq_health(files: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``state`` of each file, and for a sound one its numbers of reads and bases.
 
     ``files`` has one row per ``key``, with the file's ``size_bytes`` and its ``content`` or ``uri``. The state is
-    the first that applies of ``bad_gzip``, ``cut_record``, ``bad_record`` and ``ok``.
+    the first that applies of ``no_access``, ``bad_gzip``, ``cut_record``, ``bad_record`` and ``ok``.
     """
     malformed = F.expr(
         "NOT (utf8 AND startswith(title, '@') AND startswith(divider, '+') AND length(seq) = length(qual))"
     )
     state = (
-        F.when(F.bool_or(F.col("n_lines").isNull()), "bad_gzip")
+        F.when(F.count("problem") > 0, F.max("problem"))
         .when(F.bool_or(F.col("n_lines") % 4 != 0), "cut_record")
         .when(F.bool_or(malformed), "bad_record")
         .otherwise("ok")

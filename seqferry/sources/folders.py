@@ -9,20 +9,26 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructType
+from pyspark.sql.types import BinaryType, DataType, StructType
 
 from seqferry.session import qualified, task_count
-from seqferry.storage import CHUNK_BYTES, chunks_of, digest_chunks, read_chunks, resolve
+from seqferry.storage import CHUNK_BYTES, chunks_of, read_chunks, resolve
 
-_ENTRY = pa.schema({"uri": pa.string(), "path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
-_ENTRY_DDL = "uri string, path string, size_bytes bigint, is_folder boolean"
+_ENTRY = "uri string, path string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
 # Levels of a tree whose folders are dealt out to tasks anew; below them each task lists to the bottom.
 FAN_OUT_LEVELS = 2
 LARGE_FILE_BYTES = 8 << 20
+# Errors that lie with one file. Any other, as of the network, fails the task, which is then tried again.
+NO_ACCESS = (FileNotFoundError, PermissionError, NotADirectoryError)
+
+
+def _entry(uri: str, path: str, info: FileInfo) -> dict:
+    is_folder = info.type == FileType.Directory
+    return {"uri": uri, "path": path, "size_bytes": info.size, "modified_at": info.mtime, "is_folder": is_folder}
 
 
 def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
@@ -32,12 +38,7 @@ def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
         filesystem, root = resolve(entry["uri"])
         for info in filesystem.get_file_info(FileSelector(root, recursive=recursive)):
             name = info.path[len(root) :].lstrip("/")
-            yield {
-                "uri": f"{entry['uri']}/{name}",
-                "path": f"{entry['path']}/{name}".lstrip("/"),
-                "size_bytes": info.size,
-                "is_folder": info.type == FileType.Directory,
-            }
+            yield _entry(f"{entry['uri']}/{name}", f"{entry['path']}/{name}".lstrip("/"), info)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,11 +46,11 @@ def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
             for entry in batch.filter(batch["is_folder"]).to_pylist():
                 yield pa.RecordBatch.from_pylist(list(children(entry)), batch.schema)
 
-    return entries.mapInArrow(expand, _ENTRY_DDL)
+    return entries.mapInArrow(expand, _ENTRY)
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """``uri``, relative ``path`` and ``size_bytes`` of every file at or below a location.
+    """``uri``, relative ``path``, ``size_bytes`` and ``modified_at`` of every file at or below a location.
 
     A location that does not exist gives one row with a null size.
     """
@@ -57,8 +58,8 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     filesystem, root = resolve(uri)
     info = filesystem.get_file_info(root)
     is_folder = info.type == FileType.Directory
-    top = {"uri": uri, "path": "" if is_folder else info.base_name, "size_bytes": info.size, "is_folder": is_folder}
-    entries = spark.createDataFrame(pa.Table.from_pylist([top], _ENTRY))
+    top = _entry(uri, "" if is_folder else info.base_name, info)
+    entries = spark.createDataFrame(pa.Table.from_pylist([top], to_arrow_schema(StructType.fromDDL(_ENTRY))))
     if is_folder:
         for level in range(FAN_OUT_LEVELS + 1):
             entries = _open_folders(entries, level == FAN_OUT_LEVELS).repartition(task_count(spark), "uri")
@@ -74,13 +75,13 @@ def find_files(spark: SparkSession, location: str, *endings: str) -> DataFrame:
 
 
 def _per_file(uri: Column, inspect: Callable[[str], object], result_type: DataType) -> Column:
-    """A function of each file; null for one that is not there."""
+    """A function of each file; null for one that is not there or may not be read."""
     arrow_type = to_arrow_type(result_type)
 
     def attempt(uri: str) -> object:
         try:
             return inspect(uri)
-        except FileNotFoundError:
+        except NO_ACCESS:
             return None
 
     def run(uris: pa.Array) -> pa.Array:
@@ -94,13 +95,14 @@ def file_content(uri: Column) -> Column:
     return _per_file(uri, lambda uri: b"".join(read_chunks(uri)), BinaryType())
 
 
-def file_size(uri: Column) -> Column:
-    """Sizes in bytes. What no file could be called counts as not being there."""
+def file_status(uri: Column) -> Column:
+    """A struct of each file's ``size_bytes`` and ``modified_at``. What no file could be called is not there."""
 
-    def size(uri: str) -> int | None:
+    def status(uri: str) -> dict | None:
         try:
             filesystem, path = resolve(uri)
-            return filesystem.get_file_info(path).size
+            info = filesystem.get_file_info(path)
+            return {"size_bytes": info.size, "modified_at": info.mtime}
         except pa.ArrowInvalid:
             return None
         except OSError as error:
@@ -108,11 +110,16 @@ def file_size(uri: Column) -> Column:
                 raise
             return None
 
-    return _per_file(uri, size, LongType())
+    return _per_file(uri, status, StructType.fromDDL("size_bytes bigint, modified_at timestamp_ntz"))
+
+
+def folder_of(uri: str) -> Column:
+    return F.regexp_replace(uri, r"[^/]*\z", "")
 
 
-def file_md5(uri: Column) -> Column:
-    return _per_file(uri, lambda uri: digest_chunks(read_chunks(uri), "md5")["md5"], StringType())
+def file_stamp(files: DataFrame) -> Column:
+    """What changes when a file does: the digest of its ``content`` if the frame holds that, else its size and time."""
+    return F.md5("content") if "content" in files.columns else F.concat_ws(" ", "size_bytes", "modified_at")
 
 
 def scan_files(
@@ -161,10 +168,19 @@ def _spread(files: DataFrame, key: Sequence[str]) -> DataFrame:
     return files.repartition(task_count(files.sparkSession), F.xxhash64(*key))
 
 
+def _available(files: DataFrame) -> DataFrame:
+    sized = files.withColumn("size_bytes", F.length("content").cast("bigint")) if "content" in files.columns else files
+    return sized.where(F.col("content" if "content" in files.columns else "size_bytes").isNotNull())
+
+
+def with_ending(files: DataFrame, ending: str) -> DataFrame:
+    """The listed files of one kind whose bytes can be had."""
+    return _available(files.where(F.col("path").endswith(ending)))
+
+
 def held_files(files: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each listed file whose bytes can be had, once."""
-    available = F.col("content" if "content" in files.columns else "size_bytes").isNotNull()
-    return _spread(files.where(available).dropDuplicates(list(key)), key)
+    return _spread(_available(files).dropDuplicates(list(key)), key)
 
 
 def sound_files(files: DataFrame, health: DataFrame, key: Sequence[str], *wanted: str) -> DataFrame:

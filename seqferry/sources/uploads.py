@@ -4,14 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqferry.functions.identifiers import path_id
 from seqferry.operators.skew import restrict
 from seqferry.session import materialize, qualified
 from seqferry.sources import bam, fastq
-from seqferry.sources.folders import file_md5, file_size, held_files, sound_files
+from seqferry.sources.folders import file_status, folder_of, held_files
 from seqferry.sources.manifests import LOCAL_ORG_ID, file_cells, first_file, manifest_rows, read_manifest_files
 from seqferry.sources.tables import read_table
 from seqferry.storage import read_chunks
@@ -65,18 +65,14 @@ class Uploads:
 
     @classmethod
     def beside(cls, manifests: DataFrame, countries: DataFrame, organisation: str | None = None) -> "Uploads":
-        """Uploads whose read files lie beside their manifests, which have a ``uri``.
-
-        A read file that is broken gives no reads at all.
-        """
+        """Uploads whose read files lie beside their manifests, which have a ``uri``."""
         files = _named_files(manifests)
 
-        def libraries_of(is_bam: bool, check: Callable, read: Callable) -> Callable[[DataFrame], DataFrame]:
+        def libraries_of(is_bam: bool, read: Callable) -> Callable[[DataFrame], DataFrame]:
             def libraries(ids: DataFrame) -> DataFrame:
                 key = ["library_id"] if is_bam else ["library_id", "mate"]
                 wanted = files.where((F.col("column") == "bam") == is_bam).join(ids, "library_id", "left_semi")
-                wanted = materialize(held_files(wanted.select(*key, "uri", "size_bytes"), key))
-                return read(materialize(sound_files(wanted, check(wanted, key), key)), key)
+                return read(materialize(held_files(wanted.select(*key, "uri", "size_bytes"), key)), key)
 
             return libraries
 
@@ -90,10 +86,25 @@ class Uploads:
             files=files,
             countries=countries,
             organisations=organisations,
-            fastq_reads=libraries_of(False, fastq.fastq_health, fastq.fastq_reads),
-            bam_records=libraries_of(True, bam.bam_health, bam.bam_records),
+            fastq_reads=libraries_of(False, fastq.fastq_reads),
+            bam_records=libraries_of(True, bam.bam_records),
         )
 
+    def with_faults(self, samples: DataFrame) -> DataFrame:
+        """Add ``faults``: the ``path`` and ``state`` of each broken file of a sample's library; null if there is none.
+
+        Only libraries without faults may be fetched. Those in tables were unpacked already and have none.
+        """
+        if "uri" not in self.files.columns:
+            return samples.withColumn("faults", F.lit(None).cast("array<struct<path: string, state: string>>"))
+        sample, is_bam = ["upload_id", "library_id"], F.col("column") == "bam"
+        files = self.files.join(samples, sample, "left_semi")
+        health = fastq.fastq_health(held_files(files.where(~is_bam), ["uri"]), ["uri"]).select("uri", "state")
+        health = health.union(bam.bam_health(held_files(files.where(is_bam), ["uri"]), ["uri"]).select("uri", "state"))
+        broken = files.join(health.where("state != 'ok'"), "uri").groupBy(*sample)
+        faults = broken.agg(F.sort_array(F.collect_set(F.struct("path", "state"))).alias("faults"))
+        return samples.join(materialize(faults), sample, "left")
+
     def with_manifests(self, manifests: DataFrame) -> "Uploads":
         return replace(self, manifests=manifests)
 
@@ -111,13 +122,9 @@ class Uploads:
         return replace(self, manifests=manifests, organisations=senders.withColumn("tags_file", F.lit(tags)))
 
 
-def _folder_of(uri: str) -> Column:
-    return F.regexp_replace(uri, r"[^/]*\z", "")
-
-
 def _named_files(manifests: DataFrame) -> DataFrame:
     """The files that manifests name, as far as they exist within the manifests' own folders."""
-    folders = manifests.select("upload_id", _folder_of("uri").alias("folder"))
+    folders = manifests.select("upload_id", folder_of("uri").alias("folder"))
     cells = file_cells(manifest_rows(manifests)).join(folders, "upload_id")
     second_file = F.when(F.col("layout") == "paired", F.col("fastq2"))
     named = cells.where(~F.col("path").rlike(r"(?:\A|/)\.\.(?:/|\z)")).select(
@@ -128,9 +135,8 @@ def _named_files(manifests: DataFrame) -> DataFrame:
         path_id("folder", first_file(), second_file).alias("library_id"),
         F.expr("CASE column WHEN 'fastq1' THEN 1 WHEN 'fastq2' THEN 2 ELSE 0 END AS mate"),
     )
-    found = materialize(named.withColumn("size_bytes", file_size(F.col("uri")))).where("size_bytes IS NOT NULL")
-    # Not stored with the rest, so that files are only read through for the jobs that ask for checksums.
-    return found.withColumn("checksum", file_md5(F.col("uri")))
+    found = named.withColumn("status", file_status(F.col("uri"))).select(*named.columns, "status.*")
+    return materialize(found).where("size_bytes IS NOT NULL")
 
 
 def folder_listing(manifests: DataFrame, tree: DataFrame) -> DataFrame:
@@ -140,7 +146,7 @@ def folder_listing(manifests: DataFrame, tree: DataFrame) -> DataFrame:
     folder above it that has one, so that many manifests in one folder do not multiply its files.
     """
     named = _named_files(manifests)
-    owners = manifests.groupBy(_folder_of("uri").alias("folder")).agg(F.min_by("upload_id", "uri").alias("upload_id"))
+    owners = manifests.groupBy(folder_of("uri").alias("folder")).agg(F.min_by("upload_id", "uri").alias("upload_id"))
     strays = tree.join(named.select("uri").union(manifests.select("uri")), "uri", "left_anti")
     above = F.expr("transform(sequence(1, regexp_count(uri, '/')), n -> substring_index(uri, '/', n) || '/')")
     owned = (

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqferry.operators.manifests.validation import Validation
-from seqferry.session import concurrently
+from seqferry.session import materialize
 from seqferry.sinks.tables import StoredTable
+from seqferry.sources.folders import find_files
 from seqferry.sources.manifests import as_manifests
+from seqferry.sources.tables import ANY_FILE_AGE
 from seqferry.sources.uploads import Uploads
 from seqferry.streaming.runner import LiveTable
 
@@ -16,18 +18,29 @@ from seqferry.streaming.runner import LiveTable
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files that appear below a folder, as a stream of manifests received when they were written.
 
-    A manifest should be moved into place whole, after its read files. Spark passes over files of no bytes.
+    A manifest should be moved into place whole, after its read files. A file of no bytes starts a micro-batch
+    but is no row of it; ``with_empty_manifests`` adds it.
     """
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.csv", recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="36500d")
+        .options(pathGlobFilter="*.csv", recursiveFileLookup=True, ignoreMissingFiles=True, **ANY_FILE_AGE)
         .load(str(folder))
     )
     received_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     return as_manifests(files.withColumn("uri", F.col("path")), received_at)
 
 
+def with_empty_manifests(batch: DataFrame, folder: str, output: str) -> DataFrame:
+    """A micro-batch of ``watch_folder``, with the folder's empty CSV files that ``live_verdicts`` has yet to judge."""
+    files = find_files(batch.sparkSession, folder, ".csv").where("size_bytes = 0")
+    empty = as_manifests(files.withColumn("content", F.lit(b"")), F.col("modified_at"))
+    verdicts = StoredTable(batch.sparkSession, f"{output}/verdicts")
+    if verdicts.exists():
+        empty = empty.join(verdicts.read(), "upload_id", "left_anti")
+    return batch.unionByName(materialize(empty))
+
+
 def live_verdicts(manifests: DataFrame, as_uploads: Callable[[DataFrame], Uploads], output: str) -> LiveTable:
     """Append to the tables ``verdicts`` and ``violations`` for each manifest of a stream.
 
@@ -39,10 +52,8 @@ def live_verdicts(manifests: DataFrame, as_uploads: Callable[[DataFrame], Upload
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         validation = Validation(as_uploads(batch))
-        concurrently(
-            batch.sparkSession,
-            lambda: violations.append(validation.violations(), batch_id),
-            lambda: verdicts.append(validation.verdicts().drop("document"), batch_id),
-        )
+        # A manifest counts as judged once it has a verdict, so that comes last.
+        violations.append(validation.violations(), batch_id)
+        verdicts.append(validation.verdicts().drop("document"), batch_id)
 
     return LiveTable(manifests, verdicts, output, handle)

@@ -10,6 +10,8 @@ from tests.builders import (
     HOST,
     RECEIVED_AT,
     TARGET,
+    bam_file,
+    bam_record,
     bases,
     csv_bytes,
     fastq_file,
@@ -189,7 +191,32 @@ _LINES = [
 ]
 _FASTA = f"lead-in > ACGT\n>t1 \t two  words \r\n{TARGET[:1500].lower()}\r\n\n {TARGET[1500:]}\n>\n>t1\t"
 
+_RECORD = bam_record("r", 65 + 16, other_strand(TARGET[:150]), "F" * 149 + "#")
+_SOUND_BAM = bam_file(_RECORD, bam_record("r", 129, HOST[:150]), bam_record("s", 0, TARGET[200:400]))
+_BAM_FILES = {
+    "sound.bam": _SOUND_BAM,
+    "a/sound.bam.old.bam": _SOUND_BAM,
+    "upper.BAM": _SOUND_BAM,
+    "absent.bam": None,
+    "empty.bam": b"",
+    "header_alone.bam": bam_file(),
+    "no_mark.bam": _SOUND_BAM[:-28],
+    "cut.bam": _SOUND_BAM[:-30],
+    "cut_header.bam": gzip.compress(b"BAM\1\0\0\0\0\1\0\0\0"),
+    "negative_text.bam": gzip.compress(b"BAM\1\xff\xff\xff\xff\0\0\0\0"),
+    "zero_in_name.bam": bam_file(names=["a\0b"]),
+    "cut_size.bam": bam_file(_RECORD, b"\1\0"),
+    "negative_size.bam": bam_file(b"\xf0\xff\xff\xff"),
+    "unlisted_reference.bam": bam_file(bam_record("r", 0, "A", ref_id=2)),
+    "unsound_then_cut.bam": bam_file(bam_record("a\0b", 0, "A"), _RECORD[:-1]),
+    "unsound_and_cut_gzip.bam": bam_file(bam_record("r", 0, "A", ref_id=-2))[:-1],
+}
+
 AWKWARD_ROWS = {
+    "bam_files": 2 * [
+        *((9001, path, "Illumina", SKIPPED, content) for path, content in _BAM_FILES.items()),
+        (9800, "no_manifest.bam", "illumina", SKIPPED, _SOUND_BAM),
+    ],
     "manifests": [
         *((key, 9900, "kim", "submit", RECEIVED_AT, -210, content) for key, content in _MANIFESTS.items()),
         (9020, 9901, None, "validate", SKIPPED, 0, csv_bytes(sample("p1", collection_date="2022-03-13"))),

@@ -9,6 +9,7 @@ from datetime import datetime
 from pathlib import Path
 
 from seqferry.operators.reads.genome import Genome
+from seqferry.sources.bam import END_MARK
 from seqferry.sources.tables import SCHEMAS
 
 RECEIVED_AT = datetime(2022, 5, 10, 9, 30)
@@ -117,7 +118,7 @@ def bam_file(*records: bytes, names=("chr_a", "chr_b")) -> bytes:
     text = b"@HD\tVN:1.6\n"
     listed = b"".join(struct.pack(f"<I{len(name) + 1}sI", len(name) + 1, name.encode(), 5000) for name in names)
     data = b"".join([b"BAM\1", struct.pack("<I", len(text)), text, struct.pack("<I", len(names)), listed, *records])
-    return b"".join(gzip.compress(data[at : at + 65_280], 1) for at in range(0, len(data) + 65_280, 65_280))
+    return b"".join(gzip.compress(data[at : at + 65_280], 1, mtime=0) for at in range(0, len(data), 65_280)) + END_MARK
 
 
 def write_tree(root: Path, files: dict[str, bytes]) -> str:

@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 
 from seqferry.cli import main
+from seqferry.jobs.decontaminate import decontaminate
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources.manifests import read_manifest_files
+from seqferry.sources.uploads import Uploads
 from tests.builders import (
     COUNTRIES,
     HOST,
@@ -19,6 +21,7 @@ from tests.builders import (
     bam_record,
     csv_bytes,
     fastq_file,
+    genome,
     other_strand,
     sample,
     table,
@@ -59,15 +62,15 @@ ISO_CODES = {
 class Lab:
     """A folder of uploads, and the command line pointed at it."""
 
-    def __init__(self, spark, root: Path):
+    def __init__(self, spark, root: Path, tree: dict[str, bytes] = TREE):
         self.spark, self.root, self.output = spark, root, root / "out"
-        self.uploads = write_tree(root / "uploads", TREE)
+        self.uploads = write_tree(root / "uploads", tree)
         write_tree(root, {name: json.dumps(content).encode() for name, content in ISO_CODES.items()})
         self.target = write_tree(root / "target", {"target.fa": f">t\n{TARGET}\n".encode()})
 
-    def run(self, command: str, *options) -> None:
+    def run(self, command: str, *options, exit_status: int = 0) -> None:
         arguments = [command, self.uploads, "--output", self.output, "--countries", self.root, *options]
-        assert main(list(map(str, arguments))) == 0
+        assert main(list(map(str, arguments))) == exit_status
 
     def stored(self, name: str):
         return StoredTable(self.spark, self.output / name).read()
@@ -75,6 +78,10 @@ class Lab:
     def upload_ids(self) -> dict[str, int]:
         return {row.uri.split("/uploads/")[1]: row.upload_id for row in self.stored("uploads").collect()}
 
+    def results(self, manifest: str, below: str = "") -> Path:
+        current = dict(self.stored(f"{below}current").collect())
+        return self.output / below / current[self.upload_ids()[manifest]]
+
 
 @pytest.fixture
 def lab(spark, tmp_path) -> Lab:
@@ -116,7 +123,7 @@ def test_converting_writes_the_reads_of_valid_bam_uploads(lab):
 def test_decontaminating_and_going_on_after_a_failure_is_mended(lab):
     lab.run("decontaminate", "--target", lab.target)
     ids = lab.upload_ids()
-    north, failed = (lab.output / str(ids[f"{name}/upload.csv"]) for name in ("north lab", "all_host"))
+    north, failed = (lab.results(f"{name}/upload.csv") for name in ("north lab", "all_host"))
 
     ann, bob = read_csv(north / "sample_names.csv")
     assert [(row["local_sample_name"], row["assigned_run_number"]) for row in (ann, bob)] == [("ann", "1"), ("bob", "")]
@@ -134,6 +141,7 @@ def test_decontaminating_and_going_on_after_a_failure_is_mended(lab):
         "status": "failure",
         "samples": [{"sample": "eve", "error": "eve.reads.fastq.gz is too small (< 100 bytes)"}],
     }
+    assert "completed" not in (failed / "progress.jsonl").read_text()
     assert not (lab.output / str(ids["faulty/empty_file.csv"])).exists()
     assert lab.stored("violations").count() == 4
 
@@ -141,13 +149,85 @@ def test_decontaminating_and_going_on_after_a_failure_is_mended(lab):
     write_tree(Path(lab.uploads), {"all_host/eve.fastq.gz": fastq_file(TARGET[400:800])})
     lab.run("decontaminate", "--target", lab.target)
     assert files_below(north) == finished
-    assert len(files_below(failed, "*.reads.fastq.gz")) == 2
+    assert len(files_below(lab.results("all_host/upload.csv"), "*.reads.fastq.gz")) == 2
     completed = lab.stored("samples").where("status = 'completed'")
     assert bag(completed.select("sample_name", "reads_in", "reads_kept")) == bag(
         [("ann", 6, 4), ("bob", 2, 2), ("cat", 4, 2), ("dan", 1, 1), ("eve", 1, 1)]
     )
 
 
+def single_samples(*names: str, folder: str = "") -> dict[str, bytes]:
+    manifest = csv_bytes(*(sample(name, "single") for name in names))
+    return {f"{folder}upload.csv": manifest, **{f"{folder}{name}.fastq.gz": fastq_file(TARGET[:400]) for name in names}}
+
+
+def test_each_version_of_a_manifest_its_files_and_the_target_has_its_own_results(spark, tmp_path):
+    lab = Lab(spark, tmp_path, single_samples("a", "b", "c"))
+
+    def run(target: str = TARGET, **changes: bytes) -> tuple[Path, list]:
+        write_tree(Path(lab.uploads), changes)
+        uploads = Uploads.from_folder(spark, lab.uploads, table(spark, "countries", COUNTRIES))
+        rows = decontaminate(uploads, genome(spark, target), lab.output).orderBy("row_no").collect()
+        folder = lab.output / lab.stored("current").first().folder
+        listed = json.loads((folder / "submission.json").read_text())["submission"]["batch"]["samples"]
+        assert [entry["name"] for entry in listed] == [row.assigned_sample_name for row in rows]
+        assert {entry["se_reads"]["uri"] for entry in listed} == set(files_below(folder, "*.gz"))
+        return folder, [(row.sample_name, row.reads_kept) for row in rows]
+
+    first, samples = run()
+    written = files_below(first)
+    assert run(**{"upload.csv": single_samples("a", "b")["upload.csv"]})[1] == [("a", 1), ("b", 1)]
+    assert run(**{"upload.csv": single_samples("a", "b", "c")["upload.csv"]}) == (first, samples)
+    assert run(**{"a.fastq.gz": fastq_file(TARGET[:400], TARGET[-400:])})[1] == [("a", 2), ("b", 1), ("c", 1)]
+    assert run(TARGET[:1000])[1] == samples == [("a", 1), ("b", 1), ("c", 1)]
+    assert files_below(first) == written
+
+
+@pytest.mark.parametrize("command", ["decontaminate", "filter", "clean"])
+def test_a_run_that_stopped_midway_leaves_its_finished_wave_alone(spark, tmp_path, monkeypatch, command):
+    tree = {path: content for no in range(24) for path, content in single_samples("a", folder=f"{no}/").items()}
+    lab = Lab(spark, tmp_path, tree)
+    table(spark, "genomes", [(1, "target", "t.fa", f">t\n{TARGET}")]).write.parquet(f"{tmp_path}/genomes.parquet")
+    options = {"decontaminate": ["--countries", str(tmp_path)], "filter": [], "clean": ["--platform", "Nanopore"]}
+    arguments = [command, lab.uploads, "--output", str(lab.output), "--tables", str(tmp_path), *options[command]]
+
+    def record_and_stop(stored, rows, upsert=StoredTable.upsert):
+        upsert(stored, rows)
+        if not stored.uri.endswith("/uploads"):
+            raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(StoredTable, "upsert", record_and_stop)
+        main([*arguments, "--wave-samples", "12"])
+    finished = files_below(lab.output, "*.gz")
+    assert main(arguments) == 0
+    assert 0 < len(finished) < 24 == len(files_below(lab.output, "*.gz"))
+    assert finished.items() <= files_below(lab.output, "*.gz").items()
+
+
+def test_broken_read_files_are_quarantined_and_other_uploads_go_on(spark, tmp_path, capsys):
+    # Made-up files, cut on purpose.
+    cut = {
+        "aligned/cat.bam": bam_file(*(bam_record("r", 65, TARGET[at : at + 150]) for at in range(100)))[:-30],
+        "north lab/raw/other_2.fastq.gz": TREE["north lab/raw/other_2.fastq.gz"][:-9],
+    }
+    lab = Lab(spark, tmp_path, TREE | cut | single_samples("a", folder="sound/"))
+    lab.run("convert")
+    assert not files_below(lab.output, "*.gz")
+    assert bag(lab.stored("quarantine").drop("upload_id")) == bag([("cat.bam", "bad_gzip")])
+
+    lab.run("decontaminate", "--target", lab.target)
+    assert f"6 rows in all, 5 of them failed. The whole result is in {lab.output}" in capsys.readouterr().out
+    assert {path.parent for path in lab.output.rglob("*.gz")} == {lab.results("sound/upload.csv")}
+    quarantined = lab.stored("quarantine").drop("upload_id")
+    assert bag(quarantined) == bag([("cat.bam", "bad_gzip"), ("raw/other_2.fastq.gz", "bad_gzip")])
+    north = lab.results("north lab/upload.csv")
+    assert json.loads((north / "submission.json").read_text())["submission"]["samples"] == [
+        {"sample": "ann", "error": "raw/other_2.fastq.gz cannot be read (bad_gzip)"}
+    ]
+    assert "completed" not in (north / "progress.jsonl").read_text()
+
+
 def test_submitting_marks_a_batch_last_and_only_when_all_has_arrived(spark, lab):
     upload = read_manifest_files(spark, f"{lab.uploads}/north lab/upload.csv").first().upload_id
 
@@ -155,15 +235,17 @@ def test_submitting_marks_a_batch_last_and_only_when_all_has_arrived(spark, lab)
         rows = [(hash(call), upload, RECEIVED_AT, *call) for call in calls]
         table(spark, "submit_calls", rows).write.parquet(f"{lab.root}/submit_calls.parquet", mode="append")
 
-    def submit() -> str:
-        lab.run("submit", "--target", lab.target, "--logs", lab.root, "--user", "kim", "--organisation", "North")
+    def submit(exit_status: int = 0) -> str:
+        sender = ["--user", "kim", "--organisation", "North", "--bucket-name", "in", "--mapping-name", "ours.csv"]
+        lab.run("submit", "--target", lab.target, "--logs", lab.root, *sender, exit_status=exit_status)
         return lab.stored("outcomes").where(f"upload_id = {upload}").first().outcome
 
+    log()
+    assert submit(exit_status=1) == "no_ids"
+    assert len(files_below(lab.output / "requests")) == 2
     guids = {"ann": "g-1", "bob": "g-2"}
-    entries = [
-        {"hash": hashlib.md5(TREE[f"north lab/{name}_1.fastq.gz"]).hexdigest(), "guid": guid}
-        for name, guid in guids.items()
-    ]
+    digests = json.loads((lab.output / f"requests/{upload}.json").read_text())["batch"]["samples"]
+    entries = [{"hash": digest, "guid": guid} for digest, guid in zip(digests, guids.values(), strict=True)]
     log(
         ("ids", None, None, None, 200, json.dumps({"batch": {"guid": "S-1", "samples": entries}})),
         *(("file", "g-1", mate, 1, 200, None) for mate in (1, 2)),
@@ -174,8 +256,10 @@ def test_submitting_marks_a_batch_last_and_only_when_all_has_arrived(spark, lab)
     staged = files_below(batch, "*.gz")
     assert set(files_below(batch)) == {"submission.json", *(f"g-{n}.reads_{m}.fastq.gz" for n in "12" for m in "12")}
     document = (batch / "submission.json").read_text()
-    assert document.endswith('"uploaded_by":"kim","organisation":"North"}}}') and "ann" not in document
-    mapping = read_csv(lab.output / f"mappings/{upload}/sample_names.csv")
+    assert document.endswith('"bucket_name":"in","uploaded_by":"kim","organisation":"North"}}}')
+    assert "ann" not in document
+    assert [hashlib.md5((batch / f"g-{n}.reads_1.fastq.gz").read_bytes()).hexdigest() for n in "12"] == digests
+    mapping = read_csv(lab.output / f"mappings/{upload}/ours.csv")
     assert {row["local_sample_name"]: row["assigned_sample_name"] for row in mapping} == guids
 
     log(*(("file", "g-2", mate, 2, 200, None) for mate in (1, 2)))
@@ -188,8 +272,10 @@ def test_watching_a_folder_judges_each_manifest_once(lab):
     lab.run("watch", "--once")
     write_tree(Path(lab.uploads), {"aligned/again.csv": csv_bytes(sample("cat", "bam", host="cat"))})
     lab.run("watch", "--once")
-    assert bag(lab.stored("verdicts").select("failed_stage")) == bag([(None,)] * 3 + [(0,), (1,), (2,)])
-    assert lab.stored("violations").count() == 4
+    assert bag(lab.stored("verdicts").select("failed_stage")) == bag([(None,)] * 3 + [(0,), (0,), (1,), (2,)])
+    write_tree(Path(lab.uploads), {"later.csv": b""})
+    lab.run("watch", "--once")
+    assert (lab.stored("verdicts").count(), lab.stored("violations").count()) == (8, 6)
 
 
 def test_a_manifest_that_is_not_there_is_quarantined(spark, tmp_path):

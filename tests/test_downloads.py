@@ -75,10 +75,9 @@ def test_downloading_again_delivers_only_what_is_missing(spark, data_dir, tmp_pa
     assert [row["vcf_downloaded"] for row in first] == [""] * 6
     assert [row["vcf_downloaded"] for row in second] == ["true", "false", "true", "false", "false", "false"]
     progress = [json.loads(line)["downloading"] for line in lines_of(folder / "progress.jsonl")]
-    assert progress[5:7] == [
-        {"sample": "g1", "file_type": "vcf", "status": "success"},
-        {"sample": "g2", "file_type": "vcf", "status": "failure"},
-    ]
+    assert progress == [{"sample": "g2", "file_type": "vcf", "status": "failure"}] * 2
+    lines = [json.loads(line)["downloading"] for path in tmp_path.glob("*/progress.jsonl") for line in lines_of(path)]
+    assert {line["status"] for line in lines} == {"success", "failure"}
     rejected = StoredTable(spark, tmp_path / "rejected").read().where("mapping_id >= 9000")
     assert dict(rejected.select("mapping_id", "reason").collect()) == {
         9001: "unknown_file_type",
