@@ -31,6 +31,8 @@ OPENERS = """A An The This That These Those There It Its He She They We You His
 
 # A generous size for one indexed window in a hash table.
 _WINDOW_BYTES = 320
+# A document and an item. The hash of its wording tells apart items whose ids are repeated or null.
+_MATCH = ("row_key", "item_id", "wording", "n_tokens")
 
 
 @dataclass(frozen=True)
@@ -96,21 +98,33 @@ def _item_windows(items: DataFrame, rules: LeakRules) -> tuple[DataFrame, list[i
     widths = sorted({rules.window, *(row[0] for row in forms.select(width).distinct().collect())})
     windows = reduce(DataFrame.union, (_windows(forms.where(width == one), one) for one in widths))
     slots = F.zip_with("template", "values", lambda token, value: F.when(token.startswith("<"), value))
-    indexed = windows.select("key", "item_id", "wording", "n_tokens", F.col("at").alias("item_at"), slots.alias("slots"))
+    indexed = windows.select("key", *_MATCH[1:], F.col("at").alias("item_at"), slots.alias("slots"))
     return materialize(indexed.distinct()), widths
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """The item's tokens that each alignment covers, and its ``bindings``; both are bounded by the item's length."""
-    bindings = F.zip_with("slots", "values", lambda slot, value: F.struct(slot.alias("slot"), value.alias("value")))
-    places = F.sequence("item_at", F.col("item_at") + F.size("slots") - 1)
+def _union_of(arrays: Column) -> Column:
+    """An aggregate of sets of places or slots of one item, and so bounded by that item's length."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-    def union_of(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-    return hits.groupBy("row_key", "item_id", "wording", "n_tokens", F.col("at") - F.col("item_at")).agg(
-        union_of(places).alias("covered"),
-        union_of(F.filter(bindings, lambda binding: binding["slot"].isNotNull())).alias("bindings"),
+def _alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
+    """The item's tokens that each alignment has ``covered``; if it is inconsistent, only its verbatim windows count."""
+    paired = F.zip_with("slots", "values", lambda slot, value: F.struct(slot.alias("slot"), value.alias("value")))
+    bindings = F.filter(paired, lambda binding: binding["slot"].isNotNull())
+    is_changed = F.exists(bindings, lambda binding: binding["slot"] != binding["value"])
+    places = F.sequence("item_at", F.col("item_at") + F.size("slots") - 1)
+    aligned = hits.groupBy(*_MATCH, F.col("at") - F.col("item_at")).agg(
+        _union_of(places).alias("as_template"),
+        _union_of(F.when(~is_changed, places)).alias("verbatim"),
+        _union_of(bindings).alias("bindings"),
+        F.bool_or(is_changed).alias("is_changed"),
+    )
+    n_one_to_one = F.least(*(F.size(F.array_distinct(f"bindings.{side}")) for side in ("slot", "value")))
+    is_consistent = n_one_to_one >= min_consistency * F.size("bindings")
+    return aligned.select(
+        *_MATCH,
+        F.when(is_consistent, F.col("as_template")).otherwise(F.col("verbatim")).alias("covered"),
+        (is_consistent & F.col("is_changed")).alias("reparameterised"),
     )
 
 
@@ -125,11 +139,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     probes = reduce(DataFrame.union, (_windows(_with_template(spaced, F.lit(True)), width) for width in widths))
     hits = attach(probes.drop("template"), indexed, "key", ["row_key", "at"], indexed.count() * _WINDOW_BYTES)
 
-    n_paired = F.least(*(F.size(F.array_distinct(f"bindings.{side}")) for side in ("slot", "value")))
-    consistent = _alignments(hits).where(n_paired >= rules.min_consistency * F.size("bindings"))
-    found = consistent.groupBy("row_key", "item_id", "wording", "n_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_covered"),
-        F.bool_or(F.exists("bindings", lambda binding: binding["slot"] != binding["value"])).alias("reparameterised"),
+    found = _alignments(hits, rules.min_consistency).groupBy(*_MATCH).agg(
+        F.size(_union_of(F.col("covered"))).alias("n_covered"), F.bool_or("reparameterised").alias("reparameterised")
     )
     coverage = F.col("n_covered") / F.col("n_tokens")
     leaks = found.where((F.col("n_covered") >= rules.min_covered) | (coverage >= rules.min_share))

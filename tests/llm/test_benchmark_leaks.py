@@ -35,22 +35,26 @@ def test_other_numbers_names_and_units_are_caught_if_the_slots_are_consistent(sp
         "changed": QUESTION.format("Zoë", "Omar", "Zoë", "Omar", "2.5", "twenty", "miles", "miles"),
         "inconsistent": QUESTION.format("Zoë", "Omar", "Lena", "Piet", 4, 9, "miles", "hours"),
         "collapsed": QUESTION.format("Zoë", "Zoë", "Zoë", "Zoë", 4, 4, "km", "km"),
+        "half copied": QUESTION.format("Alice", "Bob", "Bob", "Alice", 3, 12, "km", "km"),
         "fragment": " ".join(ORIGINAL.split()[:10]),
         "reworded": "Alice swims 3 km across the lake each evening, and Bob rows 12 km down the coast.",
     }
     found = verdicts(spark, texts, [(7, ORIGINAL), (7, ORIGINAL), (8, prose(30, "other"))])
-    caught = {name: (row.item_ids, row.coverage, row.reparameterised) for name, row in found.items() if row.contaminated}
+    flagged = {name: row for name, row in found.items() if row.contaminated}
+    caught = {name: (row.item_ids, row.coverage, row.reparameterised) for name, row in flagged.items()}
     assert caught == {
         **dict.fromkeys(["verbatim", "shouted", "lower", "interrupted"], ([7], 1.0, False)),
         "changed": ([7], 1.0, True),
+        "half copied": ([7], 21 / 29, False),
     }
 
 
 def test_short_numeric_and_unnamed_items(spark):
-    items = [(1, "which river feeds the northern marsh"), (2, "the end"), (3, "2 3 5 7 11 13 17 19 23"), (None, ORIGINAL)]
-    texts = {"short": items[0][1], "phrase": "the end", "primes": items[2][1], "numbers": "1 2 3 4 5 6 7 8 9", "unnamed": ORIGINAL}
-    found = verdicts(spark, texts, items)
-    assert {name: row.item_ids for name, row in found.items() if row.contaminated} == {"short": [1], "primes": [3], "unnamed": []}
+    texts = {"short": "which river feeds the northern marsh", "phrase": "the end", "primes": "2 3 5 7 11 13 17 19 23"}
+    items = [*enumerate(texts.values(), 1), (None, ORIGINAL)]
+    found = verdicts(spark, texts | {"numbers": "1 2 3 4 5 6 7 8 9", "unnamed": ORIGINAL}, items)
+    caught = {name: row.item_ids for name, row in found.items() if row.contaminated}
+    assert caught == {"short": [1], "primes": [3], "unnamed": []}
 
 
 def test_each_row_has_its_own_verdict_whatever_its_id_and_length(spark):
@@ -58,7 +62,8 @@ def test_each_row_has_its_own_verdict_whatever_its_id_and_length(spark):
     docs = with_clashing_columns(documents(spark, rows), "item_id", "coverage")
     found = flag_leaks(docs, documents(spark, [(7, ORIGINAL)], ITEMS)).collect()
     assert_clashing_columns_stay(found)
-    assert bag([(row.doc_id, row.coverage) for row in found]) == bag([(1, 1.0), (1, 1.0), (1, 0.0), (None, 1.0), (None, 0.0)])
+    expected = [(1, 1.0), (1, 1.0), (1, 0.0), (None, 1.0), (None, 0.0)]
+    assert bag([(row.doc_id, row.coverage) for row in found]) == bag(expected)
 
 
 def test_empty_tables(spark, empty_dir):
