@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from seqferry.llm.frames import whole_text
 from seqferry.llm.words import Words, bounds_of, pieces, sum_runs
 from seqferry.session import qualified
-from seqferry.storage import Folder
+from seqferry.storage import Folder, resolve
 
 MANIFEST = "manifest.json"
 ENCODE_BYTES = 4 << 20
@@ -149,32 +149,32 @@ def write_token_files(docs: DataFrame, location: str, tokenizer_file: str, end_i
 
 
 class TokenPart:
-    """One part of a token folder: memory-mapped on a mounted file system, and fetched from any other."""
+    """One part of a token folder: memory-mapped on a mounted file system, and read by ranges from any other."""
 
     def __init__(self, uri: str, name: str, dtype: str):
-        folder = Folder(uri)
-
-        def numbers(file: str, kind: str) -> np.ndarray:
-            is_mounted = isinstance(folder.filesystem, LocalFileSystem)
-            content = pa.memory_map(f"{folder.root}/{file}").read_buffer() if is_mounted else folder.read(file)
-            return np.frombuffer(content, kind)
-
-        self.tokens = numbers(f"{name}.tokens", dtype)
-        self.offsets = numbers(f"{name}.offsets", "<i8")
-        self.doc_ids = numbers(f"{name}.docs", "<i8")
+        filesystem, path = resolve(f"{uri}/{name}")
+        open_file = pa.memory_map if isinstance(filesystem, LocalFileSystem) else filesystem.open_input_file
+        self._tokens, self.dtype = open_file(f"{path}.tokens"), np.dtype(dtype)
+        self.offsets, self.doc_ids = (
+            np.frombuffer(open_file(f"{path}.{kind}").read_buffer(), "<i8") for kind in ("offsets", "docs")
+        )
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
     def __getitem__(self, document: int) -> np.ndarray:
-        return self.tokens[self.offsets[document] : self.offsets[document + 1]]
+        return self.tokens(self.offsets[document], self.offsets[document + 1])
+
+    def tokens(self, start: int, end: int) -> np.ndarray:
+        self._tokens.seek(start * self.dtype.itemsize)
+        return np.frombuffer(self._tokens.read_buffer((end - start) * self.dtype.itemsize), self.dtype)
 
     def batches(self, base: int) -> Iterator[pa.RecordBatch]:
         doc_ids = pa.concat_arrays([pa.array(self.doc_ids), pa.nulls(len(self) - len(self.doc_ids), pa.int64())])
         cuts = np.flatnonzero(np.diff(self.offsets[:-1] // READ_TOKENS)) + 1
         for first, last in pairwise([0, *cuts.tolist(), len(self)]):
             offsets = self.offsets[first : last + 1]
-            wide = self.tokens[offsets[0] : offsets[-1]].astype("<u4")
+            wide = self.tokens(offsets[0], offsets[-1]).astype("<u4")
             buffers = [None, pa.py_buffer(4 * (offsets - offsets[0])), pa.py_buffer(wide)]
             ids = pa.Array.from_buffers(pa.large_binary(), last - first, buffers).cast(pa.binary())
             columns = [doc_ids[first:last], base + offsets[:-1], np.diff(offsets), ids]

@@ -39,7 +39,8 @@ def test_the_query_gives_the_plain_ids_of_odd_rows_in_order_of_id(spark, corpus_
     expected = [(doc["doc_id"], len(own), zlib.crc32(own)) for doc, own in zip(corpus, ids)]
     assert bag([(row.doc_id, row.n_tokens, row.ids_crc32) for row in rows]) == bag(expected)
     assert [row.start for row in rows] == list(accumulate((row.n_tokens for row in rows[:-1]), initial=0))
-    assert [row.doc_id for row in rows] == sorted((doc["doc_id"] for doc in corpus), key=lambda no: (no is None, no or 0))
+    nulls_last = sorted((doc["doc_id"] for doc in corpus), key=lambda no: (no is None, no or 0))
+    assert [row.doc_id for row in rows] == nulls_last
 
 
 @pytest.mark.parametrize("remembered_bytes", [3000, 10**9])
@@ -54,7 +55,7 @@ def test_word_by_word_gives_the_same_ids_on_awkward_text(word_file, monkeypatch,
         assert (ids.tolist(), counts.tolist()) == (list(chain.from_iterable(expected)), list(map(len, expected)))
 
 
-def test_texts_come_back_from_the_flat_files_although_each_task_dies_once(spark, settings, monkeypatch, tmp_path, byte_file):
+def test_texts_come_back_from_the_files_although_each_task_dies_once(spark, settings, monkeypatch, tmp_path, byte_file):
     def die_at_first(batches, *arguments, write=token_files._write_part):
         def until_death():
             yield from batches
