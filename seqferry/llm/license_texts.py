@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class LicenseTemplate:
-    """A wording, and the words of it that no match may lack. The search starts from the first, so that is a rare one."""
+    """A wording, and the words of it that no match may lack. The search starts from the first, which should be rare."""
 
     license: str
     category: str

@@ -163,7 +163,8 @@ class Mix:
             F.sum("n_words").alias("taken"), F.count("*").alias("n_draws"), F.min("shard").alias("first_shard")
         )
         rows = self._streams.join(used, "row_no", "left").fillna(0, ["taken", "n_draws"])
-        return rows.select("row_key.doc_id", "size", "source_size", "target", "taken", "source", "n_draws", "first_shard")
+        figures = ["size", "source_size", "target", "taken"]
+        return rows.select("row_key.doc_id", *figures, "source", "n_draws", "first_shard")
 
     def documents(self) -> DataFrame:
         """The drawn documents, one row per use, each ``shard`` in one partition and in shuffled order."""

@@ -71,7 +71,8 @@ def _sparse_vectors(texts: pa.Array, training: Training) -> pa.Array:
     cells, cell_of = np.unique(text_nos << training.feature_bits | features, return_inverse=True)
     bounds = np.searchsorted(cells >> training.feature_bits, np.arange(len(texts) + 1))
     columns = [(cells % (1 << training.feature_bits)).astype(np.int32), np.bincount(cell_of, values).astype(np.float32)]
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, one) for one in columns], ["features", "values"])
+    lists = [pa.ListArray.from_arrays(bounds, column) for column in columns]
+    return pa.StructArray.from_arrays(lists, ["features", "values"])
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -130,7 +131,8 @@ def _training_rows(docs: DataFrame, labels: DataFrame, training: Training) -> Da
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = labelled.groupBy("lot", "label").agg(F.min("text").alias("text"))
-    folds = texts.withColumn("fold", F.pmod("lot", F.lit(n_folds))).repartition("fold").sortWithinPartitions("fold", "lot")
+    dealt = texts.withColumn("fold", F.pmod("lot", F.lit(n_folds)))
+    folds = dealt.repartition("fold").sortWithinPartitions("fold", "lot")
     vector = per_text(partial(_sparse_vectors, training=training), "struct<features: array<int>, values: array<float>>")
     return materialize(folds.withColumn("vector", vector).select("fold", "label", "vector.*"))
 

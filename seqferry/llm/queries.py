@@ -70,11 +70,12 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), places AS (
-    SELECT row_no, unnest(range(len(words))) AS place, unnest(words) AS word,
-        unnest([array_to_string(words[i + 1 : i + 35], ' ') FOR i IN range(len(words) - 34)]) AS passage
-    FROM texts
+    SELECT row_no, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts
+), passages AS (
+    SELECT *, CASE WHEN place + 35 <= n_words THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM places WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), judged AS (
-    SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM places
+    SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM passages
 ), marked AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged
 ), totals AS (
@@ -121,10 +122,12 @@ WITH RECURSIVE texts AS MATERIALIZED (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), places AS (
+    SELECT row_no, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT row_no,
-        unnest([array_to_string(words[i + 1 : i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
-    FROM texts WHERE len(words) > 0
+    SELECT DISTINCT row_no, string_agg(word, ' ') OVER ahead AS shingle
+    FROM places WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR place + 5 <= n_words
 ), sizes AS (
     SELECT row_no, count(shingle) AS size FROM texts LEFT JOIN shingles USING (row_no) GROUP BY row_no
 ), in_common AS (

@@ -29,7 +29,8 @@ def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
 def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Each node hands itself and its smaller neighbours to its least one."""
     handed = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _with_least_below(edges, "high", n_edges).select(F.col("least").alias("low"), handed.alias("high")).distinct()
+    with_least = _with_least_below(edges, "high", n_edges)
+    return with_least.select(F.col("least").alias("low"), handed.alias("high")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

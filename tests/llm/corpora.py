@@ -67,7 +67,8 @@ def assert_clashing_columns_stay(rows) -> None:
 
 
 def write_table(folder, name: str, rows, **types: pa.DataType) -> str:
-    pq.write_table(pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types)), folder / f"{name}.parquet")
+    table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+    pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

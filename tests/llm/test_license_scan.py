@@ -41,7 +41,8 @@ def test_the_increasing_subsequence_is_a_longest_one(values):
 @settings(deadline=None)
 def test_an_alignment_pairs_equal_words_in_order(text, template):
     pairs = align(text, template)
-    assert all(text[i] == template[j] for i, j in pairs) and rises([i for i, _ in pairs]) and rises([j for _, j in pairs])
+    assert all(text[i] == template[j] for i, j in pairs)
+    assert rises([i for i, _ in pairs]) and rises([j for _, j in pairs])
     assert len(align(text, text)) == len(text)
 
 
@@ -91,7 +92,8 @@ def test_repeated_notices_far_into_a_text_have_their_places(spark):
 
 def test_the_earlier_of_tied_templates_wins_and_other_columns_stay(spark):
     templates = [LicenseTemplate(name, "permissive", "freely", "use it freely") for name in ("First", "Second")]
-    rows = scan_licenses(with_clashing_columns(documents(spark, [(1, "Use it freely!")]), "licenses"), templates).collect()
+    docs = with_clashing_columns(documents(spark, [(1, "Use it freely!")]), "licenses")
+    rows = scan_licenses(docs, templates).collect()
     assert_clashing_columns_stay(rows)
     assert rows[0].licenses == ["First"]
 

@@ -45,7 +45,8 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, corpus_dir, name,
     rows = result.collect()
     assert len(rows) == n_rows
     if name != "token_ids":
-        assert result.dtypes == docs.dtypes and {(row.kept, row.contaminated, row.shard) for row in rows} == {("own",) * 3}
+        assert result.dtypes == docs.dtypes
+        assert {(row.kept, row.contaminated, row.shard) for row in rows} == {("own",) * 3}
         assert_clashing_columns_stay(rows)
 
 

@@ -43,7 +43,8 @@ def test_word_order_is_learnt_over_several_folds_whatever_the_partitioning(spark
     rows = [(no, f"{prose(4, no)} {'dog bites man' if no % 2 else 'man bites dog'} here") for no in range(240)]
     labels = documents(spark, [(no, no % 2) for no in range(200)], LABELS)
     model = train_quality_model(with_clashing_columns(documents(spark, rows), "label", "lot"), labels)
-    assert np.array_equal(model.weights, train_quality_model(documents(spark, rows[::-1] * 2, partitions=7), labels).weights)
+    again = train_quality_model(documents(spark, rows[::-1] * 2, partitions=7), labels)
+    assert np.array_equal(model.weights, again.weights)
 
     scored = model.score(with_clashing_columns(documents(spark, rows[200:]), "score")).collect()
     assert_clashing_columns_stay(scored)

@@ -56,7 +56,8 @@ def test_a_document_may_lose_exactly_half(spark):
 
 
 def test_other_columns_stay_unless_a_result_has_their_name(spark):
-    rows = apply_quality_rules(with_clashing_columns(documents(spark, [(1, prose(50, 1))]), "kept", "N_WORDS")).collect()
+    docs = with_clashing_columns(documents(spark, [(1, prose(50, 1))]), "kept", "N_WORDS")
+    rows = apply_quality_rules(docs).collect()
     assert_clashing_columns_stay(rows)
     assert (rows[0].kept, rows[0].n_words) == (True, 50)
 

@@ -54,7 +54,8 @@ def holds(query: Query | str, text: str) -> bool:
 @given(data=st.data())
 @settings(deadline=None, max_examples=25)
 def test_a_query_accepts_every_text_with_a_match(pattern, data):
-    assert holds(trigram_query(pattern), data.draw(st.from_regex(re.compile(pattern, re.ASCII), alphabet=st.characters(max_codepoint=255))))
+    matching = st.from_regex(re.compile(pattern, re.ASCII), alphabet=st.characters(max_codepoint=255))
+    assert holds(trigram_query(pattern), data.draw(matching))
 
 
 def test_queries_need_the_mandatory_trigrams_and_rules_without_any_scan_fully():

@@ -36,7 +36,8 @@ def loads_of(rows) -> Counter:
 def test_the_query_places_every_odd_row_with_its_copies(spark, corpus_dir, corpus):
     result = balanced_shards(spark, corpus_dir)
     rows, contents = result.collect(), [(doc["doc_id"], (doc["text"] or "").encode()) for doc in corpus]
-    assert bag([row[:4] for row in rows]) == bag([(no, len(text) + 8, zlib.crc32(text), "bytes") for no, text in contents])
+    expected = [(no, len(text) + 8, zlib.crc32(text), "bytes") for no, text in contents]
+    assert bag([row[:4] for row in rows]) == bag(expected)
     assert set(loads_of(rows)) == set(range(24))
     assert len({(row.text_crc32, row.shard) for row in rows}) == len({text for _, text in contents})
     assert not runs_python(final_plan(result))
@@ -55,7 +56,8 @@ def test_the_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, setti
 
 def test_a_group_with_a_third_of_the_rows_does_not_unbalance_the_others(spark):
     rows = [(no, "hot" if no % 3 == 0 else f"{no:03d}") for no in range(900)]
-    assert loads_of(assign_shards(documents(spark, rows), 11).collect()) == {0: 3300, **dict.fromkeys(range(1, 11), 660)}
+    loads = loads_of(assign_shards(documents(spark, rows), 11).collect())
+    assert loads == {0: 3300, **dict.fromkeys(range(1, 11), 660)}
 
 
 def test_written_shards_hold_whole_rows_even_with_fewer_groups_than_shards(spark, tmp_path):

@@ -33,7 +33,8 @@ def test_a_repeat_is_found_at_every_offset_to_the_blocks_but_not_one_word_short(
         for length in (34, 35, 61):
             for lead in (offset, 3 * offset % 19):
                 doc_id = len(rows)
-                rows.append((doc_id, f"{prose(lead, doc_id)}\n{prose(length, (offset, length))}\t{prose(offset % 3, -doc_id - 1)}"))
+                passage = prose(length, (offset, length))
+                rows.append((doc_id, f"{prose(lead, doc_id)}\n{passage}\t{prose(offset % 3, -doc_id - 1)}"))
                 spans[doc_id] = [(lead, lead + length)] if length >= 35 else []
     found = remove_repeated_passages(with_clashing_columns(documents(spark, rows), "copies"), bundle_bytes=3000)
     assert {row.doc_id: list(map(tuple, row.removed_spans)) for row in found.collect()} == spans
