@@ -75,15 +75,20 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
 def attach(
     rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], n_bytes: int, how: str = "inner"
 ) -> DataFrame:
-    """Join rows, of which any share may have the same key, to a frame with one or a few rows per key.
-
-    ``n_bytes`` is the caller's upper bound on the size of ``per_key``, which is broadcast if that is small.
-    Otherwise the rows of the most frequent keys are salted by ``spread_by``, into shares that follow their number.
-    Every other key has less than one in ``MAX_HOT_KEYS`` of the rows.
-    """
+    """``salted_join``, or a broadcast join if ``n_bytes``, the caller's bound on the size of ``per_key``, is small."""
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(per_key), key, how)
+    return salted_join(rows, per_key, key, spread_by, how)
+
 
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which any share may have the same key, to a frame with one or a few rows per key.
+
+    The rows of the most frequent keys are salted by ``spread_by``, into shares that follow their number. Every other
+    key has less than one in ``MAX_HOT_KEYS`` of the rows.
+    """
     frequent = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SHARE)
     n_shares = F.least(F.ceil(F.col("count") / ROWS_PER_SHARE), F.lit(MAX_SHARES))
     hot = F.broadcast(frequent.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key, n_shares.alias("shares")))

@@ -9,46 +9,46 @@
 So no bucket is capped, none is expanded into all its pairs, and the classes are the same as if all had been.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqferry.llm.frames import attach, broadcast_if_small, row_key, unpack, with_rows
+from seqferry.llm.frames import attach, broadcast_if_small, row_key, salted_join, unpack, with_rows
 from seqferry.llm.minhash import MinHash
 from seqferry.llm.stars import LINK_BYTES, star_components
 from seqferry.session import materialize
 
 
-@dataclass(frozen=True)
-class _Sets:
-    """The ``size``, ``signature`` and ``shingles`` of each ``node`` that shares a bucket."""
+def _suffices(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
+    """Whether two sets with so many shingles in common are similar."""
+    return (100 + percent) * shared.cast("bigint") >= percent * (size_a.cast("bigint") + size_b)
 
-    rows: DataFrame
-    n_nodes: int
-    n_shingles: int
-    minhash: MinHash
 
-    def _with_both(self, pairs: DataFrame, column: str, n_bytes: int) -> DataFrame:
-        n_bytes += self.n_nodes * LINK_BYTES
-        for end in "ab":
-            pairs = attach(pairs, self.rows.select("node", column).toDF(end, f"of_{end}"), end, ["a", "b"], n_bytes)
-        return pairs
+def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs (``a``, ``b``) whose signatures agree, and whose full sets then prove to be similar."""
+    signed = pairs = materialize(pairs.distinct())
+    ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    n_ends = ends.count()
+    sets = sets.join(broadcast_if_small(ends, n_ends * LINK_BYTES), "node", "left_semi")
 
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) that are similar."""
-        signed = self._with_both(materialize(pairs.distinct()), "signature", self.n_nodes * self.minhash.n_hashes)
-        agreement = F.size(F.array_remove(F.zip_with("of_a", "of_b", lambda a, b: a == b), False))
-        likely = materialize(signed.where(agreement >= self.minhash.min_agreement).select("a", "b"))
+    def side(end: str, column: str) -> DataFrame:
+        return sets.select("node", column).toDF(end, f"of_{end}")
 
-        shared = F.size(F.array_intersect("of_a", "of_b"))
-        is_similar = _suffices(shared, F.size("of_a"), F.size("of_b"), self.minhash.percent)
-        return materialize(self._with_both(likely, "shingles", 8 * self.n_shingles).where(is_similar).select("a", "b"))
+    for end in "ab":
+        signed = attach(signed, side(end, "signature"), end, ["a", "b"], n_ends * (LINK_BYTES + minhash.n_hashes))
+    agreement = F.size(F.array_remove(F.zip_with("of_a", "of_b", lambda a, b: a == b), False))
+    likely = materialize(signed.where(agreement >= minhash.min_agreement).select("a", "b"))
 
+    for end in "ab":
+        likely = salted_join(likely, side(end, "shingles"), end, ["a", "b"])
+    is_similar = _suffices(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a"), F.size("of_b"), minhash.percent)
+    return materialize(likely.where(is_similar).select("a", "b"))
 
-def _suffices(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
-    """Whether two sets with so many shingles in common are similar."""
-    return (100 + percent) * shared.cast("bigint") >= percent * (size_a.cast("bigint") + size_b)
+
+def _with_counts(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of nodes whose key some other row has too, with the ``count`` of all that have it."""
+    # Stated up front, this filter lets the counts and the search for hot keys share one shuffle.
+    rows = rows.where(F.col(key).isNotNull())
+    return salted_join(rows, rows.groupBy(key).count().where("count > 1"), key, ["node"])
 
 
 def _with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
@@ -62,19 +62,12 @@ def _with_root(rows: DataFrame, roots: DataFrame, n_nodes: int) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``bucket`` with several members: every ``node`` in it, and their ``count``."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    return materialize(_with_totals(members, members.groupBy("bucket").count().where("count > 1"), "bucket"))
-
-
-def _full_sets(docs: DataFrame, nodes: DataFrame, n_nodes: int, minhash: MinHash) -> _Sets:
-    """Read again just the texts of these nodes."""
+def _full_sets(docs: DataFrame, nodes: DataFrame, n_nodes: int, minhash: MinHash) -> DataFrame:
+    """The ``size``, ``signature`` and ``shingles`` of these nodes, whose texts are read again for that."""
     wanted = nodes.select("row_key", "node", "size", "signature")
     wanted = broadcast_if_small(wanted, n_nodes * (2 * LINK_BYTES + minhash.n_hashes))
     texts = docs.select(row_key(docs).alias("row_key"), "text").join(wanted, "row_key").dropDuplicates(["node"])
-    sets = materialize(texts.select("node", "size", "signature", minhash.shingles().alias("shingles")))
-    return _Sets(sets, n_nodes, sets.agg(F.sum("size")).first()[0] or 0, minhash)
+    return materialize(texts.select("node", "size", "signature", minhash.shingles().alias("shingles")))
 
 
 def _pairs_with_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
@@ -90,8 +83,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     ``rest`` counts a shingle and the commoner ones of its set: the most that a pair can share if it is their first.
     """
-    shingles = sets.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-    shared = _with_totals(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+    shared = _with_counts(sets.select("node", "root", "size", F.explode("shingles").alias("shingle")), "shingle")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     ranked = shared.withColumn("rest", rest.cast("bigint")).drop("count")
     return materialize(ranked.where(100 * F.col("rest") >= percent * F.col("size")))
@@ -109,7 +101,8 @@ def _pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     viable = materialize(viable.where(_suffices(F.col("rest"), F.col("size"), F.col("smallest"), percent)))
 
     # One of any two roots is not the main one, so the main component is never paired with itself.
-    others = viable.where("root != main_root").select("shingle", F.struct("node", "root", "size", "rest").alias("other"))
+    other = F.struct("node", "root", "size", "rest").alias("other")
+    others = viable.where("root != main_root").select("shingle", other)
     met = attach(viable, others, "shingle", ["node"], others.count() * 2 * LINK_BYTES)
     may_be_similar = _suffices(F.least("rest", "other.rest"), F.col("size"), F.col("other.size"), percent)
     pairs = met.where((F.col("root") != F.col("other.root")) & may_be_similar)
@@ -118,17 +111,18 @@ def _pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
 
 def _roots(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> tuple[DataFrame, int]:
     """The ``root`` of each linked ``node``, and a bound on their number."""
-    members = _shared_buckets(nodes)
+    members = materialize(_with_counts(nodes.select("node", F.explode("bands").alias("bucket")), "bucket"))
     centrality = materialize(members.groupBy("node").agg(F.sum(F.col("count") - 1).alias("centrality")))
     n_nodes = centrality.count()
     centrality = broadcast_if_small(centrality, n_nodes * LINK_BYTES)
     sets = _full_sets(docs, nodes.join(centrality, "node", "left_semi"), n_nodes, minhash)
-    roots = star_components(sets.confirm(_pairs_with_centres(members, centrality)))
+    roots = star_components(_confirmed(_pairs_with_centres(members, centrality), sets, minhash))
 
     crowded = _with_root(members.where("count > 2"), roots, n_nodes)
     divided = crowded.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_divided")).where("is_divided")
-    unsettled = broadcast_if_small(_with_totals(crowded, divided, "bucket").select("node", "root").distinct(), n_nodes * LINK_BYTES)
-    further = sets.confirm(_pairs_across_components(sets.rows.join(unsettled, "node"), minhash.percent))
+    unsettled = materialize(_with_totals(crowded, divided, "bucket").select("node", "root").distinct())
+    open_sets = sets.join(broadcast_if_small(unsettled, n_nodes * LINK_BYTES), "node")
+    further = _confirmed(_pairs_across_components(open_sets, minhash.percent), sets, minhash)
     return (roots if further.isEmpty() else star_components(further.union(roots))), n_nodes
 
 
@@ -150,8 +144,8 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
     rooted = _with_root(nodes.select("digest", "node", "first_id"), *_roots(docs, nodes, minhash))
     named = _with_totals(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("least_id")), "root")
-    rows = sketches.select("row_key", "doc_id", "size", "digest")
-    rows = attach(rows, named.select("digest", "least_id"), "digest", ["row_key"], nodes.count() * 2 * LINK_BYTES, "left")
+    names, n_bytes = named.select("digest", "least_id"), nodes.count() * 2 * LINK_BYTES
+    rows = attach(sketches.select("row_key", "doc_id", "size", "digest"), names, "digest", ["row_key"], n_bytes, "left")
     component = F.coalesce("least_id", "doc_id")
     return rows.select(
         "row_key",

@@ -68,11 +68,11 @@ def test_large_groups_take_few_comparisons(spark, monkeypatch):
     edits = [edited(original, random.Random(n).sample(range(150), 3), n) for n in range(400)]
     texts = [*edits, original, *(f"{passage} {prose(20, n)}" for n in range(400)), *[prose(60, "copy")] * 400]
 
-    def counting(sets, pairs, confirm=near_dedup._Sets.confirm):
+    def counting(pairs, *arguments, confirm=near_dedup._confirmed):
         compared.append(pairs.distinct().count())
-        return confirm(sets, pairs)
+        return confirm(pairs, *arguments)
 
-    monkeypatch.setattr(near_dedup._Sets, "confirm", counting)
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
     assert {row.doc_id for row in classes(spark, texts).where("kept").collect()} == {0, *range(401, 802)}
     assert sum(compared) < 10 * len(texts)
 
