@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqferry.functions.file_names import converted_fastq_name, in_folder
+from seqferry.jobs.validate import store_faults
 from seqferry.operators.manifests.lookups import with_first_file
 from seqferry.operators.manifests.validation import Validation
 from seqferry.operators.reads.alignments import records_to_reads
 from seqferry.operators.reads.target_filter import LIBRARY
 from seqferry.session import materialize
 from seqferry.sinks.fastq import fastq_pieces, write_fastq
-from seqferry.sinks.tables import StoredTable
 from seqferry.sources.manifests import sample_mates
 from seqferry.sources.uploads import Uploads
 
@@ -36,6 +36,7 @@ def convert_bams(uploads: Uploads, output: str) -> DataFrame:
     name = F.when(is_first, F.col("file_name")).otherwise(F.format_string("row-%d/%s", "row_no", "file_name"))
     placed = files.withColumn("name", name).withColumn("file_path", in_folder("upload_id", F.col("name"), nested=True))
 
-    StoredTable(uploads.spark, f"{output}/quarantine").replace(samples.select("upload_id", F.inline("faults")))
+    if uploads.has_raw_files:
+        store_faults(samples, output)
     reads = records_to_reads(uploads.bam_records(files.select("library_id")))
     return write_fastq(placed.drop("name"), fastq_pieces(reads, LIBRARY), LIBRARY, output)

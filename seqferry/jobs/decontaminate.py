@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.file_names import cleaned_fastq_name, in_folder, safe_name
-from seqferry.jobs.validate import store_violations
+from seqferry.jobs.validate import store_faults, store_violations
 from seqferry.jobs.waves import WAVE_SAMPLES, in_waves, version_of
 from seqferry.operators.deliveries.progress import DECONTAMINATION, progress_line
 from seqferry.operators.manifests.lookups import with_first_file
@@ -44,14 +44,19 @@ def named_samples(validation: Validation, *file_columns: str) -> DataFrame:
     return with_offline_names(located, uploads.manifests)
 
 
-def _with_folders(samples: DataFrame, validation: Validation, target: Genome) -> DataFrame:
-    """Add the ``folder`` of each manifest's results, which changes with the manifest, its files and the target."""
-    files = validation.uploads.files
+def samples_to_clean(uploads: Uploads, target: Genome, *file_columns: str) -> tuple[Validation, DataFrame]:
+    """Validate, and give the ``named_samples`` the ``folder`` of their manifest's results.
+
+    That folder changes with the manifest, the read files that it names and the target.
+    """
+    validation, target_digest = concurrently(uploads.spark, lambda: Validation(uploads), lambda: target.digest)
+    files = uploads.files
     known = [name for name in ("path", "size_bytes", "modified_at", "checksum", "library_id") if name in files.columns]
     named = files.join(file_cells(validation.valid_samples()), ["upload_id", "path"], "left_semi")
     stamps = named.groupBy("upload_id").agg(F.xxhash64(F.sort_array(F.collect_set(F.xxhash64(*known)))).alias("stamp"))
-    folder = F.concat_ws("/", "upload_id", version_of("manifest_digest", "stamp", F.lit(target.digest)))
-    return samples.join(stamps, "upload_id", "left").withColumn("folder", folder).drop("stamp")
+    folder = F.concat_ws("/", "upload_id", version_of("manifest_digest", "stamp", F.lit(target_digest)))
+    samples = named_samples(validation, *file_columns).join(stamps, "upload_id", "left")
+    return validation, materialize(samples.withColumn("folder", folder).drop("stamp"))
 
 
 def _in_results(name: Column | str) -> Column:
@@ -129,14 +134,14 @@ def clean_samples(
     mapping_name: str = MAPPING_FILE,
     wave_samples: int = WAVE_SAMPLES,
 ) -> DataFrame:
-    """Decontaminate the ``named_samples`` of manifests that are not yet finished; return the results of all.
+    """Decontaminate the ``samples_to_clean`` of manifests that are not yet finished; return the results of all.
 
     Manifests are worked off in waves. One is finished once the table ``samples`` holds its folder as completed,
     which happens for all its samples at once, after everything else of its wave is written.
     """
     uploads, spark = validation.uploads, validation.uploads.spark
     ledger = StoredTable(spark, f"{output}/samples", ["folder", "row_no"])
-    pending = samples = materialize(_with_folders(samples, validation, target))
+    pending = samples
     if ledger.exists():
         pending = materialize(samples.join(ledger.read().where(F.col("status") == COMPLETED), "folder", "left_anti"))
     folders = samples.where("row_no = 1").select("upload_id", "folder")
@@ -146,12 +151,12 @@ def clean_samples(
             ledger.upsert(_clean_wave(uploads, wave, target, output, mapping_name))
         return ledger.read().join(folders, "folder", "left_semi")
 
-    results, _ = concurrently(spark, clean_all, lambda: store_violations(validation, output))
-    concurrently(
-        spark,
-        lambda: StoredTable(spark, f"{output}/quarantine").replace(results.select("upload_id", F.inline("faults"))),
-        lambda: StoredTable(spark, f"{output}/current", ["upload_id"]).upsert(folders),
+    current = StoredTable(spark, f"{output}/current", ["upload_id"])
+    results, *_ = concurrently(
+        spark, clean_all, lambda: store_violations(validation, output), lambda: current.upsert(folders)
     )
+    if uploads.has_raw_files:
+        store_faults(results, output)
     return results
 
 
@@ -166,5 +171,4 @@ def decontaminate(
     records each sample's counts and its files with their digests, ``quarantine`` the broken files with their reason,
     and ``violations`` why other manifests got nothing.
     """
-    validation = Validation(uploads)
-    return clean_samples(validation, named_samples(validation), target, output, mapping_name, wave_samples)
+    return clean_samples(*samples_to_clean(uploads, target), target, output, mapping_name, wave_samples)

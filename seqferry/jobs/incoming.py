@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import converted_fastq_name, in_folder
 from seqferry.functions.identifiers import local_time_text, path_id
-from seqferry.jobs.validate import write_documents
+from seqferry.jobs.validate import store_faults, write_documents
 from seqferry.jobs.waves import WAVE_SAMPLES, in_waves, version_of
 from seqferry.operators.manifests.service_rules import MIN_FILE_BYTES
 from seqferry.operators.reads.genome import Genome
@@ -125,7 +125,7 @@ def clean_incoming(
     samples = materialize(with_group_totals(samples, ["upload_id"], ["sample"], ready=(F.min, is_cleaned)))
     concurrently(
         spark,
-        lambda: StoredTable(spark, f"{output}/quarantine").replace(samples.select("upload_id", F.inline("faults"))),
+        lambda: store_faults(samples, output),
         lambda: write_documents(_documents(samples, senders), f"{output}/documents"),
     )
     return samples.withColumnRenamed("sample", "path").drop("faults", "errors")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import cleaned_fastq_name, in_folder
-from seqferry.jobs.decontaminate import SUBMISSION_FILE, clean_samples, named_samples
+from seqferry.jobs.decontaminate import SUBMISSION_FILE, clean_samples, named_samples, samples_to_clean
 from seqferry.jobs.validate import write_documents
 from seqferry.jobs.waves import WAVE_SAMPLES
 from seqferry.operators.manifests.validation import COMPLETED, Validation
@@ -77,8 +77,8 @@ def submit(
     ``submission.json`` and, last and only for a submitted batch, the completion mark. Local names stay in
     ``mappings`` and ``cleaned``. A restart stages only what is missing or has changed.
     """
-    validation, stand_in = Validation(uploads), {"checksum"}.intersection(uploads.files.columns)
-    samples = materialize(named_samples(validation, *stand_in))
+    stand_in = [] if uploads.has_raw_files else ["checksum"]
+    validation, samples = samples_to_clean(uploads, target, *stand_in)
     cleaned = clean_samples(validation, samples, target, f"{output}/cleaned", mapping_name, wave_samples)
     samples = samples.join(cleaned.select(*_SAMPLE, "status", "files"), _SAMPLE)
     if not stand_in:

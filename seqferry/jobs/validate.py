@@ -24,6 +24,12 @@ def store_violations(validation: Validation, output: str) -> DataFrame:
     return StoredTable(validation.uploads.spark, f"{output}/violations").replace(validation.violations())
 
 
+def store_faults(samples: DataFrame, output: str) -> DataFrame:
+    """Replace the table ``quarantine`` by the broken files among the samples' ``faults``, and return it."""
+    broken = samples.select("upload_id", F.inline("faults"))
+    return StoredTable(samples.sparkSession, f"{output}/quarantine").replace(broken)
+
+
 def validate(
     uploads: Uploads, output: str, tags_file: str | None = None, extra_rules: Sequence[Rule] = ()
 ) -> DataFrame:

@@ -23,8 +23,8 @@ from seqferry.operators.skew import look_up, restrict
 from seqferry.session import materialize, task_count
 from seqferry.sources.fasta import fasta_records, read_fasta
 
-# Both strands of this many bases make a lookup table of about 400 MB in each Python worker.
-MAX_BROADCAST_BASES = 5_000_000
+# Both strands of this many bases make a lookup table of about 100 MB in each Python worker.
+MAX_BROADCAST_BASES = 2_000_000
 # Rows cost more than slots of that table, so frames with a row per base are broadcast only up to this size.
 MAX_BROADCAST_ROWS = 1_000_000
 PIECE_BASES = 1 << 15

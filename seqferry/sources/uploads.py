@@ -36,6 +36,11 @@ class Uploads:
     def spark(self) -> SparkSession:
         return self.manifests.sparkSession
 
+    @property
+    def has_raw_files(self) -> bool:
+        """Whether the reads are still in their files, which may be broken, and not yet unpacked into tables."""
+        return "uri" in self.files.columns
+
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Uploads":
         def table(name: str) -> DataFrame:
@@ -93,9 +98,9 @@ class Uploads:
     def with_faults(self, samples: DataFrame) -> DataFrame:
         """Add ``faults``: the ``path`` and ``state`` of each broken file of a sample's library; null if there is none.
 
-        Only libraries without faults may be fetched. Those in tables were unpacked already and have none.
+        Only libraries without faults may be fetched.
         """
-        if "uri" not in self.files.columns:
+        if not self.has_raw_files:
             return samples.withColumn("faults", F.lit(None).cast("array<struct<path: string, state: string>>"))
         sample, is_bam = ["upload_id", "library_id"], F.col("column") == "bam"
         files = self.files.join(samples, sample, "left_semi")

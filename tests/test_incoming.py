@@ -19,8 +19,7 @@ from seqferry.sources.fastq import fastq_health
 from seqferry.sources.folders import file_content
 from seqferry.sources.tables import read_table
 from tests.builders import HOST, TARGET, bam_file, bam_record, fastq_file, genome, write_tree
-from tests.checks import bag, by_definition, coverage, files_below, final_plan, gunzip, kmers, rows_of
-from tests.test_read_files import parse_fastq
+from tests.checks import bag, by_definition, coverage, files_below, final_plan, gunzip, kmers, parse_fastq, rows_of
 
 NAME = re.compile(rb"[\x01-\x7f]*\0")
 

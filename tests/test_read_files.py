@@ -3,7 +3,6 @@
 import gzip
 import hashlib
 import os
-import re
 from itertools import batched
 
 import pytest
@@ -22,23 +21,7 @@ from seqferry.sources import folders
 from seqferry.sources.fasta import read_fasta
 from seqferry.sources.folders import list_files
 from tests.builders import HOST, TARGET, bam_file, bam_record, fastq_file, genome, table, unpaired_reads, write_tree
-from tests.checks import bag, by_definition, coverage, files_below, gunzip, kmers, lines_of, rows_of
-
-
-def parse_fastq(content: bytes) -> tuple[str, list]:
-    text = gunzip(content)
-    if text is None:
-        return "bad_gzip", []
-    lines = re.split(rb"\r?\n", text)
-    lines = lines[:-1] if lines[-1] == b"" else lines
-    if len(lines) % 4:
-        return "cut_record", []
-    try:
-        records = list(batched((line.decode() for line in lines), 4))
-    except UnicodeDecodeError:
-        return "bad_record", []
-    sound = all(name[:1] == "@" and plus[:1] == "+" and len(seq) == len(qual) for name, seq, plus, qual in records)
-    return ("ok", records) if sound else ("bad_record", [])
+from tests.checks import bag, by_definition, coverage, files_below, kmers, lines_of, parse_fastq, rows_of
 
 
 @pytest.fixture(scope="module")
