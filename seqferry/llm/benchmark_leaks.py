@@ -31,6 +31,8 @@ OPENERS = """A An The This That These Those There It Its He She They We You His
 
 # A generous size for one indexed window in a hash table.
 _WINDOW_BYTES = 320
+# The sieve has at most two to this power words. With five million indexed windows it passes about one other in 100.
+SIEVE_BITS = 20
 # A document and an item. The hash of its wording tells apart items whose ids are repeated or null.
 _MATCH = ("row_key", "item_id", "wording", "n_tokens")
 
@@ -102,6 +104,18 @@ def _item_windows(items: DataFrame, rules: LeakRules) -> tuple[DataFrame, list[i
     return materialize(indexed.distinct()), widths
 
 
+def _sifted(probes: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The probes whose key may be indexed, so that even against a large benchmark few windows are ever shuffled.
+
+    Each indexed key sets four bits in one word of a sieve, which is of bounded size and so can be broadcast.
+    """
+    word = F.shiftrightunsigned("key", 64 - SIEVE_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {6 * n}) & 63))" for n in range(4)))
+    sieve = indexed.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    looked_up = probes.join(F.broadcast(sieve), word == F.col("word"))
+    return materialize(looked_up.where(F.col("set_bits").bitwiseAND(bits) == bits).select(*probes.columns))
+
+
 def _union_of(arrays: Column) -> Column:
     """An aggregate of sets of places or slots of one item, and so bounded by that item's length."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
@@ -137,7 +151,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     indexed, widths = _item_windows(items, rules)
     spaced = docs.select(row_key(docs).alias("row_key"), _spaced_tokens().alias("spaced"))
     probes = reduce(DataFrame.union, (_windows(_with_template(spaced, F.lit(True)), width) for width in widths))
-    hits = attach(probes.drop("template"), indexed, "key", ["row_key", "at"], indexed.count() * _WINDOW_BYTES)
+    likely = _sifted(probes.drop("template"), indexed)
+    hits = attach(likely, indexed, "key", ["row_key", "at"], indexed.count() * _WINDOW_BYTES)
 
     found = _alignments(hits, rules.min_consistency).groupBy(*_MATCH).agg(
         F.size(_union_of(F.col("covered"))).alias("n_covered"), F.bool_or("reparameterised").alias("reparameterised")
