@@ -10,10 +10,15 @@ Each text is cut into non-overlapping *blocks* of half a window, so that every w
 Equal runs meet by their fingerprints and are never compared in pairs, so a passage that a third of all documents
 share costs no more than any other. Documents are dealt into *bundles* and fingerprints into *buckets*, both of
 bounded size. A bundle sends each bucket its distinct fingerprints in one row, and gets back a bit for each.
+
+With very many buckets, such rows would hold next to nothing, and the bucket of a common passage would get one from
+every bundle. A bundle then addresses whole ranges of buckets instead. A *relay* merges what some thousand bundles
+ask of one range and asks on in their place, so no group sends or gets more than ``MAX_FAN_OUT`` rows in a pass.
 """
 
 import math
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +33,17 @@ from seqferry.session import task_count
 BUNDLE_BYTES = 2 << 20
 # One bucket serves this much text, and so gets at most half as many fingerprints.
 BUCKET_TEXT_BYTES = 8 << 20
+# Up to 32 GiB of text this needs no relays, and up to 512 TiB one tier of them.
+MAX_FAN_OUT = 1 << 14
 
 # The two low bits of a fingerprint say whether its bundle indexes it, and whether it has it more than once.
 _INDEXED, _TWICE, _FLAG_BITS = 1, 2, 2
 # A false anchor only costs a few extensions, so short fingerprints do. Those of windows decide.
 _ANCHORS, _WINDOWS = "uint32", "uint64"
 
-_QUESTIONS = "bundle bigint, bucket bigint, kind string, fingerprints binary"
-_ANSWERS = "bundle bigint, bucket bigint, kind string, hits binary"
+# An address is the number of a range of buckets. Where it has several, ``offsets`` gives that of each fingerprint.
+_QUESTIONS = "bundle bigint, address bigint, kind string, fingerprints binary, offsets binary"
+_ANSWERS = "bundle bigint, address bigint, kind string, hits binary"
 _RESULT = """doc_id bigint, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>,
     kept_text string, copies bigint"""
 
@@ -55,55 +63,81 @@ def _merge_runs(fingerprints: np.ndarray, starts: np.ndarray) -> tuple[np.ndarra
     return merged, lengths
 
 
+def _unpacked(column: pa.ChunkedArray, dtype: str | np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def _spans_by_tier(n_ends: int) -> list[int]:
+    """How many buckets an address stands for, from the bundles to the last relays, with up to ``n_ends`` of each."""
+    n_tiers = next(n for n in count(1) if MAX_FAN_OUT**n >= n_ends)
+    fan_out = next(n for n in count(1) if n**n_tiers >= n_ends)
+    return [fan_out**tier for tier in reversed(range(n_tiers))]
+
+
 class _Lookup:
-    """A bundle's question whether the runs at some positions are indexed and occur twice in the corpus."""
+    """The question whether the runs at some positions are indexed and occur twice, put to ``span`` buckets a row."""
 
-    def __init__(self, positions: np.ndarray, buckets: np.ndarray, fingerprints: np.ndarray):
+    def __init__(self, positions: np.ndarray, buckets: np.ndarray, fingerprints: np.ndarray, span: int):
         order = np.argsort(fingerprints)
         order = order[np.argsort(buckets[order], kind="stable")]
         buckets, fingerprints = buckets[order], fingerprints[order]
         starts = _run_starts(buckets, fingerprints >> _FLAG_BITS)
-        self.kind, self.positions, self.buckets = fingerprints.dtype.name, positions[order], buckets[starts]
+        self.kind, self.positions, self.span = fingerprints.dtype.name, positions[order], span
+        self.addresses, offsets = np.divmod(buckets[starts].astype(np.int64), span)
+        self.offsets = offsets.astype(np.min_scalar_type(span))
         self.fingerprints, self.counts = _merge_runs(fingerprints, starts)
 
     def questions(self, bundle: pa.Scalar) -> pa.Table:
-        starts = _run_starts(self.buckets)
-        packed = [self.fingerprints[a:b].tobytes() for a, b in pairwise([*starts, len(self.buckets)])]
+        starts = _run_starts(self.addresses)
+
+        def packed(values: np.ndarray) -> pa.Array:
+            return pa.array([values[a:b].tobytes() for a, b in pairwise([*starts, len(values)])], pa.binary())
+
         return pa.table(
             {
                 "bundle": pa.repeat(bundle, len(starts)),
-                "bucket": self.buckets[starts].astype(np.int64),
+                "address": self.addresses[starts],
                 "kind": pa.repeat(self.kind, len(starts)),
-                "fingerprints": pa.array(packed, pa.binary()),
+                "fingerprints": packed(self.fingerprints),
+                "offsets": packed(self.offsets) if self.span > 1 else pa.nulls(len(starts), pa.binary()),
             }
         )
 
     def hits(self, answers: pa.Table) -> np.ndarray:
         """The positions for which the buckets said yes."""
-        bitmaps = answers.filter(pc.equal(answers["kind"], self.kind)).sort_by("bucket")["hits"].to_pylist()
-        sizes = np.diff(_run_starts(self.buckets), append=len(self.buckets))
+        bitmaps = answers.filter(pc.equal(answers["kind"], self.kind)).sort_by("address")["hits"].to_pylist()
+        sizes = np.diff(_run_starts(self.addresses), append=len(self.addresses))
         bits = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(bitmaps, sizes, strict=True)]
         return self.positions[np.repeat(np.concatenate(bits or [[]]).astype(bool), self.counts)]
 
 
+def _asked(questions: pa.Table) -> np.ndarray:
+    return _unpacked(questions["fingerprints"], questions["kind"][0].as_py())
+
+
+def _replies(questions: pa.Table, is_hit: np.ndarray) -> pa.Table:
+    """Give each question its own part of the verdicts on all that was asked."""
+    sizes = pc.binary_length(questions["fingerprints"]).to_numpy() // np.dtype(questions["kind"][0].as_py()).itemsize
+    bitmaps = [np.packbits(is_hit[a:b]).tobytes() for a, b in pairwise(bounds_of(sizes))]
+    return questions.select(["bundle", "address", "kind"]).append_column("hits", pa.array(bitmaps, pa.binary()))
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     """Mark the fingerprints of one bucket that some bundle indexes and that occur at least twice."""
-    kind = questions["kind"][0].as_py()
-    asked = [np.frombuffer(packed, kind) for packed in questions["fingerprints"].to_pylist()]
-    fingerprints = np.concatenate(asked)
+    fingerprints = _asked(questions)
     in_order = np.sort(fingerprints)
     merged, _ = _merge_runs(in_order, _run_starts(in_order >> _FLAG_BITS))
     both = _INDEXED | _TWICE
     is_hit = pc.is_in(fingerprints | both, pa.array(merged[merged & both == both])).to_numpy(zero_copy_only=False)
-    bitmaps = [np.packbits(is_hit[a:b]).tobytes() for a, b in pairwise(bounds_of(list(map(len, asked))))]
-    return questions.drop_columns("fingerprints").append_column("hits", pa.array(bitmaps, pa.binary()))
+    return _replies(questions, is_hit)
 
 
 class _Bundle:
     """Some documents in one task. Each pass works out again what the earlier ones asked, so nothing is stored."""
 
-    def __init__(self, docs: pa.Table, window: int, n_buckets: int):
-        self.docs, self.window, self.block, self.n_buckets = docs, window, (window + 1) // 2, n_buckets
+    def __init__(self, docs: pa.Table, window: int, n_buckets: int, span: int):
+        self.docs, self.window, self.block = docs, window, (window + 1) // 2
+        self.n_buckets, self.span = n_buckets, span
         self.words = Words(docs["text"].combine_chunks())
         self.hashes, self.owners = self.words.hashes(), self.words.owners()
         self.is_copied = docs["copies"].to_numpy() > 1
@@ -116,7 +150,7 @@ class _Bundle:
         fingerprints[self.is_copied[owners]] |= _TWICE
         # With the outer words mixed in, the bucket tells apart runs whose fingerprints agree by chance.
         buckets = scramble(hashes ^ self.hashes[positions] + self.hashes[positions + width - 1]) % self.n_buckets
-        return _Lookup(positions, buckets.astype(np.min_scalar_type(self.n_buckets)), fingerprints)
+        return _Lookup(positions, buckets.astype(np.min_scalar_type(self.n_buckets)), fingerprints, self.span)
 
     def probes(self) -> _Lookup:
         return self._lookup(self.words.window_starts(self.block), self.block, self.block, _ANCHORS)
@@ -152,8 +186,29 @@ class _Bundle:
         )
 
 
-def _answers_to(questions: DataFrame) -> DataFrame:
-    return questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS).repartition("bundle")
+def _answers_to(questions: DataFrame, spans: list[int]) -> DataFrame:
+    """Have questions to ranges of ``spans[0]`` buckets answered, through a tier of relays for each further span."""
+    if len(spans) == 1:
+        return questions.groupBy("address").applyInArrow(_answer, _ANSWERS)
+    wide, narrow = spans[:2]
+
+    def merged(rows: pa.Table) -> _Lookup:
+        offsets = _unpacked(rows["offsets"], np.min_scalar_type(wide)).astype(np.int64)
+        return _Lookup(np.arange(len(offsets)), rows["address"][0].as_py() * wide + offsets, _asked(rows), narrow)
+
+    def ask_on(rows: pa.Table) -> pa.Table:
+        return merged(rows).questions(rows["relay"][0])
+
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        lookup = merged(rows)
+        return _replies(rows, covered(lookup.hits(answers), 1, len(lookup.positions)))
+
+    # A relay serves as many bundles as a range has parts, and so holds about as many fingerprints as a bucket.
+    relayed = questions.withColumn("relay", F.expr(f"bundle div {wide // narrow}"))
+    relays = relayed.repartition("relay", "address").groupBy("relay", "address")
+    answers = _answers_to(relays.applyInArrow(ask_on, _QUESTIONS), spans[1:])
+    by_relay = answers.withColumn("asked_of", F.expr(f"address div {wide // narrow}")).groupBy("bundle", "asked_of")
+    return relays.cogroup(by_relay).applyInArrow(hand_back, _ANSWERS)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
@@ -174,15 +229,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, bundle_bytes: in
     n_bytes, n_tasks = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, task_count(docs.sparkSession)
     n_bundles = max(n_tasks, math.ceil(n_bytes / bundle_bytes))
     n_buckets = max(n_tasks, math.ceil(n_bytes / BUCKET_TEXT_BYTES))
+    spans = _spans_by_tier(max(n_bundles, n_buckets))
+    bundle_of = partial(_Bundle, window=window, n_buckets=n_buckets, span=spans[0])
 
     def probe(rows: pa.Table) -> pa.Table:
-        return _Bundle(rows, window, n_buckets).probes().questions(rows["bundle"][0])
+        return bundle_of(rows).probes().questions(rows["bundle"][0])
 
     def extend(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Bundle(rows, window, n_buckets).extensions(answers).questions(rows["bundle"][0])
+        return bundle_of(rows).extensions(answers).questions(rows["bundle"][0])
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Bundle(rows, window, n_buckets).without_repeats(answers)
+        return bundle_of(rows).without_repeats(answers)
 
     # All passes read the same exchange, so the texts are shuffled once.
     bundles = (
@@ -192,7 +249,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, bundle_bytes: in
         .agg(F.count("*").alias("copies"))
         .groupBy("bundle")
     )
-    anchors = _answers_to(bundles.applyInArrow(probe, _QUESTIONS))
-    repeats = _answers_to(bundles.cogroup(anchors.groupBy("bundle")).applyInArrow(extend, _QUESTIONS))
+    anchors = _answers_to(bundles.applyInArrow(probe, _QUESTIONS), spans).repartition("bundle")
+    extensions = bundles.cogroup(anchors.groupBy("bundle")).applyInArrow(extend, _QUESTIONS)
+    repeats = _answers_to(extensions, spans).repartition("bundle")
     results = bundles.cogroup(anchors.union(repeats).groupBy("bundle")).applyInArrow(cut, _RESULT)
     return results.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from seqferry.llm import substring_dedup
 from seqferry.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from seqferry.llm.substring_dedup import remove_repeated_passages
 from tests.checks import bag, final_plan
@@ -49,5 +50,24 @@ def test_overlapping_and_partial_repeats_equal_brute_force(spark, window, vocabu
     assert bag(found) == bag(by_counting_all_windows(rows, window))
 
 
+@pytest.mark.parametrize("fan_out", [8, 4])
+def test_relays_bound_the_rows_that_a_bucket_gets_and_change_no_result(spark, monkeypatch, fan_out):
+    answer = substring_dedup._answer
+
+    def answer_few(questions):
+        assert len(questions) <= fan_out
+        return answer(questions)
+
+    monkeypatch.setattr(substring_dedup, "_answer", answer_few)
+    monkeypatch.setattr(substring_dedup, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(substring_dedup, "BUCKET_TEXT_BYTES", 5000)
+    everywhere = prose(40, "common")
+    rows = [(no, f"{prose(no % 23, no)} {everywhere} x{no} {prose(30 + no % 9, -1 - no // 2)}") for no in range(200)]
+    rows += [(None, None), rows[7]]
+    bundle_bytes = sum(len(text or "") for _, text in rows) // 60
+    found = remove_repeated_passages(documents(spark, rows), bundle_bytes=bundle_bytes).drop("removed_spans")
+    assert bag(found) == bag(by_counting_all_windows(rows, 35))
+
+
 def test_an_empty_table_gives_no_rows(spark, empty_dir):
     assert repeated_passages(spark, empty_dir).collect() == []
