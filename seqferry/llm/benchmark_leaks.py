@@ -61,12 +61,12 @@ def _spaced_tokens() -> Column:
     return F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0), " "))
 
 
-def _with_template(spaced: DataFrame, find_names: Column) -> DataFrame:
+def _with_template(spaced: DataFrame) -> DataFrame:
     """Turn ``spaced`` into the arrays ``values`` and ``template``, which differ at the slots."""
     marked = F.regexp_replace("spaced", rf" (?:\p{{N}}[^ ]*|(?i:{_either(NUMBER_WORDS)})(?![^ ]))", " <number>")
     marked = F.regexp_replace(marked, rf" (?:\p{{Sc}}|(?<=> )(?i:(?:{_either(UNITS)})s?)(?![^ ]))", " <unit>")
     name = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{_either(OPENERS)})(?![^ ]))[^ ]+"
-    marked = F.when(find_names, F.regexp_replace(marked, name, " <name>")).otherwise(marked)
+    marked = F.regexp_replace(marked, name, " <name>")
 
     def tokens(text: Column) -> Column:
         return F.split(F.upper(F.ltrim(text)), " ")
@@ -90,17 +90,20 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
 
 def _item_windows(items: DataFrame, rules: LeakRules) -> tuple[DataFrame, list[int]]:
     """The indexed windows of all items, and their widths."""
-    # A copy in capitals or in lower case shows no names, so each item is indexed without them as well.
-    forms = items.select("item_id", _spaced_tokens().alias("spaced"), F.explode(F.lit([True, False])).alias("names"))
-    forms = forms.distinct().withColumn("wording", F.xxhash64("spaced"))
-    forms = _with_template(forms, F.col("names")).withColumn("n_tokens", F.size("template"))
+    # A copy in capitals or in lower case shows no names, and one in title case little else, so each has a form.
+    spaced, case = F.col("spaced"), F.col("case")
+    cases = F.explode(F.lit(["given", "lower", "title"])).alias("case")
+    recased = F.when(case == "lower", F.lower(spaced)).when(case == "title", F.initcap(spaced)).otherwise(spaced)
+    forms = items.select("item_id", _spaced_tokens().alias("spaced"), cases).distinct()
+    forms = forms.withColumns({"wording": F.xxhash64(spaced), "spaced": recased, "only_verbatim": case == "title"})
+    forms = _with_template(forms).withColumn("n_tokens", F.size("template"))
     forms = materialize(forms.where(F.col("n_tokens") >= rules.min_item_tokens))
 
     width = F.least("n_tokens", F.lit(rules.window))
     widths = sorted({rules.window, *(row[0] for row in forms.select(width).distinct().collect())})
     windows = reduce(DataFrame.union, (_windows(forms.where(width == one), one) for one in widths))
     slots = F.zip_with("template", "values", lambda token, value: F.when(token.startswith("<"), value))
-    indexed = windows.select("key", *_MATCH[1:], F.col("at").alias("item_at"), slots.alias("slots"))
+    indexed = windows.select("key", *_MATCH[1:], F.col("at").alias("item_at"), slots.alias("slots"), "only_verbatim")
     return materialize(indexed.distinct()), widths
 
 
@@ -127,6 +130,7 @@ def _alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
     bindings = F.filter(paired, lambda binding: binding["slot"].isNotNull())
     is_changed = F.exists(bindings, lambda binding: binding["slot"] != binding["value"])
     places = F.sequence("item_at", F.col("item_at") + F.size("slots") - 1)
+    hits = hits.where(~(F.col("only_verbatim") & is_changed))
     aligned = hits.groupBy(*_MATCH, F.col("at") - F.col("item_at")).agg(
         _union_of(places).alias("as_template"),
         _union_of(F.when(~is_changed, places)).alias("verbatim"),
@@ -150,7 +154,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     """
     indexed, widths = _item_windows(items, rules)
     spaced = docs.select(row_key(docs).alias("row_key"), _spaced_tokens().alias("spaced"))
-    probes = reduce(DataFrame.union, (_windows(_with_template(spaced, F.lit(True)), width) for width in widths))
+    probes = reduce(DataFrame.union, (_windows(_with_template(spaced), width) for width in widths))
     likely = _sifted(probes.drop("template"), indexed)
     hits = attach(likely, indexed, "key", ["row_key", "at"], indexed.count() * _WINDOW_BYTES)
 

@@ -31,6 +31,7 @@ def test_other_numbers_names_and_units_are_caught_if_the_slots_are_consistent(sp
         "verbatim": ORIGINAL,
         "shouted": ORIGINAL.upper().replace(" ", "\n"),
         "lower": ORIGINAL.lower().replace(",", ""),
+        "title": ORIGINAL.title(),
         "interrupted": ORIGINAL.replace("hills.", "hills, which is a long way."),
         "changed": QUESTION.format("Zoë", "Omar", "Zoë", "Omar", "2.5", "twenty", "miles", "miles"),
         "inconsistent": QUESTION.format("Zoë", "Omar", "Lena", "Piet", 4, 9, "miles", "hours"),
@@ -43,12 +44,19 @@ def test_other_numbers_names_and_units_are_caught_if_the_slots_are_consistent(sp
     flagged = {name: row for name, row in found.items() if row.contaminated}
     caught = {name: (row.item_ids, row.coverage, row.reparameterised) for name, row in flagged.items()}
     assert caught == {
-        **dict.fromkeys(["verbatim", "shouted", "lower", "interrupted"], ([7], 1.0, False)),
+        **dict.fromkeys(["verbatim", "shouted", "lower", "title", "interrupted"], ([7], 1.0, False)),
         "changed": ([7], 1.0, True),
         "half copied": ([7], 21 / 29, False),
     }
 
 
+def test_a_copy_in_title_case_is_caught_but_its_words_are_not_taken_for_names(spark):
+    item = "what is the name of the river in the north of the island"
+    texts = {"copy": item.title(), "other": "What Is The Price Of The Bread In The Shop Of The Baker"}
+    found = verdicts(spark, texts, [(1, item)])
+    assert {name: row.coverage for name, row in found.items()} == {"copy": 1.0, "other": 0.0}
+
+
 def test_short_numeric_and_unnamed_items(spark):
     texts = {"short": "which river feeds the northern marsh", "phrase": "the end", "primes": "2 3 5 7 11 13 17 19 23"}
     items = [*enumerate(texts.values(), 1), (None, ORIGINAL)]
