@@ -12,7 +12,7 @@ from seqferry.functions.kmers import distinct_kmer_codes
 from seqferry.operators.reads.genome import Genome
 from seqferry.operators.reads.target_filter import READ_KEY, judge_reads
 from seqferry.operators.skew import restrict
-from seqferry.session import materialize
+from seqferry.session import concurrently, materialize
 
 WORD_BASES = 31
 MIN_SHARED_WORDS = 20
@@ -56,11 +56,19 @@ def rescue_reads(reads: DataFrame, target: Genome, host: Genome, steps: int = RE
     A dropped read joins in the first step (``round_no``) in which it shares enough distinct words
     (``n_shared``) with the reads gathered so far.
     """
-    judged = materialize(judge_reads(reads, target, carry=["seq"]).select(*_READ, "kept", "seq"))
+    spark = reads.sparkSession
+    judged, _ = concurrently(
+        spark,
+        lambda: materialize(judge_reads(reads, target, carry=["seq"]).select(*_READ, "kept", "seq")),
+        lambda: host.codes(WORD_BASES),
+    )
     linking = materialize(linking_words(judged, host))
     links = materialize(restrict(_words(judged.where("NOT kept")), linking.select(*_WORD)))
-    with_kept = materialize(restrict(links, linking.where("in_kept").select(*_WORD)))
-    among_dropped = materialize(restrict(links, linking.where("NOT in_kept").select(*_WORD)))
+    with_kept, among_dropped = concurrently(
+        spark,
+        lambda: materialize(restrict(links, linking.where("in_kept").select(*_WORD))),
+        lambda: materialize(restrict(links, linking.where("NOT in_kept").select(*_WORD))),
+    )
     rescued = materialize(_qualifying(with_kept, 1))
     for step in range(2, steps + 1):
         gained = restrict(among_dropped, rescued.select(*_READ)).select(*_WORD).distinct()

@@ -13,7 +13,7 @@ from seqferry.operators.reads.rescue import rescue_reads
 from seqferry.operators.reads.target_filter import DEFAULT_SETTINGS, READ_KEY, judge_reads, kept_reads
 from seqferry.operators.submissions import identity
 from seqferry.plans.genomes import host_genome, target_genome
-from seqferry.session import fresh_folder
+from seqferry.session import fresh_folder, spread
 from seqferry.sources import bam, fasta, fastq
 from seqferry.sources.folders import held_files, with_ending
 from seqferry.sources.tables import read_table
@@ -105,7 +105,7 @@ def target_filter_paired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_filter_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target filter by gapped alignment, which lets noisier reads survive."""
-    return judge_by_alignment(_reads(spark, data_dir), target_genome(spark, data_dir))
+    return judge_by_alignment(spread(_reads(spark, data_dir)), target_genome(spark, data_dir))
 
 
 def enumerate_kept_reads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# The usual size of a Parquet row group, which only one task can read.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -76,6 +78,18 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Before costly work per row, deal out a table whose few small files would leave most cores idle.
+
+    Any other table stays as it is, so this never shuffles more than a row group for every second core.
+    """
+    n_files, cores = len(table.inputFiles()), table.sparkSession.sparkContext.defaultParallelism
+    if not 0 < 2 * n_files <= cores:
+        return table
+    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return table.repartition(cores) if n_bytes <= n_files * ROW_GROUP_BYTES else table
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle in turn."""
     with ThreadPoolExecutor(len(actions)) as pool:
