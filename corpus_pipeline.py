@@ -12,7 +12,7 @@ from seqferry.llm.mixing import Mix
 from seqferry.llm.near_dedup import drop_near_duplicates
 from seqferry.llm.quality_rules import apply_quality_rules
 from seqferry.llm.queries import corpus_table, cycling_weights, encode_and_verify
-from seqferry.session import fresh_folder
+from seqferry.session import fresh_folder, spread
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
@@ -68,7 +68,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written below ``output`` and read back."""
     output = output or fresh_folder(spark, "corpus")
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = spread(corpus_table(spark, data_dir, "documents"))
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")

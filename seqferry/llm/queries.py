@@ -19,7 +19,7 @@ from seqferry.llm.secret_scan import BASE_RULES, scan_secrets
 from seqferry.llm.sharding import assign_shards
 from seqferry.llm.substring_dedup import remove_repeated_passages
 from seqferry.llm.token_files import read_token_files, write_token_files
-from seqferry.session import fresh_folder
+from seqferry.session import fresh_folder, spread
 
 MIN_GOOD_SCORE = 0.3
 N_SHARDS = 24
@@ -55,7 +55,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     labels = corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int")
-    scored = train_quality_model(docs, labels).score(docs)
+    scored = train_quality_model(docs, labels).score(spread(docs))
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
@@ -103,7 +103,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(_texts(spark, data_dir)).select(
+    return scan_secrets(spread(_texts(spark, data_dir))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
@@ -159,7 +159,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, word for word or with other numbers, names and units."""
-    return flag_leaks(_texts(spark, data_dir), corpus_table(spark, data_dir, "benchmark")).drop("text")
+    return flag_leaks(spread(_texts(spark, data_dir)), corpus_table(spark, data_dir, "benchmark")).drop("text")
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
