@@ -51,9 +51,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return _restore(Mix(_set_aside(docs, "doc_id", "text", "source"), cycling_weights).documents(), docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str, output: str | None = None) -> DataFrame:
     """Write token files, and give each row's place in them. A document that was drawn twice is written twice."""
-    return encode_and_verify(docs)
+    return encode_and_verify(docs, output=output)
 
 
 STAGES = [
@@ -66,10 +66,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written below ``output`` and read back."""
+    """Apply the stages to the table ``documents``, and leave the token files in ``<output>/tokens``.
+
+    The result of each stage is written to a folder of its name beside them, and read back for the next.
+    """
     output = output or fresh_folder(spark, "corpus")
     docs = spread(corpus_table(spark, data_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{output}/{name}")
+        options = {"output": f"{output}/tokens"} if stage is encode else {}
+        stage(spark, docs, data_dir, **options).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs

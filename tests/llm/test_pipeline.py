@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from seqferry.llm.token_files import read_token_files
 from tests.checks import bag, rows_of
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_stay, documents, edited, prose, with_clashing_columns
 
@@ -33,6 +34,8 @@ def test_the_decisions_of_each_stage_reach_the_next(spark, corpus_dir, tmp_path)
     assert bag(safe) == bag([(no, text, "en", rows[no][3], len(text)) for no, text in good.items()])
     assert set(mixed) <= set(safe) and Counter(row.source for row in mixed) == {"rare": 6, "common": 4}
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)
+    stored = read_token_files(spark, str(tmp_path / "out" / "tokens")).drop("ids")
+    assert bag(stored) == bag([(row.doc_id, row.start, row.n_tokens) for row in encoded])
 
 
 @pytest.mark.parametrize(
