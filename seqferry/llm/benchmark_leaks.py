@@ -17,8 +17,11 @@ from seqferry.session import materialize
 
 TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,6}|[%°\p{Sc}]"
 # English number words.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million"""
+ONES = "one two three four five six seven eight nine"
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen"
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety"
+SCALES = "hundred thousand million billion"
+NUMBER_WORDS = f"zero {ONES} {TEENS} {TENS} {SCALES}"
 # Units of length, mass, volume, time, speed, money and share. They count after a number, with or without a plural s.
 UNITS = """mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch inches foot feet
     yard mile mg g kg gram kilogram ton ounce oz pound lb ml l liter litre gallon cup second minute min hour h day
@@ -61,9 +64,17 @@ def _spaced_tokens() -> Column:
     return F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0), " "))
 
 
+def _join_numbers(spaced: Column) -> Column:
+    """Hyphenate numbers such as "twenty five" and "3 million", which fill one slot just as "7" does."""
+    neighbours = [(TENS, ONES), (SCALES, NUMBER_WORDS), (rf"\d[\d.,]{{0,8}} {NUMBER_WORDS}", SCALES)]
+    inner_spaces = (rf"(?=(?:{_either(second)})(?![^ ]))(?<= (?:{_either(first)}) )" for first, second in neighbours)
+    return F.regexp_replace(spaced, f" (?i:{'|'.join(inner_spaces)})", "-")
+
+
 def _with_template(spaced: DataFrame) -> DataFrame:
     """Turn ``spaced`` into the arrays ``values`` and ``template``, which differ at the slots."""
-    marked = F.regexp_replace("spaced", rf" (?:\p{{N}}[^ ]*|(?i:{_either(NUMBER_WORDS)})(?![^ ]))", " <number>")
+    spaced = spaced.withColumn("spaced", _join_numbers(F.col("spaced")))
+    marked = F.regexp_replace("spaced", rf" (?:\p{{N}}|(?i:{_either(NUMBER_WORDS)})(?![^ -]))[^ ]*", " <number>")
     marked = F.regexp_replace(marked, rf" (?:\p{{Sc}}|(?<=> )(?i:(?:{_either(UNITS)})s?)(?![^ ]))", " <unit>")
     name = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{_either(OPENERS)})(?![^ ]))[^ ]+"
     marked = F.regexp_replace(marked, name, " <name>")

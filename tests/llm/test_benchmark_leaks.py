@@ -50,6 +50,26 @@ def test_other_numbers_names_and_units_are_caught_if_the_slots_are_consistent(sp
     }
 
 
+def test_a_number_of_several_words_fills_one_slot(spark):
+    # A made-up question, too short to be found by the words between its numbers.
+    question = "a crate holds {} pears and {} of them go bad"
+    values = {
+        "verbatim": ("forty-two", 7),
+        "without the hyphen": ("forty two", 7),
+        "digits": (90, 4),
+        "scales": ("two hundred thirty-one", "1.5 million"),
+        "capitals": ("NINETY NINE", "Twenty-One"),
+        "two numbers": ("five six", 7),
+    }
+    texts = {name: question.format(*numbers) for name, numbers in values.items()}
+    found = verdicts(spark, texts, [(1, texts["verbatim"])])
+    assert {name: (row.coverage, row.reparameterised) for name, row in found.items()} == {
+        **dict.fromkeys(["verbatim", "without the hyphen"], (1.0, False)),
+        **dict.fromkeys(["digits", "scales", "capitals"], (1.0, True)),
+        "two numbers": (0.0, False),
+    }
+
+
 def test_a_copy_in_title_case_is_caught_but_its_words_are_not_taken_for_names(spark):
     item = "what is the name of the river in the north of the island"
     texts = {"copy": item.title(), "other": "What Is The Price Of The Bread In The Shop Of The Baker"}
