@@ -40,13 +40,17 @@ def cycling_weights(sources: Sequence[str | None]) -> list[int]:
     return [1 + rank % 3 for rank in range(len(sources))]
 
 
+def token_places(spark: SparkSession, location: str) -> DataFrame:
+    """Each document of a token folder with its ``start``, ``n_tokens`` and a checksum of its ids."""
+    return read_token_files(spark, location).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None, output: str | None = None) -> DataFrame:
-    """Write token files, and give from them each document's ``start``, ``n_tokens`` and a checksum of its ids."""
+    """Write token files, and read their ``token_places`` back."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     output = output or fresh_folder(docs.sparkSession, "tokens")
     write_token_files(docs, output, tokenizer_file, END_ID, by_word=True)
-    stored = read_token_files(docs.sparkSession, output)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_places(docs.sparkSession, output)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
