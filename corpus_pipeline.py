@@ -3,6 +3,10 @@
 Each stage takes all that the one before kept, and all but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Iterator, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +15,10 @@ from seqferry.llm.frames import pack
 from seqferry.llm.mixing import Mix
 from seqferry.llm.near_dedup import drop_near_duplicates
 from seqferry.llm.quality_rules import apply_quality_rules
-from seqferry.llm.queries import corpus_table, cycling_weights, encode_and_verify
-from seqferry.session import fresh_folder, spread
+from seqferry.llm.queries import corpus_table, cycling_weights, encode_and_verify, token_places
+from seqferry.llm.stage_store import StageStore
+from seqferry.llm.token_files import MANIFEST
+from seqferry.session import build_session, fresh_folder, spread
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
@@ -65,15 +71,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``, and leave the token files in ``<output>/tokens``.
+def stage_results(spark: SparkSession, data_dir: str, output: str) -> Iterator[tuple[str, DataFrame]]:
+    """Apply the stages to the table ``documents`` in turn, and give each one's name and result as it is done.
 
-    The result of each stage is written to a folder of its name beside them, and read back for the next.
+    A result is written to ``<output>/<name>`` and read back for the next stage; the token files go to
+    ``<output>/tokens``. Given the same folder and input again, a run skips the stages that are finished.
     """
-    output = output or fresh_folder(spark, "corpus")
-    docs = spread(corpus_table(spark, data_dir, "documents"))
+    documents = corpus_table(spark, data_dir, "documents")
+    store = StageStore(output, [documents, corpus_table(spark, data_dir, "benchmark")])
+    docs, tokens = spread(documents), f"{output}/tokens"
     for name, stage in STAGES:
-        options = {"output": f"{output}/tokens"} if stage is encode else {}
-        stage(spark, docs, data_dir, **options).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
-    return docs
+        compute = partial(stage, spark, docs, data_dir)
+        if stage is encode:
+            is_encoded = store.folder.holds(f"tokens/{MANIFEST}")
+            compute = partial(token_places, spark, tokens) if is_encoded else partial(compute, output=tokens)
+        docs = store.result(name, compute)
+        yield name, docs
+
+
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run all stages, and give the place of each drawn document in the token files."""
+    *_, (_, places) = stage_results(spark, data_dir, output or fresh_folder(spark, "corpus"))
+    return places
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to go on with")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, result in stage_results(spark, options.tables, options.output):
+        print(f"{name}: {result.count()} rows", flush=True)
+
+
+if __name__ == "__main__":
+    main()
