@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_stay, documents,
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-def test_the_decisions_of_each_stage_reach_the_next(spark, corpus_dir, tmp_path):
+def test_the_decisions_of_each_stage_reach_the_next_and_outlast_a_stop(spark, corpus_dir, tmp_path, capsys):
     good = {no: prose(100, no) for no in range(10)}
     texts = {
         **good,
@@ -37,6 +37,15 @@ def test_the_decisions_of_each_stage_reach_the_next(spark, corpus_dir, tmp_path)
     stored = read_token_files(spark, str(tmp_path / "out" / "tokens")).drop("ids")
     assert bag(stored) == bag([(row.doc_id, row.start, row.n_tokens) for row in encoded])
 
+    # As if the run had stopped between the token files and its last table.
+    (tmp_path / "out" / "token_ids" / "_SUCCESS").unlink()
+    written = {path: path.stat().st_mtime_ns for path in (tmp_path / "out").rglob("*")}
+    corpus_pipeline.main([str(tmp_path), "--output", str(tmp_path / "out")])
+    assert [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()] == [13, 11, 10, 10, 10]
+    assert {path: path.stat().st_mtime_ns for path in written} == written
+    assert set((tmp_path / "out").iterdir()) - set(written) == {tmp_path / "out" / "token_ids-2"}
+    assert bag(spark.read.parquet(str(tmp_path / "out" / "token_ids-2"))) == bag(encoded)
+
 
 @pytest.mark.parametrize(
     ("name", "n_rows"),
