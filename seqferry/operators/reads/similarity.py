@@ -8,7 +8,7 @@ a whole band of MinHash values are compared.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.operators.skew import restrict, with_group_totals
+from seqferry.operators.skew import SALTS, restrict, with_group_totals
 from seqferry.session import materialize
 
 MIN_READ_BASES = 50
@@ -16,6 +16,8 @@ MIN_MEMBERS = 10
 MIN_SIMILARITY = 0.5
 # A pair with similarity 0.6 shares one of these bands in all but one case in 900; at 0.1, in one case in 1200.
 BANDS, HASHES_PER_BAND = 84, 5
+# A pair is compared in shares of about this many sequences, so that no task gets a large library whole.
+MEMBERS_PER_SHARE = 1_000_000
 
 _FINGERPRINT = ["high", "low"]
 
@@ -65,6 +67,19 @@ def _candidates(members: DataFrame) -> DataFrame:
     )
 
 
+def _with_members_of_a(pairs: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row for each pair and each sequence of its library ``a``.
+
+    The largest libraries are split by fingerprint; any other is small, or has under one in ``SALTS`` of all sequences.
+    """
+    largest = sets.where(F.col("size") > MEMBERS_PER_SHARE).orderBy(F.desc("size"), "library_id").limit(SALTS)
+    split = F.broadcast(largest.selectExpr("library_id AS a", f"ceil(size / {MEMBERS_PER_SHARE}) AS n_shares"))
+    n_shares = F.coalesce("n_shares", F.lit(1))
+    copied = pairs.join(split, "a", "left").withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    dealt = members.toDF("a", *_FINGERPRINT).join(split, "a", "left").withColumn("share", F.pmod("low", n_shares))
+    return copied.drop("n_shares").join(dealt.drop("n_shares"), ["a", "share"]).drop("share")
+
+
 def similar_libraries(reads: DataFrame) -> DataFrame:
     """Pairs of libraries whose sets of sequences have a Jaccard ``similarity`` of at least one half."""
     members = materialize(_members(reads))
@@ -72,8 +87,7 @@ def similar_libraries(reads: DataFrame) -> DataFrame:
     sets = copies.where("set_id = library_id")
     members = restrict(members, sets.select("library_id"))
     confirmed = (
-        _candidates(members)
-        .join(members.toDF("a", *_FINGERPRINT), "a")
+        _with_members_of_a(_candidates(members), members, sets)
         .join(members.toDF("b", *_FINGERPRINT), ["b", *_FINGERPRINT], "left_semi")
         .groupBy("a", "b", "sizes")
         .agg(F.count("*").alias("n_shared"))

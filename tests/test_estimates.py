@@ -117,7 +117,8 @@ def test_similar_libraries_in_the_tables(spark, medium, judged):
     assert_similar_as_counted(reads.similar_libraries(spark, medium), members)
 
 
-def test_similar_libraries_with_copies_and_a_sequence_that_all_share(spark):
+def test_similar_libraries_in_shares_with_copies_and_a_sequence_that_all_have(spark, monkeypatch):
+    monkeypatch.setattr("seqferry.operators.reads.similarity.MEMBERS_PER_SHARE", 7)
     spans = {1: (0, 20), 9: (0, 20), 5: (0, 20), 2: (3, 23), 7: (3, 23), 3: (12, 32), 4: (50, 58), 6: (50, 58)}
     members = [(library, HOST[at : at + 50]) for library, span in spans.items() for at in range(*span)]
     members += [(library, seq) for library in spans for seq in (TARGET[:60], TARGET[:60].lower(), bases(49, library))]
