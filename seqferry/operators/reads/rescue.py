@@ -1,7 +1,8 @@
 """Dropped reads that overlap kept ones: target sequence where the strain differs from the genome.
 
 Reads meet through the words (k-mers) that they share, never in pairs. There is a word per base, and few of them
-link a dropped read to anything. One aggregate finds those few; each task folds the copies of a word before the
+link a dropped read to anything, so reads are first trimmed to where they overlap. Only what is left becomes a row
+per word. One aggregate finds the linking words among those; each task folds the copies of a word before the
 shuffle, so even a word that every read has is no burden. The rest is semi-joins on the linking words alone.
 """
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.kmers import distinct_kmer_codes
 from seqferry.operators.reads.genome import Genome
+from seqferry.operators.reads.overlaps import trim_to_overlaps
+from seqferry.operators.reads.shares import with_share_counts
 from seqferry.operators.reads.target_filter import READ_KEY, judge_reads
 from seqferry.operators.skew import restrict
 from seqferry.session import concurrently, materialize
@@ -56,22 +59,20 @@ def rescue_reads(reads: DataFrame, target: Genome, host: Genome, steps: int = RE
     A dropped read joins in the first step (``round_no``) in which it shares enough distinct words
     (``n_shared``) with the reads gathered so far.
     """
-    spark = reads.sparkSession
-    judged, _ = concurrently(
-        spark,
-        lambda: materialize(judge_reads(reads, target, carry=["seq"]).select(*_READ, "kept", "seq")),
-        lambda: host.codes(WORD_BASES),
-    )
-    linking = materialize(linking_words(judged, host))
-    links = materialize(restrict(_words(judged.where("NOT kept")), linking.select(*_WORD)))
-    with_kept, among_dropped = concurrently(
-        spark,
-        lambda: materialize(restrict(links, linking.where("in_kept").select(*_WORD))),
-        lambda: materialize(restrict(links, linking.where("NOT in_kept").select(*_WORD))),
-    )
+
+    def trim() -> DataFrame:
+        counted, n_shares = with_share_counts(reads)
+        judged = judge_reads(counted, target, carry=["seq", "n_shares"])
+        return materialize(trim_to_overlaps(judged, host, WORD_BASES, n_shares))
+
+    trimmed, _ = concurrently(reads.sparkSession, trim, lambda: host.codes(WORD_BASES))
+    linking, dropped = materialize(linking_words(trimmed, host)), trimmed.where("NOT kept")
+    with_kept = materialize(restrict(_words(dropped), linking.where("in_kept").select(*_WORD)))
+    among_dropped = linking.where("NOT in_kept").select(*_WORD)
     rescued = materialize(_qualifying(with_kept, 1))
     for step in range(2, steps + 1):
-        gained = restrict(among_dropped, rescued.select(*_READ)).select(*_WORD).distinct()
-        found = _qualifying(with_kept.unionByName(restrict(among_dropped, materialize(gained))), step)
+        gathered = _words(restrict(dropped, rescued.select(*_READ))).select(*_WORD).distinct()
+        gained = materialize(restrict(gathered, among_dropped))
+        found = _qualifying(with_kept.unionByName(restrict(_words(dropped), gained)), step)
         rescued = materialize(rescued.unionByName(found.join(rescued, _READ, "left_anti")))
     return rescued

@@ -27,9 +27,9 @@ _PAGE_BYTES = 4096
 _PAGE_BITS = 8 * _PAGE_BYTES
 
 
-def _minimizers(strip: Strip, k: int) -> np.ndarray:
+def minimizers(strip: Strip, k: int, n_bases: int = MINIMIZER_BASES) -> np.ndarray:
     """The hashed minimizer of the k-mer at each position; the same on both strands."""
-    word = min(k, MINIMIZER_BASES)
+    word = min(k, n_bases)
     hashes = np.pad(scramble(strip.codes(word)), (0, k - word))
     return sliding(hashes, k - word + 1, lambda left, right, _: np.minimum(left, right))
 
@@ -46,7 +46,7 @@ class Sieve:
 
     def passes(self, strip: Strip) -> np.ndarray:
         """Whether the k-mer at each position may be in the genome."""
-        keys, bitmap = _minimizers(strip, self.k), self.bitmap.value
+        keys, bitmap = minimizers(strip, self.k), self.bitmap.value
         is_new = np.append(True, keys[1:] != keys[:-1])
         bits = _bits(keys[is_new], 8 * len(bitmap))
         return (bitmap[bits >> 3] >> (bits & 7) & 1).all(axis=0)[np.cumsum(is_new) - 1]
@@ -59,7 +59,7 @@ def build_sieve(pieces: DataFrame, k: int, n_bases: int) -> Sieve:
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strip in (strip for batch in batches for strip in strips(batch["seq"])):
-            keys = np.unique(_minimizers(strip, k)[strip.codes(k, canonical=False) != NO_KMER])
+            keys = np.unique(minimizers(strip, k)[strip.codes(k, canonical=False) != NO_KMER])
             yield pa.record_batch({"bit": _bits(keys, n_pages * _PAGE_BITS).ravel()})
 
     pages = (
