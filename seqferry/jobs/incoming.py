@@ -16,7 +16,7 @@ from seqferry.operators.reads.genome import Genome
 from seqferry.operators.reads.sifting import Sifted
 from seqferry.operators.skew import with_group_totals
 from seqferry.operators.submissions.documents import file_error, id_requests, report_failures
-from seqferry.session import concurrently, materialize
+from seqferry.session import concurrently, materialize, task_count
 from seqferry.sinks.fastq import fastq_pieces, write_fastq
 from seqferry.sinks.tables import StoredTable
 from seqferry.sources.bam import BAM_ENDING, bam_health, bam_records
@@ -56,7 +56,11 @@ def _clean_wave(
 
     is_sound, library = F.col("reason").isNull(), ["upload_id", "version"]
     reads = fastq_reads(contents(fastq_files, checked.where(is_sound)), [*library, "mate"])
-    sifted = Sifted(reads, bam_records(contents(bam_files, checked.where(is_sound)), library), target, library)
+    records = bam_records(contents(bam_files, checked.where(is_sound)), library)
+    # Matching has tasks of its own, so that it is spread evenly and no task needs more than one Python worker.
+    tasks = task_count(listed.sparkSession)
+    reads, records = reads.repartition(tasks, *library, "read_no"), records.repartition(tasks, *library, "record_no")
+    sifted = Sifted(reads, records, target, library)
 
     name, mate = F.substring_index("path", "/", -1), F.col("mate")
     outputs = checked.select("*", F.explode("mates").alias("mate")).drop("mates")

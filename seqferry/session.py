@@ -23,6 +23,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The usual size of a Parquet row group, which only one task can read.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -40,6 +41,15 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Before rows that hold whole files go to Python: keep batches small, unless the session has its own limit.
+
+    With Spark's default, every Python worker would grow by several copies of 64 MB, and keep that size when idle.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
     context = spark.sparkContext

@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import BinaryType, DataType, StructType
 
-from seqferry.session import qualified, task_count
+from seqferry.functions.batches import rows_in
+from seqferry.session import limit_batches, qualified, task_count
 from seqferry.storage import CHUNK_BYTES, chunks_of, read_chunks, resolve
 
 _ENTRY = "uri string, path string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
 # Levels of a tree whose folders are dealt out to tasks anew; below them each task lists to the bottom.
 FAN_OUT_LEVELS = 2
 LARGE_FILE_BYTES = 8 << 20
+# About what a row takes as Python objects, besides its texts.
+_ROW_BYTES = 512
 # Errors that lie with one file. Any other, as of the network, fails the task, which is then tried again.
 NO_ACCESS = (FileNotFoundError, PermissionError, NotADirectoryError)
 
+# A function of Arrow batches, as for mapInArrow, and the schema of its result.
+BatchStep = tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], StructType]
+
 
 def _entry(uri: str, path: str, info: FileInfo) -> dict:
     is_folder = info.type == FileType.Directory
@@ -123,33 +129,45 @@ def file_stamp(files: DataFrame) -> Column:
 
 
 def scan_files(
-    files: DataFrame, keep: Sequence[str], scan: Callable[[Iterator[bytes]], Iterable[dict]], columns: str
+    files: DataFrame,
+    keep: Sequence[str],
+    scan: Callable[[Iterator[bytes]], Iterable[dict]],
+    columns: str,
+    then: BatchStep | None = None,
 ) -> DataFrame:
     """Stream each file through ``scan`` and return the rows that it yields, next to the ``keep`` columns.
 
     A file's bytes are its ``content`` if the frame has that column, else they are read from its ``uri``.
     ``columns`` is the schema of the yielded rows. A task holds a few chunks at a time, never a whole file.
+    ``then`` is applied to the rows in the same Python worker; as a step of its own, it would need a second one.
     """
+    limit_batches(files.sparkSession)
     source = "content" if "content" in files.columns else "uri"
     schema = StructType([*(files.schema[name] for name in keep), *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
+        for file in rows_in(batches):
             for row in scan(chunks_of(file.pop("_source"))):
                 rows.append(file | row)
-                held += sum(len(value) if isinstance(value, str | bytes) else 8 for value in row.values())
+                held += _ROW_BYTES + sum(len(value) for value in row.values() if isinstance(value, str | bytes))
                 if held >= 4 * CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return files.select(*keep, F.col(source).alias("_source")).mapInArrow(run, schema)
+    finish, result_schema = then or (iter, schema)
+    sources = files.select(*keep, F.col(source).alias("_source"))
+    return sources.mapInArrow(lambda batches: finish(run(batches)), result_schema)
 
 
 def cut_files(
-    files: DataFrame, key: Sequence[str], cut: Callable[[Iterator[bytes]], Iterable[dict]], columns: str
+    files: DataFrame,
+    key: Sequence[str],
+    cut: Callable[[Iterator[bytes]], Iterable[dict]],
+    columns: str,
+    then: BatchStep | None = None,
 ) -> DataFrame:
     """``scan_files`` for a function that cuts a file into blocks and counts the records ``before`` each.
 
@@ -157,7 +175,8 @@ def cut_files(
     """
     is_large, tasks = F.col("size_bytes") > LARGE_FILE_BYTES, task_count(files.sparkSession)
     dealt_out = scan_files(files.where(is_large), key, cut, columns).repartition(tasks, *key, "before")
-    return scan_files(files.where(~is_large), key, cut, columns).unionByName(dealt_out)
+    in_place = scan_files(files.where(~is_large), key, cut, columns, then)
+    return in_place.unionByName(dealt_out.mapInArrow(*then) if then else dealt_out)
 
 
 def _spread(files: DataFrame, key: Sequence[str]) -> DataFrame:
