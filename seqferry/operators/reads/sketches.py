@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.kmers import NO_KMER, distinct_kmer_codes, kmer_codes, kmer_count, kmer_text
+from seqferry.operators.reads.shares import with_share_counts
 from seqferry.operators.reads.target_filter import READ_KEY
 from seqferry.operators.skew import restrict
 from seqferry.session import materialize
@@ -22,16 +23,22 @@ SKETCH_K = 21
 REGISTER_BITS = 13
 # A task looks at enough reads for a frequent k-mer to be in this many. With fewer, chance would make most seem so.
 MIN_TASK_SUPPORT = 10
+# The k-mers of this many shares fit any task, so a table of that size is sketched where it is read.
+MAX_TASK_SHARES = 4
 
 
 def library_complexity(reads: DataFrame, k: int = SKETCH_K) -> DataFrame:
     """Per library: its k-mers, counted exactly, and its different k-mers, estimated by HyperLogLog.
 
-    Repeated rows cannot change a sketch, so no sequence has to be shuffled to remove them.
+    A task that meets more than a few libraries sorts its k-mers to sketch them. Reads are therefore dealt out so
+    that each task has about one share of bases, whose k-mers fit its memory. Repeated rows cannot change a sketch.
     """
     per_read = reads.select(*READ_KEY, kmer_count(F.col("seq"), k).alias("n")).distinct()
     totals = per_read.groupBy("library_id").agg(F.sum("n").alias("n_kmers"))
-    codes = reads.select("library_id", F.explode(kmer_codes(F.col("seq"), k)).alias("code"))
+    counted, n_tasks = with_share_counts(reads)
+    shares = counted.select("library_id", F.pmod(F.xxhash64("mate", "read_no"), "n_shares").alias("share"), "seq")
+    dealt = shares.repartition(n_tasks, "library_id", "share") if n_tasks > MAX_TASK_SHARES else reads
+    codes = dealt.select("library_id", F.explode(kmer_codes(F.col("seq"), k)).alias("code"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("code", REGISTER_BITS))
     estimates = codes.where(F.col("code") != NO_KMER).groupBy("library_id").agg(estimate.alias("estimate"))
     distinct = F.least("estimate", "n_kmers").alias("distinct_kmers")
