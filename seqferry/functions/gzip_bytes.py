@@ -1,7 +1,7 @@
 """Strict, streaming gzip. Spark has no expression for compressed cells."""
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,13 +32,25 @@ def deflate(data: bytes) -> bytes:
     return zlib.compress(data, GZIP_LEVEL, GZIP_WINDOW)
 
 
-def gzip(text: Column) -> Column:
-    """Each text as one gzip member."""
+def _per_cell(cells: Column, convert: Callable[[bytes], bytes | None]) -> Column:
+    """Convert each cell that is not null. Results are passed on chunk by chunk, however large a batch's may get."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            results, held = [], 0
+            for number, cell in enumerate(batch, 1):
+                results.append(convert(cell.as_py()) if cell.is_valid else None)
+                held += len(results[-1] or b"")
+                if held >= CHUNK_BYTES or number == len(batch):
+                    yield pa.array(results, pa.binary())
+                    results, held = [], 0
 
-    def compress(texts: pa.Array) -> pa.Array:
-        return pa.array([None if text is None else deflate(text) for text in texts.to_pylist()], pa.binary())
+    return F.arrow_udf(run, "binary")(cells)
 
-    return F.arrow_udf(compress, "binary")(text.cast("binary"))
+
+def gzip(text: Column) -> Column:
+    """Each text as one gzip member."""
+    return _per_cell(text.cast("binary"), deflate)
 
 
 def try_gunzip(content: Column) -> Column:

@@ -17,12 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seqferry.functions.aggregates import ordered_list
+from seqferry.functions.batches import rows_in
 from seqferry.functions.gzip_bytes import deflate, gzip, inflate
 from seqferry.functions.sequences import fastq_record
-from seqferry.session import materialize, qualified, task_count
+from seqferry.session import limit_batches, materialize, qualified, task_count
 from seqferry.storage import Folder
 
 PIECE_BYTES = 4 << 20
+FILES_PER_BATCH = 1000
 
 _FIGURES = "n_reads bigint, text_bytes bigint, text_md5 string, size_bytes bigint, md5 string, sha256 string"
 
@@ -33,6 +35,7 @@ def fastq_pieces(reads: DataFrame, library: Sequence[str]) -> DataFrame:
     ``reads`` carries the ``paired`` and ``block`` columns by which it was numbered, and so is already
     partitioned as needed here.
     """
+    limit_batches(reads.sparkSession)
     block = [*library, "paired", "block"]
     so_far = Window.partitionBy(*block).orderBy("read_no").rangeBetween(Window.unboundedPreceding, 0)
     record = fastq_record(F.col("read_name"), F.col("seq"), F.col("qual"))
@@ -81,11 +84,13 @@ def digest_fastq(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(folder_uri) if folder_uri else None
-        rows = (row for batch in batches for row in batch.to_pylist())
         done = []
-        for file, own in groupby(rows, lambda row: {name: row[name] for name in columns}):
+        for file, own in groupby(rows_in(batches), lambda row: {name: row[name] for name in columns}):
             with folder.create(file["file_path"]) if folder and file["file_path"] else nullcontext() as stream:
                 done.append(file | _join_pieces(own, stream))
+            if len(done) == FILES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(done, arrow_schema)
+                done = []
         yield pa.RecordBatch.from_pylist(done, arrow_schema)
 
     return (

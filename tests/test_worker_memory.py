@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.batches import rows_in
 from seqferry.session import limit_batches
+from seqferry.sinks.fastq import digest_fastq, fastq_pieces
 from seqferry.sources.fastq import fastq_health
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -50,3 +51,12 @@ def test_the_rows_of_a_batch_are_not_all_copied_at_once():
     batch = pa.record_batch({"no": range(301), "content": [bytes(100_000)] * 301})
     assert [row["no"] for row in rows_in([batch.slice(0, 0), batch])] == list(range(301))
     assert peak_mb(rows_in([batch])) < 3
+
+
+def test_many_fastq_files_are_made_in_small_batches(plain_session, monkeypatch):
+    monkeypatch.setattr("seqferry.sinks.fastq.task_count", lambda _: 1)
+    read = ["0 AS mate", "false AS paired", "0 AS block", "1 AS read_no", "'1' AS read_name", "'AC' AS seq"]
+    reads = plain_session.range(2500).selectExpr("id", *read, "'FF' AS qual")
+    files = digest_fastq(reads.select("id", "mate"), fastq_pieces(reads, ["id"]), ["id"]).collect()
+    assert sorted((file.id, file.text_bytes) for file in files) == [(no, 11) for no in range(2500)]
+    assert largest_batch_mb(plain_session) < 10
