@@ -56,13 +56,10 @@ def gzip(text: Column) -> Column:
 def try_gunzip(content: Column) -> Column:
     """The decompressed bytes of each cell; null unless it is one or more whole gzip members."""
 
-    def expand(content: bytes | None) -> bytes | None:
+    def expand(content: bytes) -> bytes | None:
         try:
-            return b"".join(inflate(chunks_of(content or b"")))
+            return b"".join(inflate(chunks_of(content)))
         except zlib.error:
             return None
 
-    def decompress(contents: pa.Array) -> pa.Array:
-        return pa.array(map(expand, contents.to_pylist()), pa.binary())
-
-    return F.arrow_udf(decompress, "binary")(content)
+    return _per_cell(content, expand)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from seqferry.functions.gzip_bytes import try_gunzip
 from seqferry.functions.http import call_ok
 from seqferry.operators.deliveries.downloads import CONSENSUS
+from seqferry.session import limit_batches
 from seqferry.sources.fasta import fasta_records
 
 
@@ -20,6 +21,7 @@ def with_new_header(deliveries: DataFrame) -> DataFrame:
     Only the first line changes; all other bytes stay. The text is null if the row gets no new header or its
     content is not whole gzip.
     """
+    limit_batches(deliveries.sparkSession)
     header = F.concat(F.lit(">"), "local_sample_name", F.lit("|"), "sample_guid")
     opened = deliveries.withColumns({"header": header, "text": try_gunzip(F.when(gets_new_header(), F.col("content")))})
     # Latin-1 has one character per byte, so this is a byte position whatever the text's encoding.
@@ -30,6 +32,7 @@ def with_new_header(deliveries: DataFrame) -> DataFrame:
 
 def completeness(output_replies: DataFrame) -> DataFrame:
     """For each sample's latest consensus: whether it is readable, and how much of the genome was called."""
+    limit_batches(output_replies.sparkSession)
     latest = F.max_by(F.struct("fetch_id", "content"), F.struct("fetched_at", "fetch_id"))
     fetched = output_replies.where(call_ok() & (F.col("file_type") == CONSENSUS))
     text = F.try_validate_utf8(try_gunzip(F.col("latest.content")).cast("string"))

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqferry.functions.batches import rows_in
+from seqferry.functions.gzip_bytes import deflate, try_gunzip
+from seqferry.operators.deliveries.consensus import completeness
 from seqferry.session import limit_batches
 from seqferry.sinks.fastq import digest_fastq, fastq_pieces
 from seqferry.sources.fastq import fastq_health
+from tests.builders import table
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -60,3 +63,16 @@ def test_many_fastq_files_are_made_in_small_batches(plain_session, monkeypatch):
     files = digest_fastq(reads.select("id", "mate"), fastq_pieces(reads, ["id"]), ["id"]).collect()
     assert sorted((file.id, file.text_bytes) for file in files) == [(no, 11) for no in range(2500)]
     assert largest_batch_mb(plain_session) < 10
+
+
+def test_consensus_files_are_checked_in_small_batches(plain_session):
+    completeness(table(plain_session, "output_replies", []))
+    assert largest_batch_mb(plain_session) < 10
+
+
+def test_a_small_batch_that_inflates_to_much_text_is_passed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: function)
+    cells = pa.array([None, b"", *[deflate(b"N" * 100_000)] * 500])
+    sizes = [text and len(text) for part in try_gunzip([cells]) for text in part.to_pylist()]
+    assert sizes == [None, None, *[100_000] * 500]
+    assert peak_mb(try_gunzip([cells])) < 5
