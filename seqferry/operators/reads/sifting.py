@@ -31,10 +31,16 @@ class Sifted:
         # An unpaired read that does not match has no mate to save it, so its bases need not be shuffled.
         bases = F.when(F.col("matched") | (mate > 0), F.struct("mate", "flag", "seq", "qual"))
         read = F.struct("record_no", "matched", bases.alias("bases"))
+        halves = {"paired": mate > 0, "first": F.when(mate < 2, read), "second": F.when(mate == 2, read)}
+        fragment = [*library, "paired", "read_no", "qname"]
+        # Grouping before the shuffle as well would sort all the bases that a task reads, and save next to no bytes.
         fragments = (
             score_reads(both, target)
-            .groupBy(*library, (mate > 0).alias("paired"), "read_no", "qname")
-            .agg(F.min(F.when(mate < 2, read)).alias("first"), F.min(F.when(mate == 2, read)).alias("second"))
+            .withColumns(halves)
+            .select(*fragment, "first", "second")
+            .repartition(*fragment)
+            .groupBy(*fragment)
+            .agg(F.min("first").alias("first"), F.min("second").alias("second"))
             .withColumn("kept", F.expr("(first.matched OR second.matched) IS TRUE"))
         )
 
@@ -57,9 +63,10 @@ class Sifted:
 
     def counts(self) -> DataFrame:
         """``reads_in``, the number of distinct reads per library and mate."""
-        mates = F.array(F.when(F.col("has_first"), F.col("paired").cast("int")), F.when(F.col("has_second"), 2))
-        reads = self.fragments.select(*self.library, F.explode(mates).alias("mate")).dropna(subset="mate")
-        return reads.groupBy(*self.library, "mate").agg(F.count("*").alias("reads_in"))
+        mates = {"has_first": F.col("paired").cast("int"), "has_second": F.lit(2)}
+        counts = [F.struct(mate.alias("mate"), F.count_if(has).alias("reads_in")) for has, mate in mates.items()]
+        counted = self.fragments.groupBy(*self.library, "paired").agg(F.array(*counts).alias("counts"))
+        return counted.select(*self.library, F.inline("counts")).where("reads_in > 0")
 
     def kept_reads(self) -> DataFrame:
         """As ``target_filter.kept_reads``. The pairs of a BAM file go by name, all other reads by file order."""

@@ -17,7 +17,8 @@ from seqferry.sources.uploads import Uploads
 
 CLEANING_COMMANDS = ("decontaminate", "submit")
 # FASTQ and BAM libraries are numbered independently, so it takes both columns to name a sample's reads.
-SOURCE = ("from_bam", "library_id")
+# The id comes first because a sort is only fast where its first column tells rows apart.
+SOURCE = ("library_id", "from_bam")
 
 
 def sample_files(samples: DataFrame) -> DataFrame:

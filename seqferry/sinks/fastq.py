@@ -9,16 +9,18 @@ import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import nullcontext
 from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.batches import rows_in
-from seqferry.functions.gzip_bytes import deflate, gzip, inflate
+from seqferry.functions.gzip_bytes import deflate, inflate
 from seqferry.functions.sequences import fastq_record
 from seqferry.session import limit_batches, materialize, qualified, task_count
 from seqferry.storage import Folder
@@ -26,9 +28,22 @@ from seqferry.storage import Folder
 PIECE_BYTES = 4 << 20
 FILES_PER_BATCH = 1000
 
+_PIECE = "first_read bigint, n_reads bigint, text_bytes int, member binary"
 _FIGURES = "n_reads bigint, text_bytes bigint, text_md5 string, size_bytes bigint, md5 string, sha256 string"
 
 
+def _joined_records(batch: pa.RecordBatch, key: Sequence[str]) -> pa.RecordBatch:
+    """One row for each run of rows with equal ``key``, with their records as one ``text``."""
+    opens_run = np.arange(len(batch)) == 0
+    for name in key:
+        opens_run[1:] |= np.diff(batch[name].dictionary_encode("encode").indices.to_numpy()) != 0
+    starts = np.flatnonzero(opens_run)
+    offsets = np.append(starts, len(batch)).astype(np.int32)
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["record"].cast(pa.binary())), b"")
+    firsts = {name: batch[name].take(starts) for name in (*key, "first_read")}
+    return pa.record_batch(firsts | {"n_reads": np.diff(offsets), "text": texts})
+
+
 def fastq_pieces(reads: DataFrame, library: Sequence[str]) -> DataFrame:
     """Numbered reads as gzip members, each with its ``first_read``, ``n_reads`` and ``text_bytes``.
 
@@ -39,18 +54,30 @@ def fastq_pieces(reads: DataFrame, library: Sequence[str]) -> DataFrame:
     block = [*library, "paired", "block"]
     so_far = Window.partitionBy(*block).orderBy("read_no").rangeBetween(Window.unboundedPreceding, 0)
     record = fastq_record(F.col("read_name"), F.col("seq"), F.col("qual"))
-    pieces = (
-        reads.select(*block, "mate", "read_no", record.alias("record"))
+    key = [*block, "piece", "mate"]
+    schema = StructType([*reads.select(*library, "mate").schema, *StructType.fromDDL(_PIECE)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, held = [], 0
+        # A piece may go on in the next batch.
+        for _, own in groupby(rows_in(_joined_records(batch, key) for batch in batches), itemgetter(*key)):
+            parts = list(own)
+            text, n_reads = b"".join(part.pop("text") for part in parts), sum(part["n_reads"] for part in parts)
+            done.append(parts[0] | {"n_reads": n_reads, "text_bytes": len(text), "member": deflate(text)})
+            held += len(text)
+            if held >= PIECE_BYTES or len(done) == FILES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(done, arrow_schema)
+                done, held = [], 0
+        yield pa.RecordBatch.from_pylist(done, arrow_schema)
+
+    return (
+        reads.select(*block, "mate", "read_no", F.coalesce(record, F.lit("")).cast("binary").alias("record"))
         .withColumn("piece", F.floor(F.sum(F.octet_length("record")).over(so_far) / PIECE_BYTES))
-        .groupBy(*block, "piece", "mate")
-        .agg(
-            F.min("read_no").alias("first_read"),
-            F.count("*").alias("n_reads"),
-            F.array_join(ordered_list(F.col("record"), "read_no"), "").alias("text"),
-        )
+        .sortWithinPartitions(*key, "read_no")
+        .select(*key, F.col("read_no").alias("first_read"), "record")
+        .mapInArrow(compress, schema)
     )
-    sizes = F.octet_length("text").alias("text_bytes")
-    return pieces.select(*library, "mate", "first_read", "n_reads", sizes, gzip(F.col("text")).alias("member"))
 
 
 def _join_pieces(pieces: Iterable[dict], stream: pa.NativeFile | None) -> dict:

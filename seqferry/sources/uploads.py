@@ -117,6 +117,10 @@ class Uploads:
         """Only the uploads whose senders asked for one of these commands."""
         return self.with_manifests(self.manifests.where(F.col("command").isin(*commands)))
 
+    def with_own_files(self) -> "Uploads":
+        """Without the files of other uploads, which every join with the manifests would shuffle in vain."""
+        return replace(self, files=restrict(self.files, self.manifests.select("upload_id")))
+
     def with_tags_file(self, location: str | None) -> "Uploads":
         """Allow all uploads the tags in this file, one per line, in place of their organisations' own."""
         if location is None:

@@ -50,6 +50,8 @@ class Folder:
 
     def __init__(self, uri: str):
         self.filesystem, self.root = resolve(uri)
+        # Tasks that add files to the same folder wait for each other, so their drafts are spread over 256.
+        self._drafts = f"_incomplete/{uuid.uuid4().hex[:2]}"
 
     def holds(self, path: str) -> bool:
         return self.filesystem.get_file_info(f"{self.root}/{path}").type != FileType.NotFound
@@ -65,14 +67,20 @@ class Folder:
         Retried and speculative tasks therefore never disturb each other, and whatever a lost executor
         leaves behind stays in ``_incomplete``, away from the results.
         """
-        draft, final = f"{self.root}/_incomplete/{uuid.uuid4().hex}", f"{self.root}/{path}"
-        self.filesystem.create_dir(posixpath.dirname(draft))
+        draft, final = f"{self.root}/{self._drafts}/{uuid.uuid4().hex}", f"{self.root}/{path}"
+        self._make_parent(draft)
         try:
             with self.filesystem.open_output_stream(draft, compression=None) as stream:
                 yield stream
-            self.filesystem.create_dir(posixpath.dirname(final))
+            self._make_parent(final)
             self.filesystem.move(draft, final)
         except BaseException:
             with suppress(OSError):
                 self.filesystem.delete_file(draft)
             raise
+
+    def _make_parent(self, file: str) -> None:
+        """Look first: making a folder locks the one above it, even if there is nothing to make."""
+        parent = posixpath.dirname(file)
+        if self.filesystem.get_file_info(parent).type != FileType.Directory:
+            self.filesystem.create_dir(parent)

@@ -1,14 +1,19 @@
 """A backlog of many times the first wave."""
 
+import gzip
 import math
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
 from seqferry.jobs import decontaminate
 from seqferry.operators.manifests.validation import COMPLETED
+from seqferry.operators.reads import sifting
+from seqferry.sinks.fastq import fastq_pieces
 from seqferry.sources.uploads import Uploads
-from tests.builders import TARGET, genome
-from tests.checks import bag, by_definition
+from seqferry.storage import Folder
+from tests.builders import COUNTRIES, HOST, RECEIVED_AT, TARGET, csv_bytes, genome, sample, table, unpaired_reads
+from tests.checks import bag, by_definition, files_below, final_plan
 
 
 def test_a_backlog_is_decontaminated_in_few_passes_over_the_reads(spark, data_dir, tmp_path, monkeypatch):
@@ -23,3 +28,70 @@ def test_a_backlog_is_decontaminated_in_few_passes_over_the_reads(spark, data_di
     done = decontaminate.decontaminate(uploads, genome(spark, TARGET), str(tmp_path), wave_samples=1)
     assert bag(done.select("upload_id", "row_no")) == bag(valid)
     assert len(valid) > 20 and len(passes) == 1 + math.ceil(math.log2(len(valid)))
+
+
+def test_tables_of_reads_are_scanned_once_for_all_waves(spark, tmp_path):
+    # Library n has n target reads and a host read. Uploads share libraries, and every fourth has none.
+    libraries, seq = {upload: upload % 4 or None for upload in range(12)}, TARGET[:60]
+    manifests = [(no, None, None, "submit", RECEIVED_AT, 0, csv_bytes(sample("a", "single"))) for no in libraries]
+    files = [(no, "a.fastq.gz", 5000, RECEIVED_AT, None, library, None) for no, library in libraries.items()]
+    reads = [(n, 0, no, "r", seq if no else HOST[:60], "F" * 60) for n in (1, 2, 3) for no in range(n + 1)]
+    scan = Mock(side_effect=lambda ids: table(spark, "fastq_reads", reads).join(ids, "library_id", "left_semi"))
+    uploads = Uploads(
+        manifests=table(spark, "manifests", manifests),
+        files=table(spark, "folder_files", files),
+        countries=table(spark, "countries", COUNTRIES),
+        organisations=table(spark, "organisations", []),
+        fastq_reads=scan,
+        bam_records=lambda _: table(spark, "bam_records", []),
+    )
+    done = decontaminate.decontaminate(uploads, genome(spark, TARGET), str(tmp_path), wave_samples=6).collect()
+
+    assert len(list(tmp_path.glob("samples/*-changes"))) == 2
+    assert sorted((row.upload_id, row.status, row.reads_in, row.reads_kept) for row in done) == [
+        (no, COMPLETED, n + 1, n) if n else (no, "failure", 0, 0) for no, n in libraries.items()
+    ]
+    texts = {int(path.parts[-3]): gzip.decompress(path.read_bytes()).decode() for path in tmp_path.glob("*/*/*.gz")}
+    records = [f"@{no}\n{seq}\n+\n{'F' * 60}\n" for no in (1, 2, 3)]
+    assert texts == {no: "".join(records[:n]) for no, n in libraries.items() if n}
+    assert scan.call_count == 1
+
+
+def test_reads_are_not_sorted_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(sifting, "materialize", lambda frame: frame)
+    reads, records = unpaired_reads(spark, [TARGET[:60], HOST[:60]]), table(spark, "bam_records", [])
+    sifted = sifting.Sifted(reads.union(reads), records, genome(spark, TARGET), ["library_id"])
+    assert bag(sifted.counts()) == bag([(1, 0, 2)])
+    before_shuffle = final_plan(sifted.fragments).partition("Exchange hashpartitioning")[2]
+    assert before_shuffle and "Sort" not in before_shuffle
+
+
+def test_pieces_are_streamed_and_do_not_depend_on_where_batches_end(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    # A pair has 22 bytes, so the fifth and the tenth each open a piece.
+    monkeypatch.setattr("seqferry.sinks.fastq.PIECE_BYTES", 110)
+    pair = ["explode(array(7, NULL)) AS library_id", "true AS paired", "0 AS block", "id AS read_no"]
+    read = ["explode(array(2, 1)) AS mate", "string(read_no) AS read_name", "'AC' AS seq", "'FF' AS qual"]
+    pieces = fastq_pieces(spark.range(9, -1, -1).selectExpr(*pair).selectExpr("*", *read), ["library_id"])
+    assert bag([(*piece[:-1], gzip.decompress(piece.member).decode()) for piece in pieces.collect()]) == bag(
+        [
+            (library, mate, own[0], len(own), 11 * len(own), "".join(f"@{no}\nAC\n+\nFF\n" for no in own))
+            for library in (7, None)
+            for mate in (1, 2)
+            for own in (range(4), range(4, 9), range(9, 10))
+        ]
+    )
+    assert "collect_list" not in final_plan(pieces)
+
+
+def test_writers_keep_their_drafts_apart_and_make_each_folder_once(tmp_path):
+    made = []
+    for writer in range(10):
+        folder = Folder(f"file:{tmp_path}")
+        folder.filesystem = Mock(wraps=folder.filesystem)
+        for name in "ab":
+            with folder.create(f"results/{writer}{name}") as stream:
+                stream.write(b"text")
+        made += [call.args[0] for call in folder.filesystem.create_dir.call_args_list]
+    assert set(files_below(tmp_path)) == {f"results/{writer}{name}" for writer in range(10) for name in "ab"}
+    assert len(made) == len(set(made)) > 2
