Stop reshuffling cleaned files and samples in submit_uploads

Symptom: submit_uploads shuffled nearly five times the bytes of its input.
Evidence: On 0.08 GB it wrote 388 MB of shuffle and read 391 MB. Compressed FASTQ pieces moved twice (39 MB, then 42 MB), and sample rows took unused columns through joins of up to 11 MB each.
Fix: Move pieces once, by library and mate, and copy the files that share a library. Keep only the sample columns that later steps use, and group and join results on the same key. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1666 -> 701 s, shuffle 4.17 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 4076 -> 1997 s, shuffle 24.92 -> 21.41 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 5.97 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 644 -> 646 s, shuffle 3.27 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 357 -> 357 MB.

@@ -21,11 +21,13 @@ from seqferry.sinks.fastq import fastq_pieces, write_fastq
 from seqferry.sinks.files import write_files, write_lines
 from seqferry.sinks.mappings import MAPPING_FILE, write_mappings
 from seqferry.sinks.tables import StoredTable
-from seqferry.sources.manifests import file_cells
+from seqferry.sources.manifests import CELL_COLUMNS, file_cells
 from seqferry.sources.uploads import Uploads
 
 SUBMISSION_FILE = "submission.json"
 PROGRESS_FILE = "progress.jsonl"
+# The results of ``clean_samples`` come partitioned by these columns, so a join on them does not move the results.
+RESULT_KEY = ["folder", "row_no"]
 
 _SAMPLE = ["upload_id", "row_no"]
 _ASSIGNED = ["assigned_batch", "assigned_run_number", "assigned_sample_name"]
@@ -53,7 +55,8 @@ def named_samples(validation: Validation, *file_columns: str) -> DataFrame:
 def samples_to_clean(uploads: Uploads, target: Genome, *file_columns: str) -> tuple[Validation, DataFrame]:
     """Validate, and give the ``named_samples`` the ``folder`` of their manifest's results.
 
-    That folder changes with the manifest, the read files that it names and the target.
+    That folder changes with the manifest, the read files that it names and the target. What only validation needs
+    of a sample is left behind, as Spark cannot prune the columns of a frame that is to be stored.
     """
     if not uploads.has_raw_files:
         uploads = uploads.with_own_files()
@@ -64,7 +67,8 @@ def samples_to_clean(uploads: Uploads, target: Genome, *file_columns: str) -> tu
     stamps = named.groupBy("upload_id").agg(F.xxhash64(F.sort_array(F.collect_set(F.xxhash64(*known)))).alias("stamp"))
     folder = F.concat_ws("/", "upload_id", version_of("manifest_digest", "stamp", F.lit(target_digest)))
     samples = named_samples(validation, *file_columns).join(stamps, "upload_id", "left")
-    return validation, materialize(samples.withColumn("folder", folder).drop("stamp"))
+    needed = [*_SAMPLE, *CELL_COLUMNS, "layout", "library_id", *file_columns, *_ASSIGNED, "uploaded_on"]
+    return validation, materialize(samples.select(*needed, folder.alias("folder")))
 
 
 def _in_results(name: Column | str) -> Column:
@@ -98,8 +102,10 @@ def _files_by_wave(uploads: Uploads, pending: DataFrame, target: Genome) -> _Fil
 def _write_cleaned_files(files: DataFrame, pieces: DataFrame, output: str) -> DataFrame:
     return (
         write_fastq(files, pieces, SOURCE, output)
-        .groupBy(*_SAMPLE, "status")
+        # By the sample alone, so that the join with the samples needs no further shuffle.
+        .groupBy(*_SAMPLE)
         .agg(
+            F.first("status").alias("status"),
             F.bool_or("too_small").alias("too_small"),
             F.sum("reads_in").alias("reads_in"),
             F.sum("n_reads").alias("reads_kept"),
@@ -165,7 +171,7 @@ def clean_samples(
     which happens for all its samples at once, after everything else of its wave is written.
     """
     uploads, spark = validation.uploads, validation.uploads.spark
-    ledger = StoredTable(spark, f"{output}/samples", ["folder", "row_no"])
+    ledger = StoredTable(spark, f"{output}/samples", RESULT_KEY)
     pending = samples
     if ledger.exists():
         pending = materialize(samples.join(ledger.read().where(F.col("status") == COMPLETED), "folder", "left_anti"))
@@ -175,7 +181,7 @@ def clean_samples(
         files_of = _files_by_wave(uploads, pending, target)
         for wave in in_waves(pending, ["upload_id"], wave_samples):
             ledger.upsert(_clean_wave(uploads, wave, files_of, output, mapping_name))
-        return ledger.read().join(folders, "folder", "left_semi")
+        return ledger.read().join(samples, RESULT_KEY, "left_semi")
 
     current = StoredTable(spark, f"{output}/current", ["upload_id"])
     results, *_ = concurrently(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.aggregates import ordered_list
 from seqferry.functions.file_names import cleaned_fastq_name, in_folder
-from seqferry.jobs.decontaminate import SUBMISSION_FILE, clean_samples, named_samples, samples_to_clean
+from seqferry.jobs.decontaminate import RESULT_KEY, SUBMISSION_FILE, clean_samples, named_samples, samples_to_clean
 from seqferry.jobs.validate import write_documents
 from seqferry.jobs.waves import WAVE_SAMPLES
 from seqferry.operators.manifests.validation import COMPLETED, Validation
@@ -26,6 +26,7 @@ from seqferry.sinks.fastq import digest_fastq, fastq_pieces
 from seqferry.sinks.files import IfExists, copy_files, write_files
 from seqferry.sinks.mappings import MAPPING_FILE, write_mappings
 from seqferry.sinks.tables import StoredTable
+from seqferry.sources.manifests import BASE_COLUMNS
 from seqferry.sources.uploads import Uploads
 
 _SAMPLE = ["upload_id", "row_no"]
@@ -80,7 +81,10 @@ def submit(
     stand_in = [] if uploads.has_raw_files else ["checksum"]
     validation, samples = samples_to_clean(uploads, target, *stand_in)
     cleaned = clean_samples(validation, samples, target, f"{output}/cleaned", mapping_name, wave_samples)
-    samples = samples.join(cleaned.select(*_SAMPLE, "status", "files"), _SAMPLE)
+    files = F.arrays_zip("files.mate", "files.file_path", "files.md5").alias("files")
+    samples = samples.join(cleaned.select(*RESULT_KEY, "status", files), RESULT_KEY).select(
+        *_SAMPLE, *BASE_COLUMNS, *stand_in, "assigned_run_number", "uploaded_on", "status", "files"
+    )
     if not stand_in:
         samples = samples.withColumn("checksum", F.get("files.md5", 0))
     samples = materialize(with_server_ids(samples, calls))

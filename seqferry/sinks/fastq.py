@@ -8,7 +8,7 @@ digesting them, which no file format or hash lets us split, is left to one task
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import nullcontext
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -23,6 +23,7 @@ from seqferry.functions.batches import rows_in
 from seqferry.functions.gzip_bytes import deflate, inflate
 from seqferry.functions.sequences import fastq_record
 from seqferry.session import limit_batches, materialize, qualified, task_count
+from seqferry.sinks.files import copy_files
 from seqferry.storage import Folder
 
 PIECE_BYTES = 4 << 20
@@ -30,6 +31,7 @@ FILES_PER_BATCH = 1000
 
 _PIECE = "first_read bigint, n_reads bigint, text_bytes int, member binary"
 _FIGURES = "n_reads bigint, text_bytes bigint, text_md5 string, size_bytes bigint, md5 string, sha256 string"
+_EMPTY_PIECE = {"n_reads": 0, "member": deflate(b"")}
 
 
 def _joined_records(batch: pa.RecordBatch, key: Sequence[str]) -> pa.RecordBatch:
@@ -85,7 +87,7 @@ def _join_pieces(pieces: Iterable[dict], stream: pa.NativeFile | None) -> dict:
     digests = {"text_md5": hashlib.md5(), "md5": hashlib.md5(), "sha256": hashlib.sha256()}
     figures = {"n_reads": 0, "text_bytes": 0, "size_bytes": 0}
     for piece in pieces:
-        member = piece["member"] or deflate(b"")
+        member = piece["member"]
         if stream is not None:
             stream.write(member)
         digests["md5"].update(member)
@@ -93,41 +95,68 @@ def _join_pieces(pieces: Iterable[dict], stream: pa.NativeFile | None) -> dict:
         for text in inflate([member]):
             digests["text_md5"].update(text)
             figures["text_bytes"] += len(text)
-        figures["n_reads"] += piece["n_reads"] or 0
+        figures["n_reads"] += piece["n_reads"]
         figures["size_bytes"] += len(member)
     return figures | {name: digest.hexdigest() for name, digest in digests.items()}
 
 
-def digest_fastq(
-    files: DataFrame, pieces: DataFrame, library: Sequence[str], folder_uri: str | None = None
-) -> DataFrame:
-    """The distinct rows of ``files``, each with the figures of the FASTQ file of its library and mate.
+def _assemble(originals: DataFrame, pieces: DataFrame, source: Sequence[str], folder_uri: str | None) -> DataFrame:
+    """Add the figures to the one row of each ``source``, and write its file to the path ``original``, if it has one.
 
-    ``text_bytes`` and ``text_md5`` describe the text; ``size_bytes``, ``md5`` and ``sha256`` the gzip file.
+    That row is sorted in ahead of its pieces. Joining the two would cost the pieces a second sort.
     """
-    columns = files.columns
-    schema = StructType([*files.schema, *StructType.fromDDL(_FIGURES)])
+    schema = StructType([*originals.schema, *StructType.fromDDL(_FIGURES)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(folder_uri) if folder_uri else None
         done = []
-        for file, own in groupby(rows_in(batches), lambda row: {name: row[name] for name in columns}):
-            with folder.create(file["file_path"]) if folder and file["file_path"] else nullcontext() as stream:
-                done.append(file | _join_pieces(own, stream))
+        for _, own in groupby(rows_in(batches), itemgetter(*source)):
+            file = next(own)
+            if not file["wanted"]:
+                continue
+            with folder.create(file["original"]) if file["original"] else nullcontext() as stream:
+                done.append(file | _join_pieces(chain([next(own, _EMPTY_PIECE)], own), stream))
             if len(done) == FILES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(done, arrow_schema)
                 done = []
         yield pa.RecordBatch.from_pylist(done, arrow_schema)
 
     return (
-        files.join(pieces.drop("text_bytes"), [*library, "mate"], "left")
-        .repartition(task_count(files.sparkSession), *columns)
-        .sortWithinPartitions(*columns, "first_read")
+        originals.withColumn("wanted", F.lit(True))
+        .unionByName(pieces.dropna(subset=source).drop("text_bytes"), allowMissingColumns=True)
+        .repartition(task_count(pieces.sparkSession), *source)
+        .sortWithinPartitions(*source, F.asc_nulls_last("wanted"), "first_read")
         .mapInArrow(run, schema)
     )
 
 
+def digest_fastq(
+    files: DataFrame, pieces: DataFrame, library: Sequence[str], folder_uri: str | None = None
+) -> DataFrame:
+    """The distinct rows of ``files``, each with the figures of the FASTQ file of its library and mate.
+
+    ``text_bytes`` and ``text_md5`` describe the text; ``size_bytes``, ``md5`` and ``sha256`` the gzip file. That file
+    is made once, however many rows ask for it. Given a folder, it is written to the first of their paths, ``original``.
+    """
+    source, path = [*library, "mate"], F.col("file_path") if folder_uri else F.lit(None).cast("string")
+    files = materialize(files.distinct())
+    made = _assemble(files.groupBy(*source).agg(F.min(path).alias("original")), pieces, source, folder_uri)
+    # Structs are equal even where both hold nulls, so rows without a library get the figures of an empty file.
+    key = F.struct(*source)
+    described = files.withColumn("_source", key).join(made.withColumn("_source", key).drop(*source), "_source")
+    return described.drop("_source") if folder_uri else described.drop("_source", "original")
+
+
 def write_fastq(files: DataFrame, pieces: DataFrame, library: Sequence[str], location: str) -> DataFrame:
-    """Like ``digest_fastq``, but also write every file that has a relative ``file_path``, and do so now."""
-    return materialize(digest_fastq(files, pieces, library, qualified(files.sparkSession, location)))
+    """Like ``digest_fastq``, but also write every file that has a relative ``file_path``, and do so now.
+
+    Further files of a library and mate are copies of the first, which are spread over the tasks by path.
+    """
+    uri = qualified(files.sparkSession, location)
+    written = materialize(digest_fastq(files, pieces, library, uri))
+    copies = written.where("file_path != original").select(
+        F.col("file_path").alias("path"), F.concat(F.lit(f"{uri}/"), "original").alias("uri"), "md5"
+    )
+    copy_files(copies, location)
+    return written.drop("original")
