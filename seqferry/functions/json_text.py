@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.evaluation import once
 
-_MARK = "s"
+# The shapes in which a text can be read: as a document, or as the documents in an object.
+ANY = "string"
+OBJECT = "map<string, string>"
+
+# For each shape, JSON that holds the word "end", and the way to that word.
+_SEALS = {
+    ANY: ('"end"', lambda seal: seal),
+    OBJECT: ('{"word":"end"}', lambda seal: seal["word"]),
+}
+_MARK = " "
 _STRING_AFTER_QUOTE = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -21,22 +30,36 @@ _STRICT = {
 }
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+def _marked(text: Column) -> Column:
+    """After a closing quote the mark is just white space, so only escaped quotes make it necessary to find strings."""
+    by_string = F.regexp_replace(text, _STRING_AFTER_QUOTE, f'"{_MARK}$1')
+    return F.when(text.contains('\\"'), by_string).otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')))
+
+
+def with_json(rows: DataFrame, name: str, text: Column, shape: str = ANY) -> DataFrame:
     """Add the document of a text that is exactly one JSON value, else null.
 
+    With another ``shape`` the value has to be of that kind, and comes with its first level open, which saves a parse.
+
     Spark's parser stops after the first value and overlooks whatever follows. The text is therefore parsed
-    as the first of two array elements; the second, the text's own hash, is in its place only if the first
-    was complete and alone.
+    as the first of two array elements; the second, a seal that no text can forge as it has no mark, is in its
+    place only if the first was complete and alone.
     """
-    seal, marked = F.xxhash64(text).cast("string"), F.regexp_replace(text, _STRING_AFTER_QUOTE, f'"{_MARK}$1')
-    parsed = rows.withColumn(name, once(elements_at(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]")))))
-    return parsed.withColumn(name, F.when(F.get(name, 1) == seal, F.get(name, 0)))
+    seal, word_in = _SEALS[shape]
+    sealed = F.concat(F.lit("["), _marked(text), F.lit(f",{seal}]"))
+    parsed = rows.withColumn(name, once(elements_at(sealed, shape=shape)))
+    return parsed.withColumn(name, F.when(word_in(F.get(name, 1)) == "end", F.get(name, 0)))
+
+
+def _parse(document: Column, schema: str) -> Column:
+    """The parser would pass over a string's mark and read its content as JSON, so that is made unreadable."""
+    return F.from_json(F.regexp_replace(document, rf"\A{_MARK}", "!"), schema, _STRICT)
 
 
 def _step_into(document: Column, step: str | int) -> Column:
     if isinstance(step, int):
         return F.get(elements_at(document), step)
-    return F.from_json(document, f"`{_MARK}{step}` string", _STRICT)[_MARK + step]
+    return _parse(document, f"`{_MARK}{step}` string")[_MARK + step]
 
 
 def value_at(document: Column, *path: str | int) -> Column:
@@ -44,20 +67,25 @@ def value_at(document: Column, *path: str | int) -> Column:
     return reduce(_step_into, path, document)
 
 
+def values_of(document: Column, *keys: str) -> Column:
+    """A struct of the documents under several keys of an object, for the cost of one parse."""
+    marked, plain = (", ".join(f"`{mark}{key}`: string" for key in keys) for mark in (_MARK, ""))
+    return _parse(document, f"struct<{marked}>").cast(f"struct<{plain}>")
+
+
 def string_at(document: Column, *path: str | int) -> Column:
     """The string at a path; null for numbers, objects and anything else."""
     return F.get(F.split(value_at(document, *path), rf"\A{_MARK}", 2), 1)
 
 
-def elements_at(document: Column, *path: str | int) -> Column:
-    """The documents in the array at a path; null for anything else."""
-    return F.from_json(value_at(document, *path), "array<string>", _STRICT)
+def elements_at(document: Column, *path: str | int, shape: str = ANY) -> Column:
+    """The elements of the array at a path, each read in that ``shape``; null for anything else."""
+    return _parse(value_at(document, *path), f"array<{shape}>")
 
 
-def keys_of(document: Column) -> Column:
-    """The distinct keys of an object; null for anything else."""
-    marked = F.map_keys(F.from_json(document, "map<string, string>", _STRICT))
-    return F.transform(F.array_distinct(marked), lambda key: string_at(key))
+def keys_of(members: Column) -> Column:
+    """The distinct keys of a text that was read as an ``OBJECT``."""
+    return F.transform(F.array_distinct(F.map_keys(members)), lambda key: string_at(key))
 
 
 def json_object(**fields: Column | str) -> Column:

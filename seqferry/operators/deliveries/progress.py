@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.evaluation import once
-from seqferry.functions.json_text import json_document, json_object, keys_of, string_at, value_at, with_json
+from seqferry.functions.json_text import OBJECT, json_document, json_object, keys_of, string_at, values_of, with_json
 
 DECONTAMINATION, STATE, DOWNLOADING = "decontamination", "state", "downloading"
 OTHER = "other"
@@ -19,23 +19,24 @@ def progress_line(envelope: str, **fields: Column | str) -> Column:
 
 def parse_progress(lines: DataFrame) -> DataFrame:
     """Add the ``envelope`` and fields of each line; one that is no event has envelope ``other`` and nulls."""
-    document, envelope, payload = F.col("document"), F.col("envelope"), F.col("payload")
+    line, members, envelope, payload = map(F.col, ("line", "members", "envelope", "payload"))
     envelopes = (DECONTAMINATION, STATE, DOWNLOADING)
-    content = F.coalesce(*(F.when(envelope == key, value_at(document, key)) for key in envelopes))
+    # The only key may be repeated, and then its last value counts.
+    content = F.when(envelope.isin(*envelopes), F.try_element_at(F.map_values(members), F.lit(-1)))
     opened = (
-        with_json(lines, "document", F.col("line"))
-        .withColumn("keys", once(keys_of(document)))
+        with_json(lines, "members", F.when(line.contains("{"), line), OBJECT)
+        .withColumn("keys", keys_of(members))
         .withColumn("envelope", F.when(F.size("keys") == 1, F.get("keys", 0)))
-        .withColumn("payload", once(content))
-        .drop("document", "keys")
+        .withColumn("payload", once(values_of(content, "sample", "status", "file", "file_type", "cleaned")))
+        .drop("members", "keys")
     )
-    item = F.when(envelope == DECONTAMINATION, string_at(payload, "file"))
-    item = item.when(envelope == DOWNLOADING, string_at(payload, "file_type"))
+    item = F.when(envelope == DECONTAMINATION, string_at(payload["file"]))
+    item = item.when(envelope == DOWNLOADING, string_at(payload["file_type"]))
     fields = {
-        "sample_guid": string_at(payload, "sample"),
-        "status": string_at(payload, "status"),
+        "sample_guid": string_at(payload["sample"]),
+        "status": string_at(payload["status"]),
         "item": F.coalesce(item, F.lit("")),
-        "cleaned": string_at(payload, "cleaned"),
+        "cleaned": string_at(payload["cleaned"]),
     }
     is_event = envelope.isin(*envelopes)
     is_event &= F.col("sample_guid").isNotNull() & F.col("status").isNotNull()
