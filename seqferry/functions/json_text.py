@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from seqferry.functions.evaluation import once
 
-# The shapes in which a text can be read: as a document, or as the documents in an object.
+# The shapes in which a text can be read: as a document, or as the documents in an object or array.
 ANY = "string"
 OBJECT = "map<string, string>"
+ARRAY = "array<string>"
 
 # For each shape, JSON that holds the word "end", and the way to that word.
 _SEALS = {
     ANY: ('"end"', lambda seal: seal),
     OBJECT: ('{"word":"end"}', lambda seal: seal["word"]),
+    ARRAY: ('["end"]', lambda seal: F.get(seal, 0)),
 }
 _MARK = " "
 _STRING_AFTER_QUOTE = r'(?s)"((?:[^"\\]++|\\.)*+"?)'

@@ -1,10 +1,13 @@
 """What the service's replies to status polls say about each sample."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.functions.http import UNAUTHORISED, call_ok
-from seqferry.functions.json_text import string_at, with_json
+from seqferry.functions.json_text import ARRAY, string_at, with_json
 from seqferry.operators.ordering import with_earlier, with_range_blocks
 
 # The service's processing states; outputs can be fetched in all but the first.
@@ -21,17 +24,29 @@ def is_ready(status: str = "status") -> Column:
 
 def decode_replies(replies: DataFrame) -> DataFrame:
     """Each reply with the ``status`` that it reports, which is never null. Repeated rows stay."""
-    code, body = F.col("http_status"), F.col("answer")
+    code, body, first = F.col("http_status"), F.col("body"), F.get("answer", 0)
+    # The body of an error is put in an array too, so that the same parse opens both kinds of reply.
+    text = F.when(call_ok(), body).when(code != UNAUTHORISED, F.concat(F.lit("["), body, F.lit("]")))
     status = (
-        F.when(call_ok(), string_at(body, 0, "status"))
+        F.when(call_ok(), string_at(first, "status"))
         .when(code == UNAUTHORISED, NOT_AUTHORISED)
-        .when(code.isNotNull(), F.replace(string_at(body, "message"), F.lit(".")))
+        .when(F.array_size("answer") == 1, F.replace(string_at(first, "message"), F.lit(".")))
     )
-    return with_json(replies, "answer", F.col("body")).select(
+    return with_json(replies, "answer", text, ARRAY).select(
         "reply_id", "sample_guid", "polled_at", F.coalesce(status, F.lit(UNKNOWN)).alias("status")
     )
 
 
+def may_be_ready() -> Column:
+    """A test without parsing, which every reply passes that ``decode_replies`` gives a ready state.
+
+    Its body has to spell that state out, unless an escape or a full stop in an error's message disguises it.
+    """
+    body = F.col("body")
+    disguised = body.contains("\\") | (~call_ok() & body.contains("."))
+    return reduce(or_, map(body.contains, READY_STATES), disguised)
+
+
 def latest_replies(statuses: DataFrame) -> DataFrame:
     """Each sample's last reply, failed or not. Works on a stream as well, with one row of state per sample."""
     last = F.max(F.struct("polled_at", "reply_id", "status"))

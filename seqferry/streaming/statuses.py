@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seqferry.functions.aggregates import id_bit, id_word
 from seqferry.functions.http import UNAUTHORISED, call_ok, service_fault
 from seqferry.operators.deliveries.downloads import CONSENSUS
-from seqferry.operators.deliveries.status import decode_replies, is_ready, latest_replies
+from seqferry.operators.deliveries.status import decode_replies, is_ready, latest_replies, may_be_ready
 from seqferry.sinks.tables import DELETED, StoredTable, SummaryTable
 from seqferry.streaming.runner import LiveTable
 
@@ -47,9 +47,9 @@ def live_download_queue(status_replies: DataFrame, output_replies: DataFrame, ou
 
     The two streams are merged into one aggregate rather than joined, so no row of either has to be buffered.
     """
-    polls = decode_replies(status_replies).select(
-        "sample_guid", F.struct("polled_at", "reply_id", "status").alias("reply")
-    )
+    # Any other reply takes its sample off the queue whatever it says, so it counts as unknown without being parsed.
+    replies = status_replies.withColumn("body", F.when(may_be_ready(), F.col("body")))
+    polls = decode_replies(replies).select("sample_guid", F.struct("polled_at", "reply_id", "status").alias("reply"))
     fetches = output_replies.where(F.col("file_type") == CONSENSUS).select(
         "sample_guid", id_word("fetch_id"), id_bit("fetch_id").alias("bits"), call_ok().alias("fetched"), "fetched_at"
     )
